@@ -17,6 +17,8 @@ from edgeloom.algorithms.modularity import community_measures
 from edgeloom.algorithms.neighbourhoods import estimated_reach, neighbourhood_counts
 from edgeloom.algorithms.pagerank import converged_pagerank, pagerank
 from edgeloom.algorithms.paths import landmark_distances, landmark_maps
+from edgeloom.algorithms.profile import graph_profile
+from edgeloom.algorithms.scoring import logistic_scores
 from edgeloom.algorithms.strong_components import bounded_strong_components, strong_components
 from edgeloom.algorithms.triangles import estimated_triangles, total_triangles, vertex_triangles
 from edgeloom.algorithms.weighted_betweenness import betweenness_by_length
@@ -35,10 +37,12 @@ __all__ = [
     "edge_list",
     "estimated_reach",
     "estimated_triangles",
+    "graph_profile",
     "k_core",
     "label_propagation",
     "landmark_distances",
     "landmark_maps",
+    "logistic_scores",
     "louvain",
     "louvain_levels",
     "neighbourhood_counts",

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.edges import undirected_pairs, union_all
+from edgeloom.algorithms.edges import undirected_pairs
 from edgeloom.algorithms.iteration import Adjacency, GraphRun
 from edgeloom.algorithms.neighbourhoods import Layer, breadth_first, simple_adjacency
 from edgeloom.errors import ConfigError
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.settings import at_least
 
 

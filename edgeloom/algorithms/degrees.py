@@ -19,3 +19,9 @@ def degrees(edges: DataFrame, *also: Column) -> DataFrame:
         F.count_if(F.col("incoming") == 0).alias("out_degree"),
         *also,
     )
+
+
+def most_entered(edges: DataFrame, count: int) -> list:
+    """The ids of the `count` vertices with the most incoming edges; the smaller id wins a tie."""
+    ranked = edges.groupBy("dst").count().orderBy(F.desc("count"), "dst")
+    return [row["dst"] for row in ranked.limit(count).collect()]

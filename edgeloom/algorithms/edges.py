@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +44,3 @@ def with_both_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") ->
         renamed = vertices.withColumnsRenamed({"id": end} | {name: f"{end}_{name}" for name in values})
         edges = edges.join(renamed, end, how)
     return edges
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.edges import undirected_pairs, union_all
+from edgeloom.algorithms.edges import undirected_pairs
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
 

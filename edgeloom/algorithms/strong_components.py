@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeloom.algorithms.edges import union_all, vertices_of, with_both_ends
+from edgeloom.algorithms.edges import vertices_of, with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate, spread_minimum
 from edgeloom.errors import ConfigError
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import checkpoint, measured
 from edgeloom.runtime.settings import at_least
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeloom.algorithms.edges import union_all, with_both_ends
+from edgeloom.algorithms.edges import with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate, spread_minimum
 from edgeloom.algorithms.neighbourhoods import breadth_first, with_hops
 from edgeloom.errors import ConfigError
 from edgeloom.kernels.path_shares import sum_dependencies
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
 

@@ -65,6 +65,11 @@ def to_datetime(text: Column) -> Column:
     return F.when(matches(text, f"{DATE}[T ]{TIME}"), moment)
 
 
+def respell_time(text: Column) -> Column:
+    """Rewrite a final `.ffffff`, the form in which times are stored, as the `:ffffff` that converts."""
+    return F.regexp_replace(text, r"\.([0-9]{6})\z", ":$1")
+
+
 _PARSERS = {"bool": to_bool, "date": to_date, "time": to_time, "datetime": to_datetime}
 
 

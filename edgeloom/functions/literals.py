@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeloom.functions.conversions import INTEGER, matches, parse
+from edgeloom.functions.conversions import INTEGER, matches, parse, respell_time
 from edgeloom.functions.property_types import is_string, storage_type
 from edgeloom.functions.text import datetime_text, enclosed, or_null_word
 
@@ -86,7 +86,7 @@ def literal_value(text: Column, property_type: str) -> Column:
         return text.try_cast(storage_type(property_type))
     if property_type not in CALL_TYPES:
         return parse(text, property_type)
-    argument = F.regexp_replace(F.regexp_extract(text, '"(.*)"', 1), r"\.([0-9]{6})\z", ":$1")
+    argument = respell_time(F.regexp_extract(text, '"(.*)"', 1))
     if property_type != "timestamp":
         return parse(argument, property_type)
     in_utc = F.concat(parse(argument, "datetime").cast("string"), F.lit("Z")).cast("timestamp_ltz")

@@ -26,6 +26,10 @@ PART = "part_id"
 REASON = "_reason"
 # Where a record stood in its files; later records are greater.
 POSITION = "_position"
+# Of several rows for one key, the one with the greatest value here takes effect last.
+ORDER = "_order"
+# How a row changes its label: one of the write modes.
+MODE = "_mode"
 
 WRITE_MODES = ("insert", "update", "delete")
 KEY_POLICIES = ("hash", "uuid")

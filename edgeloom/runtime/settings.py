@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from edgeloom.errors import ConfigError
 
@@ -28,12 +29,18 @@ def at_least(what: str, value: Any, minimum: int) -> int:
     return value
 
 
+def find_column(what: str, schema: StructType, name: str) -> StructField:
+    """The column of this name, or failing that of this name in another letter case."""
+    candidates = [column for column in schema if column.name.lower() == str(name).lower()]
+    if not candidates:
+        raise ConfigError(f"{what} has no column {name}; it has {', '.join(schema.names)}")
+    return next((column for column in candidates if column.name == name), candidates[0])
+
+
 def require_columns(what: str, frame: DataFrame, names: Iterable[str]) -> None:
     """Refuse a DataFrame that lacks any of the named columns."""
-    present = frame.columns
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise ConfigError(f"{what} has no column {', '.join(missing)}; it has {', '.join(present)}")
+    for name in names:
+        find_column(what, frame.schema, name)
 
 
 def check_settings(what: str, target: Callable, settings: Mapping[str, Any], given: int = 0) -> None:
