@@ -36,6 +36,8 @@ _RUN_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Inferring constraints through a chain of iterations is slow and finds nothing to prune.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Spark describes every plan to its listeners, which takes a while for a chain of iterations.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -68,7 +70,8 @@ class GraphRun:
 
     def resize(self, rows: float) -> None:
         """Size the coming shuffles for about this many rows."""
-        self.partitions = self.partitions_for(rows)
+        # Spark does not keep two sides of a join co-partitioned if they have a single partition.
+        self.partitions = max(2, self.partitions_for(rows))
         self.adaptive = rows > ADAPTIVE_ROWS
         self.session.conf.set("spark.sql.shuffle.partitions", self.partitions)
         self.session.conf.set("spark.sql.adaptive.enabled", self.adaptive)
@@ -132,7 +135,7 @@ class Adjacency:
     def __init__(self, run: GraphRun, arcs: DataFrame):
         self._hubs = None
         self._keys = ["id"]
-        if run.partitions > 1:
+        if run.partitions > 2:
             arcs, measures = measured(run.materialize, arcs, arcs=F.count("*"))
             self._hubs = self._find_hubs(arcs, max(HUB_PARTITIONS * measures["arcs"] / run.partitions, 1))
         if self._hubs is not None:

@@ -75,7 +75,9 @@ class _Level:
         best = F.min(F.when(gain > min_gain * total, F.struct(-gain, "community")))["community"]
         current = F.expr("max(if(own, community, NULL))")
         strength = F.max("strength").alias("strength")
-        self._pulls = [F.expr("sum(if(own, NULL, weight)) AS pull"), F.bool_or("own").alias("own"), strength]
+        self._totals = [F.min("id").alias("community"), F.sum("strength").alias("total")]
+        self._pulls = [F.expr("sum(if(own, NULL, weight)) AS pull"), F.expr("bool_or(own) AS own")]
+        self._pulls += [F.max("total").alias("total"), strength]
         self._choice = [F.coalesce(best, current).alias("pick"), current.alias("current"), strength]
 
     def settle(self, iterations: int) -> DataFrame | None:
@@ -89,16 +91,17 @@ class _Level:
             nodes = moved
         if nodes is alone:
             return None
-        return self._run.materialize(nodes.join(self._communities(nodes), "group").select("id", "community"))
+        return self._run.materialize(self._placed(nodes).drop("total"))
 
-    def _communities(self, nodes: DataFrame) -> DataFrame:
-        totals = nodes.groupBy("group").agg(F.min("id").alias("community"), F.sum("strength").alias("total"))
-        return self._run.joinable(totals).hint("shuffle_hash")
+    def _placed(self, nodes: DataFrame) -> DataFrame:
+        """`(id, community, total)`: the name and the whole strength of each node's community."""
+        communities = self._run.joinable(nodes.groupBy("group").agg(*self._totals))
+        return nodes.join(communities.hint("shuffle_hash"), "group").select("id", "community", "total")
 
     def _move(self, nodes: DataFrame) -> DataFrame | None:
-        messages = self._adjacency.send(nodes.select("id", "group"))
-        pulls = messages.groupBy(F.col("to").alias("id"), "group").agg(*self._pulls)
-        picks = pulls.join(self._communities(nodes), "group").groupBy("id").agg(*self._choice)
+        messages = self._adjacency.deliver(self._adjacency.send(self._placed(nodes)))
+        pulls = messages.groupBy("to", "community").agg(*self._pulls)
+        picks = pulls.groupBy(F.col("to").alias("id")).agg(*self._choice)
         # Only nodes that name a community are ever picked, so only their moves can form chains.
         name_moves = F.expr("id = current AND pick != current")
         picks, counts = measured(

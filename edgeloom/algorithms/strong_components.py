@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from edgeloom.algorithms.edges import vertices_of, with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate, spread_minimum
 from edgeloom.errors import ConfigError
+from edgeloom.kernels.cycles import strong_roots
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import checkpoint, measured
 from edgeloom.runtime.settings import at_least
@@ -16,6 +19,7 @@ from edgeloom.runtime.settings import at_least
 # Bits of an arc's weight: whether it runs along an edge, against one, or both.
 _ALONG, _AGAINST, _BOTH = 1, 2, 3
 _TRIMS_PER_PASS = 3
+_SLICE_ROWS = 100_000
 _LEAST_PRIORITY = -(2**63)
 
 
@@ -24,33 +28,24 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Each pass trims vertices that cannot lie on a cycle and gives the rest distinct priorities.
     Every vertex then learns the least priority upstream and downstream of it. Where the two are
-    equal, the vertex shares a component with that priority's owner. The other vertices go into
-    the next pass, keeping only the edges whose ends agree on both values, since no cycle can use
-    another. Hashed priorities split a graph evenly, so few passes are needed whatever its ids.
+    equal, the vertex shares a component with that priority's owner. The other vertices fall into
+    cells that agree on both values, and no cycle leaves a cell. Cells that fit a task are finished
+    there, and larger ones go into another pass. Hashed priorities split a graph evenly, so few
+    passes are needed whatever its ids.
     """
-    if not isinstance(edges.schema["src"].dataType, T.IntegralType):
-        raise ConfigError("strong components need integer ids, whose hashes never collide")
+    if edges.schema["src"].dataType != T.LongType():
+        raise ConfigError("strong components need bigint ids, whose hashes never collide")
     with GraphRun(edges.select("src", "dst").distinct()) as run:
-        remaining, count, found = run.edges, run.measures["edges"], []
+        remaining, count, found = run.edges.where("src != dst"), run.measures["edges"], []
         while count:
             run.resize(2 * count)
-            adjacency = _both_ways(run, remaining)
-            alive = _candidates(adjacency)
-            for _ in range(_TRIMS_PER_PASS):
-                alive = _trim(adjacency, alive).where("cyclic")
-            busiest = F.max(F.struct("neighbours", "id"))["id"]
-            alive, measures = measured(checkpoint, alive, vertices=F.count("*"), pivot=busiest)
-            if not measures["vertices"]:
-                break
-            labels = _least_priorities(adjacency, alive, measures["pivot"], seed=len(found))
-            settled = labels.where("upstream = downstream")
-            found.append(settled.select("id", F.struct(F.lit(len(found)).alias("pass"), "upstream").alias("group")))
-            agreeing = with_both_ends(remaining, labels.where("upstream != downstream")).where(
-                "src != dst AND src_upstream = dst_upstream AND src_downstream = dst_downstream"
-            )
-            remaining, measures = measured(run.materialize, agreeing.select("src", "dst"), edges=F.count("*"))
-            count = measures["edges"]
+            labels = _labelled(_both_ways(run, remaining), seed=len(found))
             run.release()
+            if labels is None:
+                break
+            found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS mark"))
+            finished, remaining, count = _split_into_cells(run, remaining, labels.where("upstream != downstream"))
+            found.append(finished)
         return _named(run, found)
 
 
@@ -65,7 +60,7 @@ def bounded_strong_components(edges: DataFrame, max_iterations: int) -> DataFram
     with GraphRun(edges.select("src", "dst").distinct()) as run:
         remaining, found = run.edges, []
         for _ in range(max_iterations - 1):
-            core = _fully_trimmed(_both_ways(run, remaining, keep_loops=True))
+            core = _fully_trimmed(_both_ways(run, remaining))
             remaining, measures = measured(run.materialize, with_both_ends(remaining, core), edges=F.count("*"))
             if not measures["edges"]:
                 break
@@ -76,15 +71,14 @@ def bounded_strong_components(edges: DataFrame, max_iterations: int) -> DataFram
             backward = Adjacency(run, arcs_of(same_colour, backward=F.lit(1)))
             origins = colours.where("id = value")
             settled = run.materialize(spread_minimum(backward, origins).unionByName(origins).distinct())
-            found.append(settled.withColumnRenamed("value", "group"))
+            found.append(settled.withColumnRenamed("value", "mark"))
             remaining = run.materialize(with_both_ends(remaining, settled, "left_anti"))
             run.release()
         return _named(run, found)
 
 
-def _both_ways(run: GraphRun, edges: DataFrame, keep_loops: bool = False) -> Adjacency:
-    kept = edges if keep_loops else edges.where("src != dst")
-    return Adjacency(run, arcs_of(kept, F.lit(_ALONG), F.lit(_AGAINST), F.bit_or))
+def _both_ways(run: GraphRun, edges: DataFrame) -> Adjacency:
+    return Adjacency(run, arcs_of(edges, F.lit(_ALONG), F.lit(_AGAINST), F.bit_or))
 
 
 def _candidates(adjacency: Adjacency) -> DataFrame:
@@ -107,6 +101,16 @@ def _fully_trimmed(adjacency: Adjacency) -> DataFrame:
     return trimmed.select("id")
 
 
+def _labelled(adjacency: Adjacency, seed: int) -> DataFrame | None:
+    """The least priorities around the vertices that survive trimming, or None if none does."""
+    alive = _candidates(adjacency)
+    for _ in range(_TRIMS_PER_PASS):
+        alive = _trim(adjacency, alive).where("cyclic")
+    busiest = F.max(F.struct("neighbours", "id"))["id"]
+    alive, measures = measured(checkpoint, alive, vertices=F.count("*"), pivot=busiest)
+    return _least_priorities(adjacency, alive, measures["pivot"], seed) if measures["vertices"] else None
+
+
 def _least_priorities(adjacency: Adjacency, alive: DataFrame, pivot: int, seed: int) -> DataFrame:
     """`(id, upstream, downstream)`: the least priority that reaches a vertex, and that it reaches.
 
@@ -129,13 +133,31 @@ def _least_priorities(adjacency: Adjacency, alive: DataFrame, pivot: int, seed:
     return iterate(start, step, unsettled=F.col("changed")).drop("changed")
 
 
+def _split_into_cells(run: GraphRun, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """`(id, mark)` for the components of the small cells; and the edges of the large ones, with their number.
+
+    A cell is large if it exceeds a task's even share of the edges, so there are fewer large cells
+    than partitions.
+    """
+    inside = with_both_ends(edges, labels).where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+    inside = inside.selectExpr("src", "dst", "xxhash64(src_upstream, src_downstream) AS cell")
+    inside, measures = measured(run.materialize, inside, edges=F.count("*"))
+    partitions = run.partitions_for(measures["edges"])
+    sizes = inside.groupBy("cell").count().where(F.col("count") > measures["edges"] / partitions)
+    large = dict(sizes.collect()) if partitions > 1 else {}
+    is_large = F.col("cell").isin(list(large))
+    small = inside.where(~is_large).repartition(partitions, "cell").sortWithinPartitions("cell")
+    finished = small.mapInArrow(partial(strong_roots, slice_rows=_SLICE_ROWS), "id bigint, root bigint")
+    return finished.withColumnRenamed("root", "mark"), inside.where(is_large), sum(large.values())
+
+
 def _named(run: GraphRun, found: list[DataFrame]) -> DataFrame:
-    """Name each `(id, group)` after its smallest member; all other vertices stand alone."""
+    """Name components after their smallest member. Within each table, equal `mark` means one component."""
     run.resize(2 * run.measures["edges"])
     vertices = vertices_of(run.edges)
     if not found:
         return run.result(vertices.withColumn("component", F.col("id")))
-    members = run.materialize(union_all(found))
-    names = run.joinable(members.groupBy("group").agg(F.min("id").alias("component")))
-    named = vertices.join(members.join(names, "group"), "id", "left")
+    members = run.materialize(union_all(table.withColumn("table", F.lit(n)) for n, table in enumerate(found)))
+    names = run.joinable(members.groupBy("table", "mark").agg(F.min("id").alias("component")))
+    named = vertices.join(members.join(names, ["table", "mark"]), "id", "left")
     return run.result(named.select("id", F.coalesce("component", "id").alias("component")))

@@ -100,8 +100,8 @@ def _write_tag(result: DataFrame, path: str, tag: str) -> DataFrame:
     """Upsert the result by id. It has each vertex once and nothing to reject, so it goes in as it is."""
     store = GraphStore(result.sparkSession, path)
     values = {name: name for name in result.columns if name != RESULT_ID}
-    stored, mapping = store.find(TAG, tag), LabelMapping(TAG, tag, {"vid": KeyField(RESULT_ID)}, values)
-    mapper = RecordMapper(mapping, result.schema, store.id_type, stored.schema if stored else None)
+    mapping = LabelMapping(TAG, tag, {"vid": KeyField(RESULT_ID)}, values)
+    mapper = RecordMapper(mapping, result.schema, store.id_type, store.schema(TAG, tag))
     apply_changes(store, mapper, mapper.check.accept(result, fail_on_fault=True))
     return store.tag(tag).read().select(F.col("vid").alias(RESULT_ID), *values)
 

@@ -43,7 +43,7 @@ def run_import(
     job, store = _open(spark, config)
     if reload is not None:
         return reload_statements(store, job, reload, dry_run)
-    loads = [LabelLoad(store, label, job.errors) for label in job.labels]
+    loads = _plan(job, store)
     tables = [load for load in loads if not load.records.isStreaming]
     streams = [load for load in loads if load.records.isStreaming]
     _check_streams(streams)
@@ -56,7 +56,7 @@ def replay_rejected(spark: SparkSession, config: Mapping[str, Any]) -> DataFrame
     """Repair and retry the records that earlier runs of this import rejected; return the counters."""
     job, store = _open(spark, config)
     reports = []
-    for load in [LabelLoad(store, label, job.errors) for label in job.labels]:
+    for load in _plan(job, store):
         started = time.monotonic()
         reports.append(_report(load, load.replay(), time.monotonic() - started))
     return union_all(reports)
@@ -67,6 +67,14 @@ def _open(spark: SparkSession, config: Mapping[str, Any]) -> tuple[ImportConfig,
     return job, configured("the graph", GraphStore, job.graph, spark)
 
 
+def _plan(job: ImportConfig, store: GraphStore) -> list[LabelLoad]:
+    loads, planned = [], {}
+    for label in job.labels:
+        loads.append(LabelLoad(store, label, job.errors, planned.get((label.kind, label.name))))
+        planned[label.kind, label.name] = loads[-1].resulting_schema
+    return loads
+
+
 def _check_streams(streams: list[LabelLoad]) -> None:
     feeds = Counter(load.config.name for load in streams)
     for load in streams:

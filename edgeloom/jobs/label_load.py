@@ -12,7 +12,7 @@ from edgeloom.errors import ConfigError
 from edgeloom.jobs.import_config import LabelConfig
 from edgeloom.jobs.import_sinks import BulkSink, StoreSink, open_sink
 from edgeloom.jobs.paging import OFFSET, PAGE, load_in_pages
-from edgeloom.model import REASON
+from edgeloom.model import REASON, LabelSchema
 from edgeloom.operators.mapping import RecordMapper
 from edgeloom.runtime.lineage import materialize
 from edgeloom.sinks.error_folder import REJECTED, RELOAD, ErrorFolder, Tally
@@ -22,9 +22,14 @@ from edgeloom.streaming.queries import stream_session
 
 
 class LabelLoad:
-    """A label's source, mapping and sink, checked against each other. Creating it writes nothing."""
+    """A label's source, mapping and sink, checked against each other. Creating it writes nothing.
 
-    def __init__(self, store: GraphStore, config: LabelConfig, errors_path: str | None = None):
+    `planned` is the schema that the label will have by then, if an earlier load feeds it too.
+    """
+
+    def __init__(
+        self, store: GraphStore, config: LabelConfig, errors_path: str | None = None, planned: LabelSchema | None = None
+    ):
         if config.source is None:
             raise ConfigError(f"the label {config.name} needs the setting source")
         self.store, self.config = store, config
@@ -35,8 +40,9 @@ class LabelLoad:
         fields = StructType(list(self.records.schema))
         if config.paging:
             fields.add(OFFSET, "long").add(PAGE, "integer")
-        stored = store.find(config.kind, config.name)
-        self.mapper = RecordMapper(config.mapping, fields, store.id_type, stored.schema if stored else None)
+        stored = planned or store.schema(config.kind, config.name)
+        self.mapper = RecordMapper(config.mapping, fields, store.id_type, stored)
+        self.resulting_schema = stored.extended(self.mapper.schema.properties) if stored else self.mapper.schema
         self.errors = ErrorFolder(store.spark, errors_path or store.errors_path, config.name)
         self.sink = open_sink(config.sink, store, self.mapper, self.errors)
         if self.records.isStreaming and (config.paging or config.repair or not isinstance(self.sink, StoreSink)):
@@ -70,9 +76,11 @@ class LabelLoad:
         return self._load(self.repaired(folders), stage=RELOAD)
 
     def repaired(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The quarantined records, read back, after the label's repair and without their old reasons."""
+        """The quarantined records, read back. The label's repair, if it has one, also clears their reasons."""
         records = self.store.spark.read.parquet(*folders) if folders else self.errors.read()
-        repair = self.config.repair or {}
+        repair = self.config.repair
+        if repair is None:
+            return records
         if callable(repair):
             records = repair(records)
         else:

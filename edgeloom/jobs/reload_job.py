@@ -17,6 +17,7 @@ from edgeloom.operators.statements import StatementFormat
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.session import small_table
 from edgeloom.sinks.error_folder import RELOAD, ErrorFolder
+from edgeloom.sources import read_source
 from edgeloom.sources.files import with_position
 from edgeloom.store.graph import GraphStore
 
@@ -50,12 +51,15 @@ def reload_statements(store: GraphStore, config: ImportConfig, folder: str, dry_
 
 
 def _sink_for_entries(store: GraphStore, label: LabelConfig, errors_path: str) -> LabelSink:
-    """The label's sink. Its source is not opened, so every property type must be stored or declared."""
-    stored = store.find(label.kind, label.name)
-    schema = stored.schema if stored else None
+    """The label's sink. Its source is opened only if some property type is neither stored nor declared."""
+    stored = store.schema(label.kind, label.name)
     mapping = dataclasses.replace(label.mapping, order_by=(), mode="insert", mode_field=None)
-    if untyped := sorted(set(mapping.properties) - set(mapping.known_types(schema))):
+    untyped = sorted(set(mapping.properties) - set(mapping.known_types(stored)))
+    if not untyped:
+        fields = T.StructType([T.StructField(name, T.StringType()) for name in mapping.source_fields])
+    elif label.source:
+        fields = read_source(store.spark, label.source).schema
+    else:
         raise ConfigError(f"declare the type of {', '.join(untyped)} to reload {label.name}")
-    fields = T.StructType([T.StructField(name, T.StringType()) for name in mapping.source_fields])
-    mapper = RecordMapper(mapping, fields, store.id_type, schema)
+    mapper = RecordMapper(mapping, fields, store.id_type, stored)
     return open_sink(label.sink, store, mapper, ErrorFolder(store.spark, errors_path, label.name))

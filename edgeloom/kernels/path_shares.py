@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from edgeloom.kernels.slices import slices
+
 
 def _accumulate(seed: np.ndarray, tail: np.ndarray, head: np.ndarray) -> np.ndarray:
     """Per node of an acyclic graph, its own seed plus that of every node once per path from it."""
@@ -49,17 +51,5 @@ def sum_dependencies(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Iter
 
     Whole neighbourhoods are taken about `slice_rows` links at a time.
     """
-    held, rows = [], 0
-    for batch in batches:
-        sources = batch["source"]
-        last_start = pc.index(sources, sources[-1]).as_py()
-        if rows >= slice_rows and last_start > 0:
-            yield from _dependencies(pa.Table.from_batches([*held, batch.slice(0, last_start)]))
-            held, rows, batch = [], 0, batch.slice(last_start)
-        elif rows >= slice_rows and held[-1]["source"][-1] != sources[0]:
-            yield from _dependencies(pa.Table.from_batches(held))
-            held, rows = [], 0
-        held.append(batch)
-        rows += len(batch)
-    if rows:
-        yield from _dependencies(pa.Table.from_batches(held))
+    for links in slices(batches, slice_rows, "source"):
+        yield from _dependencies(links)

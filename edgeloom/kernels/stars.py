@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from edgeloom.kernels.slices import slices
+
 
 def _smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each number below `size`, the smallest number that the links connect it to."""
@@ -39,12 +41,5 @@ def contract_to_stars(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Ite
     The root is the group's vertex of least priority. Memory is bounded by the slice, however
     many links the task receives.
     """
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= slice_rows:
-            yield from _stars(pa.Table.from_batches(held))
-            held, rows = [], 0
-    if rows:
-        yield from _stars(pa.Table.from_batches(held))
+    for links in slices(batches, slice_rows):
+        yield from _stars(links)

@@ -7,7 +7,7 @@ by its source, its target and a rank that tells parallel edges apart.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from edgeloom.errors import ConfigError
 from edgeloom.functions.property_types import checked_type, is_string
@@ -84,3 +84,11 @@ class LabelSchema:
     def columns(self) -> dict[str, str]:
         """The key columns and then the properties, with their property types."""
         return {name: "int64" if name == RANK else self.id_type for name in self.key} | dict(self.properties)
+
+    def extended(self, properties: Mapping[str, str]) -> LabelSchema:
+        """This schema with further properties. Those that it has already must keep their types."""
+        wider = replace(self, properties={**self.properties, **properties})
+        for name, stored in self.properties.items():
+            if wider.properties[name] != stored:
+                raise ConfigError(f"{self.name} stores {name} as {stored}, not as {wider.properties[name]}")
+        return wider

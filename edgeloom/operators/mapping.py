@@ -88,11 +88,7 @@ class LabelMapping:
 
     def known_types(self, stored: LabelSchema | None) -> dict[str, str]:
         """The stored and the declared property types, which must not contradict each other."""
-        existing = dict(stored.properties) if stored else {}
-        for name, declared in self.types.items():
-            if existing.setdefault(name, declared) != declared:
-                raise ConfigError(f"{self.name} stores {name} as {existing[name]}, not as {declared}")
-        return existing
+        return dict(stored.extended(self.types).properties if stored else self.types)
 
 
 class RecordMapper:
@@ -108,6 +104,8 @@ class RecordMapper:
         self.policies = {name: checked_policy(key.policy, id_type) for name, key in mapping.ids.items() if key.policy}
         if mapping.geo and id_type != "int64":
             raise ConfigError(f"{mapping.name} starts at map cells, which need a graph with integer ids")
+        for key in mapping.ids.values():
+            find_column(self._what, source, key.field)
 
         types = self._property_types(stored)
         level = {"cell_level": "int32"} if mapping.geo else {}

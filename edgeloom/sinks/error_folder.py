@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import time
 import uuid
+import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.errors import ConfigError
 from edgeloom.model import REASON
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.files import Folder, join_path
 from edgeloom.runtime.lineage import measured
 
@@ -39,7 +43,10 @@ def run_name() -> str:
 
 
 class ErrorFolder:
-    """`<root>/<label>/<stage>/<run>`: first failures under `rejected`, repeated ones under `reload`."""
+    """`<root>/<label>/<stage>/<run>.<layout>`, where runs with the same columns have the same layout.
+
+    First failures lie in the stage `rejected`, and repeated ones in `reload`.
+    """
 
     def __init__(self, spark: SparkSession, root: str, label: str):
         self._spark = spark
@@ -53,7 +60,8 @@ class ErrorFolder:
         They are kept as Parquet, or as text files of the column `line` if that is named. A `run`
         is written only once, so a step that is repeated after a crash adds no duplicates.
         """
-        folder, run = Folder(self._spark, join_path(self.path, stage)), run or run_name()
+        folder = Folder(self._spark, join_path(self.path, stage))
+        run = f"{run or run_name()}.{zlib.crc32(flagged.schema.simpleString().encode()):08x}"
         measures, counts = {"read": F.count("*"), "rejected": F.count(REASON)}, {}
 
         def write(records: DataFrame, path: str) -> None:
@@ -69,5 +77,10 @@ class ErrorFolder:
         return Tally(counts["read"], counts["rejected"], (join_path(folder.path, run),))
 
     def read(self, stage: str = REJECTED) -> DataFrame:
-        """The Parquet records of all runs of a stage."""
-        return self._spark.read.option("recursiveFileLookup", True).parquet(join_path(self.path, stage))
+        """The Parquet records of all runs of a stage, with null for the columns that a run's source lacked."""
+        folder, by_layout = Folder(self._spark, join_path(self.path, stage)), defaultdict(list)
+        for run in folder.names():
+            by_layout[run.rpartition(".")[2]].append(join_path(folder.path, run))
+        if not by_layout:
+            raise ConfigError(f"nothing has been quarantined in {folder.path}")
+        return union_all(self._spark.read.parquet(*runs) for runs in by_layout.values())

@@ -50,6 +50,11 @@ class GraphStore:
         label = self._open(LabelSchema(kind, name, {}, self.id_type))
         return label if label.version else None
 
+    def schema(self, kind: str, name: str) -> LabelSchema | None:
+        """The schema of a label, or None if it was never written."""
+        label = self.find(kind, name)
+        return label.schema if label else None
+
     def label(self, kind: str, name: str) -> StoredLabel:
         """The latest version of a label that must exist."""
         label = self.find(kind, name)

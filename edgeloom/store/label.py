@@ -56,8 +56,7 @@ class StoredLabel:
 
     def add_properties(self, properties: Mapping[str, str]) -> None:
         """Extend the schema with the next write. Stored rows have null for the new properties."""
-        new = {name: declared for name, declared in properties.items() if name not in self.schema.properties}
-        self.schema = dataclasses.replace(self.schema, properties={**self.schema.properties, **new})
+        self.schema = self.schema.extended(properties)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace whole rows, one per key; absent properties become null.

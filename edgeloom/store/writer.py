@@ -123,8 +123,7 @@ def _properties(table: DataFrame, keys_kept: Mapping[str, bool], options: Mappin
 
 
 def _write(store: GraphStore, table: DataFrame, mapping: LabelMapping) -> Tally:
-    stored = store.find(mapping.kind, mapping.name)
-    mapper = RecordMapper(mapping, table.schema, store.id_type, stored.schema if stored else None)
+    mapper = RecordMapper(mapping, table.schema, store.id_type, store.schema(mapping.kind, mapping.name))
     # What a scan returns can be written back, although its times are not spelt as in a raw feed.
     texts = {name for name, spark_type in table.dtypes if spark_type == "string"}
     times = [name for name, declared in mapper.schema.properties.items() if declared in ("time", "datetime")]

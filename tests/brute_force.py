@@ -6,7 +6,12 @@ import heapq
 import itertools
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 from fractions import Fraction
+from functools import reduce
+from operator import or_
+
+import numpy as np
 
 
 def vertices(edges):
@@ -221,3 +226,74 @@ def murmur64(data: bytes) -> int:
     state = (state ^ state >> 47) * multiplier % modulus
     state ^= state >> 47
     return state - modulus if state >= modulus // 2 else state
+
+
+def map_cell(lat, lng, level):
+    """The S2 cell of a point, as a signed number, by halving the face square `level` times."""
+    phi, theta = math.radians(lat), math.radians(lng)
+    x, y, z = math.cos(theta) * math.cos(phi), math.sin(theta) * math.cos(phi), math.sin(phi)
+    _, axis = max((abs(x), 0), (abs(y), 1), (abs(z), 2))
+    depth = (x, y, z)[axis]
+    face = axis + 3 * (depth < 0)
+    u, v = ((y, z), (-x, z), (-x, -y), (z, y), (z, -x), (-y, -x))[face]
+    s, t = (math.sqrt(1 + 3 * c) / 2 if c >= 0 else 1 - math.sqrt(1 - 3 * c) / 2 for c in (u / depth, v / depth))
+    i, j = (min(int(c * 2**level), 2**level - 1) for c in ((t, s) if face % 2 else (s, t)))
+    cell = face
+    for bit in reversed(range(level)):
+        position = [(0, 0), (0, 1), (1, 1), (1, 0)].index((i >> bit & 1, j >> bit & 1))
+        cell = cell * 4 + position
+        i, j = {0: (j, i), 3: (~j, ~i)}.get(position, (i, j))
+    cell = (cell * 2 + 1) << 2 * (30 - level)
+    return cell - 2**64 if cell >= 2**63 else cell
+
+
+def apply_changes(stored, changes):
+    """Apply `(number, mode, key, values)` one at a time to `{key: values}`, where values are dictionaries."""
+    rows = dict(stored)
+    for _, mode, key, values in sorted(changes, key=lambda change: change[0]):
+        if mode == "insert":
+            rows[key] = values
+        elif mode == "update" and key in rows:
+            rows[key] = rows[key] | values
+        elif mode == "delete":
+            rows.pop(key, None)
+    return rows
+
+
+def reach(edges, hops):
+    """How many vertices lie within `hops` of each, with sets as the bits of integers."""
+    linked = neighbours(edges)
+    within = {vertex: 1 << bit for bit, vertex in enumerate(linked)}
+    for _ in range(hops):
+        within = {vertex: reduce(or_, map(within.get, near), within[vertex]) for vertex, near in linked.items()}
+    return {vertex: members.bit_count() for vertex, members in within.items()}
+
+
+def logistic_weights(features, truth):
+    """The weights of an unpenalised logistic regression, by Newton's method."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-features @ weights))
+        weights += np.linalg.pinv(features.T * chance * (1 - chance) @ features) @ features.T @ (truth - chance)
+    return weights
+
+
+def as_text(value):
+    match value:
+        case None:
+            return "null"
+        case bool():
+            return str(value).lower()
+        case float() if value and not 1e-3 <= abs(value) < 1e7:
+            digits, exponent = np.format_float_scientific(value, trim="0").split("e")
+            return f"{digits}E{int(exponent)}"
+        case datetime():
+            fraction = "microseconds" if value.microsecond % 1000 else "milliseconds"
+            return value.isoformat(timespec=fraction if value.microsecond else "seconds" if value.second else "minutes")
+        case bytes():
+            return value.decode(errors="replace")
+        case list():
+            return "[" + ", ".join(map(as_text, value)) + "]"
+        case dict():
+            return "{" + ", ".join(f"{name}={as_text(inner)}" for name, inner in value.items()) + "}"
+    return str(value)

@@ -4,6 +4,7 @@ import pytest
 
 from edgeloom.algorithms import iteration
 from edgeloom.runtime.session import build_session, small_table
+from edgeloom.store import GraphStore
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,22 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(iteration, "MAX_TASK_ROWS", 2000)
     monkeypatch.setattr(iteration, "ADAPTIVE_ROWS", 50)
     monkeypatch.setattr(iteration, "HUB_PARTITIONS", 0.25)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """An empty graph with integer ids."""
+    return GraphStore(spark, str(tmp_path / "graph"), partitions=3)
+
+
+@pytest.fixture
+def text_file(tmp_path):
+    """Write lines to a file below the test's folder, and return the folder that holds it."""
+
+    def write(name, *lines):
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+        return str(path.parent)
+
+    return write
