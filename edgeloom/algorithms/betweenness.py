@@ -2,64 +2,162 @@
 
 The graph is undirected, without loops or repeats. Every unordered pair of vertices gives each
 vertex between them the share of their shortest paths that pass through it. This is Brandes'
-algorithm, run for all sources at once as joins, one layer at a time. Its cost is the total size
-of the neighbourhoods; where hubs make that too large, sample the sources.
+algorithm, run for all sources at once as joins, one layer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.edges import undirected_pairs
+from edgeloom.algorithms.edges import undirected_pairs, with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun
-from edgeloom.algorithms.neighbourhoods import Layer, breadth_first, simple_adjacency
+from edgeloom.algorithms.neighbourhoods import sketched_reach
+from edgeloom.algorithms.search import (
+    Layer,
+    breadth_first,
+    find_hubs,
+    hub_labels,
+    hub_number,
+    simple_adjacency,
+    with_hops,
+)
 from edgeloom.errors import ConfigError
 from edgeloom.operators.unions import union_all
+from edgeloom.runtime.session import small_table
 from edgeloom.runtime.settings import at_least
 
+# Hubs are given up, least busy first, until their labels are of so few kinds; those are collected.
+_MAX_HUBS = 8
+_MAX_KINDS = 2000
+# Sampling only needs to know the size of a neighbourhood roughly.
+_SKETCH_PRECISION = 5
+
 
 def betweenness(edges: DataFrame, max_hops: int) -> DataFrame:
-    """`(id, betweenness)`, exact and not normalised, over pairs at most `max_hops` edges apart."""
-    return sampled_betweenness(edges, max_hops, rate=1.0)
+    """`(id, betweenness)`, exact and not normalised, over pairs at most `max_hops` edges apart.
+
+    Paths through the largest hubs are counted in bulk. The cost is the total size of the
+    neighbourhoods in the graph without those; where that is too much, sample the sources.
+    """
+    at_least("max_hops", max_hops, 1)
+    with GraphRun(undirected_pairs(edges)) as run:
+        adjacency = simple_adjacency(run)
+        hubs = find_hubs(run, adjacency, _MAX_HUBS)
+        if hubs:
+            return run.result(_totals(adjacency, _credits_around_hubs(run, adjacency, hubs, max_hops)))
+        layers = breadth_first(run, adjacency, adjacency.vertices, max_hops, keep_steps=True)
+        # Each pair is found from both its ends.
+        return run.result(_totals(adjacency, _credits(run, layers, with_hops(layers).withColumn("worth", F.lit(0.5)))))
 
 
-def sampled_betweenness(edges: DataFrame, max_hops: int, rate: float = 0.25, min_sources: int = 1000) -> DataFrame:
-    """An unbiased, reproducible estimate of `betweenness` from the share `rate` of all sources.
+def sampled_betweenness(edges: DataFrame, max_hops: int, rate: float = 0.25, enough: int = 300) -> DataFrame:
+    """An unbiased, reproducible estimate of `betweenness`, at a cost linear in the graph.
 
-    The rate is raised as far as needed to expect `min_sources`. Both ends of a path could report
-    it, and each credits a vertex by how far along the path it lies. That keeps the neighbours of
-    a sampled source from being overrated (Geisberger, Sanders and Schultes, 2008).
+    The share `rate` of the sources is searched: more if the graph is too small to yield `enough`
+    of them, and less where a neighbourhood is so large that it would hold more than `enough`.
+    Both ends of a path could report it, and each credits a vertex by how far along the path it
+    lies, so the neighbours of a source are not overrated (Geisberger, Sanders and Schultes, 2008).
     """
     at_least("max_hops", max_hops, 1)
+    at_least("enough", enough, 1)
     if not 0 < rate <= 1:
         raise ConfigError(f"rate must lie above 0 and be at most 1, not {rate}")
     with GraphRun(undirected_pairs(edges)) as run:
         adjacency = simple_adjacency(run)
-        sources = adjacency.vertices
-        if rate < 1:
-            rate = min(1.0, max(rate, min_sources / max(sources.count(), 1)))
-            sources = sources.where(F.pmod(F.xxhash64("id"), F.lit(2**40)) < rate * 2**40)
+        # Nothing lies between a source and its only neighbour.
+        sizes = sketched_reach(adjacency, max_hops, _SKETCH_PRECISION).where("reach > 2")
+        least = min(1.0, enough / max(sizes.count(), 1))
+        sources = sizes.withColumn("chance", F.greatest(F.least(enough / F.col("reach"), F.lit(rate)), F.lit(least)))
+        sources = sources.where(F.pmod(F.xxhash64("id"), F.lit(2**40)) < F.col("chance") * 2**40)
         layers = breadth_first(run, adjacency, sources, max_hops, keep_steps=True)
-        totals = _credits(run, adjacency, layers).groupBy("id").agg((F.sum("credit") / rate).alias("betweenness"))
-        return run.result(totals)
+        credits = _credits(run, layers, with_hops(layers).withColumn("worth", F.try_divide(F.lit(1), "hop")))
+        weighted = credits.join(sources.withColumnRenamed("id", "source"), "source")
+        return run.result(_totals(adjacency, weighted.selectExpr("id", "credit * hop / chance AS credit")))
 
 
-def _credits(run: GraphRun, adjacency: Adjacency, layers: list[Layer]) -> DataFrame:
-    """`(id, credit)` rows, gathered from the outermost layer inwards.
+def _totals(adjacency: Adjacency, credits: DataFrame) -> DataFrame:
+    everyone = credits.select("id", "credit").unionByName(adjacency.vertices.selectExpr("id", "0D AS credit"))
+    return everyone.groupBy("id").agg(F.sum("credit").alias("betweenness"))
 
-    `onward` sums, over the shortest paths from a vertex on to any target, one over the target's
-    distance and number of paths. Times the vertex's own distance and paths, that is its credit.
+
+def _credits(run: GraphRun, layers: list[Layer], targets: DataFrame) -> DataFrame:
+    """`(source, id, hop, credit)`: the `worth` of each reached vertex, shared among those on the way to it.
+
+    Going from the outermost layer inwards, `onward` sums the worth per path over all shortest
+    paths that go on from a vertex. Times the paths that lead to the vertex, that is its credit.
     """
-    credits = [adjacency.vertices.selectExpr("id", "0D AS credit")]
+    credits = [layers[0].reached.limit(0).selectExpr("source", "id", "0 AS hop", "0D AS credit")]
     beyond = []
     for hop in range(len(layers) - 1, 1, -1):
         run.resize(3 * layers[hop].rows)
-        as_targets = layers[hop].reached.selectExpr("source", "id", f"1 / ({hop} * paths) AS onward")
-        passed_back = layers[hop].steps.join(union_all([as_targets, *beyond]).hint("shuffle_hash"), ["source", "id"])
+        ending = targets.where(F.col("hop") == hop).selectExpr("source", "id", "worth / paths AS onward")
+        passed_back = layers[hop].steps.join(union_all([ending, *beyond]).hint("shuffle_hash"), ["source", "id"])
         before = passed_back.groupBy("source", F.col("before").alias("id"))
         before = run.materialize(before.agg(F.sum("onward").alias("onward"), F.max("before_paths").alias("paths")))
-        credits.append(before.selectExpr("id", f"{hop - 1} * paths * onward AS credit"))
+        credits.append(before.selectExpr("source", "id", f"{hop - 1} AS hop", "paths * onward AS credit"))
         beyond = [before.drop("paths")]
     run.resize(sum(layer.rows for layer in layers))
     return union_all(credits)
+
+
+def _credits_around_hubs(run: GraphRun, adjacency: Adjacency, hubs: list, max_hops: int) -> DataFrame:
+    """`(id, credit)` from searches that do not pass through the hubs.
+
+    A pair that an ordinary search finds is worth the share of its shortest paths that avoid all
+    hubs. In a hub's own search, a vertex is worth the shares of all its pairs that go by that hub:
+    those that the labels alone suggest, less what paths without hubs turn out to take.
+    """
+    labels = hub_labels(run, adjacency, hubs, max_hops)
+    while len(kinds := labels.groupBy(*_kind()).count().limit(_MAX_KINDS + 1).collect()) > _MAX_KINDS:
+        hubs = hubs[:-1]
+        labels = labels.withColumns({name: F.slice(name, 1, len(hubs)) for name in ("lengths", "routes")})
+    layers = breadth_first(run, adjacency, adjacency.vertices, max_hops, keep_steps=True, hubs=hubs)
+    reached, from_hub = with_hops(layers), F.col("source").isin(hubs)
+    run.resize(sum(layer.rows for layer in layers))
+
+    pairs = run.materialize(_against_hub_routes(reached.where(~from_hub), labels, max_hops))
+    taken = F.array(*(F.sum(F.col("taken")[number]) for number in range(len(hubs)))).alias("taken")
+    suggested = labels.select("id", *_kind()).join(F.broadcast(_hub_shares(run, kinds, max_hops)), ["lengths", "ratios"])
+    shares = suggested.join(pairs.groupBy(F.col("source").alias("id")).agg(taken), "id", "left")
+    number = hub_number("source", hubs)
+    worth = F.greatest(F.col("shares")[number] - F.coalesce(F.col("taken")[number], F.lit(0)), F.lit(0.0))
+    columns = ["source", "id", "hop", "paths"]
+    by_hub = run.materialize(reached.where(from_hub).join(shares, "id").select(*columns, worth.alias("worth")))
+
+    # A hub lies between the ends of all pairs that go by it, but for those in which it is an end.
+    hubs_themselves = by_hub.selectExpr("source AS id", "if(hop = 0, 1 - worth, worth) / 2 AS credit")
+    targets = pairs.selectExpr(*columns, "direct / 2 AS worth").unionByName(by_hub)
+    return _credits(run, layers, targets).select("id", "credit").unionByName(hubs_themselves)
+
+
+def _kind() -> list[Column]:
+    """Shares depend only on the ratios between a label's routes, so one hub gives very few kinds."""
+    return [F.col("lengths"), F.expr("transform(routes, n -> n / greatest(array_max(routes), 1)) AS ratios")]
+
+
+def _against_hub_routes(pairs: DataFrame, labels: DataFrame, max_hops: int) -> DataFrame:
+    """Add `direct`, the share of a pair's shortest paths without hubs, and per hub what is `taken` from it."""
+    labelled = with_both_ends(pairs.withColumns({"src": F.col("source"), "dst": F.col("id")}), labels)
+    return labelled.selectExpr(
+        *pairs.columns,
+        "zip_with(src_lengths, dst_lengths, (a, b) -> a + b) AS lengths",
+        "array_min(lengths) AS best",
+        "transform(lengths, (n, i) -> if(n = best, src_routes[i] * dst_routes[i], 0)) AS routes",
+        "aggregate(routes, 0D, (sum, n) -> sum + n) AS by_hubs",
+        "CASE WHEN hop < best THEN 1 WHEN hop = best THEN paths / (paths + by_hubs) ELSE 0 END AS direct",
+        f"transform(routes, n -> if(best <= {max_hops}, direct * n / by_hubs, 0)) AS taken",
+    ).select(*pairs.columns, "direct", "taken")
+
+
+def _hub_shares(run: GraphRun, kinds: list[tuple], max_hops: int) -> DataFrame:
+    """Per kind of label, each hub's `shares` of its pairs with all vertices, if no path avoided the hubs."""
+    lengths, ratios, members = (np.array(column) for column in zip(*kinds))
+    rows = []
+    for own_lengths, own_ratios, _ in kinds:
+        length = lengths + own_lengths
+        routes = ratios * own_ratios * (length == np.minimum(length.min(axis=1, keepdims=True), max_hops))
+        total = routes.sum(axis=1, keepdims=True)
+        rows.append((own_lengths, own_ratios, (members @ (routes / np.where(total > 0, total, 1))).tolist()))
+    return small_table(run.session, rows, "lengths array<int>, ratios array<double>, shares array<double>")

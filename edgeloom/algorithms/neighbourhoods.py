@@ -1,113 +1,115 @@
-"""What lies within a few hops of each vertex, in the undirected graph without loops or repeats."""
+"""How much lies within a few hops of each vertex, in the undirected graph without loops or repeats."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.edges import undirected_pairs
-from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate
-from edgeloom.operators.unions import union_all
-from edgeloom.runtime.lineage import measured
+from edgeloom.algorithms.edges import undirected_pairs, with_both_ends
+from edgeloom.algorithms.iteration import Adjacency, GraphRun, iterate
+from edgeloom.algorithms.search import Layer, breadth_first, find_hubs, hub_labels, simple_adjacency, with_hops
+from edgeloom.runtime.session import small_table
 from edgeloom.runtime.settings import at_least
 
 # A sketch weighs about as much as this many plain rows.
 _SKETCH_ROWS = 50
-
-
-class Layer(NamedTuple):
-    """The vertices at one distance from each source.
-
-    `reached` is `(source, id, paths, entries)`: the shortest paths from the source to the vertex,
-    and its links to the layer before. `steps`, if kept, lists those links as
-    `(source, id, before, before_paths)`.
-    """
-
-    reached: DataFrame
-    steps: DataFrame | None
-    rows: int
-
-
-def simple_adjacency(run: GraphRun) -> Adjacency:
-    """The adjacency of a run over `undirected_pairs`; a vertex's weight is its number of neighbours."""
-    link = (F.col("src") != F.col("dst")).cast("int")
-    return Adjacency(run, arcs_of(run.edges, link, link).where("own OR id != to"))
-
-
-def breadth_first(run: GraphRun, adjacency: Adjacency, sources: DataFrame, hops: int, keep_steps: bool) -> list[Layer]:
-    """Search from all `sources` at once, and return the non-empty layers from distance 0 to `hops`.
-
-    Rows are keyed by source and vertex, so even a hub's neighbourhood is spread over all tasks.
-    In an undirected graph a step can only fall back into the last two layers, and older ones are
-    not read again.
-    """
-    start = sources.selectExpr("id AS source", "id", "1D AS paths", "0L AS entries")
-    start, measures = measured(run.materialize, start, rows=F.count("*"))
-    layers = [Layer(start, None, measures["rows"])]
-    # A step arrives at a vertex in proportion to its degree, so this is the typical fan-out.
-    fan_out = adjacency.arcs.groupBy("id").count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0]
-    while len(layers) <= hops and layers[-1].rows:
-        run.resize(2 * run.measures["edges"] if len(layers) == 1 else layers[-1].rows * fan_out)
-        sent = adjacency.send(layers[-1].reached, bulky=True).where("NOT own")
-        seen = union_all(layer.reached.select("source", "id") for layer in layers[-2:])
-        steps = sent.selectExpr("source", "to AS id", "id AS before", "paths AS before_paths")
-        steps = steps.join(seen.hint("shuffle_hash"), ["source", "id"], "left_anti")
-        steps = run.materialize(steps) if keep_steps else steps
-        reached = steps.groupBy("source", "id").agg(F.sum("before_paths").alias("paths"), F.count("*").alias("entries"))
-        reached, measures = measured(run.materialize, reached, rows=F.count("*"))
-        if not measures["rows"]:
-            break
-        layers.append(Layer(reached, steps if keep_steps else None, measures["rows"]))
-    return layers
-
-
-def with_hops(layers: list[Layer]) -> DataFrame:
-    """The reached vertices of all layers in one table, with their distance as `hop`."""
-    return union_all(layer.reached.withColumn("hop", F.lit(hop)) for hop, layer in enumerate(layers))
+# Hubs are limited so that no more combinations of distances to them exist; those are collected.
+_MAX_LABELS = 4096
 
 
 def neighbourhood_counts(edges: DataFrame, hops: int) -> DataFrame:
-    """`(id, hops, vertices, edges)` for each vertex and each radius from 1 to `hops`.
+    """`(id, hops, vertices, edges)` for each vertex and each radius from 1 to `hops`, exactly.
 
     `vertices` counts the others within the radius, and `edges` those with an end strictly inside.
+    What lies beyond the largest hubs is counted without being listed.
     """
     at_least("hops", hops, 1)
     with GraphRun(undirected_pairs(edges)) as run:
         adjacency = simple_adjacency(run)
-        layers = breadth_first(run, adjacency, adjacency.vertices, hops, keep_steps=False)
-        reached = with_hops(layers).join(run.joinable(adjacency.vertices), "id")
-        # The degrees inside a radius count every edge twice, except those that enter its last layer.
-        radii = [
-            F.struct(
-                F.lit(radius).alias("hops"),
-                F.expr(f"count_if(hop BETWEEN 1 AND {radius}) AS vertices"),
-                F.expr(f"sum(CASE WHEN hop < {radius} THEN weight WHEN hop = {radius} THEN entries END) DIV 2 AS edges"),
-            )
-            for radius in range(1, hops + 1)
-        ]
-        counts = reached.groupBy(F.col("source").alias("id")).agg(F.array(*radii).alias("radii"))
-        return run.result(counts.select("id", F.inline("radii")))
+        hubs = find_hubs(run, adjacency, most=int(math.log(_MAX_LABELS, hops + 2)))
+        labels = hub_labels(run, adjacency, hubs, hops).drop("routes") if hubs else None
+        layers = breadth_first(run, adjacency, adjacency.vertices.where(~F.col("id").isin(hubs)), hops, hubs=hubs)
+        if hubs:
+            return run.result(_counts_around_hubs(run, adjacency, layers, labels, hops))
+        return run.result(_counts(with_hops(layers).join(run.joinable(adjacency.vertices), "id"), hops))
+
+
+def _counts(reached: DataFrame, hops: int) -> DataFrame:
+    """The degrees inside a radius count every edge twice, except those that enter its last layer."""
+    radii = [
+        F.struct(
+            F.lit(radius).alias("hops"),
+            F.expr(f"count_if(hop BETWEEN 1 AND {radius}) AS vertices"),
+            F.expr(f"sum(CASE WHEN hop < {radius} THEN weight WHEN hop = {radius} THEN entries END) DIV 2 AS edges"),
+        )
+        for radius in range(1, hops + 1)
+    ]
+    counts = reached.groupBy(F.col("source").alias("id")).agg(F.array(*radii).alias("radii"))
+    return counts.select("id", F.inline("radii"))
+
+
+def _counts_around_hubs(
+    run: GraphRun, adjacency: Adjacency, layers: list[Layer], labels: DataFrame, hops: int
+) -> DataFrame:
+    """Count what is in reach by way of a hub per label, and add what only the searches reach.
+
+    Vertices and edges are both items `(src, dst)`. An edge lies one hop beyond its nearer end.
+    """
+    itself = adjacency.vertices.selectExpr("id AS src", "id AS dst")
+    items = with_both_ends(run.edges.where("src != dst").unionByName(itself), labels).selectExpr(
+        "src", "dst", "zip_with(src_lengths, dst_lengths, (a, b) -> least(a, b) + int(src != dst)) AS item_lengths"
+    )
+    items = run.materialize(items)
+    by_way_of_hubs = labels.join(F.broadcast(_counts_per_label(run, items, hops)), "lengths").drop("lengths")
+
+    edges_met = adjacency.send(with_hops(layers[:hops]), bulky=True).where("NOT own")
+    edges_met = edges_met.groupBy("source", F.least("id", "to").alias("src"), F.greatest("id", "to").alias("dst"))
+    vertices_met = with_hops(layers).selectExpr("source", "id AS src", "id AS dst", "hop")
+    met = vertices_met.unionByName(edges_met.agg((F.min("hop") + 1).alias("hop"))).withColumnRenamed("source", "id")
+    radii = f"filter(sequence(1, {hops}), r -> r >= hop AND r < array_min(zip_with(lengths, item_lengths, (a, b) -> a + b)))"
+    without_hubs = met.join(items, ["src", "dst"]).join(labels, "id")
+    without_hubs = without_hubs.selectExpr(
+        "id", f"explode({radii}) AS hops", "bigint(src = dst) AS vertices", "bigint(src != dst) AS edges"
+    )
+    totals = by_way_of_hubs.unionByName(without_hubs).groupBy("id", "hops")
+    return totals.agg((F.sum("vertices") - 1).alias("vertices"), F.sum("edges").alias("edges"))
+
+
+def _counts_per_label(run: GraphRun, items: DataFrame, hops: int) -> DataFrame:
+    """`(lengths, hops, vertices, edges)`: the items that a vertex with that label reaches through hubs."""
+    kinds = items.groupBy("item_lengths").agg(F.expr("array(count_if(src = dst), count_if(src != dst))")).collect()
+    lengths, counts = (np.array(column) for column in zip(*kinds))
+    rows = []
+    for own in lengths[counts[:, 0] > 0]:
+        distance = (lengths + own).min(axis=1)
+        rows += [(own.tolist(), r, *counts[distance <= r].sum(axis=0).tolist()) for r in range(1, hops + 1)]
+    return small_table(run.session, rows, "lengths array<int>, hops int, vertices bigint, edges bigint")
 
 
 def estimated_reach(edges: DataFrame, hops: int, precision: int = 11) -> DataFrame:
     """`(id, reach)`: about how many vertices lie within `hops` edges, the vertex itself included.
 
     Neighbours merge HyperLogLog sketches of 2^precision registers, so the work is linear in the
-    edges even where hubs make neighbourhoods too large to list (Boldi, Rosa and Vigna, 2011).
-    The relative standard error is 1.04 / sqrt(2^precision), and small counts are nearly exact.
+    edges however large the neighbourhoods are (Boldi, Rosa and Vigna, 2011). The relative standard
+    error is 1.04 / sqrt(2^precision), and small counts are nearly exact.
     """
     at_least("hops", hops, 1)
     with GraphRun(undirected_pairs(edges), _SKETCH_ROWS) as run:
-        adjacency = simple_adjacency(run)
+        return run.result(sketched_reach(simple_adjacency(run), hops, precision))
+
+
+def sketched_reach(adjacency: Adjacency, hops: int, precision: int) -> DataFrame:
+    """`estimated_reach` within a run that is under way."""
 
-        def widen(sketches: DataFrame) -> DataFrame:
-            received = adjacency.send(sketches, bulky=True).groupBy(F.col("to").alias("id"))
-            return received.agg(F.hll_union_agg("sketch").alias("sketch"))
+    def widen(sketches: DataFrame) -> DataFrame:
+        received = adjacency.send(sketches, bulky=True).groupBy(F.col("to").alias("id"))
+        return received.agg(F.hll_union_agg("sketch").alias("sketch"))
 
-        nearest = adjacency.arcs.groupBy("id").agg(F.hll_sketch_agg("to", precision).alias("sketch"))
-        # A sketch merged with itself is estimated from its registers alone, not from the order
-        # in which they were filled, so the result does not depend on the partitioning.
-        reach = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-        return run.result(iterate(nearest, widen, hops - 1).select("id", reach.alias("reach")))
+    nearest = adjacency.arcs.groupBy("id").agg(F.hll_sketch_agg("to", precision).alias("sketch"))
+    # A sketch merged with itself is estimated from its registers alone, not from the order in
+    # which they were filled, so the result does not depend on the partitioning.
+    reach = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return iterate(nearest, widen, hops - 1).select("id", reach.alias("reach"))

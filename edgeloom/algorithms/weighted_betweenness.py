@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from edgeloom.algorithms.edges import with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate, spread_minimum
-from edgeloom.algorithms.neighbourhoods import breadth_first, with_hops
+from edgeloom.algorithms.search import breadth_first, with_hops
 from edgeloom.errors import ConfigError
 from edgeloom.kernels.path_shares import sum_dependencies
 from edgeloom.operators.unions import union_all
@@ -36,7 +36,7 @@ def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500
         if run.measures["unfit"]:
             raise ConfigError("weighted betweenness needs positive weights")
         adjacency = Adjacency(run, arcs_of(run.edges, F.col("weight"), F.col("weight"), F.min).where("own OR id != to"))
-        layers = breadth_first(run, adjacency, adjacency.vertices, max_hops - 1, keep_steps=False)
+        layers = breadth_first(run, adjacency, adjacency.vertices, max_hops - 1)
         inner = with_hops(layers).select("source", "id")
         degrees = run.joinable(adjacency.arcs.groupBy("id").agg((F.count("*") - 1).alias("links")))
         sizes = inner.join(degrees, "id").groupBy("source").agg(F.sum("links").alias("links"))

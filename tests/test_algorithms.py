@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from edgeloom import algorithms
+from edgeloom.algorithms import search
 from edgeloom.algorithms.paths import distances_text
 from edgeloom.errors import ConfigError
 from tests import brute_force
@@ -184,9 +185,26 @@ def test_betweenness(awkward):
     assert as_dict(algorithms.betweenness(awkward, 3)) == close_to(brute_force.betweenness(unweighted(AWKWARD), 3))
 
 
+@pytest.mark.parametrize("pairs_per_edge", [2, 0.1], ids=["one hub", "many hubs"])
+def test_paths_through_hubs_are_counted_exactly_without_being_listed(edges, monkeypatch, pairs_per_edge):
+    monkeypatch.setattr(search, "HUB_PAIRS_PER_EDGE", pairs_per_edge)
+    expected = brute_force.betweenness(unweighted(AWKWARD), 4)
+    assert as_dict(algorithms.betweenness(edges(AWKWARD), 4)) == close_to(expected)
+    found = as_dict(algorithms.neighbourhood_counts(edges(AWKWARD), 3), keys=2)
+    assert found == brute_force.neighbourhood_counts(AWKWARD, 3)
+
+
+def test_a_star_too_large_for_its_pairs_to_be_listed(spark):
+    leaves = 100_000
+    star = spark.range(1, leaves + 1).selectExpr("id AS src", "0L AS dst")
+    assert rows(algorithms.betweenness(star, 5).where("betweenness > 0")) == [(0, leaves * (leaves - 1) / 2)]
+    counts = algorithms.neighbourhood_counts(star, 2).drop("id").distinct()
+    assert set(rows(counts)) == {(1, 1, 1), (1, leaves, leaves), (2, leaves, leaves)}
+
+
 def test_sampled_betweenness_is_close_and_keeps_zeros(edges):
     exact = brute_force.betweenness(unweighted(AWKWARD), 4)
-    found = as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4, rate=0.5, min_sources=1))
+    found = as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4, rate=0.5, enough=40))
     assert 0 < sum(abs(found[vertex] - score) for vertex, score in exact.items()) < 0.4 * sum(exact.values())
     assert all(found[vertex] == 0 for vertex, score in exact.items() if score == 0)
 
