@@ -119,7 +119,8 @@ def _credits_around_hubs(run: GraphRun, adjacency: Adjacency, hubs: list, max_ho
 
     pairs = run.materialize(_against_hub_routes(reached.where(~from_hub), labels, max_hops))
     taken = F.array(*(F.sum(F.col("taken")[number]) for number in range(len(hubs)))).alias("taken")
-    suggested = labels.select("id", *_kind()).join(F.broadcast(_hub_shares(run, kinds, max_hops)), ["lengths", "ratios"])
+    per_kind = F.broadcast(_hub_shares(run, kinds, max_hops))
+    suggested = labels.select("id", *_kind()).join(per_kind, ["lengths", "ratios"])
     shares = suggested.join(pairs.groupBy(F.col("source").alias("id")).agg(taken), "id", "left")
     number = hub_number("source", hubs)
     worth = F.greatest(F.col("shares")[number] - F.coalesce(F.col("taken")[number], F.lit(0)), F.lit(0.0))

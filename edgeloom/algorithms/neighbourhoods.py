@@ -69,7 +69,8 @@ def _counts_around_hubs(
     edges_met = edges_met.groupBy("source", F.least("id", "to").alias("src"), F.greatest("id", "to").alias("dst"))
     vertices_met = with_hops(layers).selectExpr("source", "id AS src", "id AS dst", "hop")
     met = vertices_met.unionByName(edges_met.agg((F.min("hop") + 1).alias("hop"))).withColumnRenamed("source", "id")
-    radii = f"filter(sequence(1, {hops}), r -> r >= hop AND r < array_min(zip_with(lengths, item_lengths, (a, b) -> a + b)))"
+    by_hub = "array_min(zip_with(lengths, item_lengths, (a, b) -> a + b))"
+    radii = f"filter(sequence(1, {hops}), radius -> radius >= hop AND radius < {by_hub})"
     without_hubs = met.join(items, ["src", "dst"]).join(labels, "id")
     without_hubs = without_hubs.selectExpr(
         "id", f"explode({radii}) AS hops", "bigint(src = dst) AS vertices", "bigint(src != dst) AS edges"

@@ -123,7 +123,8 @@ def _least_priorities(adjacency: Adjacency, alive: DataFrame, pivot: int, seed:
     downstream = f"min(if(weight & {_AGAINST} != 0, downstream, NULL))"
     # This is null for a trimmed vertex, which may receive messages but has no state of its own.
     changed = f"{upstream} < min(if(own, upstream, NULL)) OR {downstream} < min(if(own, downstream, NULL))"
-    outcome = [F.expr(upstream).alias("upstream"), F.expr(downstream).alias("downstream"), F.expr(changed).alias("changed")]
+    values = {"upstream": upstream, "downstream": downstream, "changed": changed}
+    outcome = [F.expr(value).alias(name) for name, value in values.items()]
     wanted, receiver, has_state = F.expr("own OR changed"), F.col("to").alias("id"), F.col("changed").isNotNull()
 
     def step(state: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def estimated_triangles(edges: DataFrame, standard_error: float = 0.02) -> DataF
     needed = standard_error**-2
     rate = 4 * needed / max(graph.wedge_count, 1)
     while rate < 1:
-        hits, measures = measured(materialize, _sampled_wedges(graph, rate).join(graph.pairs, ["src", "dst"]), hits=F.count("*"))
+        closed = _sampled_wedges(graph, rate).join(graph.pairs, ["src", "dst"])
+        hits, measures = measured(materialize, closed, hits=F.count("*"))
         if measures["hits"] >= needed:
             return hits.agg(linked, F.round(F.count("*") / rate).cast("bigint").alias("triangles"))
         rate *= 2 * needed / max(measures["hits"], 10)

@@ -41,7 +41,8 @@ def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500
         degrees = run.joinable(adjacency.arcs.groupBy("id").agg((F.count("*") - 1).alias("links")))
         sizes = inner.join(degrees, "id").groupBy("source").agg(F.sum("links").alias("links"))
         is_large = F.col("links") > task_links
-        sizes, links = measured(run.materialize, sizes, all=F.sum("links"), large=F.sum(F.when(is_large, F.col("links"))))
+        in_large = F.sum(F.when(is_large, F.col("links")))
+        sizes, links = measured(run.materialize, sizes, all=F.sum("links"), large=in_large)
 
         shares = [adjacency.vertices.selectExpr("id", "0D AS dependency")]
         if links["large"]:
@@ -59,7 +60,7 @@ def _links_seen(adjacency: Adjacency, inner: DataFrame) -> DataFrame:
 
 
 def _in_tasks(run: GraphRun, links: DataFrame) -> DataFrame:
-    schema = T.StructType([T.StructField("id", links.schema["id"].dataType), T.StructField("dependency", T.DoubleType())])
+    schema = T.StructType().add("id", links.schema["id"].dataType).add("dependency", "double")
     together = links.repartition(run.partitions, "source").sortWithinPartitions("source")
     return together.mapInArrow(partial(sum_dependencies, slice_rows=_SLICE_ROWS), schema)
 

@@ -6,7 +6,6 @@ import re
 
 from pyspark.sql import types as T
 
-from edgeloom.errors import ConfigError
 from edgeloom.runtime.settings import one_of
 
 # A time of day is text of the form HH:mm:ss.ffffff; a timestamp is seconds since 1970.

@@ -65,7 +65,11 @@ def run_algorithm(spark: SparkSession, config: Section) -> DataFrame:
 
 
 def _read_stored_edges(
-    spark: SparkSession, path: str, edge_types: Sequence[str], weights: Sequence[str] | None = None, where: str | None = None
+    spark: SparkSession,
+    path: str,
+    edge_types: Sequence[str],
+    weights: Sequence[str] | None = None,
+    where: str | None = None,
 ) -> DataFrame:
     return weighted_edges(GraphStore(spark, path), edge_types, weights, where)
 

@@ -110,7 +110,9 @@ class ClientSink(_StatementSink):
 _SINKS = {"store": StoreSink, "bulk": BulkSink, "statements": StatementFileSink, "client": ClientSink}
 
 
-def open_sink(config: str | Mapping[str, Any], store: GraphStore, mapper: RecordMapper, errors: ErrorFolder) -> LabelSink:
+def open_sink(
+    config: str | Mapping[str, Any], store: GraphStore, mapper: RecordMapper, errors: ErrorFolder
+) -> LabelSink:
     """The sink that a label's configuration describes. Opening it writes nothing."""
     kind, settings = split_choice("sink", config, _SINKS)
     return configured(f"the {kind} sink", _SINKS[kind], settings, store, mapper, errors)

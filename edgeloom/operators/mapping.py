@@ -133,7 +133,8 @@ class RecordMapper:
 
     def _field(self, name: str, property_type: str | None = None) -> Column:
         column = find_column(self._what, self._source, name)
-        return convert(field(column.name), column.dataType, checked_type(property_type)) if property_type else field(column.name)
+        value = field(column.name)
+        return convert(value, column.dataType, checked_type(property_type)) if property_type else value
 
     def _derived_columns(self) -> tuple[list[Column], list[Column]]:
         """The columns that accompany the converted fields, and the reasons that they can give."""

@@ -22,5 +22,7 @@ def reconcile(source: DataFrame, stored: DataFrame, key: Sequence[str], compared
     changed = F.concat_ws(",", *(F.when(~new[name].eqNullSafe(old[name]), name) for name in sorted(compared)))
     status = F.when(old.isNull(), "source_only").when(new.isNull(), "store_only").when(changed == "", "same")
     return both.select(
-        *key, F.coalesce(status, F.lit("differs")).alias("status"), F.when(status.isNull(), changed).alias("changed_fields")
+        *key,
+        F.coalesce(status, F.lit("differs")).alias("status"),
+        F.when(status.isNull(), changed).alias("changed_fields"),
     )

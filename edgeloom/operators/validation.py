@@ -36,7 +36,9 @@ class RecordCheck:
     `bad_<field>` in the order of the rules, and the non-null values of `further_reasons`.
     """
 
-    def __init__(self, what: str, schema: StructType, rules: Sequence[FieldRule], further_reasons: Sequence[Column] = ()):
+    def __init__(
+        self, what: str, schema: StructType, rules: Sequence[FieldRule], further_reasons: Sequence[Column] = ()
+    ):
         self._fields = []
         reasons = [F.col(REASON)] if REASON in schema.names else []
         for rule in rules:

@@ -121,7 +121,8 @@ def shortest_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 LANDMARK_HOPS_SQL = f"""
 WITH RECURSIVE {sql.graph(f"SELECT src, dst, 1 AS weight FROM ({sql.PAYMENTS})")}, {sql.LANDMARK_DISTANCES}
 SELECT id AS _id,
-    'Map(' || coalesce(string_agg(landmark || ' -> ' || distance::BIGINT, ', ' ORDER BY landmark), '') || ')' AS shortestpath
+    'Map(' || coalesce(string_agg(landmark || ' -> ' || distance::BIGINT, ', ' ORDER BY landmark), '') || ')'
+        AS shortestpath
 FROM vertices LEFT JOIN distances USING (id) GROUP BY id"""
 
 

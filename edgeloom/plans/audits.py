@@ -41,7 +41,11 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     transfers = read_table(spark, tables_dir, "transfers").where(HAS_BOTH_ENDS)
     key = ["src", "dst", "edge_rank"]
     keyed = transfers.selectExpr(
-        "payer AS src", "payee AS dst", "coalesce(ref_no, 0) AS edge_rank", "transfer_id", "coalesce(amount_cents, 0) AS cents"
+        "payer AS src",
+        "payee AS dst",
+        "coalesce(ref_no, 0) AS edge_rank",
+        "transfer_id",
+        "coalesce(amount_cents, 0) AS cents",
     )
     distinct = keyed.groupBy(*key, "transfer_id", "cents").agg(F.count("*").alias("copies"))
     report = distinct.groupBy(*key).agg(
@@ -59,7 +63,8 @@ WITH keyed AS (
         max(transfer_id) OVER (PARTITION BY payer, payee, coalesce(ref_no, 0)) AS kept,
         row_number() OVER (PARTITION BY transfer_id) AS copy_no
     FROM transfers WHERE {HAS_BOTH_ENDS})
-SELECT src, dst, edge_rank, count(*) AS row_count, count(DISTINCT transfer_id) AS transfer_count, kept AS kept_transfer_id,
+SELECT src, dst, edge_rank, count(*) AS row_count, count(DISTINCT transfer_id) AS transfer_count,
+    kept AS kept_transfer_id,
     coalesce(sum(amount_cents) FILTER (copy_no = 1 AND transfer_id <> kept), 0)::BIGINT AS lost_cents
 FROM keyed GROUP BY ALL HAVING count(*) > 1"""
 
@@ -78,7 +83,8 @@ def dangling_edge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DANGLING_IDS_SQL = f"""
-WITH edges AS (SELECT src, dst, 'friend' AS kind FROM friend UNION ALL SELECT src, dst, 'transfer' FROM ({sql.PAYMENTS}))
+WITH edges AS (
+    SELECT src, dst, 'friend' AS kind FROM friend UNION ALL SELECT src, dst, 'transfer' FROM ({sql.PAYMENTS}))
 SELECT vid, count(*) FILTER (kind = 'friend') AS friend_edges, count(*) FILTER (kind = 'transfer') AS transfer_edges
 FROM (SELECT src AS vid, kind FROM edges UNION ALL SELECT dst, kind FROM edges WHERE dst <> src)
 ANTI JOIN person USING (vid) GROUP BY vid"""

@@ -83,6 +83,7 @@ def weighted_shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CHEAPEST_PATHS_SQL = f"""
 WITH RECURSIVE
-    edges AS MATERIALIZED (SELECT src, dst, {sql.decimal("third")} AS weight FROM ({sql.FOLLOW_LINES}) WHERE weight > 0),
+    edges AS MATERIALIZED (
+        SELECT src, dst, {sql.decimal("third")} AS weight FROM ({sql.FOLLOW_LINES}) WHERE weight > 0),
     {sql.LANDMARK_DISTANCES}
 SELECT id AS vid, landmark, distance AS cost FROM distances"""

@@ -46,7 +46,8 @@ def isolated_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ISOLATED_ISLANDS_SQL = f"""
-WITH RECURSIVE {sql.graph(f"SELECT src, dst FROM ({sql.PAYMENTS}) UNION ALL SELECT vid, vid FROM person")}, {sql.COMPONENTS}
+WITH RECURSIVE {sql.graph(f"SELECT src, dst FROM ({sql.PAYMENTS}) UNION ALL SELECT vid, vid FROM person")},
+    {sql.COMPONENTS}
 SELECT component AS island, count(DISTINCT id) AS members, count(DISTINCT vid) AS stored_members, count(src) AS edges
 FROM components LEFT JOIN person ON vid = id LEFT JOIN ({sql.PAYMENTS}) ON src = id
 GROUP BY component ORDER BY members DESC, island OFFSET 1"""
@@ -54,7 +55,8 @@ GROUP BY component ORDER BY members DESC, island OFFSET 1"""
 
 def louvain_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nested communities of friends after each of five levels of unweighted Louvain."""
-    levels = algorithms.louvain_levels(read_table(spark, tables_dir, "friend"), levels=5, max_iterations=5, min_gain=0.5)
+    edges = read_table(spark, tables_dir, "friend")
+    levels = algorithms.louvain_levels(edges, levels=5, max_iterations=5, min_gain=0.5)
     return levels.withColumnRenamed("id", "vid")
 
 

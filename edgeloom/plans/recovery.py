@@ -26,7 +26,9 @@ _TIDYING = {
 
 def _people_load(spark: SparkSession, tables_dir: str, repair: Repair | None = None) -> LabelLoad:
     source, types = table_source(tables_dir, "person_rows"), {"age": "int8", "born": "date"}
-    config = LabelConfig(TAG, "person", source, vid="id", fields=list(types), types=types, order_by=["row_no"], repair=repair)
+    config = LabelConfig(
+        TAG, "person", source, vid="id", fields=list(types), types=types, order_by=["row_no"], repair=repair
+    )
     return LabelLoad(empty_graph(spark), config)
 
 

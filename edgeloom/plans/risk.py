@@ -29,8 +29,12 @@ def transfer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "amount_cents",
     )
     facts = members.join(flags, "id", "left").unionByName(sides, allowMissingColumns=True)
-    cents = [f"coalesce(sum(if(side = '{side}', amount_cents, 0)), 0) AS {side}_cents" for side in ("inner", "in", "out")]
-    counts = ["count(id) AS members", "count(flagged) AS flagged_members", "count_if(side = 'inner') AS inner_transfers"]
+    cents = [f"coalesce(sum(if(side = '{s}', amount_cents, 0)), 0) AS {s}_cents" for s in ("inner", "in", "out")]
+    counts = [
+        "count(id) AS members",
+        "count(flagged) AS flagged_members",
+        "count_if(side = 'inner') AS inner_transfers",
+    ]
     return facts.groupBy("ring").agg(*map(F.expr, counts + cents)).where("members >= 2")
 
 

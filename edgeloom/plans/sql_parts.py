@@ -82,7 +82,8 @@ def chain(name: str, start: str, step: str, steps: int) -> str:
 
 DEGREES = """
     degrees AS (
-        SELECT id, count(*) AS degree, count(*) FILTER (incoming) AS in_degree, count(*) FILTER (NOT incoming) AS out_degree
+        SELECT id, count(*) AS degree,
+            count(*) FILTER (incoming) AS in_degree, count(*) FILTER (NOT incoming) AS out_degree
         FROM (SELECT src AS id, false AS incoming FROM edges UNION ALL SELECT dst, true FROM edges) GROUP BY id)"""
 
 TRIANGLES = """
@@ -90,7 +91,8 @@ TRIANGLES = """
         SELECT unnest([a.id, b.id, b.other]) AS id
         FROM links a JOIN links b ON b.id = a.other JOIN links c ON c.id = a.id AND c.other = b.other
         WHERE a.id < a.other AND b.id < b.other),
-    triangles AS (SELECT v.id, count(c.id) AS triangles FROM vertices v LEFT JOIN corners c ON c.id = v.id GROUP BY v.id)"""
+    triangles AS (
+        SELECT v.id, count(c.id) AS triangles FROM vertices v LEFT JOIN corners c ON c.id = v.id GROUP BY v.id)"""
 
 COMPONENTS = """
     components(id, component) USING KEY (id) AS (
@@ -123,9 +125,11 @@ def pagerank(edges: str, weight: str = "1") -> str:
     """The tables of `graph`, and `pagerank(id, pagerank)` after ten iterations."""
     step = """
         SELECT id, 0.15 + 0.85 * coalesce(inflow, 0) AS rank FROM vertices LEFT JOIN (
-            SELECT dst AS id, sum(share * rank) AS inflow FROM shares JOIN previous ON id = src GROUP BY dst) USING (id)"""
+            SELECT dst AS id, sum(share * rank) AS inflow
+            FROM shares JOIN previous ON id = src GROUP BY dst) USING (id)"""
     return f"""{graph(edges)},
-    shares AS MATERIALIZED (SELECT src, dst, {weight} / sum({weight}::DOUBLE) OVER (PARTITION BY src) AS share FROM edges),
+    shares AS MATERIALIZED (
+        SELECT src, dst, {weight} / sum({weight}::DOUBLE) OVER (PARTITION BY src) AS share FROM edges),
     {chain("ranks", "SELECT id, 1::DOUBLE AS rank FROM vertices", step, 10)},
     pagerank AS (SELECT id, rank / avg(rank) OVER () AS pagerank FROM ranks)"""
 
@@ -160,12 +164,13 @@ def key_hashes(keys: str) -> str:
         SELECT key, list_reduce(list_prepend(start, words), lambda h, w: {times("xor(h, w)")}) AS state
         FROM keys LEFT JOIN mixed USING (key)),
     hashes AS (
-        SELECT key, (({folded(times(folded("state")))}::HUGEINT + {2**63}) % {2**64} - {2**63})::BIGINT AS id FROM absorbed)"""
+        SELECT key, (({folded(times(folded("state")))}::HUGEINT + {2**63}) % {2**64} - {2**63})::BIGINT AS id
+        FROM absorbed)"""
 
 
 def newest_cells(family: str, *qualifiers: str) -> str:
     """One row per row key, with the newest value of each qualifier of a column family."""
-    values = ", ".join(f"arg_max(cell_value, version_ms) FILTER (qualifier = '{name}') AS {name}" for name in qualifiers)
+    values = ", ".join(f"arg_max(cell_value, version_ms) FILTER (qualifier = '{q}') AS {q}" for q in qualifiers)
     return f"""
     SELECT row_key, {values} FROM wide_cells
     WHERE col_family = '{family}' AND qualifier IN {list(qualifiers)} GROUP BY row_key"""

@@ -61,7 +61,9 @@ _LITERAL_TYPES = {
 def render_property_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw fields of the export of people as typed literals, leaving it to the server to validate them."""
     records = read_table(spark, tables_dir, "person_rows")
-    literals = [literal(F.col(name), records.schema[name].dataType, kind).alias(name) for name, kind in _LITERAL_TYPES.items()]
+    literals = [
+        literal(F.col(name), records.schema[name].dataType, kind).alias(name) for name, kind in _LITERAL_TYPES.items()
+    ]
     return records.select("row_no", *literals)
 
 
@@ -86,7 +88,8 @@ def render_insert_vertex_statements(spark: SparkSession, tables_dir: str) -> Dat
 
 VERTEX_INSERTS_SQL = f"""
 WITH entries AS (
-    SELECT vid, {sql.partition("vid")} AS part_id, (row_number() OVER (PARTITION BY part_id ORDER BY vid) - 1) // 256 AS batch_no,
+    SELECT vid, {sql.partition("vid")} AS part_id,
+        (row_number() OVER (PARTITION BY part_id ORDER BY vid) - 1) // 256 AS batch_no,
         vid || ': (' || {sql.string_literal("full_name")} || ', ' || {sql.literal("age")} || ', '
             || coalesce('date("' || born || '")', 'null') || ')' AS entry
     FROM person)
@@ -124,7 +127,8 @@ def render_update_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
         statements = StatementFormat(schema, "update")
         batched = with_batches(_keyed_changes(spark, tables_dir, log, schema, "update").distinct(), ["change_id"], 1000)
         batches.append(statements.render(batched))
-        single.append(batched.select(F.lit(kind).alias("kind"), "change_id", statements.entry(batched).alias("stmt_text")))
+        text = statements.entry(batched).alias("stmt_text")
+        single.append(batched.select(F.lit(kind).alias("kind"), "change_id", text))
     _write_lines(union_all(batches))
     return union_all(single)
 
@@ -146,7 +150,8 @@ def render_delete_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = []
     for kind, (log, schema) in _CHANGE_LOGS.items():
         keys = _keyed_changes(spark, tables_dir, log, schema, "delete").select(*schema.key).distinct()
-        kinds.append(_per_partition(keys, StatementFormat(schema, "delete"), batch=1000).select(F.lit(kind).alias("kind"), "*"))
+        rendered = _per_partition(keys, StatementFormat(schema, "delete"), batch=1000)
+        kinds.append(rendered.select(F.lit(kind).alias("kind"), "*"))
     statements = union_all(kinds).withColumnRenamed("row_count", "key_count")
     _write_lines(statements)
     return statements

@@ -17,7 +17,8 @@ def store_scan_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WIDENED_PEOPLE_SQL = """
-SELECT vid::VARCHAR AS _vertex_id, full_name, handle, age::BIGINT AS age, grade::BIGINT AS grade, logins::BIGINT AS logins,
+SELECT vid::VARCHAR AS _vertex_id, full_name, handle,
+    age::BIGINT AS age, grade::BIGINT AS grade, logins::BIGINT AS logins,
     points, strftime(born, '%Y-%m-%d') AS born, strftime(last_seen, '%Y-%m-%dT%H:%M:%S.%f') AS last_seen,
     joined_epoch, flagged, balance, rating::DOUBLE AS rating, call_time, city
 FROM person"""
@@ -42,7 +43,11 @@ def store_graph_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["src", "dst", "edge_rank", "properties.closeness"]
     for end in ("src", "dst"):
         person = f"{end}_properties"
-        columns += [f"{person} IS NOT NULL AS {end}_stored", f"{person}.full_name AS {end}_name", f"{person}.age AS {end}_age"]
+        columns += [
+            f"{person} IS NOT NULL AS {end}_stored",
+            f"{person}.full_name AS {end}_name",
+            f"{person}.age AS {end}_age",
+        ]
     return triplets(store, "person", "friend", ["full_name", "age"], ["closeness"]).selectExpr(*columns)
 
 

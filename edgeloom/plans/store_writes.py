@@ -13,13 +13,15 @@ _PERSON_SUMMARY = ["vid", "full_name", "age", "city", "handle"]
 
 
 def _write_people(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    store, changes = stored_graph(spark, tables_dir, "person"), changes_in_mode(spark, tables_dir, "person_changes", mode)
+    store = stored_graph(spark, tables_dir, "person")
+    changes = changes_in_mode(spark, tables_dir, "person_changes", mode)
     write_vertices(store, changes, "person", mode=mode, order_by=["change_id"])
     return store.tag("person").read().select(*_PERSON_SUMMARY)
 
 
 def _write_friendships(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    store, changes = stored_graph(spark, tables_dir, "friend"), changes_in_mode(spark, tables_dir, "friend_changes", mode)
+    store = stored_graph(spark, tables_dir, "friend")
+    changes = changes_in_mode(spark, tables_dir, "friend_changes", mode)
     write_edges(store, changes, "friend", rank="edge_rank", mode=mode, order_by=["change_id"])
     return store.edge_type("friend").read()
 
@@ -27,7 +29,8 @@ def _write_friendships(spark: SparkSession, tables_dir: str, mode: str) -> DataF
 def _last_person_changes(mode: str) -> str:
     return f"""
     changes AS (
-        SELECT * FROM person_changes WHERE lower(write_mode) = '{mode}' AND vid IS NOT NULL {sql.latest("vid", "change_id")})"""
+        SELECT * FROM person_changes WHERE lower(write_mode) = '{mode}' AND vid IS NOT NULL
+        {sql.latest("vid", "change_id")})"""
 
 
 def _last_friend_changes(mode: str) -> str:
@@ -89,7 +92,8 @@ def store_update_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 FRIENDSHIPS_AFTER_UPDATES_SQL = f"""
 WITH {_last_friend_changes("update")}
 SELECT * FROM friend ANTI JOIN changes USING (src, dst, edge_rank)
-UNION ALL SELECT src, dst, edge_rank, c.closeness, since, c.note FROM friend JOIN changes c USING (src, dst, edge_rank)"""
+UNION ALL SELECT src, dst, edge_rank, c.closeness, since, c.note
+FROM friend JOIN changes c USING (src, dst, edge_rank)"""
 
 
 def store_delete_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,12 +109,14 @@ SELECT * FROM friend ANTI JOIN changes USING (src, dst, edge_rank)"""
 def store_write_keys_as_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ledger as a new edge type that keeps its source and its rank as properties too."""
     store, transfers = empty_graph(spark), read_table(spark, tables_dir, "transfers")
-    write_edges(store, transfers, "transfer", "payer", "payee", "transfer_id", src_as_property=True, rank_as_property=True)
+    kept = {"src_as_property": True, "rank_as_property": True}
+    write_edges(store, transfers, "transfer", src="payer", dst="payee", rank="transfer_id", **kept)
     return store.edge_type("transfer").read()
 
 
 TRANSFERS_WITH_KEYS_SQL = f"""
-SELECT DISTINCT payer AS src, payee AS dst, transfer_id AS edge_rank, * EXCLUDE (payee) FROM transfers WHERE {HAS_BOTH_ENDS}"""
+SELECT DISTINCT payer AS src, payee AS dst, transfer_id AS edge_rank, * EXCLUDE (payee)
+FROM transfers WHERE {HAS_BOTH_ENDS}"""
 
 
 def apply_vertex_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,5 +151,6 @@ def delete_vertices_with_edges(spark: SparkSession, tables_dir: str) -> DataFram
 
 FRIENDSHIPS_AFTER_ERASURE_SQL = f"""
 WITH {_last_person_changes("delete")}
-SELECT src, dst, edge_rank, closeness, src IN (SELECT vid FROM person) AND dst IN (SELECT vid FROM person) AS ends_stored
+SELECT src, dst, edge_rank, closeness,
+    src IN (SELECT vid FROM person) AND dst IN (SELECT vid FROM person) AS ends_stored
 FROM friend WHERE src NOT IN (SELECT vid FROM changes) AND dst NOT IN (SELECT vid FROM changes)"""

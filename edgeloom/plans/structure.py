@@ -29,10 +29,12 @@ GRAPH_SUMMARY_SQL = " UNION ALL ".join(
         (SELECT count(*) FROM edges) AS edges,
         (SELECT count(*) FROM edges WHERE src = dst) AS loops,
         (SELECT count(*) FROM links WHERE id < other) AS linked_pairs,
-        (SELECT count(*) FROM (SELECT src, dst FROM edges WHERE src < dst INTERSECT SELECT dst, src FROM edges)) AS mutual_pairs,
+        (SELECT count(*) FROM (SELECT src, dst FROM edges WHERE src < dst INTERSECT SELECT dst, src FROM edges))
+            AS mutual_pairs,
         (SELECT coalesce(max(degree), 0) FROM degrees) AS max_degree,
         (SELECT count(DISTINCT component) FROM components) AS components,
-        (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM components GROUP BY component)) AS largest_component)"""
+        (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM components GROUP BY component))
+            AS largest_component)"""
     for name, edges in (("friend", sql.FRIENDSHIPS), ("transfer", sql.PAYMENTS))
 )
 
@@ -43,26 +45,30 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_direction = algorithms.degrees(payments(spark, tables_dir)).selectExpr(sides)
     counts = by_direction.groupBy("direction", "degree").agg(F.count("*").alias("vertices"))
     # The window sees one row per distinct degree, and m edges allow only about 2 sqrt(m) of those.
-    return counts.withColumn("at_least", F.sum("vertices").over(Window.partitionBy("direction").orderBy(F.desc("degree"))))
+    from_the_top = Window.partitionBy("direction").orderBy(F.desc("degree"))
+    return counts.withColumn("at_least", F.sum("vertices").over(from_the_top))
 
 
 DEGREE_DISTRIBUTION_SQL = f"""
 WITH edges AS ({sql.PAYMENTS}), {sql.DEGREES}
 SELECT direction, degree, count(*) AS vertices,
     (sum(count(*)) OVER (PARTITION BY direction ORDER BY degree DESC))::BIGINT AS at_least
-FROM (SELECT unnest(['in', 'out', 'total']) AS direction, unnest([in_degree, out_degree, d.degree]) AS degree FROM degrees d)
+FROM (SELECT unnest(['in', 'out', 'total']) AS direction, unnest([in_degree, out_degree, d.degree]) AS degree
+    FROM degrees d)
 GROUP BY direction, degree"""
 
 
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How tightly knit each person's circle is: the share of pairs of their friends who are friends."""
     counts = algorithms.vertex_triangles(read_table(spark, tables_dir, "friend")).withColumnRenamed("id", "vid")
-    return counts.withColumn("coefficient", F.expr("if(neighbours < 2, 0D, triangles / (neighbours / 2 * (neighbours - 1)))"))
+    coefficient = F.expr("if(neighbours < 2, 0D, triangles / (neighbours / 2 * (neighbours - 1)))")
+    return counts.withColumn("coefficient", coefficient)
 
 
 CLUSTERING_COEFFICIENTS_SQL = f"""
 WITH {sql.graph(sql.FRIENDSHIPS)}, {sql.TRIANGLES}
-SELECT id AS vid, n AS neighbours, triangles, CASE WHEN n < 2 THEN 0 ELSE 2 * triangles / (n * (n - 1)) END AS coefficient
+SELECT id AS vid, n AS neighbours, triangles,
+    CASE WHEN n < 2 THEN 0 ELSE 2 * triangles / (n * (n - 1)) END AS coefficient
 FROM (SELECT id, t.triangles, count(other) AS n FROM triangles t LEFT JOIN links USING (id) GROUP BY ALL)"""
 
 
@@ -86,12 +92,14 @@ NEIGHBOURHOOD_SIZES_SQL = f"""
 WITH RECURSIVE {sql.graph(sql.FRIENDSHIPS)},
     moves AS (SELECT id, other FROM links UNION ALL SELECT id, id FROM vertices),
     inside(vid, hops, id) AS (
-        SELECT id, 0, id FROM vertices UNION SELECT vid, hops + 1, other FROM inside JOIN moves USING (id) WHERE hops < 3),
+        SELECT id, 0, id FROM vertices
+        UNION SELECT vid, hops + 1, other FROM inside JOIN moves USING (id) WHERE hops < 3),
     people AS (SELECT vid, hops, count(*) - 1 AS n FROM inside WHERE hops > 0 GROUP BY ALL),
     touched AS (
         SELECT vid, i.hops + 1 AS hops, count(DISTINCT (least(id, other), greatest(id, other))) AS n
         FROM inside i JOIN links USING (id) GROUP BY ALL)
-SELECT vid, hops, people.n AS vertices, coalesce(touched.n, 0) AS edges FROM people LEFT JOIN touched USING (vid, hops)"""
+SELECT vid, hops, people.n AS vertices, coalesce(touched.n, 0) AS edges
+FROM people LEFT JOIN touched USING (vid, hops)"""
 
 
 def approx_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

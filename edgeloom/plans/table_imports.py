@@ -79,7 +79,8 @@ def import_edges_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LEDGER_EDGES_SQL = f"""
-SELECT payer AS src, payee AS dst, coalesce(ref_no, 0) AS edge_rank, amount_cents AS cents, channel, memo AS note, sent_at
+SELECT payer AS src, payee AS dst, coalesce(ref_no, 0) AS edge_rank,
+    amount_cents AS cents, channel, memo AS note, sent_at
 FROM transfers WHERE {HAS_BOTH_ENDS} {sql.latest("src, dst, edge_rank", "transfer_id")}"""
 
 
@@ -106,7 +107,8 @@ FROM lineitem JOIN orders ON o_orderkey = l_orderkey WHERE src IS NOT NULL AND d
 
 def cell_source(tables_dir: str, family: str, *qualifiers: str) -> dict:
     """One column family of the table of devices, as the `source` section of a job."""
-    return {"type": "cells", "cells": table_source(tables_dir, "wide_cells"), "family": family, "qualifiers": qualifiers}
+    cells = table_source(tables_dir, "wide_cells")
+    return {"type": "cells", "cells": cells, "family": family, "qualifiers": qualifiers}
 
 
 def import_vertices_wide_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ def import_vertices_wide_cells(spark: SparkSession, tables_dir: str) -> DataFram
 
 DEVICES_SQL = f"""
 SELECT row_key AS vid, model, os, {sql.integer("c.boots", "INTEGER")} AS boots
-FROM ({sql.newest_cells("info", "model", "os", "boots")}) c WHERE {sql.null_or("c.boots", sql.integer("c.boots", "INTEGER"))}"""
+FROM ({sql.newest_cells("info", "model", "os", "boots")}) c
+WHERE {sql.null_or("c.boots", sql.integer("c.boots", "INTEGER"))}"""
 
 
 def import_edges_wide_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +166,8 @@ def import_paged_with_restart(spark: SparkSession, tables_dir: str) -> DataFrame
 
 PAGED_LINKS_SQL = """
 SELECT start_key AS src, end_key AS dst, link_id AS edge_rank, link_type,
-    (ntile(10) OVER (ORDER BY link_id) - 1)::INTEGER AS page_no, row_number() OVER (ORDER BY link_id) - 1 AS source_offset
+    (ntile(10) OVER (ORDER BY link_id) - 1)::INTEGER AS page_no,
+    row_number() OVER (ORDER BY link_id) - 1 AS source_offset
 FROM legacy_links QUALIFY src IS NOT NULL AND dst IS NOT NULL"""
 
 
@@ -183,7 +187,8 @@ def import_edges_hashed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 HASHED_LINKS_SQL = f"""
 WITH {sql.key_hashes("SELECT start_key AS key FROM legacy_links UNION SELECT end_key FROM legacy_links")}
 SELECT a.id AS src, b.id AS dst, 0::BIGINT AS edge_rank, start_key, end_key, link_type, visits
-FROM legacy_links JOIN hashes a ON a.key = start_key JOIN hashes b ON b.key = end_key {sql.latest("src, dst", "link_id")}"""
+FROM legacy_links JOIN hashes a ON a.key = start_key JOIN hashes b ON b.key = end_key
+{sql.latest("src, dst", "link_id")}"""
 
 
 def import_vertices_generated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +197,8 @@ def import_vertices_generated_ids(spark: SparkSession, tables_dir: str) -> DataF
         "type": "sql",
         "named": {"links": table_source(tables_dir, "legacy_links")},
         "sql": """
-            SELECT node_key, count(*) AS mentions FROM (SELECT explode(array(start_key, end_key)) AS node_key FROM links)
+            SELECT node_key, count(*) AS mentions
+            FROM (SELECT explode(array(start_key, end_key)) AS node_key FROM links)
             WHERE node_key IS NOT NULL GROUP BY node_key""",
     }
     vid = {"field": "node_key", "policy": "uuid"}
@@ -207,14 +213,22 @@ def import_geo_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return import_edge_type(empty_graph(spark), edge_type).select("src", "dst", "cell_level", "edge_rank")
 
 
-_DRY_RUN_TYPES = {"age": "int8", "grade": "int16", "logins": "int32", "born": "date", "flagged": "bool", "full_name": "string"}
+_DRY_RUN_TYPES = {
+    "age": "int8",
+    "grade": "int16",
+    "logins": "int32",
+    "born": "date",
+    "flagged": "bool",
+    "full_name": "string",
+}
 
 
 def import_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Try the import of people without writing: per field, how many values are null, convert, or do not."""
     source = table_source(tables_dir, "person_rows")
     tag = {"name": "person", "source": source, "vid": "id", "fields": list(_DRY_RUN_TYPES), "types": _DRY_RUN_TYPES}
-    return run_import(spark, {"graph": graph_section(empty_graph(spark)), "tags": [tag]}, dry_run=True).drop("label_name")
+    report = run_import(spark, {"graph": graph_section(empty_graph(spark)), "tags": [tag]}, dry_run=True)
+    return report.drop("label_name")
 
 
 CONVERSION_COUNTS_SQL = " UNION ALL ".join(

@@ -73,7 +73,8 @@ def stored_graph(spark: SparkSession, tables_dir: str, *labels: str) -> GraphSto
     store = empty_graph(spark)
     for name in labels:
         if name == "transfer":
-            transfers = read_table(spark, tables_dir, "transfers").select("payer", "payee", "transfer_id", "amount_cents")
+            ledger = read_table(spark, tables_dir, "transfers")
+            transfers = ledger.select("payer", "payee", "transfer_id", "amount_cents")
             write_edges(store, transfers, name, "payer", "payee", "transfer_id")
         else:
             kind, types = _STORED[name]

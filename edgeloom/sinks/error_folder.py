@@ -71,7 +71,10 @@ class ErrorFolder:
             else:
                 faulty.write.parquet(path)
 
-        folder.publish(run, lambda path: counts.update(measured(lambda rows: write(rows, path), flagged, **measures)[1]))
+        def write_and_count(path: str) -> None:
+            counts.update(measured(partial(write, path=path), flagged, **measures)[1])
+
+        folder.publish(run, write_and_count)
         if not counts:
             counts.update(zip(measures, flagged.agg(*measures.values()).first(), strict=True))
         return Tally(counts["read"], counts["rejected"], (join_path(folder.path, run),))

@@ -49,6 +49,6 @@ def read_database(
         extremes = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {relation}) extremes"
         low, high = spark.read.load(format="jdbc", dbtable=extremes, **settings).first()
         if low is not None:
-            settings |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": connections}
+            settings.update(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=connections)
     records = spark.read.load(format="jdbc", dbtable=relation, **settings)
     return run_sql(spark, sql, {table.rpartition(".")[2]: records}) if sql else records

@@ -61,7 +61,9 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None, schema: str | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, fields: Sequence[str] | None = None, schema: str | None = None
+) -> DataFrame:
     """The records of JSON-lines files.
 
     With `fields`, lines are decoded strictly (see `decode_json`) and kept as `_line`, which suits

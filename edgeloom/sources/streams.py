@@ -91,7 +91,8 @@ def read_message_files(
     """Messages that a broker's archiver lands in a folder as Parquet files of `MESSAGE_SCHEMA`."""
     names = _topic_names(topic, topics, topic_pattern)
     subscribed = F.col("topic").isin(names) if names else matches(F.col("topic"), topic_pattern)
-    return decode_json(read_file_stream(spark, path, MESSAGE_SCHEMA, options=options).where(subscribed), "payload", fields)
+    messages = read_file_stream(spark, path, MESSAGE_SCHEMA, options=options)
+    return decode_json(messages.where(subscribed), "payload", fields)
 
 
 def read_file_stream(

@@ -123,11 +123,11 @@ class StoredLabel:
         return latest_per_key(numbered, self.schema.key, ["_table"]).drop("_table")
 
     def _conformed(self, rows: DataFrame, *further: str) -> DataFrame:
-        given = set(rows.columns)
-        casts = [
-            f"CAST({quote_name(c.name) if c.name in given else 'NULL'} AS {c.dataType.simpleString()}) AS {quote_name(c.name)}"
-            for c in self._columns()
-        ]
+        given, casts = set(rows.columns), []
+        for column in self._columns():
+            name = quote_name(column.name)
+            value = name if column.name in given else "NULL"
+            casts.append(f"CAST({value} AS {column.dataType.simpleString()}) AS {name}")
         return self._with_partition(rows.selectExpr(*casts, *further))
 
     def _write_base(self, rows: DataFrame) -> str:

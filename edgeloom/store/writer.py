@@ -61,14 +61,16 @@ def write_edges(
     """Write a table to an edge type, like `write_vertices`. A null or absent rank is 0."""
     kept = {src: src_as_property, dst: dst_as_property} | ({rank: rank_as_property} if rank else {})
     ids = {"src": KeyField(src, src_policy), "dst": KeyField(dst, dst_policy)}
-    return _write(store, table, LabelMapping(EDGE_TYPE, edge_type, ids, _properties(table, kept, options), rank, **options))
+    properties = _properties(table, kept, options)
+    return _write(store, table, LabelMapping(EDGE_TYPE, edge_type, ids, properties, rank, **options))
 
 
 def delete_vertices(
     store: GraphStore, table: DataFrame, vid: str = "vid", *, policy: str | None = None, with_edges: bool = False
 ) -> Tally:
     """Remove vertices from every tag and, if asked, every edge of any type that touches them."""
-    mapper = RecordMapper(LabelMapping(TAG, "vertices", {"vid": KeyField(vid, policy)}, {}), table.schema, store.id_type)
+    any_tag = LabelMapping(TAG, "vertices", {"vid": KeyField(vid, policy)}, {})
+    mapper = RecordMapper(any_tag, table.schema, store.id_type)
     tally = ErrorFolder(store.spark, store.errors_path, mapper.schema.name).quarantine(mapper.check.flag(table))
     ids = materialize(resolve_ids(store, mapper.rows(table), mapper.policies).select("vid").distinct())
     # Edges go first, so that a run that fails in between leaves none of them dangling.

@@ -42,7 +42,8 @@ def start_import(
             changes = mapper.one_per_key(resolve_ids(store, materialize(changes, store.spark), mapper.policies))
         apply_changes(store, mapper, changes)
 
-    yield start_query(mapper.one_per_key(mapper.rows(records)), store_changes, progress_path(store, name, "rows"), trigger)
+    net_changes = mapper.one_per_key(mapper.rows(records))
+    yield start_query(net_changes, store_changes, progress_path(store, name, "rows"), trigger)
 
     identity = MESSAGE_IDENTITY if is_message else mapper.mapping.order_by
     first_deliveries = mapper.check.flag(records).dropDuplicates(list(identity))
@@ -85,7 +86,8 @@ class _Ledger:
         if any(shard["rejected"] for shard in added):
             query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self._errors.quarantine(flagged, run=f"{query_id}-{batch_id:010d}")
-        self._journal.append(version, {"batch_id": batch_id, "shards": self._summed(saved["shards"] if saved else [], added)})
+        shards = self._summed(saved["shards"] if saved else [], added)
+        self._journal.append(version, {"batch_id": batch_id, "shards": shards})
 
     def _summed(self, earlier: list[dict], added: list[dict]) -> list[dict]:
         totals: dict[tuple, dict] = {}

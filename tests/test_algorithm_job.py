@@ -29,7 +29,10 @@ def job(text_file, tmp_path):
         ({"name": "connectedcomponent"}, [1] * 4),
         ({"name": "stronglyconnectedcomponent", "max_iterations": 5}, [1] * 4),
         ({"name": "labelpropagation", "max_iterations": 2}, [1] * 4),
-        ({"name": "shortestpaths", "landmarks": "2, 1"}, ["Map(1 -> 0, 2 -> 1)", "Map(1 -> 1, 2 -> 0)", *["Map(1 -> 1, 2 -> 1)"] * 2]),
+        (
+            {"name": "shortestpaths", "landmarks": "2, 1"},
+            ["Map(1 -> 0, 2 -> 1)", "Map(1 -> 1, 2 -> 0)", "Map(1 -> 1, 2 -> 1)", "Map(1 -> 1, 2 -> 1)"],
+        ),
         ({"name": "degreestatic"}, [(8, 4, 4)] * 4),
         ({"name": "kcore", "max_iterations": 10, "degree": 3}, [8] * 4),
         ({"name": "betweenness"}, [0.0] * 4),
@@ -78,7 +81,7 @@ def test_lines_that_are_no_edges_are_quarantined_or_fail_the_job(spark, job, tex
         ({"algorithm": {"name": "shortestpaths", "landmarks": "1,b"}}, "integer vertex ids"),
         ({"source": {"type": "xml"}}, "unknown source"),
         ({"sink": {"type": "xml"}}, "unknown sink"),
-        ({"algorithm": "graphtrianglecount", "sink": {"type": "store", "path": "x", "tag": "t"}}, "no value per vertex"),
+        ({"algorithm": "graphtrianglecount", "sink": {"type": "store", "path": "x", "tag": "t"}}, "no value per"),
     ],
 )
 def test_a_mistake_in_the_configuration_is_refused(spark, job, change, message):

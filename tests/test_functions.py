@@ -83,7 +83,8 @@ def test_unknown_property_types_are_refused():
 @pytest.mark.parametrize(
     ("spark_type", "expected"),
     [
-        ("double", [(2.0, "2.0"), (1.5e7, "1.5E7"), (0.0005, "5.0E-4"), (2e23, "2.0E23"), (-1e-5 / 3, "-3.3333333333333337E-6")]),
+        ("double", [(2.0, "2.0"), (1.5e7, "1.5E7"), (0.0005, "5.0E-4")]),
+        ("double", [(2e23, "2.0E23"), (-1e-5 / 3, "-3.3333333333333337E-6")]),
         ("array<string>", [(["a", None], "[a, null]"), ([], "[]"), (None, None)]),
         ("struct<app:string,build:int>", [({"app": "a", "build": None}, "{app=a, build=null}"), (None, None)]),
         ("map<string,array<int>>", [([("k", [1, 2])], "{k=[1, 2]}")]),
@@ -139,11 +140,13 @@ def test_a_timestamp_that_is_no_number_becomes_a_call(apply):
 
 
 def test_only_one_complete_json_object_is_a_record(table):
-    sound = {' {"id": 9007199254740993, "x": [1]} ': "9007199254740993", '{"id": "7"}': "7", '{"ID": 1}': None, "{}": None}
+    sound = {' {"id": 9007199254740993, "x": [1]} ': "9007199254740993", '{"id": "7"}': "7"}
+    sound |= {'{"ID": 1}': None, "{}": None}
     broken = [None, "", "null", "7", '{"id": 1', '[{"id": 1}]', '{"id": 1} x', '{"id": 1}]', "{'id': 1}", '{"id": 01}']
     broken += ['{"id": 1}{"id": 2}', '{"id": 1},{"_seal": "1"}', '{"id": 1,}', '{"id": NaN}', '{"id": 1, "x": [1}']
     decoded = decode_json(table("payload string", *[(text,) for text in [*sound, *broken]]), "payload", ["id"])
-    expected = {text: (value, None) for text, value in sound.items()} | dict.fromkeys(broken, (None, "malformed_record"))
+    expected = {text: (value, None) for text, value in sound.items()}
+    expected |= dict.fromkeys(broken, (None, "malformed_record"))
     assert as_dict(decoded) == expected
 
 

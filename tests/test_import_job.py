@@ -15,7 +15,8 @@ from tests.compare import as_dict, rows
 @pytest.fixture
 def person(text_file):
     text_file("people/a.csv", "1,Ann,30", "2,Bob,40", " 3,Cy,50", "4,Di,old")
-    source = {"type": "csv", "path": text_file("people/b.csv", "1,Anna,31", "01,Anne,"), "fields": ["id", "name", "age"]}
+    folder = text_file("people/b.csv", "1,Anna,31", "01,Anne,")
+    source = {"type": "csv", "path": folder, "fields": ["id", "name", "age"]}
     return {"name": "person", "source": source, "vid": "id", "fields": ["name", "age"], "types": {"age": "int8"}}
 
 
@@ -30,7 +31,8 @@ def counters(report):
 
 def test_the_last_record_in_the_files_wins_and_a_second_run_changes_nothing(spark, store, job, person, text_file):
     lines = text_file("friends/a.json", '{"a": 1, "b": "2", "r": 5}', '{"a": 1, "b": 2}', '{"a": 1', '{"a": 1}')
-    friend = {"name": "friend", "source": {"type": "json", "path": lines, "fields": ["a", "b", "r"]}, "src": "a", "dst": "b"}
+    source = {"type": "json", "path": lines, "fields": ["a", "b", "r"]}
+    friend = {"name": "friend", "source": source, "src": "a", "dst": "b"}
     config = job(tags=[{**person, "partitions": 3}], edges=[{**friend, "rank": "r"}], retry=True)
     for _ in range(2):
         assert counters(run_import(spark, config)) == {"person": (6, 4, 2, 2), "friend": (4, 2, 2, 2)}
@@ -45,7 +47,8 @@ def test_rejected_records_are_repaired_and_replayed_later(spark, store, job, per
     repairing = job(tags=[{**person, "repair": {"id": "trim(id)"}}])
     assert counters(replay_rejected(spark, repairing)) == {"person": (2, 1, 1, 3)}
     assert as_dict(store.tag("person").read())[3] == ("Cy", 50)
-    assert rows(ErrorFolder(spark, store.errors_path, "person").read(RELOAD).select("id", "_reason")) == [("4", "bad_age")]
+    failed_again = ErrorFolder(spark, store.errors_path, "person").read(RELOAD)
+    assert rows(failed_again.select("id", "_reason")) == [("4", "bad_age")]
 
 
 def test_a_dry_run_from_the_command_line_writes_nothing(job, person, tmp_path, capsys):
@@ -100,7 +103,8 @@ def test_records_that_can_never_fail_are_still_counted(spark, job):
 def test_places_get_an_edge_from_each_enclosing_cell(spark, store, job, table):
     places = table("id int, lat string, lng string", (1, "-33.9", "151.2"), (2, "91", "0"), (3, None, "0"))
     geo = {"lat": "lat", "lng": "lng", "levels": [10, 18]}
-    run_import(spark, job(edges=[{"name": "at", "source": {"type": "dataframe", "rows": places}, "geo": geo, "dst": "id"}]))
+    source = {"type": "dataframe", "rows": places}
+    run_import(spark, job(edges=[{"name": "at", "source": source, "geo": geo, "dst": "id"}]))
     found = as_dict(store.edge_type("at").read().select("cell_level", "src", "dst"))
     assert found == {level: (brute_force.map_cell(-33.9, 151.2, level), 1) for level in (10, 18)}
 
@@ -115,7 +119,8 @@ def test_statements_that_a_client_refuses_can_be_reloaded(spark, store, job, per
 
 def test_a_statement_dump_reloads_to_the_same_edges(spark, store, job, table, tmp_path, text_file):
     links = table("a string, b int, w double", ("x\ny", 2, 1e-9), ("", 3, None))
-    edge = {"name": "link", "src": {"field": "a", "policy": "hash"}, "dst": "b", "fields": ["w"], "types": {"w": "double"}}
+    ends = {"src": {"field": "a", "policy": "hash"}, "dst": "b"}
+    edge = {"name": "link", **ends, "fields": ["w"], "types": {"w": "double"}}
     dump = {"type": "statements", "path": text_file("dump/other.txt", "INSERT EDGE `other`() VALUES 1->2: ()", "")}
     run_import(spark, job(edges=[{**edge, "source": {"type": "dataframe", "rows": links}, "sink": dump}]))
     assert rows(run_import(spark, job(edges=[edge]), reload=dump["path"])) == [(1, 2)]

@@ -58,7 +58,8 @@ def test_vertex_statements(table):
     assert {mode: rendered(StatementFormat(PERSON, mode), batched) for mode in ("insert", "update", "delete")} == {
         "insert": [r'INSERT VERTEX `person`(`name`,`age`) VALUES -4: ("A\"n", 30), 51: (null, 7)'],
         "update": [
-            r'UPDATE VERTEX ON `person` -4 SET `name`="A\"n",`age`=30;UPDATE VERTEX ON `person` 51 SET `name`=null,`age`=7'
+            r'UPDATE VERTEX ON `person` -4 SET `name`="A\"n",`age`=30;'
+            "UPDATE VERTEX ON `person` 51 SET `name`=null,`age`=7"
         ],
         "delete": ["DELETE VERTEX -4,51"],
     }

@@ -5,7 +5,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgeloom.plans import algorithm_jobs, centrality, communities, places, risk, statement_exports, structure, table_imports
+from edgeloom.plans import (
+    algorithm_jobs,
+    centrality,
+    communities,
+    places,
+    risk,
+    statement_exports,
+    structure,
+    table_imports,
+)
 from edgeloom.plans.sql_parts import PAYMENTS
 from tests import brute_force
 from tests.compare import as_dict, close_to, connect, in_order, rows
@@ -119,7 +128,8 @@ def test_geo_cell_neighbours(spark, tables_dir, points):
 
 
 def test_import_vertices_generated_ids(spark, tables_dir, fetch):
-    keys = Counter(key for link in fetch("SELECT start_key, end_key FROM legacy_links") for key in link if key is not None)
+    links = fetch("SELECT start_key, end_key FROM legacy_links")
+    keys = Counter(key for link in links for key in link if key is not None)
     found = as_dict(table_imports.import_vertices_generated_ids(spark, tables_dir))
     assert {key: mentions for key, (mentions, _) in found.items()} == keys
     assert len({vid for _, vid in found.values()} - {None}) == len(keys)

@@ -22,11 +22,12 @@ from tests.compare import as_dict, rows
 
 
 def test_paths_join_with_one_slash():
-    assert join_path("s3a://bucket/out/", "pagerank") == join_path("s3a://bucket/out", "pagerank") == "s3a://bucket/out/pagerank"
+    assert join_path("/results/", "pagerank") == join_path("/results", "pagerank") == "/results/pagerank"
 
 
 def test_csv_keeps_every_kind_of_text(table, tmp_path):
-    texts = [None, "", " ", " padded ", "null", 'a"b', '"', "a,b", "back\\slash\\", "a\nb", "a\rb", "a\r\nb", "#x", "\0", "é\b"]
+    texts = [None, "", " ", " padded ", "null", 'a"b', '"', "a,b", "back\\slash\\"]
+    texts += ["a\nb", "a\rb", "a\r\nb", "#x", "\0", "é\b"]
     original = table("text string, n int", *[(text, n) for n, text in enumerate(texts)]).coalesce(1)
     assert rows(write_csv(original, str(tmp_path / "out"))) == rows(original)
 
@@ -118,8 +119,10 @@ def test_a_divided_database_read_loses_and_doubles_nothing(spark, table, tmp_pat
 
 def test_broker_records_decode_to_the_same_columns(table):
     sent, payload = datetime(2025, 3, 1), b'{"id": 7}'
-    kafka = table("value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz", (payload, "t", 2, 9, sent))
-    pulsar = table("value binary, __topic string, __messageId binary, __publishTime timestamp_ntz", (payload, "t", b"\t", sent))
+    layout = "value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
+    kafka = table(layout, (payload, "t", 2, 9, sent))
+    layout = "value binary, __topic string, __messageId binary, __publishTime timestamp_ntz"
+    pulsar = table(layout, (payload, "t", b"\t", sent))
     assert rows(kafka_messages(kafka, ["id"])) == [("t", 2, 9, sent, '{"id": 7}', "7", None)]
     assert rows(pulsar_messages(pulsar, ["id"])) == [("t", 0, "09", sent, '{"id": 7}', "7", None)]
 
@@ -134,7 +137,10 @@ def test_broker_records_decode_to_the_same_columns(table):
         ({"type": "jdbc", "url": "jdbc:x"}, "one of table and query"),
         ({"type": "jdbc", "url": "jdbc:x", "table": "t", "user": "made-up"}, "both user and password"),
         ({"type": "kafka", "servers": "s", "fields": ["id"]}, "exactly one of topic"),
-        ({"type": "pulsar", "service_url": "s", "admin_url": "a", "fields": [], "topic": "a", "topics": ["b"]}, "exactly one"),
+        (
+            {"type": "pulsar", "service_url": "s", "admin_url": "a", "fields": [], "topic": "a", "topics": ["b"]},
+            "exactly one of topic",
+        ),
     ],
 )
 def test_incomplete_sources_are_refused(spark, source, message):
@@ -152,7 +158,8 @@ def test_bulk_files_are_sorted_within_their_partition_folders(spark, table, tmp_
         assert keys == sorted(keys)
         assert {f"part_id={vid % 2**64 % 3 + 1}" for vid, *_ in keys} == {file.parent.name}
         found += keys
-    assert sorted(found) == sorted(key for src, dst, rank in edges for key in ((src, 1, rank, dst), (dst, -1, rank, src)))
+    expected = [key for src, dst, rank in edges for key in ((src, 1, rank, dst), (dst, -1, rank, src))]
+    assert sorted(found) == sorted(expected)
     export_sorted(table(layout), schema, 3, str(tmp_path / "empty"))
     assert rows(spark.read.parquet(str(tmp_path / "empty")).select("part_id")) == []
 

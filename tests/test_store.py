@@ -40,14 +40,16 @@ def test_insert_replaces_whole_rows_and_quarantines_the_faulty(people, table):
 
 
 def test_update_keeps_other_properties_and_rejects_unknown_keys(people, table):
-    tally = write_vertices(people, table("vid bigint, name string", (1, None), (9, "Zed"), (9, "Z")), "person", mode="UPDATE")
+    updates = table("vid bigint, name string", (1, None), (9, "Zed"), (9, "Z"))
+    tally = write_vertices(people, updates, "person", mode="UPDATE")
     assert as_dict(people.tag("person").read()) == {1: (None, 30), -2: ("Bob", 40)}
     assert tally.rejected == 2
 
 
 def test_a_change_log_has_the_effect_of_its_changes_in_order(people, table):
     draw = random.Random(6)
-    log = [(n, draw.choice(["insert", "update", "update", "delete"]), draw.randrange(2, 30), f"v{n}") for n in range(90)]
+    modes = ["insert", "update", "update", "delete"]
+    log = [(n, draw.choice(modes), draw.randrange(2, 30), f"v{n}") for n in range(90)]
     log += [(90, "update", 1, "kept"), (91, "delete", -2, None), (92, "update", -2, "gone"), (93, "merge", 1, "no")]
     changes = table("n int, mode string, vid bigint, name string", *draw.sample(log + log[:20], len(log) + 20))
     write_vertices(people, changes, "person", mode_field="mode", order_by=["n"])
@@ -63,7 +65,8 @@ def test_edges_are_deleted_by_direction_and_rank(store, table):
 
 
 def test_key_columns_stay_as_properties_only_if_flagged(store, table):
-    write_edges(store, table("a int, b int, r int, w double", (1, 2, 3, 0.5)), "paid", "a", "b", "r", dst_as_property=True)
+    payments = table("a int, b int, r int, w double", (1, 2, 3, 0.5))
+    write_edges(store, payments, "paid", "a", "b", "r", dst_as_property=True)
     write_vertices(store, table("key string, n int", ("1", 2)), "node", "key", policy="hash", vid_as_property=True)
     assert store.edge_type("paid").schema.properties == {"b": "int32", "w": "double"}
     assert rows(store.tag("node").read()) == [(-8286773200217731421, "1", 2)]
@@ -79,7 +82,13 @@ def test_deleting_vertices_reaches_every_tag_and_optionally_their_edges(people,
 
 @pytest.mark.parametrize(
     ("options", "message"),
-    [({"vid": "key"}, "key"), ({"mode": "merge"}, "merge"), ({"batch": 0}, "batch"), ({"policy": "md5"}, "md5"), ({}, "nick")],
+    [
+        ({"vid": "key"}, "key"),
+        ({"mode": "merge"}, "merge"),
+        ({"batch": 0}, "batch"),
+        ({"policy": "md5"}, "md5"),
+        ({}, "nick"),
+    ],
 )
 def test_a_bad_write_is_refused_before_anything_changes(people, table, options, message):
     with pytest.raises(ConfigError, match=message):
@@ -88,7 +97,7 @@ def test_a_bad_write_is_refused_before_anything_changes(people, table, options,
 
 
 def test_generated_ids_are_unique_and_lasting(store, table):
-    write_vertices(store, table("key string", ("m",), ("M",), ("",)), "node", "key", policy="uuid", vid_as_property=True)
+    write_vertices(store, table("key string", *zip(["m", "M", ""])), "node", "key", policy="uuid", vid_as_property=True)
     first = as_dict(store.tag("node").read().select("key", "vid"))
     write_edges(store, table("src string, dst string", ("a", "m")), "link", src_policy="uuid", dst_policy="uuid")
     [(src, dst, _)] = rows(store.edge_type("link").read())
@@ -123,7 +132,8 @@ def test_string_ids_are_viewed_as_numbers(spark, tmp_path, table):
     store = GraphStore(spark, tmp_path, "fixed_string(8)")
     write_vertices(store, table("vid string, age int", ("1", 30), ("123456789", 1)), "person")
     write_edges(store, table("src string, dst string, w int", ("1", "-2", 7)), "friend")
-    found = triplets(store, "person", "friend").select("src", "dst", "properties.w", "src_properties.age", "dst_properties")
+    columns = ["src", "dst", "properties.w", "src_properties.age", "dst_properties"]
+    found = triplets(store, "person", "friend").select(*columns)
     assert rows(found) == [(1, -2, 7, 30, None)]
     assert GraphStore(spark, tmp_path).id_type == "fixed_string(8)"
     with pytest.raises(ConfigError, match="created with"):

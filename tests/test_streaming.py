@@ -40,13 +40,18 @@ def people_job(store, path):
 
 
 def test_the_last_message_published_wins_and_each_counts_once(spark, store, land):
-    first = [message(0, 5, '{"id": 1, "name": "new"}'), message(1, 1, "ping"), message(2, 1, '{"id": 2, "name": "old"}')]
+    first = [
+        message(0, 5, '{"id": 1, "name": "new"}'),
+        message(1, 1, "ping"),
+        message(2, 1, '{"id": 2, "name": "old"}'),
+    ]
     config = people_job(store, land(MESSAGE_SCHEMA, *first, message(0, 9, '{"id": 9}', "personnel")))
     run_import(spark, config)
     land(MESSAGE_SCHEMA, *first, message(3, 2, '{"id": "1", "name": "late"}'), message(4, 2, '{"id": 2}'))
     assert rows(run_import(spark, config).drop("seconds")) == [("person", 5, 4, 1, 2)]
     assert as_dict(store.tag("person").read()) == {1: "new", 2: None}
-    assert stream_counters(store, "person") == [{"topic": "person", "shard": 0, "accepted": 4, "rejected": 1, "last_offset": 4}]
+    [counters] = stream_counters(store, "person")
+    assert counters == {"topic": "person", "shard": 0, "accepted": 4, "rejected": 1, "last_offset": 4}
     assert rows(ErrorFolder(spark, store.errors_path, "person").read().select("payload")) == [("ping",)]
 
 
@@ -66,7 +71,8 @@ def test_a_crash_after_writing_applies_nothing_twice(spark, store, land, monkeyp
 
 
 def test_changes_take_effect_in_their_own_order_whatever_their_arrival(store, table, land):
-    stored = table("src bigint, dst bigint, closeness int, since date, note string", (1, 1, 0, datetime(2020, 1, 1), None))
+    layout = "src bigint, dst bigint, closeness int, since date, note string"
+    stored = table(layout, (1, 1, 0, datetime(2020, 1, 1), None))
     write_edges(store, stored, "friend")
     schema = "change_id bigint, write_mode string, src bigint, dst bigint, closeness int"
     early = [(4, "update", 1, 1, 4), (5, "update", 2, 2, 5), (6, "DELETE", 3, 3, 6), (7, "insert", 4, 4, 7)]
