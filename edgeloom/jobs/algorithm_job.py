@@ -28,6 +28,7 @@ from edgeloom.model import TAG
 from edgeloom.operators.mapping import KeyField, LabelMapping, RecordMapper
 from edgeloom.operators.validation import FieldRule, RecordCheck
 from edgeloom.runtime.files import Folder
+from edgeloom.runtime.lineage import temporary_tables
 from edgeloom.runtime.settings import check_settings, configured, split_choice
 from edgeloom.sinks.error_folder import ErrorFolder
 from edgeloom.sinks.files import write_csv, write_delimited
@@ -60,8 +61,9 @@ def run_algorithm(spark: SparkSession, config: Section) -> DataFrame:
     if sink != "store" and Folder(spark, settings["path"]).exists():
         raise ConfigError(f"the result folder {settings['path']} exists already")
 
-    edges = _read_edges(spark, job.source, job.errors)
-    return _SINKS[sink](ALGORITHMS[name](edges, **parameters), **settings)
+    with temporary_tables(spark):
+        edges = _read_edges(spark, job.source, job.errors)
+        return _SINKS[sink](ALGORITHMS[name](edges, **parameters), **settings)
 
 
 def _read_stored_edges(

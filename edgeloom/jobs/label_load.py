@@ -14,7 +14,7 @@ from edgeloom.jobs.import_sinks import BulkSink, StoreSink, open_sink
 from edgeloom.jobs.paging import OFFSET, PAGE, load_in_pages
 from edgeloom.model import REASON, LabelSchema
 from edgeloom.operators.mapping import RecordMapper
-from edgeloom.runtime.lineage import materialize
+from edgeloom.runtime.lineage import materialize, temporary_tables
 from edgeloom.sinks.error_folder import REJECTED, RELOAD, ErrorFolder, Tally
 from edgeloom.sources import FILE_READERS, STREAM_READERS, read_source
 from edgeloom.store.graph import GraphStore
@@ -61,19 +61,21 @@ class LabelLoad:
 
     def run(self) -> Tally:
         """Load the label's records, or those of its pages that are still to do."""
-        if self.config.paging:
-            return load_in_pages(self.records, self.config.paging, self.config.name, self._load)
-        # Rejected and accepted records are two passes. Files can simply be read twice; a database
-        # might change in between and a query would be computed twice, so those are landed first.
-        rereadable = self.config.source_type in FILE_READERS and "distinct_on" not in self.config.source
-        return self._load(self.records if rereadable else materialize(self.records))
+        with temporary_tables(self.store.spark):
+            if self.config.paging:
+                return load_in_pages(self.records, self.config.paging, self.config.name, self._load)
+            # Rejected and accepted records are two passes. Files can simply be read twice; a database
+            # might change in between and a query would be computed twice, so those are landed first.
+            rereadable = self.config.source_type in FILE_READERS and "distinct_on" not in self.config.source
+            return self._load(self.records if rereadable else materialize(self.records))
 
     def replay(self, folders: Sequence[str] | None = None) -> Tally:
         """Repair the quarantined records of these folders, or of all runs, and load those that now pass.
 
         The others go to the stage `reload` of the error folder.
         """
-        return self._load(self.repaired(folders), stage=RELOAD)
+        with temporary_tables(self.store.spark):
+            return self._load(self.repaired(folders), stage=RELOAD)
 
     def repaired(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The quarantined records, read back. The label's repair, if it has one, also clears their reasons."""

@@ -15,6 +15,7 @@ from edgeloom.model import POSITION, REASON
 from edgeloom.operators.mapping import RecordMapper
 from edgeloom.operators.statements import StatementFormat
 from edgeloom.operators.unions import union_all
+from edgeloom.runtime.lineage import temporary_tables
 from edgeloom.runtime.session import small_table
 from edgeloom.sinks.error_folder import RELOAD, ErrorFolder
 from edgeloom.sources import read_source
@@ -45,8 +46,9 @@ def reload_statements(store: GraphStore, config: ImportConfig, folder: str, dry_
         return flagged.agg(F.count_if(F.col(REASON).isNull()).alias("succeeded"), F.count(REASON).alias("failed"))
 
     tally = ErrorFolder(store.spark, errors_path, "statements").quarantine(flagged, RELOAD, line="value")
-    for sink, statements, part in zip(sinks, formats, checked):
-        sink.write(statements.inserted_rows(part, POSITION))
+    with temporary_tables(store.spark):
+        for sink, statements, part in zip(sinks, formats, checked):
+            sink.write(statements.inserted_rows(part, POSITION))
     return small_table(store.spark, [(tally.accepted, tally.rejected)], "succeeded bigint, failed bigint")
 
 

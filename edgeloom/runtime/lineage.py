@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,37 +42,50 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _through_table(frame: DataFrame, path: str, session: SparkSession | None) -> DataFrame:
-    frame.write.parquet(path)
-    return (session or frame.sparkSession).read.schema(frame.schema).parquet(path)
-
-
-def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` now into a Parquet table, and read that in `session` (default: the same).
-
-    Unlike a checkpoint, a table has a known size and can be read by column. Spark broadcasts it
-    only if it is small, and otherwise shuffles it, which lets it split the hot keys of a join.
-    """
-    return _through_table(frame, new_folder(frame.sparkSession, "table"), session)
-
-
 class Scratch:
-    """A folder of a job's own making, for tables that are not needed once the job has ended."""
+    """A new folder below the shared one, for intermediate tables."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._path = new_folder(spark, "scratch")
+        self._path = new_folder(spark, "tables")
 
     def materialize(self, frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
-        """Like the function of the same name, but the table lasts only until `discard`."""
-        return _through_table(frame, join_path(self._path, uuid.uuid4().hex), session)
+        """Compute `frame` into a table in this folder; see the function of the same name."""
+        path = join_path(self._path, uuid.uuid4().hex)
+        frame.write.parquet(path)
+        return (session or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
     def discard(self) -> None:
-        """Remove the folder and the tables that were made in it."""
+        """Remove the folder, which holds only the tables that this object made."""
         files, path = locate(self._spark, self._path)
         files.delete(path, True)
 
 
+_job_scratch: ContextVar[Scratch | None] = ContextVar("job_scratch", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables materialized inside. For jobs whose results are in a sink by then."""
+    scratch = Scratch(spark)
+    token = _job_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _job_scratch.reset(token)
+        scratch.discard()
+
+
+def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` now into a Parquet table, and read that in `session` (default: the same).
+
+    Unlike a checkpoint, a table has a known size and can be read by column. Spark broadcasts it
+    only if it is small, and otherwise shuffles it, which lets it split the hot keys of a join.
+    The table stays, unless it is made inside `temporary_tables`.
+    """
+    return (_job_scratch.get() or Scratch(frame.sparkSession)).materialize(frame, session)
+
+
 def measured(action: Callable[[DataFrame], T], frame: DataFrame, **measures: Column) -> tuple[T, dict[str, Any]]:
     """Run `action` on `frame` and evaluate aggregate `measures` in the same pass.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,10 +48,12 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSe
     sibling = spark.newSession()
     # Without isolation, all siblings share their Python workers and compiled code.
     sibling.conf.set("spark.sql.artifact.isolation.enabled", "false")
-    initial = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(name) != value:
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # Settings of the whole application cannot be set again, and hold for the sibling anyway.
+        with suppress(AnalysisException):
             sibling.conf.set(name, value)
+    for name, value in settings.items():
+        sibling.conf.set(name, value)
     return sibling
 
 

@@ -62,21 +62,10 @@ class ErrorFolder:
         """
         folder = Folder(self._spark, join_path(self.path, stage))
         run = f"{run or run_name()}.{zlib.crc32(flagged.schema.simpleString().encode()):08x}"
-        measures, counts = {"read": F.count("*"), "rejected": F.count(REASON)}, {}
-
-        def write(records: DataFrame, path: str) -> None:
-            faulty = records.where(F.col(REASON).isNotNull())
-            if line:
-                faulty.select(line).write.text(path)
-            else:
-                faulty.write.parquet(path)
-
-        def write_and_count(path: str) -> None:
-            counts.update(measured(partial(write, path=path), flagged, **measures)[1])
-
-        folder.publish(run, write_and_count)
-        if not counts:
-            counts.update(zip(measures, flagged.agg(*measures.values()).first(), strict=True))
+        counts = {}
+        folder.publish(run, lambda path: counts.update(_write_faulty(flagged, path, line)))
+        # Nothing was measured if the run had been written before, or if no record can have a reason.
+        counts = counts or flagged.agg(F.count("*").alias("read"), F.count(REASON).alias("rejected")).first()
         return Tally(counts["read"], counts["rejected"], (join_path(folder.path, run),))
 
     def read(self, stage: str = REJECTED) -> DataFrame:
@@ -87,3 +76,14 @@ class ErrorFolder:
         if not by_layout:
             raise ConfigError(f"nothing has been quarantined in {folder.path}")
         return union_all(self._spark.read.parquet(*runs) for runs in by_layout.values())
+
+
+def _write_faulty(flagged: DataFrame, path: str, line: str | None) -> dict[str, int]:
+    def write(records: DataFrame) -> None:
+        faulty = records.where(F.col(REASON).isNotNull())
+        if line:
+            faulty.select(line).write.text(path)
+        else:
+            faulty.write.parquet(path)
+
+    return measured(write, flagged, read=F.count("*"), rejected=F.count(REASON))[1]

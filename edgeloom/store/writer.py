@@ -16,7 +16,7 @@ from edgeloom.functions.columns import field
 from edgeloom.functions.conversions import respell_time
 from edgeloom.model import EDGE_TYPE, MODE, ORDER, REASON, TAG
 from edgeloom.operators.mapping import KeyField, LabelMapping, RecordMapper
-from edgeloom.runtime.lineage import materialize
+from edgeloom.runtime.lineage import materialize, temporary_tables
 from edgeloom.sinks.error_folder import ErrorFolder, Tally
 from edgeloom.store.graph import GraphStore
 from edgeloom.store.key_policies import resolve_ids
@@ -72,14 +72,15 @@ def delete_vertices(
     any_tag = LabelMapping(TAG, "vertices", {"vid": KeyField(vid, policy)}, {})
     mapper = RecordMapper(any_tag, table.schema, store.id_type)
     tally = ErrorFolder(store.spark, store.errors_path, mapper.schema.name).quarantine(mapper.check.flag(table))
-    ids = materialize(resolve_ids(store, mapper.rows(table), mapper.policies).select("vid").distinct())
-    # Edges go first, so that a run that fails in between leaves none of them dangling.
-    for label in store.labels(EDGE_TYPE) if with_edges else []:
-        keys = label.read().select(*label.schema.key)
-        outgoing, incoming = (keys.join(ids.toDF(end), end, "left_semi") for end in ("src", "dst"))
-        label.delete(outgoing.unionByName(incoming).distinct())
-    for label in store.labels(TAG):
-        label.delete(ids)
+    with temporary_tables(store.spark):
+        ids = materialize(resolve_ids(store, mapper.rows(table), mapper.policies).select("vid").distinct())
+        # Edges go first, so that a run that fails in between leaves none of them dangling.
+        for label in store.labels(EDGE_TYPE) if with_edges else []:
+            keys = label.read().select(*label.schema.key)
+            outgoing, incoming = (keys.join(ids.toDF(end), end, "left_semi") for end in ("src", "dst"))
+            label.delete(outgoing.unionByName(incoming).distinct())
+        for label in store.labels(TAG):
+            label.delete(ids)
     return tally
 
 
@@ -132,4 +133,5 @@ def _write(store: GraphStore, table: DataFrame, mapping: LabelMapping) -> Tally:
     table = table.withColumns({name: respell_time(field(name)) for name in times if name in texts})
     errors = ErrorFolder(store.spark, store.errors_path, mapping.name)
     tally = errors.quarantine(mapper.check.flag(table))
-    return tally + Tally(rejected=write_rows(store, mapper, mapper.rows(table), errors))
+    with temporary_tables(store.spark):
+        return tally + Tally(rejected=write_rows(store, mapper, mapper.rows(table), errors))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from edgeloom.runtime.lineage import temporary_tables
 from edgeloom.runtime.session import sibling_session
 
 DEFAULT_INTERVAL_SECONDS = 30
@@ -47,7 +48,13 @@ def start_query(
     Progress is kept in `progress_path`, and a later query with the same path goes on from there.
     After a crash the last micro-batch comes again, so `handle` must be safe to repeat.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", progress_path)
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(stream.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_path)
+    writer = writer.foreachBatch(handle_tidily)
     if trigger.until_caught_up:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{trigger.interval_seconds} seconds").start()
