@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.algorithms.edges import undirected_pairs, with_both_ends
 from edgeloom.errors import ConfigError
-from edgeloom.functions.columns import with_costly_column
+from edgeloom.functions.columns import with_costly_columns
 from edgeloom.runtime.lineage import materialize, measured
 
 
@@ -49,7 +49,7 @@ def _closing_corners(successors: DataFrame) -> DataFrame:
     """`(id, middle, third)`: per oriented pair, the array of vertices that follow both its ends."""
     firsts = successors.where(F.size("successors") > 1).withColumn("middle", F.explode("successors"))
     joined = firsts.join(successors.toDF("middle", "onward"), "middle")
-    return with_costly_column(joined, "third", F.array_intersect("successors", "onward")).where(F.size("third") > 0)
+    return with_costly_columns(joined, {"third": F.array_intersect("successors", "onward")}).where("size(third) > 0")
 
 
 def _exact_total(graph: _Oriented) -> DataFrame:

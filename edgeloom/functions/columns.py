@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def field(name: str) -> Column:
     return F.col(quote_name(name))
 
 
-def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however many filters later mention it.
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are evaluated once per row, however many filters later mention them.
 
     Spark copies a plain projection into every filter that it pushes down, but not a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

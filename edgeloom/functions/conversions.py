@@ -46,22 +46,19 @@ def to_date(text: Column) -> Column:
     return F.when(matches(text, DATE), text.try_cast("date"))
 
 
-def _padded_time(text: Column) -> Column:
-    parts = F.split(F.concat(text, F.lit(":0")), ":")
-    clock = F.concat_ws(":", *(F.lpad(F.get(parts, index), 2, "0") for index in range(3)))
-    return F.concat_ws(".", clock, F.lpad(F.get(parts, 3), 6, "0"))
+def _with_fraction(seconds: Column, text: Column) -> Column:
+    return F.concat_ws(".", seconds, F.lpad(F.split_part(text, F.lit(":"), F.lit(4)), 6, "0"))
 
 
 def to_time(text: Column) -> Column:
     """A time of day written as H:m:s or H:m:s:microseconds, as HH:mm:ss.ffffff."""
-    return F.when(matches(text, TIME), _padded_time(text))
+    clock = F.concat_ws(":", *(F.lpad(F.split_part(text, F.lit(":"), F.lit(part)), 2, "0") for part in (1, 2, 3)))
+    return F.when(matches(text, TIME), _with_fraction(clock, text))
 
 
 def to_datetime(text: Column) -> Column:
     """A date and a time of day, joined by T or one space."""
-    spaced = F.translate(text, "T", " ")
-    day, time = F.substring_index(spaced, " ", 1), F.substring_index(spaced, " ", -1)
-    moment = F.concat_ws(" ", day, _padded_time(time)).try_cast("timestamp_ntz")
+    moment = _with_fraction(F.substring_index(text, ":", 3), text).try_cast("timestamp_ntz")
     return F.when(matches(text, f"{DATE}[T ]{TIME}"), moment)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeloom.errors import ConfigError
-from edgeloom.functions.columns import field, with_costly_column
+from edgeloom.functions.columns import field, with_costly_columns
 from edgeloom.model import REASON
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,7 +34,7 @@ def decode_json(rows: DataFrame, column: str, fields: Sequence[str]) -> DataFram
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, _SEAL]]))
-    parsed = with_costly_column(rows, "_parsed", F.from_json(sealed, schema, _STANDARD_JSON))
+    parsed = with_costly_columns(rows, {"_parsed": F.from_json(sealed, schema, _STANDARD_JSON)})
     record = F.when(F.get("_parsed", 1)[_SEAL] == seal, F.get("_parsed", 0))
     decoded = {name: record[name] for name in fields}
     return parsed.withColumns({**decoded, REASON: F.when(record.isNull(), "malformed_record")}).drop("_parsed")

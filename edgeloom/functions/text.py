@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 def datetime_text(moment: Column) -> Column:
     """yyyy-MM-ddTHH:mm:ss.ffffff, without passing a zoneless value through the session's zone."""
     plain = moment.cast("string")
-    seconds = F.translate(F.substring_index(plain, ".", 1), " ", "T")
+    seconds = F.replace(F.substring_index(plain, ".", 1), F.lit(" "), F.lit("T"))
     return F.concat(seconds, F.lit("."), F.rpad(F.regexp_extract(plain, r"\.([0-9]+)", 1), 6, "0"))
 
 

@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 
 
-def deliver(batch: pa.Table, sink: Callable[[pa.Table, str], bool], columns: list[str], order: str) -> pa.Table:
+def deliver(batch: pa.Table, sink: Callable[[pa.RecordBatch, str], bool], columns: list[str], order: str) -> pa.Table:
     """Offer the batch, then the halves of whatever is refused, down to single rows.
 
     Returns the batch with `delivered`, and `batch_taken` for whether the first offer succeeded.
     """
     batch = batch.sort_by(order)
-    payload, first = batch.select(columns), batch[order][0].as_py()
+    payload = pa.concat_batches(batch.select(columns).to_batches())
+    first = batch[order][0].as_py()
     delivered = np.zeros(len(batch), bool)
     pending, offers = [(0, len(batch))], 0
     while pending:

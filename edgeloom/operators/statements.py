@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.columns import field, quote_name, with_costly_column
+from edgeloom.functions.columns import field, quote_name, with_costly_columns
 from edgeloom.functions.conversions import INTEGER
 from edgeloom.functions.literals import STRING_LITERAL, literal, literal_pattern, literal_value
 from edgeloom.functions.text import enclosed
@@ -78,8 +78,8 @@ class StatementFormat:
         body = F.concat(F.lit(", "), F.substr(field(column), F.lit(len(self.head) + 1)))
         pattern, names = F.lit(rf"\G, {self._entry_pattern()}"), ["_whole", *self._types]
         texts = F.arrays_zip(*(F.regexp_extract_all(body, pattern, group).alias(n) for group, n in enumerate(names)))
-        matched = with_costly_column(lines.where(field(column).startswith(self.head)), "_texts", texts)
-        decoded = with_costly_column(matched, "_entries", F.transform("_texts", self._decode))
+        matched = with_costly_columns(lines.where(field(column).startswith(self.head)), {"_texts": texts})
+        decoded = with_costly_columns(matched, {"_entries": F.transform("_texts", self._decode)})
         reason = F.when(F.array_join("_texts._whole", "") != body, "malformed_statement").when(
             F.array_contains("_entries._sound", False), "bad_value"
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeloom.functions.columns import field
+from edgeloom.functions.columns import field, with_costly_columns
 from edgeloom.functions.conversions import convert
 from edgeloom.model import REASON
 from edgeloom.runtime.settings import find_column
@@ -39,36 +39,39 @@ class RecordCheck:
     def __init__(
         self, what: str, schema: StructType, rules: Sequence[FieldRule], further_reasons: Sequence[Column] = ()
     ):
-        self._fields = []
+        self._fields: list[tuple[FieldRule, Column, Column]] = []
+        self._conversions: dict[str, Column] = {}
         reasons = [F.col(REASON)] if REASON in schema.names else []
-        for rule in rules:
+        for number, rule in enumerate(rules):
             column = find_column(what, schema, rule.source)
-            raw = field(column.name)
-            value = convert(raw, column.dataType, rule.type)
-            self._fields.append((rule, raw, value))
+            raw = value = field(column.name)
             if rule.required:
                 reasons.append(F.when(raw.isNull(), f"null_{rule.source}"))
-            if value is not raw:
+            conversion = convert(raw, column.dataType, rule.type)
+            if conversion is not raw:
+                self._conversions[f"_value{number}"] = conversion
+                value = F.col(f"_value{number}")
                 reasons.append(F.when(raw.isNotNull() & value.isNull(), f"bad_{rule.source}"))
-        self.reason = F.coalesce(*reasons, *further_reasons, F.lit(None).cast("string"))
+            self._fields.append((rule, raw, value))
+        self._reason = F.coalesce(*reasons, *further_reasons, F.lit(None).cast("string"))
 
     def flag(self, records: DataFrame) -> DataFrame:
         """All records, unchanged, with `_reason`."""
-        return records.withColumn(REASON, self.reason)
+        return self._converted(records).withColumn(REASON, self._reason).drop(*self._conversions)
 
     def accept(self, records: DataFrame, *carried: Column, fail_on_fault: bool = False) -> DataFrame:
         """The converted fields of the sound records, followed by the `carried` columns.
 
         The other records are left out, or make the query fail if `fail_on_fault`.
         """
-        sound = self.reason.isNull()
+        sound = self._reason.isNull()
         if fail_on_fault:
-            sound = F.assert_true(sound, F.concat(F.lit("a record was rejected: "), self.reason)).isNull()
-        converted = [
+            sound = F.assert_true(sound, F.concat(F.lit("a record was rejected: "), self._reason)).isNull()
+        values = [
             (value if rule.default is None else F.coalesce(value, F.lit(rule.default))).alias(rule.target)
             for rule, _, value in self._fields
         ]
-        return records.where(sound).select(*converted, *carried)
+        return self._converted(records).where(sound).select(*values, *carried)
 
     def report(self, records: DataFrame) -> DataFrame:
         """Per field and type, how many values are null, convert, and do not. One pass for all fields."""
@@ -82,4 +85,7 @@ class RecordCheck:
             )
             for rule, raw, value in self._fields
         }
-        return records.agg(F.array(*lines.values()).alias("lines")).select(F.inline("lines"))
+        return self._converted(records).agg(F.array(*lines.values()).alias("lines")).select(F.inline("lines"))
+
+    def _converted(self, records: DataFrame) -> DataFrame:
+        return with_costly_columns(records, self._conversions) if self._conversions else records

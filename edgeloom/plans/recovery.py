@@ -71,7 +71,7 @@ FROM judged j"""
 def write_batches_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver each transfer once to a sink that refuses incomplete ones, and keep those as dead letters."""
 
-    def take_if_complete(batch: pa.Table, token: str) -> bool:
+    def take_if_complete(batch: pa.RecordBatch, token: str) -> bool:
         return not any(batch[name].null_count for name in ("payer", "payee", "amount_cents"))
 
     transfers = read_table(spark, tables_dir, "transfers").distinct()

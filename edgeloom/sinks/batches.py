@@ -17,7 +17,7 @@ from edgeloom.runtime.lineage import materialize, measured
 
 # Runs on the executors with some rows and a token. Returns whether it took them; if it raises,
 # Spark retries the task.
-BatchSink = Callable[[pa.Table, str], bool]
+BatchSink = Callable[[pa.RecordBatch, str], bool]
 
 
 class Delivery(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.edges import DEFAULT_WEIGHT
-from edgeloom.functions.columns import field, with_costly_column
+from edgeloom.functions.columns import field, with_costly_columns
 from edgeloom.functions.conversions import to_decimal, to_integer
 from edgeloom.model import REASON
 from edgeloom.runtime.settings import at_least
@@ -30,7 +30,7 @@ def parse_edge_lines(
     """
     needed = 2 if weight_position is None else at_least("weight_position", weight_position, 2) + 1
     parts = F.split(field(column), re.escape(separator), needed + 1)
-    split = with_costly_column(lines.where(field(column) != ""), "_parts", parts)
+    split = with_costly_columns(lines.where(field(column) != ""), {"_parts": parts})
     edge = {
         "src": to_integer(F.get("_parts", 0)),
         "dst": to_integer(F.get("_parts", 1)),
@@ -42,5 +42,5 @@ def parse_edge_lines(
         .when(F.col("weight").isNull(), "bad_weight")
     )
     verdict = F.lit("ok") if keep is None else F.when(keep, "ok").otherwise("filtered")
-    judged = split.withColumns(edge).withColumns({REASON: reason, "status": F.coalesce(reason, verdict)})
+    judged = with_costly_columns(split, edge).withColumns({REASON: reason, "status": F.coalesce(reason, verdict)})
     return judged.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in edge}).drop("_parts")

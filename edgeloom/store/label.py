@@ -64,7 +64,7 @@ class StoredLabel:
         Rows in which the optional column `_deleted` is true remove their key instead.
         """
         if DELETED not in rows.columns and not any(self._tables.values()):
-            self._commit(base=self._write_base(rows), changes=[])
+            self._commit(base=self._write(rows), changes=[])
             return
         self._commit(**self._tables | {"changes": [*self._tables["changes"], self._write_changes(rows)]})
         if len(self._tables["changes"]) > MAX_CHANGE_TABLES:
@@ -81,8 +81,12 @@ class StoredLabel:
         self._commit(adopted=location, changes=[])
 
     def compact(self) -> None:
-        """Rewrite the label as one base table, partitioned and sorted by key."""
-        self._commit(base=self._write_base(self.read()), changes=[])
+        """Rewrite the label as one base table, with a folder per store partition and files sorted by key."""
+        name = uuid.uuid4().hex
+        # Rebalancing gives a store partition as many tasks as its size needs, and each task one folder.
+        laid_out = self._conformed(self.read()).hint("rebalance", PART).sortWithinPartitions(PART, *self.schema.key)
+        laid_out.write.partitionBy(PART).parquet(self._location(name))
+        self._commit(base=name, changes=[])
 
     def superseded_folders(self) -> list[str]:
         """Tables that this version does not use. Earlier readers may, so removing them is left to the owner."""
@@ -130,18 +134,14 @@ class StoredLabel:
             casts.append(f"CAST({value} AS {column.dataType.simpleString()}) AS {name}")
         return self._with_partition(rows.selectExpr(*casts, *further))
 
-    def _write_base(self, rows: DataFrame) -> str:
-        name = f"base-{uuid.uuid4().hex}"
-        # Rebalancing gives a store partition as many tasks as its size needs, and each task one folder.
-        laid_out = self._conformed(rows).hint("rebalance", PART).sortWithinPartitions(PART, *self.schema.key)
-        laid_out.write.partitionBy(PART).parquet(self._location(name))
+    def _write(self, rows: DataFrame, *further: str) -> str:
+        """Write a table without a shuffle. Sorting by store partition lets a scan of one skip the others' pages."""
+        name = uuid.uuid4().hex
+        self._conformed(rows, *further).sortWithinPartitions(PART).write.parquet(self._location(name))
         return name
 
     def _write_changes(self, rows: DataFrame) -> str:
-        name = f"changes-{uuid.uuid4().hex}"
-        deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-        self._conformed(rows, deleted).write.parquet(self._location(name))
-        return name
+        return self._write(rows, DELETED if DELETED in rows.columns else f"false AS {DELETED}")
 
     def _merge_changes(self) -> None:
         base = self._base_location()
