@@ -58,7 +58,8 @@ def component_roots(run: GraphRun, links: DataFrame, link_count: int) -> DataFra
         ranked = links.withColumns({f"{end}_priority": F.xxhash64(F.lit(len(passes)), end) for end in ("src", "dst")})
         partitions = run.partitions_for(link_count)
         if partitions == 1:
-            roots = run.materialize(ranked.coalesce(1).mapInArrow(contract, star_schema))
+            # So few links are left that they make one slice, in which every vertex gets one root.
+            roots = ranked.repartition(1).mapInArrow(contract, star_schema)
             break
         anchored = ranked.withColumn("anchor", F.greatest("src_priority", "dst_priority"))
         # Rebalancing splits a hub's links over many tasks. Sorting makes a retried task cut

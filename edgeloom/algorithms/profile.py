@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.components import connected_components
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import materialize
 
 
@@ -20,7 +21,7 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     ends = pairs.select(F.explode(F.array("low", "high")).alias("id"), "parallel")
     degrees = ends.groupBy("id").agg(F.sum("parallel").alias("degree")).select("degree")
     components = connected_components(pairs.selectExpr("low AS src", "high AS dst")).where("id = component")
-    facts = pairs.unionByName(degrees, True).unionByName(components.select("size"), True)
+    facts = union_all([pairs, degrees, components.select("size")], fill_missing=True)
     return facts.selectExpr(
         "coalesce(sum(size), 0) AS vertices",
         "coalesce(sum(parallel), 0) AS edges",

@@ -16,13 +16,14 @@ from edgeloom.operators.mapping import RecordMapper
 from edgeloom.operators.numbering import BATCH_NO, with_batches
 from edgeloom.operators.statements import StatementFormat
 from edgeloom.runtime.files import Folder
+from edgeloom.runtime.lineage import materialize
 from edgeloom.runtime.settings import configured, split_choice
 from edgeloom.sinks.batches import deliver_batches
 from edgeloom.sinks.bulk import export_sorted
 from edgeloom.sinks.error_folder import ErrorFolder, run_name
 from edgeloom.store.graph import GraphStore
 from edgeloom.store.key_policies import resolve_ids
-from edgeloom.store.writer import write_rows
+from edgeloom.store.writer import apply_changes, write_rows
 
 
 @dataclass
@@ -37,6 +38,10 @@ class LabelSink(ABC):
     def write(self, rows: DataFrame) -> int:
         """Write the output of `mapper.rows`, and return how many rows were turned down."""
 
+    def write_micro_batch(self, changes: DataFrame) -> None:
+        """Write the changed keys of a stream, which has each once. They may be read only once, too."""
+        self.write(materialize(changes, self.store.spark))
+
 
 class StoreSink(LabelSink):
     """Changes the label in the stored graph."""
@@ -44,6 +49,12 @@ class StoreSink(LabelSink):
     def write(self, rows: DataFrame) -> int:
         return write_rows(self.store, self.mapper, rows, self.errors)
 
+    def write_micro_batch(self, changes: DataFrame) -> None:
+        if self.mapper.policies:
+            super().write_micro_batch(changes)
+        else:
+            apply_changes(self.store, self.mapper, changes)
+
 
 @dataclass
 class BulkSink(LabelSink):

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from edgeloom.errors import ConfigError
 from edgeloom.jobs.import_config import LabelConfig
-from edgeloom.jobs.import_sinks import BulkSink, StoreSink, open_sink
+from edgeloom.jobs.import_sinks import BulkSink, open_sink
 from edgeloom.jobs.paging import OFFSET, PAGE, load_in_pages
 from edgeloom.model import REASON, LabelSchema
 from edgeloom.operators.mapping import RecordMapper
 from edgeloom.runtime.lineage import materialize, temporary_tables
+from edgeloom.runtime.session import small_table
 from edgeloom.sinks.error_folder import REJECTED, RELOAD, ErrorFolder, Tally
 from edgeloom.sources import FILE_READERS, STREAM_READERS, read_source
 from edgeloom.store.graph import GraphStore
@@ -45,16 +46,17 @@ class LabelLoad:
         self.resulting_schema = stored.extended(self.mapper.schema.properties) if stored else self.mapper.schema
         self.errors = ErrorFolder(store.spark, errors_path or store.errors_path, config.name)
         self.sink = open_sink(config.sink, store, self.mapper, self.errors)
-        if self.records.isStreaming and (config.paging or config.repair or not isinstance(self.sink, StoreSink)):
-            raise ConfigError(f"the stream of {config.name} can only go to the store, without pages or repair")
-        if isinstance(self.sink, BulkSink) and (config.paging or config.repair):
-            raise ConfigError(f"the bulk files of {config.name} are written at once, without pages or repair")
+        in_parts = config.paging or config.repair
+        if self.records.isStreaming and in_parts:
+            raise ConfigError(f"the stream of {config.name} can have neither pages nor a repair")
+        if isinstance(self.sink, BulkSink) and (in_parts or self.records.isStreaming):
+            raise ConfigError(f"the bulk files of {config.name} are written at once: no stream, pages or repair")
 
     def dry_run(self) -> DataFrame:
         """How many values of each mapped field would not convert. A stream is checked but not read."""
         records = self.records
         if records.isStreaming:
-            records = self.store.spark.createDataFrame([], records.schema)
+            records = small_table(self.store.spark, [], records.schema)
         if self.config.paging:
             records = records.withColumns({OFFSET: F.lit(0).cast("bigint"), PAGE: F.lit(0)})
         return self.mapper.check.report(records).select(F.lit(self.config.name).alias("label_name"), "*")

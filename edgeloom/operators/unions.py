@@ -8,6 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more DataFrames, with columns matched by name and optionally filled with null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

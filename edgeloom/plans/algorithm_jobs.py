@@ -102,6 +102,12 @@ WITH RECURSIVE {sql.graph(sql.PAYMENTS)}, {sql.STRONG_COMPONENTS}
 SELECT id AS _id, component AS scc FROM strong"""
 
 
+def strong_components_bounded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle only the groups of accounts that one pass of colouring finds; all others keep their own id."""
+    algorithm = {"name": "stronglyconnectedcomponent", "max_iterations": 2}
+    return _over_payment_links(spark, tables_dir, algorithm, _files(spark))
+
+
 def label_propagation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detect communities of friends by 20 iterations of label propagation."""
     return _over_friendships(spark, tables_dir, {"name": "labelpropagation", "max_iterations": 20})

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgeloom.functions.keys import partitions_of_reader
+from edgeloom.operators.unions import union_all
 from edgeloom.plans import sql_parts as sql
 from edgeloom.plans.tables import stored_graph
 from edgeloom.store import scan_edges, scan_vertices, triplets, weighted_edges
@@ -37,6 +40,23 @@ SELECT src::VARCHAR AS _src_id, dst::VARCHAR AS _dst_id, edge_rank AS _rank,
 FROM friend"""
 
 
+def store_scan_keys_by_reader(spark: SparkSession, tables_dir: str, readers: int = 3) -> DataFrame:
+    """Scan the keys of all friendships as several independent readers would, each opening only its own partitions."""
+    store = stored_graph(spark, tables_dir, "friend")
+    store.edge_type("friend").compact()
+    shares = {reader: partitions_of_reader(reader, readers, store.partitions) for reader in range(1, readers + 1)}
+    return union_all(
+        scan_edges(store, "friend", [], partitions).withColumn("reader_no", F.lit(reader))
+        for reader, partitions in shares.items()
+    )
+
+
+FRIENDSHIP_KEYS_BY_READER_SQL = f"""
+SELECT src::VARCHAR AS _src_id, dst::VARCHAR AS _dst_id, edge_rank AS _rank,
+    ({sql.partition("src")} - 1) % 3 + 1 AS reader_no
+FROM friend"""
+
+
 def store_graph_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every friendship with the name and age of both ends, as far as they are stored."""
     store = stored_graph(spark, tables_dir, "person", "friend")

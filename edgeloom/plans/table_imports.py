@@ -171,6 +171,19 @@ SELECT start_key AS src, end_key AS dst, link_id AS edge_rank, link_type,
 FROM legacy_links QUALIFY src IS NOT NULL AND dst IS NOT NULL"""
 
 
+def import_edges_flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the legacy links with all their properties: simple ones in their types, lists and maps as text."""
+    edge_type = {
+        "name": "link",
+        "source": table_source(tables_dir, "legacy_links"),
+        "src": "start_key",
+        "dst": "end_key",
+        "rank": "link_id",
+        "fields": ["link_type", "visits", "strength", "verified", "opened", "touched", "tags", "origin", "raw_note"],
+    }
+    return import_edge_type(empty_graph(spark, "string"), edge_type)
+
+
 def import_edges_hashed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the legacy links into a graph with integer ids, by hashing their string keys."""
     edge_type = {

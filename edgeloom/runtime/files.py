@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 from edgeloom.errors import ConcurrentWriteError, ConfigError
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+# HDFS refuses to rename a file onto another, but a local file system does not.
+_PUBLISHING = threading.Lock()
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -68,7 +71,8 @@ class Folder:
             return False
         draft = f"_draft-{uuid.uuid4().hex}"
         write(join_path(self.path, draft))
-        return not self.exists(name) and self._files.rename(self._entry(draft), self._entry(name))
+        with _PUBLISHING:
+            return not self.exists(name) and self._files.rename(self._entry(draft), self._entry(name))
 
     def read_json(self, name: str) -> Any:
         """Read one small JSON document."""

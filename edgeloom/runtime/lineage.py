@@ -52,7 +52,7 @@ class Scratch:
     def materialize(self, frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
         """Compute `frame` into a table in this folder; see the function of the same name."""
         path = join_path(self._path, uuid.uuid4().hex)
-        frame.write.parquet(path)
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return (session or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
     def discard(self) -> None:

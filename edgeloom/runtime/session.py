@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Sessions that are not isolated share their Python workers and their compiled code.
+_ISOLATION = "spark.sql.artifact.isolation.enabled"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +29,7 @@ RECOMMENDED_SETTINGS = {
     # Iterations and micro-batches repeat the same stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    _ISOLATION: "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,8 +50,7 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSe
     A job tunes its sibling freely, without affecting other queries of the caller's session.
     """
     sibling = spark.newSession()
-    # Without isolation, all siblings share their Python workers and compiled code.
-    sibling.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    sibling.conf.set(_ISOLATION, "false")
     for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
         # Settings of the whole application cannot be set again, and hold for the sibling anyway.
         with suppress(AnalysisException):

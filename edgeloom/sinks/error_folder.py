@@ -75,7 +75,7 @@ class ErrorFolder:
             by_layout[run.rpartition(".")[2]].append(join_path(folder.path, run))
         if not by_layout:
             raise ConfigError(f"nothing has been quarantined in {folder.path}")
-        return union_all(self._spark.read.parquet(*runs) for runs in by_layout.values())
+        return union_all((self._spark.read.parquet(*runs) for runs in by_layout.values()), fill_missing=True)
 
 
 def _write_faulty(flagged: DataFrame, path: str, line: str | None) -> dict[str, int]:

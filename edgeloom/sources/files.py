@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgeloom.functions.columns import with_costly_columns
 from edgeloom.functions.json_records import decode_json
 from edgeloom.model import POSITION
 
@@ -55,12 +57,22 @@ def read_csv(
     it, names come from the header or are _c0, _c1 and so on. An empty `quote` turns quoting off.
     `multi_line` allows line breaks inside quotes, at the price of reading each file in one task.
     """
+    if fields and not quote and not header:
+        return _split_lines(spark, path, delimiter, fields)
     reader = csv_reader(spark, delimiter, header, quote, multi_line)
     if fields:
         reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
     return reader.csv(path)
 
 
+def _split_lines(spark: SparkSession, path: str, delimiter: str, fields: Sequence[str]) -> DataFrame:
+    """Unquoted CSV. Unlike Spark's parser, this skips no blank line and keeps the raw `_line` for the quarantine."""
+    parts = F.split("_line", re.escape(delimiter), len(fields) + 1)
+    lines = with_costly_columns(spark.read.text(path).withColumnRenamed("value", "_line"), {"_parts": parts})
+    values = {name: F.nullif(F.get("_parts", index), F.lit("")) for index, name in enumerate(fields)}
+    return lines.withColumns(values).drop("_parts")
+
+
 def read_json(
     spark: SparkSession, path: str, fields: Sequence[str] | None = None, schema: str | None = None
 ) -> DataFrame:

@@ -100,7 +100,8 @@ def apply_changes(store: GraphStore, mapper: RecordMapper, changes: DataFrame) -
     if mapper.mapping.mode_field:
         changes = materialize(changes, store.spark)
         is_update = F.col(MODE) == "update"
-        whole = changes.where(~is_update).unionByName(_completed(label, changes.where(is_update)), True)
+        updates = _completed(label, changes.where(is_update))
+        whole = changes.where(~is_update).unionByName(updates, allowMissingColumns=True)
         label.upsert(whole.withColumn(DELETED, F.col(MODE) == "delete"))
     elif mapper.mapping.mode == "update":
         updated = materialize(_completed(label, materialize(changes, store.spark)))

@@ -1,14 +1,14 @@
 """Streaming imports that are exact whatever the order, lateness or repetition of their records.
 
 A label has two queries on the same source. One keeps, as Spark state, the net change per key, and
-writes the keys that a micro-batch touched to the store. The other drops redelivered records,
+writes the keys that a micro-batch touched to the sink. The other drops redelivered records,
 quarantines the rejected ones and keeps the counters. Neither reads or rewrites the whole label,
 except that updates look up the properties that they keep.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,28 +22,26 @@ from edgeloom.runtime.lineage import materialize
 from edgeloom.sinks.error_folder import ErrorFolder
 from edgeloom.sources.streams import MESSAGE_IDENTITY
 from edgeloom.store.graph import GraphStore
-from edgeloom.store.key_policies import resolve_ids
-from edgeloom.store.writer import apply_changes
 from edgeloom.streaming.queries import Trigger, start_query
 
 
 def start_import(
-    store: GraphStore, mapper: RecordMapper, records: DataFrame, errors: ErrorFolder, trigger: Trigger
+    store: GraphStore,
+    mapper: RecordMapper,
+    records: DataFrame,
+    write: Callable[[DataFrame], None],
+    errors: ErrorFolder,
+    trigger: Trigger,
 ) -> Iterator[StreamingQuery]:
-    """Start the two queries of a label, one after the other.
+    """Start the two queries of a label. `write` gets the net change of each key that a micro-batch touched.
 
     Messages are identified by topic, shard and offset, and other records by their `order_by`.
     """
     name = mapper.schema.name
     is_message = set(MESSAGE_IDENTITY) <= set(records.columns)
 
-    def store_changes(changes: DataFrame, _: int) -> None:
-        if mapper.policies:
-            changes = mapper.one_per_key(resolve_ids(store, materialize(changes, store.spark), mapper.policies))
-        apply_changes(store, mapper, changes)
-
     net_changes = mapper.one_per_key(mapper.rows(records))
-    yield start_query(net_changes, store_changes, progress_path(store, name, "rows"), trigger)
+    yield start_query(net_changes, lambda changed, _: write(changed), progress_path(store, name, "rows"), trigger)
 
     identity = MESSAGE_IDENTITY if is_message else mapper.mapping.order_by
     first_deliveries = mapper.check.flag(records).dropDuplicates(list(identity))

@@ -63,6 +63,25 @@ def strong_components(edges):
     return smallest
 
 
+def bounded_strong_components(edges, limit):
+    """Each pass trims, then settles the components whose smallest id no smaller one reaches."""
+    exact, labels = strong_components(edges), {vertex: vertex for vertex in vertices(edges)}
+    pairs = {edge[:2] for edge in edges}
+    for _ in range(limit - 1):
+        while loose := {src for src, _ in pairs} ^ {dst for _, dst in pairs}:
+            pairs = {pair for pair in pairs if loose.isdisjoint(pair)}
+        onward, colours = defaultdict(set), {}
+        for src, dst in pairs:
+            onward[src].add(dst)
+        for vertex in vertices(pairs):
+            if vertex not in colours:
+                colours = dict.fromkeys(hops_from(onward, vertex), vertex) | colours
+        settled = {vertex: colour for vertex, colour in colours.items() if exact[vertex] == colour}
+        labels |= settled
+        pairs = {pair for pair in pairs if settled.keys().isdisjoint(pair)}
+    return labels
+
+
 def pagerank(edges, iterations, reset=0.15):
     outgoing = Counter()
     for src, _, weight in edges:

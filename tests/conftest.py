@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,6 +14,9 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which small pages and a simple collector pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("edgeloom-tests", settings)
@@ -25,6 +29,21 @@ def tables_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tables_dir):
+    """Run the jobs of a module's selected tests a few at a time; on small tables one cannot occupy the machine."""
+    marks = [item.get_closest_marker("job") for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {mark.kwargs["run"]: pool.submit(mark.kwargs["run"], spark, tables_dir) for mark in marks if mark}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_jobs):
+    """The DataFrame of the job that the test is marked with."""
+    return started_jobs[request.node.get_closest_marker("job").kwargs["run"]].result()
+
+
 @pytest.fixture
 def table(spark):
     """Make a DataFrame from a schema and rows."""

@@ -53,10 +53,12 @@ JOBS_WITH_SQL = [
     (statement_exports.render_insert_edge_statements, statement_exports.EDGE_INSERT_ENTRIES_SQL),
     (statement_exports.render_update_statements, statement_exports.UPDATE_STATEMENTS_SQL),
     (statement_exports.render_delete_statements, statement_exports.DELETE_STATEMENTS_SQL),
+    (statement_exports.restore_from_statements, statement_exports.RESTORED_PEOPLE_SQL),
     (store_reads.store_scan_vertices, store_reads.WIDENED_PEOPLE_SQL),
     (store_reads.store_scan_edges, store_reads.WIDENED_FRIENDSHIPS_SQL),
     (store_reads.store_graph_view, store_reads.FRIENDSHIPS_WITH_ENDS_SQL),
     (store_reads.union_edge_types, store_reads.WEIGHTED_EDGES_SQL),
+    (store_reads.store_scan_keys_by_reader, store_reads.FRIENDSHIP_KEYS_BY_READER_SQL),
     (store_writes.store_insert_vertices, store_writes.PEOPLE_AFTER_INSERTS_SQL),
     (store_writes.store_update_vertices, store_writes.PEOPLE_AFTER_UPDATES_SQL),
     (store_writes.store_delete_vertices, store_writes.PEOPLE_AFTER_DELETES_SQL),
@@ -81,11 +83,13 @@ JOBS_WITH_SQL = [
 ]
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL])
-def test_a_job_returns_what_its_sql_does(spark, tables_dir, job, sql):
-    assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
+@pytest.mark.parametrize(
+    "sql", [pytest.param(sql, marks=pytest.mark.job(run=job), id=job.__name__) for job, sql in JOBS_WITH_SQL]
+)
+def test_a_job_returns_what_its_sql_does(result, sql, tables_dir):
+    assert_matches_sql(result, sql, tables_dir)
 
 
-def test_the_counters_of_a_whole_import(spark, tables_dir):
-    report = table_imports.import_graph_job(spark, tables_dir)
-    assert_matches_sql(report.where("seconds >= 0").drop("seconds"), table_imports.IMPORT_COUNTERS_SQL, tables_dir)
+@pytest.mark.job(run=table_imports.import_graph_job)
+def test_the_counters_of_a_whole_import(result, tables_dir):
+    assert_matches_sql(result.where("seconds >= 0").drop("seconds"), table_imports.IMPORT_COUNTERS_SQL, tables_dir)

@@ -46,60 +46,70 @@ def points(fetch):
     return fetch(f"SELECT place_id, lat, lng FROM places WHERE {on_globe} ORDER BY entry_no")
 
 
-def test_louvain_job(spark, tables_dir, close_friendships):
+@pytest.mark.job(run=algorithm_jobs.louvain_job)
+def test_louvain_job(result, close_friendships):
     expected = brute_force.louvain_levels(close_friendships, 20, 10, 0.5)[-1]
-    assert as_dict(algorithm_jobs.louvain_job(spark, tables_dir)) == expected
+    assert as_dict(result) == expected
 
 
-def test_louvain_hierarchy(spark, tables_dir, friendships):
+@pytest.mark.job(run=communities.louvain_hierarchy)
+def test_louvain_hierarchy(result, friendships):
     levels = enumerate(brute_force.louvain_levels(friendships, 5, 5, 0.5), 1)
     expected = {(vertex, number): name for number, level in levels for vertex, name in level.items()}
-    assert as_dict(communities.louvain_hierarchy(spark, tables_dir), keys=2) == expected
+    assert as_dict(result, keys=2) == expected
 
 
-def test_core_numbers(spark, tables_dir, friendships):
-    assert as_dict(structure.core_numbers(spark, tables_dir)) == brute_force.core_numbers(friendships)
+@pytest.mark.job(run=structure.core_numbers)
+def test_core_numbers(result, friendships):
+    assert as_dict(result) == brute_force.core_numbers(friendships)
 
 
-def test_kcore_subgraph(spark, tables_dir, payments, fetch):
+@pytest.mark.job(run=risk.kcore_subgraph)
+def test_kcore_subgraph(result, payments, fetch):
     core = brute_force.k_core(payments, 10)
     expected = [row[:4] for row in fetch(PAYMENTS) if row[1] in core and row[2] in core]
-    assert rows(risk.kcore_subgraph(spark, tables_dir)) == in_order(expected)
+    assert rows(result) == in_order(expected)
 
 
-def test_weighted_betweenness(spark, tables_dir, close_friendships):
+@pytest.mark.job(run=centrality.weighted_betweenness)
+def test_weighted_betweenness(result, close_friendships):
     expected = brute_force.betweenness(close_friendships, 5)
-    assert as_dict(centrality.weighted_betweenness(spark, tables_dir)) == close_to(expected)
+    assert as_dict(result) == close_to(expected)
 
 
-def test_approx_betweenness(spark, tables_dir, friendships):
-    exact, found = brute_force.betweenness(friendships, 5), as_dict(centrality.approx_betweenness(spark, tables_dir))
+@pytest.mark.job(run=centrality.approx_betweenness)
+def test_approx_betweenness(result, friendships):
+    exact, found = brute_force.betweenness(friendships, 5), as_dict(result)
     assert found.keys() == exact.keys()
     assert sum(abs(found[vertex] - score) for vertex, score in exact.items()) <= 0.3 * sum(exact.values())
     assert all(found[vertex] == 0 for vertex, score in exact.items() if score == 0)
 
 
-def test_pagerank_converged(spark, tables_dir, payments):
+@pytest.mark.job(run=centrality.pagerank_converged)
+def test_pagerank_converged(result, payments):
     expected = brute_force.pagerank(payments, 150)
-    assert as_dict(centrality.pagerank_converged(spark, tables_dir)) == pytest.approx(expected, rel=0.01)
+    assert as_dict(result) == pytest.approx(expected, rel=0.01)
 
 
-def test_approx_triangle_count(spark, tables_dir, friendships, payments):
-    [(pairs, triangles)] = rows(structure.approx_triangle_count(spark, tables_dir))
+@pytest.mark.job(run=structure.approx_triangle_count)
+def test_approx_triangle_count(result, friendships, payments):
+    [(pairs, triangles)] = rows(result)
     assert pairs == sum(map(len, brute_force.neighbours(friendships + payments).values())) // 2
     assert triangles == pytest.approx(sum(brute_force.triangles(friendships + payments).values()) / 3, rel=0.1)
 
 
-def test_approx_reach(spark, tables_dir, payments):
-    assert as_dict(structure.approx_reach(spark, tables_dir)) == pytest.approx(brute_force.reach(payments, 3), rel=0.1)
+@pytest.mark.job(run=structure.approx_reach)
+def test_approx_reach(result, payments):
+    assert as_dict(result) == pytest.approx(brute_force.reach(payments, 3), rel=0.1)
 
 
-def test_learn_risk_scores(spark, tables_dir, payments, fetch):
+@pytest.mark.job(run=risk.learn_risk_scores)
+def test_learn_risk_scores(result, payments, fetch):
     verdicts, linked = dict(fetch("SELECT vid, flagged FROM person")), brute_force.neighbours(payments)
     sent, received = Counter(src for src, *_ in payments), Counter(dst for _, dst, _ in payments)
     measures = {vid: (received[vid], sent[vid], len(linked.get(vid, ()))) for vid in verdicts}
     splits = {vid: "train" if vid % 5 else "test" for vid, verdict in verdicts.items() if verdict is not None}
-    found = as_dict(risk.learn_risk_scores(spark, tables_dir))
+    found = as_dict(result)
     assert {vid: row[:4] for vid, row in found.items()} == {
         vid: (*measures[vid], splits.get(vid, "unreviewed")) for vid in verdicts
     }
@@ -115,30 +125,47 @@ def test_learn_risk_scores(spark, tables_dir, payments, fetch):
     assert held_out_loss(np.array([found[vid][4] for vid in splits])) <= 1.02 * held_out_loss(unpenalised)
 
 
-def test_import_geo_edges(spark, tables_dir, points):
+@pytest.mark.job(run=table_imports.import_geo_edges)
+def test_import_geo_edges(result, points):
     expected = {(brute_force.map_cell(lat, lng, n), place, n, 0) for place, lat, lng in points for n in range(10, 19)}
-    assert rows(table_imports.import_geo_edges(spark, tables_dir)) == in_order(expected)
+    assert rows(result) == in_order(expected)
 
 
-def test_geo_cell_neighbours(spark, tables_dir, points):
+@pytest.mark.job(run=places.geo_cell_neighbours)
+def test_geo_cell_neighbours(result, points):
     cells = {place: [brute_force.map_cell(lat, lng, level) for level in (10, 14, 18)] for place, lat, lng in points}
     crowd = Counter(cell for nested in cells.values() for cell in nested)
     expected = {place: tuple(crowd[cell] - 1 for cell in nested) for place, nested in cells.items()}
-    assert as_dict(places.geo_cell_neighbours(spark, tables_dir)) == expected
+    assert as_dict(result) == expected
 
 
-def test_import_vertices_generated_ids(spark, tables_dir, fetch):
+@pytest.mark.job(run=table_imports.import_vertices_generated_ids)
+def test_import_vertices_generated_ids(result, fetch):
     links = fetch("SELECT start_key, end_key FROM legacy_links")
     keys = Counter(key for link in links for key in link if key is not None)
-    found = as_dict(table_imports.import_vertices_generated_ids(spark, tables_dir))
+    found = as_dict(result)
     assert {key: mentions for key, (mentions, _) in found.items()} == keys
     assert len({vid for _, vid in found.values()} - {None}) == len(keys)
 
 
-def test_stringify_source_values(spark, tables_dir, fetch):
+@pytest.mark.job(run=statement_exports.stringify_source_values)
+def test_stringify_source_values(result, fetch):
     columns = "link_id, visits, strength, verified, opened, touched, tags, origin, raw_note"
     expected = {
         link: tuple(None if value is None else brute_force.as_text(value) for value in values)
         for link, *values in fetch(f"SELECT {columns} FROM legacy_links")
     }
-    assert as_dict(statement_exports.stringify_source_values(spark, tables_dir)) == expected
+    assert as_dict(result) == expected
+
+
+@pytest.mark.job(run=table_imports.import_edges_flattened)
+def test_import_edges_flattened(result, fetch):
+    simple = "start_key, end_key, link_id, link_type, visits, strength, verified, opened, touched"
+    links = fetch(f"SELECT {simple}, tags, origin, raw_note FROM legacy_links WHERE start_key || end_key IS NOT NULL")
+    expected = [(*link[:9], *(None if v is None else brute_force.as_text(v) for v in link[9:])) for link in links]
+    assert rows(result) == in_order(expected)
+
+
+@pytest.mark.job(run=algorithm_jobs.strong_components_bounded_job)
+def test_strong_components_bounded_job(result, payments):
+    assert as_dict(result) == brute_force.bounded_strong_components(payments, 2)

@@ -46,7 +46,7 @@ def test_csv_tells_empty_from_null_and_can_ignore_quotes(spark, text_file):
         ("a;b", "c"),
     ]
     unquoted = read_source(spark, {"type": "csv", "path": folder, "delimiter": ";", "quote": "", "fields": ["first"]})
-    assert rows(unquoted) == [('""',), ('"a',), ("x",)]
+    assert as_dict(unquoted) == {'"";': '""', '"a;b";c': '"a', "x;y": "x"}
 
 
 def test_text_lines_in_a_format_of_the_callers(spark, text_file):

@@ -102,3 +102,19 @@ def test_a_running_stream_keeps_degrees_current(spark, store, land):
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def test_streams_of_string_keys_share_generated_ids_and_can_become_statements(spark, store, land, tmp_path):
+    path = land(MESSAGE_SCHEMA, message(0, 1, '{"id": "ann", "name": "bob"}'), message(1, 1, '{"id": "bob"}'))
+    config = people_job(store, path)
+    [tag] = config["tags"]
+    person, friend = ({"field": name, "policy": "uuid"} for name in ("id", "name"))
+    dump = {"type": "statements", "path": str(tmp_path / "dump")}
+    config["tags"] = [{**tag, "vid": person}, {**tag, "name": "remote", "vid": person, "sink": dump}]
+    config["edges"] = [{"name": "knows", "source": tag["source"], "src": person, "dst": friend, "partitions": 2}]
+    run_import(spark, config)
+    ids = as_dict(store.generated_ids().read())
+    assert as_dict(store.tag("person").read()) == {ids["ann"]: "bob", ids["bob"]: None}
+    assert rows(store.edge_type("knows").read()) == [(ids["ann"], ids["bob"], 0)]
+    [(statement,)] = rows(spark.read.text(dump["path"], recursiveFileLookup=True))
+    assert statement == 'INSERT VERTEX `remote`(`name`) VALUES uuid("ann"): ("bob"), uuid("bob"): (null)'
