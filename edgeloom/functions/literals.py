@@ -67,7 +67,7 @@ def literal(value: Column, source_type: T.DataType, property_type: str) -> Colum
 
 def literal_pattern(property_type: str) -> str:
     """A regular expression, without groups, for the non-null literals of a property type."""
-    call = rf'{property_type}\("[^"]*+"\)'
+    call = rf'{property_type}\("[^"\\]*+"\)'
     if is_string(property_type):
         return STRING_LITERAL
     if property_type in CALL_TYPES:

@@ -13,7 +13,7 @@ from edgeloom.jobs.import_config import ImportConfig, LabelConfig
 from edgeloom.jobs.import_sinks import LabelSink, open_sink
 from edgeloom.model import POSITION, REASON
 from edgeloom.operators.mapping import RecordMapper
-from edgeloom.operators.statements import StatementFormat
+from edgeloom.operators.statements import InsertParser, StatementFormat
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import temporary_tables
 from edgeloom.runtime.session import small_table
@@ -32,23 +32,23 @@ def reload_statements(store: GraphStore, config: ImportConfig, folder: str, dry_
     """
     errors_path = config.errors or store.errors_path
     sinks = [_sink_for_entries(store, label, errors_path) for label in config.labels]
-    formats = [StatementFormat(sink.mapper.schema, "insert", sink.mapper.policies) for sink in sinks]
-    if len({statements.head for statements in formats}) < len(formats):
+    parsers = [InsertParser(StatementFormat(sink.mapper.schema, "insert", sink.mapper.policies)) for sink in sinks]
+    if len({parser.head for parser in parsers}) < len(parsers):
         raise ConfigError("a reload needs each label only once with the same properties")
 
     lines = with_position(store.spark.read.text(folder, recursiveFileLookup=True))
-    checked = [statements.check_inserts(lines, "value") for statements in formats]
+    checked = [parser.check(lines, "value") for parser in parsers]
     unknown = lines.withColumn(REASON, F.lit("unknown_statement"))
-    for statements in formats:
-        unknown = unknown.where(~F.col("value").startswith(statements.head))
+    for parser in parsers:
+        unknown = unknown.where(~F.col("value").startswith(parser.head))
     flagged = union_all(part.select("value", REASON) for part in [*checked, unknown])
     if dry_run:
         return flagged.agg(F.count_if(F.col(REASON).isNull()).alias("succeeded"), F.count(REASON).alias("failed"))
 
     tally = ErrorFolder(store.spark, errors_path, "statements").quarantine(flagged, RELOAD, line="value")
     with temporary_tables(store.spark):
-        for sink, statements, part in zip(sinks, formats, checked):
-            sink.write(statements.inserted_rows(part, POSITION))
+        for sink, parser, part in zip(sinks, parsers, checked):
+            sink.write(parser.rows(part, POSITION))
     return small_table(store.spark, [(tally.accepted, tally.rejected)], "succeeded bigint, failed bigint")
 
 

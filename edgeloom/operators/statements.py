@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,8 @@ from edgeloom.runtime.settings import one_of
 
 # What stands between the entries of one statement, by write mode.
 _SEPARATORS = {"insert": ", ", "update": ";", "delete": ","}
+# One literal of a list that is known to be well formed: everything up to a comma outside quotes.
+_VALUE = rf'(?:, )?((?:{STRING_LITERAL}|[^",]++)++)'
 
 
 class StatementFormat:
@@ -35,7 +36,7 @@ class StatementFormat:
         self.mode = one_of("write mode", mode, WRITE_MODES)
         self.policies = {name: checked_policy(policy, schema.id_type) for name, policy in (policies or {}).items()}
         self._noun = "VERTEX" if schema.kind == TAG else "EDGE"
-        self._types = schema.columns | dict.fromkeys(self.policies, "string")
+        self.types = schema.columns | dict.fromkeys(self.policies, "string")
 
     @property
     def head(self) -> str:
@@ -51,7 +52,7 @@ class StatementFormat:
         """Each row's part of a statement. For an update, that is a whole statement."""
 
         def text(name: str) -> Column:
-            value = literal(field(name), rows.schema[name].dataType, self._types[name])
+            value = literal(field(name), rows.schema[name].dataType, self.types[name])
             return enclosed(f"{self.policies[name]}(", value, ")") if name in self.policies else value
 
         is_tag = self.schema.kind == TAG
@@ -72,42 +73,52 @@ class StatementFormat:
         statement = F.concat(F.lit(self.head), F.array_join(in_order, _SEPARATORS[self.mode]))
         return entries.groupBy(*batch).agg(F.count("*").cast("int").alias("row_count"), statement.alias("stmt_text"))
 
-    def check_inserts(self, lines: DataFrame, column: str) -> DataFrame:
+
+class InsertParser:
+    """Reads the rows back out of the insert statements of one format, without a shuffle."""
+
+    def __init__(self, statements: StatementFormat):
+        self.head = statements.head
+        self._schema, self._policies, self._types = statements.schema, statements.policies, statements.types
+
+    def check(self, lines: DataFrame, column: str) -> DataFrame:
         """The lines that start with `head`, with `_reason` unless the whole line is sound."""
         # With a separator in front, all entries look alike, and \G makes each follow the last.
         body = F.concat(F.lit(", "), F.substr(field(column), F.lit(len(self.head) + 1)))
-        pattern, names = F.lit(rf"\G, {self._entry_pattern()}"), ["_whole", *self._types]
+        pattern, names = F.lit(rf"\G, {self._entry_pattern()}"), ["whole", *self._schema.key, "values"]
         texts = F.arrays_zip(*(F.regexp_extract_all(body, pattern, group).alias(n) for group, n in enumerate(names)))
+        texts = F.transform(texts, lambda e: e.withField("values", F.regexp_extract_all(e["values"], F.lit(_VALUE))))
         matched = with_costly_columns(lines.where(field(column).startswith(self.head)), {"_texts": texts})
         decoded = with_costly_columns(matched, {"_entries": F.transform("_texts", self._decode)})
-        reason = F.when(F.array_join("_texts._whole", "") != body, "malformed_statement").when(
-            F.array_contains("_entries._sound", False), "bad_value"
-        )
+        malformed = F.array_join("_texts.whole", "") != body
+        reason = F.when(malformed, "malformed_statement").when(F.array_contains("_entries._sound", False), "bad_value")
         return decoded.withColumn(REASON, reason).drop("_texts")
 
-    def inserted_rows(self, checked: DataFrame, order_by: str) -> DataFrame:
-        """One row per entry of the sound lines from `check_inserts`, ordered by line, then by place."""
+    def rows(self, checked: DataFrame, order_by: str) -> DataFrame:
+        """One row per entry of the sound lines from `check`, ordered by line and then by place in it."""
         entries = checked.where(F.col(REASON).isNull()).select(order_by, F.posexplode("_entries").alias("_at", "_row"))
         return entries.select("_row.*", F.struct(order_by, "_at").alias(ORDER)).drop("_sound")
 
     def _entry_pattern(self) -> str:
-        """A regular expression for one insert entry, with a group for each column of the label."""
+        """A regular expression for one entry, with a group for each key column and one for all values."""
 
         def vertex(name: str) -> str:
-            if name in self.policies:
-                return rf"{re.escape(self.policies[name])}\(({STRING_LITERAL})\)"
-            return f"({literal_pattern(self.schema.id_type)})"
+            if name in self._policies:
+                return rf"{self._policies[name]}\(({STRING_LITERAL})\)"
+            return f"({literal_pattern(self._schema.id_type)})"
 
-        key = vertex("vid") if self.schema.kind == TAG else f"{vertex('src')}->{vertex('dst')}(?:@({INTEGER}))?"
-        values = ", ".join(f"(null|{literal_pattern(declared)})" for declared in self.schema.properties.values())
-        return rf"{key}: \({values}\)"
+        key = vertex("vid") if self._schema.kind == TAG else f"{vertex('src')}->{vertex('dst')}(?:@({INTEGER}))?"
+        values = ", ".join(f"(?:null|{literal_pattern(declared)})" for declared in self._schema.properties.values())
+        return rf"{key}: \(({values})\)"
 
     def _decode(self, entry: Column) -> Column:
-        values, sound = [], F.lit(True)
-        for name, declared in self._types.items():
-            text = F.when(entry[name] == "", "0").otherwise(entry[name]) if name == RANK else entry[name]
-            value = literal_value(text, declared)
-            values.append(value.alias(name))
-            if declared != "string":
-                sound &= (text == "null") | value.isNotNull()
-        return F.struct(*values, sound.alias("_sound"))
+        texts = {name: entry[name] for name in self._schema.key}
+        if RANK in texts:
+            texts[RANK] = F.when(texts[RANK] == "", "0").otherwise(texts[RANK])
+        texts |= {name: entry["values"][index] for index, name in enumerate(self._schema.properties)}
+        values = {name: literal_value(text, self._types[name]) for name, text in texts.items()}
+        sound = F.lit(True)
+        for name, value in values.items():
+            if self._types[name] != "string":
+                sound &= (texts[name] == "null") | value.isNotNull()
+        return F.struct(*(value.alias(name) for name, value in values.items()), sound.alias("_sound"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.functions.conversions import respell_time
 from edgeloom.functions.keys import partition_of
 from edgeloom.functions.literals import literal
 from edgeloom.functions.text import as_text
@@ -16,7 +15,7 @@ from edgeloom.operators.numbering import BATCH_NO, with_batches
 from edgeloom.operators.statements import StatementFormat
 from edgeloom.operators.unions import union_all
 from edgeloom.plans import sql_parts as sql
-from edgeloom.plans.tables import changes_in_mode, empty_graph, graph_section, read_table, stored_graph
+from edgeloom.plans.tables import changes_in_mode, empty_graph, graph_section, read_table, table_source
 from edgeloom.runtime.lineage import new_folder
 from edgeloom.sinks.error_folder import ErrorFolder
 
@@ -177,11 +176,10 @@ FROM numbered GROUP BY kind, part_id, batch_no"""
 
 def restore_from_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prove a backup: dump the stored people as insert statements, and reload those into an empty graph."""
-    people = stored_graph(spark, tables_dir, "person").tag("person")
+    properties = read_table(spark, tables_dir, "person").drop("vid").columns
+    tag = {"name": "person", "source": table_source(tables_dir, "person"), "vid": "vid", "fields": properties}
     restored, dump = empty_graph(spark), {"type": "statements", "path": new_folder(spark, "statements")}
-    tag = {"name": "person", "vid": "vid", "fields": list(people.schema.properties), "types": people.schema.properties}
-    source = {"type": "dataframe", "rows": people.read().withColumn("call_time", respell_time(F.col("call_time")))}
-    run_import(spark, {"graph": graph_section(restored), "tags": [{**tag, "source": source, "sink": dump}]})
+    run_import(spark, {"graph": graph_section(restored), "tags": [{**tag, "sink": dump}]})
     run_import(spark, {"graph": graph_section(restored), "tags": [tag]}, reload=dump["path"])
     return restored.tag("person").read()
 

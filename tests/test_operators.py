@@ -11,7 +11,7 @@ from edgeloom.model import EDGE_TYPE, TAG, LabelSchema
 from edgeloom.operators.dedupe import latest_per_key
 from edgeloom.operators.numbering import number_rows, with_batches
 from edgeloom.operators.reconciliation import reconcile
-from edgeloom.operators.statements import StatementFormat
+from edgeloom.operators.statements import InsertParser, StatementFormat
 from edgeloom.operators.validation import FieldRule, RecordCheck
 from edgeloom.runtime.session import sibling_session
 from tests.compare import as_dict, rows
@@ -85,8 +85,9 @@ def test_rendered_inserts_parse_back_to_the_same_rows(table):
     pieces = ['"', "\\", "), 5: (", ", ", "null", "\n", "é", "'"]
     people = [(vid, "".join(draw.choices(pieces, k=vid % 6)), draw.choice([None, -128])) for vid in range(-40, 40)]
     source, statements = table("vid bigint, name string, age tinyint", *people), StatementFormat(PERSON)
-    checked = statements.check_inserts(statements.render(with_batches(source, ["vid"], 7)), "stmt_text")
-    assert rows(statements.inserted_rows(checked, "batch_no").drop("_order")) == rows(source)
+    parser = InsertParser(statements)
+    checked = parser.check(statements.render(with_batches(source, ["vid"], 7)), "stmt_text")
+    assert rows(parser.rows(checked, "batch_no").drop("_order")) == rows(source)
 
 
 def test_a_statement_is_sound_only_from_end_to_end(table):
@@ -102,9 +103,9 @@ def test_a_statement_is_sound_only_from_end_to_end(table):
         '1: ("a", 2), 3: ("b", 128)': "bad_value",
         f'{2**63}: ("a", 2)': "bad_value",
     }
-    statements = StatementFormat(PERSON)
-    lines = table("body string, line string", *[(body, statements.head + body) for body in bodies])
-    assert as_dict(statements.check_inserts(lines, "line").select("body", "_reason")) == bodies
+    parser = InsertParser(StatementFormat(PERSON))
+    lines = table("body string, line string", *[(body, parser.head + body) for body in bodies])
+    assert as_dict(parser.check(lines, "line").select("body", "_reason")) == bodies
 
 
 def test_reconciliation_tells_null_from_empty(table):
