@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeloom.algorithms.edges import undirected_pairs
-from edgeloom.algorithms.iteration import MAX_TASK_ROWS, Adjacency, GraphRun, arcs_of, spread_minimum
+from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, spread_minimum
 from edgeloom.kernels.stars import contract_to_stars
 from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
 
+# A task holds about this many links in memory at a time.
+_SLICE_ROWS = 2_000_000
+
 
 def bounded_components(edges: DataFrame, max_iterations: int) -> DataFrame:
     """`(id, component)`: the smallest id at most `max_iterations` edges away.
@@ -52,7 +55,7 @@ def component_roots(run: GraphRun, links: DataFrame, link_count: int) -> DataFra
     """
     id_type = links.schema["src"].dataType
     star_schema = T.StructType([T.StructField("id", id_type), T.StructField("root", id_type)])
-    contract = partial(contract_to_stars, slice_rows=MAX_TASK_ROWS)
+    contract = partial(contract_to_stars, slice_rows=_SLICE_ROWS)
     passes = []
     while True:
         ranked = links.withColumns({f"{end}_priority": F.xxhash64(F.lit(len(passes)), end) for end in ("src", "dst")})
@@ -66,7 +69,7 @@ def component_roots(run: GraphRun, links: DataFrame, link_count: int) -> DataFra
         # the same slices, so that it agrees with what was read from its first attempt.
         spread = anchored.hint("rebalance", "anchor") if run.adaptive else anchored.repartition(partitions, "anchor")
         stars = spread.sortWithinPartitions("anchor", "src", "dst").mapInArrow(contract, star_schema)
-        # A vertex has at most one root per slice of two million links.
+        # A vertex has at most one root per slice, so even a hub's set stays small.
         seen = stars.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         seen, measures = measured(run.materialize, seen, links=F.sum(F.size("roots") - 1))
         first_root = F.col("roots")[0]

@@ -19,7 +19,7 @@ from edgeloom.runtime.session import sibling_session
 
 # A task is worth starting for this many rows, and is given no more than that many.
 MIN_TASK_ROWS = 15_000
-MAX_TASK_ROWS = 2_000_000
+MAX_TASK_ROWS = 5_000_000
 # Below this size no partition can grow large enough for adaptive execution to split it, and
 # re-planning after every stage would double the cost of an iteration.
 ADAPTIVE_ROWS = 10_000_000

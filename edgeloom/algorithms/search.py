@@ -53,7 +53,8 @@ def breadth_first(
     arcs = 2 * run.measures["edges"]
     onward = ~F.col("own") & (hub_number("to", hubs) >= hub_number("source", hubs))
     while len(layers) <= hops and layers[-1].rows:
-        run.resize(arcs if len(layers) == 1 else min(layers[-1].rows * fan_out, layers[0].rows * arcs))
+        expected_steps = arcs if len(layers) == 1 else min(layers[-1].rows * fan_out, layers[0].rows * arcs)
+        run.resize(expected_steps + sum(layer.rows for layer in layers[-2:]))
         sent = adjacency.send(layers[-1].reached, bulky=True).where(onward)
         seen = union_all(layer.reached.select("source", "id") for layer in layers[-2:])
         steps = sent.selectExpr("source", "to AS id", "id AS before", "paths AS before_paths")

@@ -39,10 +39,11 @@ class LabelConfig:
             By default files are ordered by position, and messages by time of publication.
         mode, mode_field: The write mode of all records, or the field that holds each one's.
         batch: The most rows in one statement.
-        partitions: How many tasks convert the records, if not as many as the source has.
+        partitions: How many tasks convert the records, if not as many as the source has. For a
+            stream, the partitions of its state.
         pages: Load in resumable pages; see `Paging`.
         repair: What is done to rejected records before they are retried: SQL expressions by
-            field, or a function of the DataFrame.
+            field, or a function of the DataFrame. Recovered records are written after the others.
         interval_seconds: The time between the micro-batches of a stream.
     """
 

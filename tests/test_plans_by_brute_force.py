@@ -42,8 +42,8 @@ def payments(fetch):
 
 @pytest.fixture
 def points(fetch):
-    on_globe = "place_id IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"
-    return fetch(f"SELECT place_id, lat, lng FROM places WHERE {on_globe} ORDER BY entry_no")
+    entries = fetch("SELECT place_id, lat, lng FROM places ORDER BY entry_no")
+    return [entry for entry in entries if None not in entry and abs(entry[1]) <= 90 and abs(entry[2]) <= 180]
 
 
 @pytest.mark.job(run=algorithm_jobs.louvain_job)

@@ -1,5 +1,6 @@
 """Shared folders, journals and sessions."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -8,7 +9,7 @@ import pytest
 from edgeloom import algorithms
 from edgeloom.errors import ConcurrentWriteError, ConfigError
 from edgeloom.runtime.files import Folder, Journal
-from edgeloom.runtime.lineage import shared_folder
+from edgeloom.runtime.lineage import materialize, shared_folder, temporary_tables
 from edgeloom.runtime.session import sibling_session
 from tests.compare import as_dict
 from tests.graphs import THIRTEEN
@@ -28,6 +29,17 @@ def test_results_lie_in_the_shared_folder_and_outlive_all_cached_blocks(spark, e
     assert set(as_dict(result).values()) == {0}
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    def on_disk(files):
+        return {Path(urlparse(name).path).exists() for name in files}
+
+    earlier = materialize(spark.range(1)).inputFiles()
+    with temporary_tables(spark):
+        own = materialize(spark.range(1)).inputFiles()
+        assert on_disk(own) == {True}
+    assert (on_disk(earlier), on_disk(own)) == ({True}, {False})
+
+
 def test_a_journal_finds_its_latest_version_and_refuses_a_stale_one(spark, tmp_path):
     for version in range(12):
         assert Journal(spark, tmp_path).latest() == (version, {"n": version} if version else None)

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from edgeloom import run_import
 from edgeloom.plans import stream_jobs
-from edgeloom.runtime.files import Journal
+from edgeloom.runtime.files import Folder, Journal
 from edgeloom.sinks.error_folder import ErrorFolder
 from edgeloom.sources.streams import MESSAGE_SCHEMA, read_file_stream
 from edgeloom.store import write_edges
-from edgeloom.streaming.imports import stream_counters
+from edgeloom.streaming.imports import progress_path, stream_counters
 from edgeloom.streaming.measures import start_degrees
 from edgeloom.streaming.queries import Trigger, stream_session
 from tests.compare import as_dict, rows
@@ -67,7 +67,10 @@ def test_a_crash_after_writing_applies_nothing_twice(spark, store, land, monkeyp
         patched.setattr(Journal, "append", append_and_crash)
         run_import(spark, config)
     assert rows(run_import(spark, config).drop("seconds")) == [("person", 2, 1, 1, 1)]
-    assert ErrorFolder(spark, store.errors_path, "person").read().count() == 1
+    rejected = ErrorFolder(spark, store.errors_path, "person").read()
+    query_id = Folder(spark, progress_path(store, "person", "ledger")).read_json("metadata")["id"]
+    assert rejected.count() == 1
+    assert all(query_id in name for name in rejected.inputFiles())
 
 
 def test_changes_take_effect_in_their_own_order_whatever_their_arrival(store, table, land):
