@@ -40,12 +40,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     if vertices is not None:
         links = links.unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst")))
     with GraphRun(undirected_pairs(links), 1) as run:
-        members = run.result(component_roots(run, run.edges, run.measures["edges"]))
+        members = run.result(component_roots(run, run.edges))
         sizes = members.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("size"))
         return members.join(run.result(sizes), "root").drop("root")
 
 
-def component_roots(run: GraphRun, links: DataFrame, link_count: int) -> DataFrame:
+def component_roots(run: GraphRun, links: DataFrame, link_count: int | None = None) -> DataFrame:
     """`(id, root)` for each end of the links, where connected vertices share one of them as root.
 
     This is randomised contraction. Each pass draws a priority per vertex and sends every link to
@@ -59,16 +59,14 @@ def component_roots(run: GraphRun, links: DataFrame, link_count: int) -> DataFra
     passes = []
     while True:
         ranked = links.withColumns({f"{end}_priority": F.xxhash64(F.lit(len(passes)), end) for end in ("src", "dst")})
-        partitions = run.partitions_for(link_count)
-        if partitions == 1:
+        if link_count and run.partitions_for(link_count) == 1:
             # So few links are left that they make one slice, in which every vertex gets one root.
             roots = ranked.repartition(1).mapInArrow(contract, star_schema)
             break
         anchored = ranked.withColumn("anchor", F.greatest("src_priority", "dst_priority"))
-        # Rebalancing splits a hub's links over many tasks. Sorting makes a retried task cut
-        # the same slices, so that it agrees with what was read from its first attempt.
-        spread = anchored.hint("rebalance", "anchor") if run.adaptive else anchored.repartition(partitions, "anchor")
-        stars = spread.sortWithinPartitions("anchor", "src", "dst").mapInArrow(contract, star_schema)
+        # Sorting makes a retried task cut the same slices, and so agree with its first attempt.
+        gathered = run.gather(anchored, "anchor").sortWithinPartitions("anchor", "src", "dst")
+        stars = gathered.mapInArrow(contract, star_schema)
         # A vertex has at most one root per slice, so even a hub's set stays small.
         seen = stars.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         seen, measures = measured(run.materialize, seen, links=F.sum(F.size("roots") - 1))

@@ -52,7 +52,7 @@ class GraphRun:
         self._caller = edges.sparkSession
         self._scratch = Scratch(self._caller)
         self._cached: list[DataFrame] = []
-        self._cores = self._caller.sparkContext.defaultParallelism
+        self._cores = max(2, self._caller.sparkContext.defaultParallelism)
         self.session = sibling_session(self._caller, _RUN_SETTINGS)
         self.edges, self.measures = measured(self.materialize, edges, edges=F.count("*"), **measures)
         self.resize(self.measures["edges"] * rows_per_edge)
@@ -84,6 +84,10 @@ class GraphRun:
         """Prepare a per-key aggregate for a join on that key in which a hot key can be split."""
         return self.materialize(aggregated) if self.adaptive else aggregated
 
+    def gather(self, frame: DataFrame, column: str) -> DataFrame:
+        """Bring rows with equal `column` to one task, unless there are too many of them for one."""
+        return frame.hint("rebalance", column) if self.adaptive else frame.repartition(column)
+
     def cache(self, frame: DataFrame) -> DataFrame:
         """Keep rows on the executors until `release`. Lost blocks are recomputed from their table."""
         self._cached.append(frame.persist())

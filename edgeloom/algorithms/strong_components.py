@@ -19,34 +19,93 @@ from edgeloom.runtime.settings import at_least
 # Bits of an arc's weight: whether it runs along an edge, against one, or both.
 _ALONG, _AGAINST, _BOTH = 1, 2, 3
 _TRIMS_PER_PASS = 3
-_SLICE_ROWS = 100_000
+# Priorities travel this many edges in the first pass, and twice as far in each further one.
+_FIRST_RADIUS = 8
 _LEAST_PRIORITY = -(2**63)
+# A task holds about this many edges in memory at a time.
+_SLICE_ROWS = 500_000
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """`(id, component)`: the smallest id in each vertex's strongly connected component.
 
-    Each pass trims vertices that cannot lie on a cycle and gives the rest distinct priorities.
-    Every vertex then learns the least priority upstream and downstream of it. Where the two are
-    equal, the vertex shares a component with that priority's owner. The other vertices fall into
-    cells that agree on both values, and no cycle leaves a cell. Cells that fit a task are finished
-    there, and larger ones go into another pass. Hashed priorities split a graph evenly, so few
-    passes are needed whatever its ids.
+    The graph is contracted pass by pass, so no message has to cross all of it. A pass trims the
+    vertices that cannot lie on a cycle and gives the rest distinct priorities. Each then learns
+    the least priority nearby, upstream and downstream. If the two are equal, it is merged with
+    their owner. Vertices with the same upstream value form a region, in which a task merges all
+    cycles. Once the values stop changing, edges whose ends disagree lie on no cycle and are
+    dropped, which splits even a graph that will not contract.
     """
     if edges.schema["src"].dataType != T.LongType():
         raise ConfigError("strong components need bigint ids, whose hashes never collide")
     with GraphRun(edges.select("src", "dst").distinct()) as run:
-        remaining, count, found = run.edges.where("src != dst"), run.measures["edges"], []
-        while count:
-            run.resize(2 * count)
-            labels = _labelled(_both_ways(run, remaining), seed=len(found))
+        remaining, merges = run.edges.where("src != dst"), []
+        while True:
+            merged, remaining = _contract(run, remaining, len(merges))
+            merges.append(merged)
+            remaining, measures = measured(run.materialize, remaining, edges=F.count("*"))
             run.release()
-            if labels is None:
+            if run.partitions_for(measures["edges"]) == 1:
                 break
-            found.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS mark"))
-            finished, remaining, count = _split_into_cells(run, remaining, labels.where("upstream != downstream"))
-            found.append(finished)
-        return _named(run, found)
+            run.resize(2 * measures["edges"])
+        # What is left is a single slice, in which every cycle is found.
+        groups = _merge_cycles(remaining.repartition(1)).withColumn("pass", F.lit(len(merges)))
+        for number, merged in reversed(list(enumerate(merges))):
+            joined = merged.join(groups.toDF("root", "later_root", "pass"), "root", "left")
+            groups = joined.selectExpr("id", "coalesce(later_root, root) AS root", f"coalesce(pass, {number}) AS pass")
+        return _named(run, groups)
+
+
+def _contract(run: GraphRun, edges: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: `(id, root)` for the vertices that survive trimming, and the edges between the roots."""
+    labels = _least_priorities(_both_ways(run, edges), seed=number, radius=_FIRST_RADIUS << number)
+    linked = with_both_ends(edges, labels).where("src_name != dst_name")
+    if labels.where("changed").isEmpty():
+        linked = linked.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+    region = "if(src_upstream = dst_upstream, src_upstream, NULL) AS region"
+    linked = run.materialize(linked.selectExpr("src_name AS src", "dst_name AS dst", region).distinct())
+
+    # A region that is split over tasks or slices merely merges less.
+    regions = run.gather(linked.where("region IS NOT NULL"), "region").sortWithinPartitions("region")
+    roots = run.materialize(_merge_cycles(regions).groupBy("id").agg(F.min("root").alias("root")))
+    merged = labels.join(roots.withColumnRenamed("id", "name"), "name", "left")
+    ends = ["coalesce(src_root, src) AS src", "coalesce(dst_root, dst) AS dst"]
+    contracted = with_both_ends(linked, roots, "left").selectExpr(*ends).where("src != dst").distinct()
+    return merged.selectExpr("id", "coalesce(root, name) AS root"), contracted
+
+
+def _merge_cycles(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(partial(strong_roots, slice_rows=_SLICE_ROWS), "id bigint, root bigint")
+
+
+def _least_priorities(adjacency: Adjacency, seed: int, radius: int) -> DataFrame:
+    """`(id, upstream, downstream, changed, name)` for the vertices that survive trimming.
+
+    `name` is the vertex's own priority, or that of the vertex that it is merged with. The busiest
+    vertex gets the least priority of all, so that a giant component collapses at once. Hashing and
+    exclusive or are both one-to-one on 64-bit numbers, so no two priorities are equal.
+    """
+    alive = _candidates(adjacency)
+    for _ in range(_TRIMS_PER_PASS):
+        alive = _trim(adjacency, alive).where("cyclic")
+    hashed = F.xxhash64(F.lit(seed), "id")
+    alive, measures = measured(checkpoint, alive, busiest=F.max_by(hashed, F.struct("neighbours", "id")))
+    priority = hashed.bitwiseXOR((measures["busiest"] or 0) ^ _LEAST_PRIORITY)
+
+    upstream = f"min(if(weight & {_ALONG} != 0, upstream, NULL))"
+    downstream = f"min(if(weight & {_AGAINST} != 0, downstream, NULL))"
+    # This is null for a trimmed vertex, which may receive messages but has no state of its own.
+    changed = f"{upstream} < min(if(own, upstream, NULL)) OR {downstream} < min(if(own, downstream, NULL))"
+    values = {"upstream": upstream, "downstream": downstream, "changed": changed}
+    outcome = [F.expr(value).alias(name) for name, value in values.items()]
+    wanted, receiver, has_state = F.expr("own OR changed"), F.col("to").alias("id"), F.col("changed").isNotNull()
+
+    def step(state: DataFrame) -> DataFrame:
+        return adjacency.send(state).where(wanted).groupBy(receiver).agg(*outcome).where(has_state)
+
+    start = alive.select("id", priority.alias("upstream"), priority.alias("downstream"), F.lit(True).alias("changed"))
+    name = F.when(F.expr("upstream = downstream"), F.col("upstream")).otherwise(priority)
+    return iterate(start, step, radius, F.col("changed")).withColumn("name", name)
 
 
 def bounded_strong_components(edges: DataFrame, max_iterations: int) -> DataFrame:
@@ -58,7 +117,7 @@ def bounded_strong_components(edges: DataFrame, max_iterations: int) -> DataFram
     """
     at_least("max_iterations", max_iterations, 1)
     with GraphRun(edges.select("src", "dst").distinct()) as run:
-        remaining, found = run.edges, []
+        remaining, found = run.edges, [run.edges.limit(0).toDF("id", "value")]
         for _ in range(max_iterations - 1):
             core = _fully_trimmed(_both_ways(run, remaining))
             remaining, measures = measured(run.materialize, with_both_ends(remaining, core), edges=F.count("*"))
@@ -70,11 +129,10 @@ def bounded_strong_components(edges: DataFrame, max_iterations: int) -> DataFram
             same_colour = with_both_ends(remaining, colours).where("src_value = dst_value")
             backward = Adjacency(run, arcs_of(same_colour, backward=F.lit(1)))
             origins = colours.where("id = value")
-            settled = run.materialize(spread_minimum(backward, origins).unionByName(origins).distinct())
-            found.append(settled.withColumnRenamed("value", "mark"))
-            remaining = run.materialize(with_both_ends(remaining, settled, "left_anti"))
+            found.append(run.materialize(spread_minimum(backward, origins).unionByName(origins).distinct()))
+            remaining = run.materialize(with_both_ends(remaining, found[-1], "left_anti"))
             run.release()
-        return _named(run, found)
+        return _named(run, union_all(found))
 
 
 def _both_ways(run: GraphRun, edges: DataFrame) -> Adjacency:
@@ -101,64 +159,10 @@ def _fully_trimmed(adjacency: Adjacency) -> DataFrame:
     return trimmed.select("id")
 
 
-def _labelled(adjacency: Adjacency, seed: int) -> DataFrame | None:
-    """The least priorities around the vertices that survive trimming, or None if none does."""
-    alive = _candidates(adjacency)
-    for _ in range(_TRIMS_PER_PASS):
-        alive = _trim(adjacency, alive).where("cyclic")
-    busiest = F.max(F.struct("neighbours", "id"))["id"]
-    alive, measures = measured(checkpoint, alive, vertices=F.count("*"), pivot=busiest)
-    return _least_priorities(adjacency, alive, measures["pivot"], seed) if measures["vertices"] else None
-
-
-def _least_priorities(adjacency: Adjacency, alive: DataFrame, pivot: int, seed: int) -> DataFrame:
-    """`(id, upstream, downstream)`: the least priority that reaches a vertex, and that it reaches.
-
-    The busiest vertex, `pivot`, gets the least priority of all, so a giant component is settled
-    in the first pass. Hashing and exclusive or are both one-to-one on 64-bit numbers.
-    """
-    hashed, hashed_pivot = (F.xxhash64(F.lit(seed), value.cast("bigint")) for value in (F.col("id"), F.lit(pivot)))
-    priority = hashed.bitwiseXOR(hashed_pivot).bitwiseXOR(_LEAST_PRIORITY)
-    upstream = f"min(if(weight & {_ALONG} != 0, upstream, NULL))"
-    downstream = f"min(if(weight & {_AGAINST} != 0, downstream, NULL))"
-    # This is null for a trimmed vertex, which may receive messages but has no state of its own.
-    changed = f"{upstream} < min(if(own, upstream, NULL)) OR {downstream} < min(if(own, downstream, NULL))"
-    values = {"upstream": upstream, "downstream": downstream, "changed": changed}
-    outcome = [F.expr(value).alias(name) for name, value in values.items()]
-    wanted, receiver, has_state = F.expr("own OR changed"), F.col("to").alias("id"), F.col("changed").isNotNull()
-
-    def step(state: DataFrame) -> DataFrame:
-        return adjacency.send(state).where(wanted).groupBy(receiver).agg(*outcome).where(has_state)
-
-    start = alive.select("id", priority.alias("upstream"), priority.alias("downstream"), F.lit(True).alias("changed"))
-    return iterate(start, step, unsettled=F.col("changed")).drop("changed")
-
-
-def _split_into_cells(run: GraphRun, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """`(id, mark)` for the components of the small cells; and the edges of the large ones, with their number.
-
-    A cell is large if it exceeds a task's even share of the edges, so there are fewer large cells
-    than partitions.
-    """
-    inside = with_both_ends(edges, labels).where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-    inside = inside.selectExpr("src", "dst", "xxhash64(src_upstream, src_downstream) AS cell")
-    inside, measures = measured(run.materialize, inside, edges=F.count("*"))
-    partitions = run.partitions_for(measures["edges"])
-    sizes = inside.groupBy("cell").count().where(F.col("count") > measures["edges"] / partitions)
-    large = dict(sizes.collect()) if partitions > 1 else {}
-    is_large = F.col("cell").isin(list(large))
-    small = inside.where(~is_large).repartition(partitions, "cell").sortWithinPartitions("cell")
-    finished = small.mapInArrow(partial(strong_roots, slice_rows=_SLICE_ROWS), "id bigint, root bigint")
-    return finished.withColumnRenamed("root", "mark"), inside.where(is_large), sum(large.values())
-
-
-def _named(run: GraphRun, found: list[DataFrame]) -> DataFrame:
-    """Name components after their smallest member. Within each table, equal `mark` means one component."""
+def _named(run: GraphRun, groups: DataFrame) -> DataFrame:
+    """Name the vertices that agree in all columns but `id` after the smallest; the others stand alone."""
     run.resize(2 * run.measures["edges"])
-    vertices = vertices_of(run.edges)
-    if not found:
-        return run.result(vertices.withColumn("component", F.col("id")))
-    members = run.materialize(union_all(table.withColumn("table", F.lit(n)) for n, table in enumerate(found)))
-    names = run.joinable(members.groupBy("table", "mark").agg(F.min("id").alias("component")))
-    named = vertices.join(members.join(names, ["table", "mark"]), "id", "left")
+    members, group = run.materialize(groups), [name for name in groups.columns if name != "id"]
+    names = run.joinable(members.groupBy(*group).agg(F.min("id").alias("component")))
+    named = vertices_of(run.edges).join(members.join(names, group), "id", "left")
     return run.result(named.select("id", F.coalesce("component", "id").alias("component")))

@@ -1,4 +1,4 @@
-"""Strong components of many small, separate graphs at once."""
+"""The map-side combiner of strong components: find the cycles within a slice of edges."""
 
 from collections.abc import Iterator
 
@@ -32,8 +32,8 @@ def _depth_first(size: int, tail: np.ndarray, head: np.ndarray, starts: list[int
 
 
 def strong_roots(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Iterator[pa.RecordBatch]:
-    """`(id, root)` by Kosaraju's two searches, from edges sorted by the `cell` that they belong to."""
-    for edges in slices(batches, slice_rows, "cell"):
+    """`(id, root)` per slice of about `slice_rows` edges, by Kosaraju's two searches."""
+    for edges in slices(batches, slice_rows):
         ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
         vertices = pc.unique(ends)
         src, dst = pc.index_in(ends, vertices).to_numpy().reshape(2, -1)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from edgeloom import algorithms
-from edgeloom.algorithms import search
+from edgeloom.algorithms import iteration, search
 from edgeloom.algorithms.paths import distances_text
 from edgeloom.errors import ConfigError
 from tests import brute_force
@@ -89,6 +89,13 @@ def test_strong_components(awkward):
     assert as_dict(algorithms.strong_components(awkward)) == brute_force.strong_components(AWKWARD)
 
 
+def test_strong_components_of_cycles_longer_than_a_pass_can_see(edges, monkeypatch):
+    monkeypatch.setattr(iteration, "MIN_TASK_ROWS", 20)
+    rings = [(start + step, start + (step + 1) % 24, 1.0) for start in (0, 100) for step in range(24)]
+    graph = [*rings, (5, 50, 1.0), (50, 105, 1.0), (7, 6, 1.0)]
+    assert as_dict(algorithms.strong_components(edges(graph))) == brute_force.strong_components(graph)
+
+
 @pytest.mark.parametrize(("limit", "groups"), [(1, []), (2, [[1, 2, 3]]), (5, [[1, 2, 3], [4, 5]])])
 def test_bounded_strong_components(edges, limit, groups):
     found = as_dict(algorithms.bounded_strong_components(edges(DIRECTED_SEVEN), limit))
