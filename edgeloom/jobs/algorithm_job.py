@@ -61,9 +61,12 @@ def run_algorithm(spark: SparkSession, config: Section) -> DataFrame:
     if sink != "store" and Folder(spark, settings["path"]).exists():
         raise ConfigError(f"the result folder {settings['path']} exists already")
 
+    records, check = _edge_records(spark, job.source)
     with temporary_tables(spark):
-        edges = _read_edges(spark, job.source, job.errors)
-        return _SINKS[sink](ALGORITHMS[name](edges, **parameters), **settings)
+        result = ALGORITHMS[name](check.accept(records, fail_on_fault=job.errors is None), **parameters)
+        if job.errors is not None:
+            ErrorFolder(spark, job.errors, "edges").quarantine(check.flag(records))
+        return _SINKS[sink](result, **settings)
 
 
 def _read_stored_edges(
@@ -76,8 +79,8 @@ def _read_stored_edges(
     return weighted_edges(GraphStore(spark, path), edge_types, weights, where)
 
 
-def _read_edges(spark: SparkSession, source: Section, errors: str | None) -> DataFrame:
-    """`src` and `dst` as 64-bit integers, and `weight` only if the source names one."""
+def _edge_records(spark: SparkSession, source: Section) -> tuple[DataFrame, RecordCheck]:
+    """The records, and the check that makes them integer `src` and `dst`, with `weight` if one is named."""
     settings = dict(source)
     if str(settings.get("type")).lower() == "store":
         del settings["type"]
@@ -90,11 +93,7 @@ def _read_edges(spark: SparkSession, source: Section, errors: str | None) -> Dat
     rules = [FieldRule(src, "src", "int64", required=True), FieldRule(dst, "dst", "int64", required=True)]
     if weight:
         rules.append(FieldRule(weight, "weight", "double", default=DEFAULT_WEIGHT))
-    check = RecordCheck("the edge source", records.schema, rules)
-    if errors is None:
-        return check.accept(records, fail_on_fault=True)
-    ErrorFolder(spark, errors, "edges").quarantine(check.flag(records))
-    return check.accept(records)
+    return records, RecordCheck("the edge source", records.schema, rules)
 
 
 def _write_parquet(result: DataFrame, path: str) -> DataFrame:

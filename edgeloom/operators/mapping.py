@@ -55,7 +55,8 @@ class LabelMapping:
     `ids` has the key `vid`, or `src` and `dst`; `geo` may stand in for `src`. `properties` maps
     each property to its source field. Of the records for one key, the greatest in `order_by`
     counts; to compare text as something else, map each of those fields to a property type. All
-    records are written in `mode`, unless `mode_field` names a field that holds each one's.
+    records are written in `mode`, unless `mode_field` names a field that holds each one's. `batch`
+    is the most rows in one statement; the store takes any number of rows at once.
     """
 
     kind: str

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from edgeloom.model import DEFAULT_BATCH, REASON
 from edgeloom.operators.numbering import BATCH_NO, ROW_NO, with_batches
 from edgeloom.runtime.lineage import materialize, measured
 
+_log = logging.getLogger(__name__)
+
 # Runs on the executors with some rows and a token. Returns whether it took them; if it raises,
 # Spark retries the task.
 BatchSink = Callable[[pa.RecordBatch, str], bool]
@@ -48,4 +51,5 @@ def deliver_batches(rows: DataFrame, key: Sequence[str], sink: BatchSink, batch:
     receipts, counts = measured(
         materialize, sent, succeeded=F.count_if(opens_batch & taken), failed=F.count_if(opens_batch & ~taken)
     )
+    _log.info("the sink took %d batches and refused %d", counts["succeeded"], counts["failed"])
     return Delivery(receipts.drop(ROW_NO, "batch_taken"), counts["succeeded"], counts["failed"])

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from edgeloom.errors import ConfigError
+from edgeloom.errors import ConcurrentWriteError, ConfigError
 from edgeloom.functions.property_types import inferred_type, storage_type
 from edgeloom.model import DEFAULT_PARTITIONS, EDGE_TYPE, KEYS, TAG, LabelSchema, checked_id_type
 from edgeloom.runtime.files import Folder, join_path
@@ -77,7 +77,9 @@ class GraphStore:
 
     def prepare(self, schema: LabelSchema) -> StoredLabel:
         """A label to write to: the stored one, with any properties that it lacks, or a new one."""
-        self._folder.publish_json(_SETTINGS_FILE, self._settings)
+        created = self._folder.publish_json(_SETTINGS_FILE, self._settings)
+        if not created and self._folder.read_json(_SETTINGS_FILE) != self._settings:
+            raise ConcurrentWriteError(f"the graph in {self.path} has meanwhile been created with other settings")
         label = self._open(schema)
         label.add_properties(schema.properties)
         return label

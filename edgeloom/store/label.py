@@ -19,14 +19,12 @@ from edgeloom.errors import ConfigError
 from edgeloom.functions.columns import field, quote_name
 from edgeloom.functions.keys import partition_of
 from edgeloom.functions.property_types import storage_type
-from edgeloom.model import PART, LabelSchema
+from edgeloom.model import DELETED, PART, LabelSchema
 from edgeloom.operators.dedupe import latest_per_key
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.files import Folder, Journal, join_path
 from edgeloom.runtime.session import small_table
 
-DELETED = "_deleted"
-
 # Beyond this many change tables, a write merges them: into the base if they have reached the
 # given share of its bytes, and otherwise into one.
 MAX_CHANGE_TABLES = 8

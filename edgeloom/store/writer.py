@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import field
 from edgeloom.functions.conversions import respell_time
-from edgeloom.model import EDGE_TYPE, MODE, ORDER, REASON, TAG
+from edgeloom.model import DELETED, EDGE_TYPE, MODE, ORDER, REASON, TAG
 from edgeloom.operators.mapping import KeyField, LabelMapping, RecordMapper
 from edgeloom.runtime.lineage import materialize, temporary_tables
 from edgeloom.sinks.error_folder import ErrorFolder, Tally
 from edgeloom.store.graph import GraphStore
 from edgeloom.store.key_policies import resolve_ids
-from edgeloom.store.label import DELETED, StoredLabel
+from edgeloom.store.label import StoredLabel
 
 
 def write_vertices(
@@ -37,7 +37,8 @@ def write_vertices(
 
     `options` are those of `LabelMapping`: `mode`, `mode_field`, `order_by`, `types` and `batch`.
     The columns of `mode_field` and `order_by` steer the write and are not stored. Rows that cannot
-    be written go to the tag's error folder.
+    be written go to the tag's error folder. That takes a pass of its own, so materialize a table
+    first if it is costly to compute.
     """
     properties = _properties(table, {vid: vid_as_property}, options)
     return _write(store, table, LabelMapping(TAG, tag, {"vid": KeyField(vid, policy)}, properties, **options))
