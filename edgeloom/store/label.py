@@ -26,7 +26,7 @@ from edgeloom.runtime.files import Folder, Journal, join_path
 from edgeloom.runtime.session import small_table
 
 # Beyond this many change tables, a write merges them: into the base if they have reached the
-# given share of its bytes, and otherwise into one.
+# given share of its bytes, and otherwise with each other.
 MAX_CHANGE_TABLES = 8
 REWRITE_SHARE = 0.25
 
@@ -142,12 +142,17 @@ class StoredLabel:
         return self._write(rows, DELETED if DELETED in rows.columns else f"false AS {DELETED}")
 
     def _merge_changes(self) -> None:
-        base = self._base_location()
-        changed_bytes = sum(Folder(self._spark, self._location(name)).size() for name in self._tables["changes"])
-        if base is None or changed_bytes >= REWRITE_SHARE * Folder(self._spark, base).size():
+        base, names = self._base_location(), self._tables["changes"]
+        sizes = [Folder(self._spark, self._location(name)).size() for name in names]
+        if base is None or sum(sizes) >= REWRITE_SHARE * Folder(self._spark, base).size():
             self.compact()
-        else:
-            self._commit(**self._tables | {"changes": [self._write_changes(self._newest(self._changes()))]})
+            return
+        # Old tables that dwarf all newer ones stay, so that a stream does not keep rewriting them.
+        kept = 0
+        while kept < len(names) - 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._write_changes(self._newest(self._changes()[kept:]))
+        self._commit(**self._tables | {"changes": [*names[:kept], merged]})
 
     def _commit(self, **tables: str | list[str]) -> None:
         self._journal.append(self.version, {"properties": self.schema.properties, "tables": tables})

@@ -158,6 +158,17 @@ def test_merging_change_tables_keeps_the_rows_and_older_snapshots(people, table,
     assert as_dict(snapshot) == {1: ("Ann", 30), -2: ("Bob", 40)}
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_one(spark, people, table, monkeypatch):
+    monkeypatch.setattr(label, "MAX_CHANGE_TABLES", 2)
+    monkeypatch.setattr(label, "REWRITE_SHARE", 1000)
+    tag = people.tag("person")
+    tag.upsert(spark.range(10, 20_010).toDF("vid"))
+    tag.delete(table("vid bigint", (10,), (11,)))
+    tag.upsert(table("vid bigint", (11,)))
+    assert len(tag.superseded_folders()) == 2
+    assert rows(tag.read().where("vid < 13").select("vid")) == [(-2,), (1,), (11,), (12,)]
+
+
 def test_of_two_writers_from_one_version_only_the_first_commits(people, table):
     first, second = people.tag("person"), people.tag("person")
     first.delete(table("vid bigint", (1,)))
