@@ -52,6 +52,7 @@ def component_roots(run: GraphRun, links: DataFrame, link_count: int | None = No
     the task of its end with the greater one. A task merges whatever its links connect. Vertices
     that came out under several roots link those roots, and only these links go into the next
     pass. They are never more than before, and a constant share of the vertices is expected to go.
+    A `link_count` that is known to be tiny saves the first pass.
     """
     id_type = links.schema["src"].dataType
     star_schema = T.StructType([T.StructField("id", id_type), T.StructField("root", id_type)])

@@ -69,15 +69,22 @@ class _Level:
         self._run = run
         strengths = arcs.where("own").select("to", F.col("weight").alias("strength"))
         self._adjacency = Adjacency(run, arcs.join(strengths, "to"))
-        total = run.measures["total"]
-        # Scores are multiplied by m. Without a division, whole weights tie exactly when they should.
-        gain = F.col("pull") * total - F.expr("(total - if(own, strength, 0)) * strength")
-        best = F.min(F.when(gain > min_gain * total, F.struct(-gain, "community")))["community"]
+        # Scores are multiplied by m. Without a division, whole weights tie exactly when they
+        # should, as long as the products stay below 2^53.
+        m = run.measures["total"]
+        gain = F.col("pull") * m - F.expr("(total - if(own, strength, 0)) * strength")
+        best = F.min(F.when(gain > min_gain * m, F.struct(-gain, "community")))["community"]
         current = F.expr("max(if(own, community, NULL))")
         strength = F.max("strength").alias("strength")
+
+        # The aggregates of a move: per community, per node and community that it reaches, and per node.
         self._totals = [F.min("id").alias("community"), F.sum("strength").alias("total")]
-        self._pulls = [F.expr("sum(if(own, NULL, weight)) AS pull"), F.expr("bool_or(own) AS own")]
-        self._pulls += [F.max("total").alias("total"), strength]
+        self._pulls = [
+            F.expr("sum(if(own, NULL, weight)) AS pull"),
+            F.expr("bool_or(own) AS own"),
+            F.max("total").alias("total"),
+            strength,
+        ]
         self._choice = [F.coalesce(best, current).alias("pick"), current.alias("current"), strength]
 
     def settle(self, iterations: int) -> DataFrame | None:

@@ -14,7 +14,7 @@ from edgeloom.runtime.lineage import materialize
 
 def kcore_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payments within the dense core, where every account has at least ten of them."""
-    edges = payments(spark, tables_dir)
+    edges = materialize(payments(spark, tables_dir))
     core = algorithms.k_core(edges, 10).select("id")
     return with_both_ends(edges, core, "left_semi").select("transfer_id", "src", "dst", "amount_cents")
 

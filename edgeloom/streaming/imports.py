@@ -8,6 +8,7 @@ except that updates look up the properties that they keep.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -24,6 +25,9 @@ from edgeloom.sources.streams import MESSAGE_IDENTITY
 from edgeloom.store.graph import GraphStore
 from edgeloom.streaming.queries import Trigger, start_query
 
+# How the counters of a micro-batch combine with the earlier ones.
+_COUNTERS = {"accepted": operator.add, "rejected": operator.add, "last_offset": max}
+
 
 def start_import(
     store: GraphStore,
@@ -90,10 +94,7 @@ class _Ledger:
     def _summed(self, earlier: list[dict], added: list[dict]) -> list[dict]:
         totals: dict[tuple, dict] = {}
         for shard in [*earlier, *added]:
-            total = totals.setdefault(tuple(shard[name] for name in self._shard), shard)
-            if total is not shard:
-                total["accepted"] += shard["accepted"]
-                total["rejected"] += shard["rejected"]
-                if self._shard:
-                    total["last_offset"] = max(total["last_offset"], shard["last_offset"])
+            key = tuple(shard[name] for name in self._shard)
+            before = totals.get(key, {})
+            totals[key] = shard | {n: merge(before[n], shard[n]) for n, merge in _COUNTERS.items() if n in before}
         return list(totals.values())

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from importlib import import_module
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.graphs import (
     DIRECTED_SEVEN,
     SEPARATE_CLIQUES,
     THIRTEEN,
+    parsed,
     unweighted,
 )
 
@@ -201,6 +203,13 @@ def test_paths_through_hubs_are_counted_exactly_without_being_listed(edges, monk
     assert found == brute_force.neighbourhood_counts(AWKWARD, 3)
 
 
+def test_hubs_are_given_up_while_their_labels_are_of_too_many_kinds(edges, monkeypatch):
+    monkeypatch.setattr(search, "HUB_PAIRS_PER_EDGE", 0.1)
+    monkeypatch.setattr(import_module("edgeloom.algorithms.betweenness"), "_MAX_KINDS", 12)
+    expected = brute_force.betweenness(unweighted(AWKWARD), 3)
+    assert as_dict(algorithms.betweenness(edges(AWKWARD), 3)) == close_to(expected)
+
+
 def test_a_star_too_large_for_its_pairs_to_be_listed(spark):
     leaves = 100_000
     star = spark.range(1, leaves + 1).selectExpr("id AS src", "0L AS dst")
@@ -251,6 +260,22 @@ def test_basket_pagerank(table, block_items):
     assert found == {item: (degrees[item], close_to(rank)) for item, rank in ranks.items()}
 
 
+def test_scores_stay_strictly_between_0_and_1_even_for_separable_verdicts(table):
+    vertices = table("n bigint, verdict boolean", *[(n, n > 5) for n in range(10)], (10**18, None))
+    scores = as_dict(algorithms.logistic_scores(vertices, ["n"], vertices.verdict).drop("verdict"))
+    assert 0 < scores[0] < scores[5] < 0.5 < scores[6] < scores[10**18] < 1
+
+
+def test_scores_are_the_base_rate_without_both_verdicts(table):
+    vertices = table("n bigint, verdict boolean", (1, True), (2, True), (3, None))
+    assert rows(algorithms.logistic_scores(vertices, ["n"], vertices.verdict).select("score")) == [(0.75,)] * 3
+
+
+def test_the_profile_of_a_graph_with_loops_and_repeats(edges):
+    graph = parsed("1-2 1-2 2-1 2-3 3-3 7-7")
+    assert rows(algorithms.graph_profile(edges(graph))) == [(4, 6, 2, 2, 1, 4, 2, 3)]
+
+
 @pytest.mark.parametrize(
     ("algorithm", "arguments"),
     [
