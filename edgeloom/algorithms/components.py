@@ -52,24 +52,21 @@ def component_roots(run: GraphRun, links: DataFrame, link_count: int | None = No
     the task of its end with the greater one. A task merges whatever its links connect. Vertices
     that came out under several roots link those roots, and only these links go into the next
     pass. They are never more than before, and a constant share of the vertices is expected to go.
-    A `link_count` that is known to be tiny saves the first pass.
+    `link_count` sizes the first pass, if the links are not the run's edges.
     """
     id_type = links.schema["src"].dataType
     star_schema = T.StructType([T.StructField("id", id_type), T.StructField("root", id_type)])
     contract = partial(contract_to_stars, slice_rows=_SLICE_ROWS)
-    passes = []
+    passes, link_count = [], link_count or run.measures["edges"]
     while True:
         ranked = links.withColumns({f"{end}_priority": F.xxhash64(F.lit(len(passes)), end) for end in ("src", "dst")})
-        if link_count and run.partitions_for(link_count) == 1:
-            # So few links are left that they make one slice, in which every vertex gets one root.
-            roots = ranked.repartition(1).mapInArrow(contract, star_schema)
-            break
         anchored = ranked.withColumn("anchor", F.greatest("src_priority", "dst_priority"))
-        # Sorting makes a retried task cut the same slices, and so agree with its first attempt.
-        gathered = run.gather(anchored, "anchor").sortWithinPartitions("anchor", "src", "dst")
-        stars = gathered.mapInArrow(contract, star_schema)
+        roots = run.gather(anchored, link_count, "anchor", "src", "dst").mapInArrow(contract, star_schema)
+        if run.partitions_for(link_count) == 1:
+            # A pass of one slice cannot give a vertex two roots, so there is nothing to look for.
+            break
         # A vertex has at most one root per slice, so even a hub's set stays small.
-        seen = stars.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        seen = roots.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         seen, measures = measured(run.materialize, seen, links=F.sum(F.size("roots") - 1))
         first_root = F.col("roots")[0]
         roots, link_count = seen.select("id", first_root.alias("root")), measures["links"]

@@ -20,9 +20,9 @@ from edgeloom.runtime.session import sibling_session
 # A task is worth starting for this many rows, and is given no more than that many.
 MIN_TASK_ROWS = 15_000
 MAX_TASK_ROWS = 5_000_000
-# Below this size no partition can grow large enough for adaptive execution to split it, and
-# re-planning after every stage would double the cost of an iteration.
-ADAPTIVE_ROWS = 10_000_000
+# Up to here not even the hottest key can overfill a task, so adaptive execution would have nothing
+# to split, and re-planning after every stage would double the cost of an iteration.
+ADAPTIVE_ROWS = MAX_TASK_ROWS
 # A vertex is a hub if its arcs would fill more than this many average partitions.
 HUB_PARTITIONS = 1.0
 # Iterations between checkpoints: few at first, so that quick convergence is noticed early.
@@ -84,9 +84,13 @@ class GraphRun:
         """Prepare a per-key aggregate for a join on that key in which a hot key can be split."""
         return self.materialize(aggregated) if self.adaptive else aggregated
 
-    def gather(self, frame: DataFrame, column: str) -> DataFrame:
-        """Bring rows with equal `column` to one task, unless there are too many of them for one."""
-        return frame.hint("rebalance", column) if self.adaptive else frame.repartition(column)
+    def gather(self, frame: DataFrame, rows: float, *columns: str) -> DataFrame:
+        """Sort about `rows` rows by `columns`, which identify a row, and deal them out in even ranges.
+
+        Rows that agree in the first column meet in one task, unless they are too many for one. The
+        order makes a retried task see its rows just as its first attempt did.
+        """
+        return frame.repartitionByRange(self.partitions_for(rows), *columns).sortWithinPartitions(*columns)
 
     def cache(self, frame: DataFrame) -> DataFrame:
         """Keep rows on the executors until `release`. Lost blocks are recomputed from their table."""

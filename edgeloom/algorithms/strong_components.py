@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from edgeloom.algorithms.edges import vertices_of, with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate, spread_minimum
 from edgeloom.errors import ConfigError
+from edgeloom.kernels.bypass import bypass_thin_vertices, restore_groups
 from edgeloom.kernels.cycles import strong_roots
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import checkpoint, measured
@@ -19,11 +20,12 @@ from edgeloom.runtime.settings import at_least
 # Bits of an arc's weight: whether it runs along an edge, against one, or both.
 _ALONG, _AGAINST, _BOTH = 1, 2, 3
 _TRIMS_PER_PASS = 3
-# Priorities travel this many edges in the first pass, and twice as far in each further one.
+# Priorities travel this many edges, and twice as far after each pass that leaves more than this share.
 _FIRST_RADIUS = 8
+_SLOW_SHARE = 0.5
 _LEAST_PRIORITY = -(2**63)
 # A task holds about this many edges in memory at a time.
-_SLICE_ROWS = 500_000
+_SLICE_ROWS = 200_000
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -33,45 +35,78 @@ def strong_components(edges: DataFrame) -> DataFrame:
     vertices that cannot lie on a cycle and gives the rest distinct priorities. Each then learns
     the least priority nearby, upstream and downstream. If the two are equal, it is merged with
     their owner. Vertices with the same upstream value form a region, in which a task merges all
-    cycles. Once the values stop changing, edges whose ends disagree lie on no cycle and are
+    cycles and then bypasses the vertices of few edges, so long paths and rings shrink by a constant
+    factor too. Once the values stop changing, edges whose ends disagree lie on no cycle and are
     dropped, which splits even a graph that will not contract.
     """
     if edges.schema["src"].dataType != T.LongType():
         raise ConfigError("strong components need bigint ids, whose hashes never collide")
     with GraphRun(edges.select("src", "dst").distinct()) as run:
-        remaining, merges = run.edges.where("src != dst"), []
-        while True:
-            merged, remaining = _contract(run, remaining, len(merges))
-            merges.append(merged)
-            remaining, measures = measured(run.materialize, remaining, edges=F.count("*"))
+        remaining, count, radius, passes = run.edges.where("src != dst"), run.measures["edges"], _FIRST_RADIUS, []
+        while count:
+            merged, contracted = _contract(run, remaining, count, len(passes), radius)
+            remaining, bypassed, left = _bypass(run, contracted)
+            passes.append((merged, bypassed))
+            radius, count = 2 * radius if left > _SLOW_SHARE * count else radius, left
             run.release()
-            if run.partitions_for(measures["edges"]) == 1:
-                break
-            run.resize(2 * measures["edges"])
-        # What is left is a single slice, in which every cycle is found.
-        groups = _merge_cycles(remaining.repartition(1)).withColumn("pass", F.lit(len(merges)))
-        for number, merged in reversed(list(enumerate(merges))):
-            joined = merged.join(groups.toDF("root", "later_root", "pass"), "root", "left")
-            groups = joined.selectExpr("id", "coalesce(later_root, root) AS root", f"coalesce(pass, {number}) AS pass")
+            run.resize(2 * count)
+
+        run.resize(2 * run.measures["edges"])
+        groups = run.edges.limit(0).selectExpr("src AS id", "dst AS root", "0 AS pass")
+        for number, (merged, bypassed) in reversed(list(enumerate(passes))):
+            if bypassed is not None:
+                groups = run.materialize(groups)
+                groups = groups.union(_restored(_with_group(bypassed, "neighbour", groups, number)))
+            groups = _with_group(merged, "name", groups, number).select("id", "root", "pass")
         return _named(run, groups)
 
 
-def _contract(run: GraphRun, edges: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: `(id, root)` for the vertices that survive trimming, and the edges between the roots."""
-    labels = _least_priorities(_both_ways(run, edges), seed=number, radius=_FIRST_RADIUS << number)
+def _contract(run: GraphRun, edges: DataFrame, count: int, number: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """`(id, name)` for the vertices that survive trimming, and the edges between the names with their `region`."""
+    labels = _least_priorities(_both_ways(run, edges), seed=number, radius=radius)
     linked = with_both_ends(edges, labels).where("src_name != dst_name")
     if labels.where("changed").isEmpty():
         linked = linked.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-    region = "if(src_upstream = dst_upstream, src_upstream, NULL) AS region"
-    linked = run.materialize(linked.selectExpr("src_name AS src", "dst_name AS dst", region).distinct())
+    place = ["src_upstream AS region", "src_upstream = dst_upstream AS inside"]
+    linked = run.materialize(linked.selectExpr("src_name AS src", "dst_name AS dst", *place).distinct())
 
     # A region that is split over tasks or slices merely merges less.
-    regions = run.gather(linked.where("region IS NOT NULL"), "region").sortWithinPartitions("region")
+    regions = run.gather(linked.where("inside"), count, "region", "src", "dst")
     roots = run.materialize(_merge_cycles(regions).groupBy("id").agg(F.min("root").alias("root")))
     merged = labels.join(roots.withColumnRenamed("id", "name"), "name", "left")
     ends = ["coalesce(src_root, src) AS src", "coalesce(dst_root, dst) AS dst"]
-    contracted = with_both_ends(linked, roots, "left").selectExpr(*ends).where("src != dst").distinct()
-    return merged.selectExpr("id", "coalesce(root, name) AS root"), contracted
+    between = with_both_ends(linked, roots, "left").selectExpr(*ends, "region").where("src != dst")
+    contracted = between.groupBy("src", "dst").agg(F.min("region").alias("region"))
+    return merged.selectExpr("id", "coalesce(root, name) AS name"), contracted
+
+
+def _bypass(run: GraphRun, edges: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """The edges left after bypassing, the last neighbours of the vertices that went, and how many edges are left."""
+    edges, measures = measured(run.materialize, edges, edges=F.count("*"))
+    if not measures["edges"]:
+        return edges, None, 0
+    degrees = run.joinable(edges.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").count())
+    regions = run.gather(with_both_ends(edges, degrees), measures["edges"], "region", "src", "dst")
+    shortened = regions.select("src", "dst", "src_count", "dst_count").mapInArrow(
+        partial(bypass_thin_vertices, slice_rows=_SLICE_ROWS),
+        "src long, dst long, bypassed long, slice long, step long",
+    )
+    shortened, measures = measured(run.materialize, shortened, left=F.expr("count_if(bypassed IS NULL)"))
+    sides = ["dst = bypassed AS precedes", "if(precedes, src, dst) AS neighbour"]
+    bypassed = shortened.where("bypassed IS NOT NULL").selectExpr("slice", "step", "bypassed", *sides)
+    return shortened.where("bypassed IS NULL").select("src", "dst"), bypassed, measures["left"]
+
+
+def _with_group(rows: DataFrame, column: str, groups: DataFrame, number: int) -> DataFrame:
+    """Add the `root` and `pass` that name the group of the vertex in `column`. One in no group is its own."""
+    joined = rows.join(groups.withColumnRenamed("id", column), column, "left")
+    return joined.withColumns({"root": F.coalesce("root", column), "pass": F.coalesce("pass", F.lit(number))})
+
+
+def _restored(neighbours: DataFrame) -> DataFrame:
+    in_reverse = neighbours.repartition("slice").sortWithinPartitions("slice", F.desc("step"))
+    rows = in_reverse.select("slice", "bypassed", "neighbour", "precedes", "root", "pass")
+    return rows.mapInArrow(partial(restore_groups, slice_rows=_SLICE_ROWS), "id long, root long, pass int")
 
 
 def _merge_cycles(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.algorithms.edges import with_both_ends
 from edgeloom.algorithms.iteration import ADAPTIVE_ROWS, Adjacency, GraphRun, arcs_of
+from edgeloom.kernels.bypass import bypass_thin_vertices, restore_groups
 from edgeloom.kernels.cycles import strong_roots
 from edgeloom.kernels.slices import slices
 from edgeloom.kernels.stars import contract_to_stars
@@ -39,6 +41,13 @@ def test_a_hub_is_split_and_still_reaches_all_its_neighbours(spark):
     assert max(per_task) < 30_000 / 8
 
 
+def test_gathering_splits_a_hot_key_even_in_a_small_graph(spark):
+    with GraphRun(spark.range(60_000).selectExpr("0L AS src", "id AS dst")) as run:
+        gathered = run.gather(run.edges, 60_000, "src", "dst")
+        per_task = [count for _, count in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 1 and max(per_task) < 1.5 * 60_000 / len(per_task)
+
+
 @pytest.mark.parametrize("rows", [1, 2 * ADAPTIVE_ROWS], ids=["small", "large"])
 def test_an_iteration_costs_one_shuffle_and_never_moves_the_edges(spark, rows):
     with GraphRun(spark.range(100).selectExpr("id AS src", "id + 1 AS dst")) as run:
@@ -103,3 +112,27 @@ def test_the_array_routines_keep_components_as_they_are(seed):
     strong = brute_force.strong_components(edges)
     assert groups(strong_roots, len(edges)) == strong
     assert all(strong[vertex] == strong[root] for vertex, root in groups(strong_roots, 400).items())
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_bypassed_vertices_return_to_their_strong_components(seed):
+    draw = random.Random(seed)
+    sources = draw.choices(range(60), k=60 + 3 * seed)
+    near = {(src, (src + draw.choice([-2, -1, 1, 1, 1, 2, 3])) % 60) for src in sources}
+    edges, degree = sorted(near), Counter(itertools.chain(*near))
+    given = pa.Table.from_pylist([dict(zip("abcd", (src, dst, degree[src], degree[dst]))) for src, dst in edges])
+    shortened = pa.Table.from_batches(bypass_thin_vertices(iter(given.to_batches(5)), 10 + 5 * seed)).to_pylist()
+    left = [(row["src"], row["dst"]) for row in shortened if row["bypassed"] is None]
+    assert len(left) < len(edges)
+
+    groups, steps = brute_force.strong_components(left), []
+    bypassed = [row for row in shortened if row["bypassed"] is not None]
+    for row in sorted(bypassed, key=lambda row: (row["slice"], -row["step"])):
+        precedes = row["dst"] == row["bypassed"]
+        neighbour = row["src" if precedes else "dst"]
+        values = (row["bypassed"], neighbour, precedes, groups.get(neighbour, neighbour), 0)
+        steps.append({"slice": row["slice"], **dict(zip("abcde", values))})
+    for batch in restore_groups(iter(pa.Table.from_pylist(steps).to_batches(7)), 20):
+        groups |= zip(batch["id"].to_pylist(), batch["root"].to_pylist())
+    found = brute_force.components([(vertex, groups.get(vertex, vertex)) for vertex in degree])
+    assert found == brute_force.strong_components(edges)
