@@ -1,102 +1,84 @@
 """PageRank over the graph in which items are neighbours if some basket holds both.
 
-A basket of n items stands for n(n-1)/2 edges, so the largest baskets are never expanded. Each
-item instead carries a bit mask of the giant baskets that hold it. Two items share one exactly if
-their masks overlap, so a sum over such neighbours needs only one total per mask.
+A basket of n items stands for n(n-1)/2 edges, so large baskets are never expanded. Items that lie
+in exactly the same large baskets are of one kind. Two items share a large basket exactly if their
+kinds do, so a sum over such neighbours needs only one total per kind.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.edges import with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of
 from edgeloom.algorithms.pagerank import RESET_PROBABILITY, power_iteration, scaled_rank
+from edgeloom.algorithms.pairing import pairs_within
 from edgeloom.runtime.lineage import measured
-from edgeloom.runtime.session import small_table
 from edgeloom.runtime.settings import at_least
 
-# At most 2^16 masks exist, which bounds the totals that are collected and broadcast.
-_MAX_GIANTS = 16
-
 
 def basket_pagerank(
     contents: DataFrame, iterations: int = 10, reset_probability: float = RESET_PROBABILITY, block_items: int = 256
 ) -> DataFrame:
     """`(id, neighbours, pagerank)` from rows of `(basket, id)`; items without neighbours are left out.
 
-    Each pair of neighbours is one edge in each direction, however many baskets they share. The
-    largest baskets of more than `block_items` items are handled as masks. Any further ones are
-    cut into blocks of about that size, and pairs of blocks are spread over the cluster.
+    Each pair of neighbours is one edge in each direction, however many baskets they share. Baskets
+    of more than `block_items` items are large, however many of them there are.
     """
     at_least("iterations", iterations, 1)
     at_least("block_items", block_items, 2)
     with GraphRun(contents.select("basket", "id").dropna().distinct(), 1) as run:
-        sizes = run.edges.groupBy("basket").agg(F.count("*").alias("items"))
-        is_large = F.col("items") > block_items
-        pairs_each = F.expr("CAST(items AS DECIMAL(18)) * (items - 1)")
-        sizes, measures = measured(run.materialize, sizes, large=F.count_if(is_large), arcs=F.sum(pairs_each))
-        giants = []
+        is_large = F.col("count") > block_items
+        arcs = F.sum(F.when(~is_large, F.expr("count * (count - 1)")))
+        sizes = run.edges.groupBy("basket").count()
+        sizes, measures = measured(run.materialize, sizes, large=F.count_if(is_large), arcs=arcs)
+        rows = (measures["arcs"] or 0) + run.measures["edges"]
         if measures["large"]:
-            giants = sizes.where(is_large).orderBy(F.desc("items"), "basket").limit(_MAX_GIANTS).collect()
-        listed_arcs = int(measures["arcs"] or 0) - sum(items * (items - 1) for _, items in giants)
-        run.resize(listed_arcs + run.measures["edges"])
-
-        bit = F.array_position(F.lit([basket for basket, _ in giants]), F.col("basket")) - 1 if giants else F.lit(-1)
-        blocked = sizes if measures["large"] > len(giants) else None
-        pairs = _listed_pairs(run, run.edges.where(bit < 0), blocked, block_items)
-        if giants:
-            mask = F.bit_or(F.call_function("shiftleft", F.lit(1), bit.cast("int"))).alias("mask")
-            masks = run.materialize(run.edges.where(bit >= 0).groupBy("id").agg(mask))
-            ranks = _ranks_with_giants(run, pairs, masks, iterations, reset_probability)
+            ranks = _ranks_by_kinds(run, sizes.where(is_large), rows, iterations, reset_probability)
         else:
-            ranks = power_iteration(Adjacency(run, arcs_of(pairs, F.lit(1), F.lit(1))), reset_probability, iterations)
+            run.resize(rows)
+            adjacency = Adjacency(run, arcs_of(_listed_pairs(run.edges), F.lit(1), F.lit(1)))
+            ranks = power_iteration(adjacency, reset_probability, iterations)
         return run.result(ranks.select("id", F.col("outgoing").cast("bigint").alias("neighbours"), scaled_rank(ranks)))
 
 
-def _listed_pairs(run: GraphRun, contents: DataFrame, sizes: DataFrame | None, block_items: int) -> DataFrame:
-    """The distinct neighbours `src < dst`. Pass `sizes` if some basket exceeds one block."""
-    items = F.collect_list("id").alias("items")
-    if sizes is None:
-        tiles = contents.groupBy("basket").agg(items).withColumn("others", F.col("items"))
-    else:
-        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("items") / block_items)).alias("block")
-        blocks = run.materialize(contents.join(sizes, "basket").groupBy("basket", block).agg(items))
-        tiles = blocks.join(blocks.toDF("basket", "other_block", "others"), "basket")
-        tiles = tiles.repartition(run.partitions, "basket", "block", "other_block")
-    pairs = tiles.select(F.explode("items").alias("src"), "others").select("src", F.explode("others").alias("dst"))
+def _listed_pairs(small_baskets: DataFrame) -> DataFrame:
+    """The distinct neighbours `src < dst`."""
+    baskets = small_baskets.groupBy("basket").agg(F.collect_list("id").alias("items"))
+    pairs = baskets.withColumn("src", F.explode("items")).select("src", F.explode("items").alias("dst"))
     return pairs.where("src < dst").distinct()
 
 
-def _ranks_with_giants(run: GraphRun, pairs: DataFrame, masks: DataFrame, iterations: int, reset: float) -> DataFrame:
-    """`(id, rank, outgoing)` over the listed pairs and the pairs that the masks imply."""
-    unshared = with_both_ends(pairs, masks, "left").where("coalesce(src_mask & dst_mask, 0) = 0")
-    adjacency = Adjacency(run, arcs_of(unshared, F.lit(1), F.lit(1)))
+def _kinds(run: GraphRun, large_baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`(id, kind)`, and the pairs `(src_kind, dst_kind)` that share a basket."""
+    holders = F.to_json(F.sort_array(F.collect_list("basket")))
+    kinds = run.materialize(large_baskets.groupBy("id").agg(F.unhex(F.md5(holders)).alias("kind")))
+    members = large_baskets.join(kinds, "id").selectExpr("basket AS group", "kind AS member").distinct()
+    overlaps = pairs_within(run, run.materialize(members)).selectExpr("one AS src_kind", "other AS dst_kind")
+    return kinds, run.materialize(overlaps.distinct())
+
+
+def _ranks_by_kinds(run: GraphRun, large: DataFrame, rows: int, iterations: int, reset: float) -> DataFrame:
+    """`(id, rank, outgoing)` over the pairs that the large baskets imply, and the other pairs of the small ones."""
+    kinds, overlaps = _kinds(run, run.edges.join(large, "basket", "left_semi"))
+    run.resize(rows + overlaps.count())
+    pairs = with_both_ends(_listed_pairs(run.edges.join(large, "basket", "left_anti")), kinds, "left")
+    adjacency = Adjacency(run, arcs_of(pairs.join(overlaps, overlaps.columns, "left_anti"), F.lit(1), F.lit(1)))
 
     def neighbour_sums(values: DataFrame) -> DataFrame:
         listed = adjacency.send(values).where("NOT own").selectExpr("to AS id", "value")
-        masked = values.join(masks, "id")
-        overlapping = _overlap_totals(run, masked.groupBy("mask").agg(F.sum("value")).collect())
-        implied = masked.join(F.broadcast(overlapping), "mask").selectExpr("id", "total - value AS value")
+        by_kind = values.join(kinds, "id")
+        sent = run.joinable(by_kind.groupBy(F.col("kind").alias("src_kind")).agg(F.sum("value").alias("total")))
+        arriving = overlaps.join(sent, "src_kind").groupBy(F.col("dst_kind").alias("kind"))
+        totals = run.joinable(arriving.agg(F.sum("total").alias("total")))
+        implied = by_kind.join(totals, "kind").selectExpr("id", "total - value AS value")
         return listed.unionByName(implied).groupBy("id").agg(F.sum("value").alias("received"))
 
-    items = adjacency.vertices.select("id").unionByName(masks.select("id")).distinct()
+    items = adjacency.vertices.select("id").unionByName(kinds.select("id")).distinct()
     degrees = run.materialize(neighbour_sums(items.withColumn("value", F.lit(1.0))).toDF("id", "outgoing"))
     ranks = degrees.withColumn("rank", F.lit(1.0))
     for _ in range(iterations):
         received = neighbour_sums(ranks.selectExpr("id", "rank / outgoing AS value")).join(degrees, "id")
         ranks = run.materialize(received.withColumn("rank", reset + (1 - reset) * F.col("received")))
     return ranks
-
-
-def _overlap_totals(run: GraphRun, totals: list[tuple[int, float]]) -> DataFrame:
-    """`(mask, total)` over all overlapping masks: everything, less the subsets of the complement."""
-    subsets = np.zeros(2**_MAX_GIANTS)
-    for mask, total in totals:
-        subsets[mask] = total
-    for bit in range(_MAX_GIANTS):
-        subsets = subsets.reshape(-1, 2, 2**bit).cumsum(axis=1).ravel()
-    rows = [(mask, float(subsets[-1] - subsets[~mask])) for mask, _ in totals]
-    return small_table(run.session, rows, "mask int, total double")

@@ -7,74 +7,81 @@ algorithm, run for all sources at once as joins, one layer at a time.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.edges import undirected_pairs, with_both_ends
+from edgeloom.algorithms.edges import undirected_pairs
+from edgeloom.algorithms.hubs import has_hubs, kinds_of, routes_between_kinds, search_around_hubs
 from edgeloom.algorithms.iteration import Adjacency, GraphRun
 from edgeloom.algorithms.neighbourhoods import sketched_reach
-from edgeloom.algorithms.search import (
-    Layer,
-    breadth_first,
-    find_hubs,
-    hub_labels,
-    hub_number,
-    simple_adjacency,
-    with_hops,
-)
+from edgeloom.algorithms.search import Layer, breadth_first, simple_adjacency, with_hops
 from edgeloom.errors import ConfigError
 from edgeloom.operators.unions import union_all
-from edgeloom.runtime.session import small_table
+from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
 
-# Hubs are given up, least busy first, until their labels are of so few kinds; those are collected.
-_MAX_HUBS = 8
-_MAX_KINDS = 2000
 # Sampling only needs to know the size of a neighbourhood roughly.
 _SKETCH_PRECISION = 5
+# The sources per neighbourhood that are tried first.
+_FIRST_EFFORT = 64
+# The error that the half-samples show has to be this far below the allowed one, since it is an estimate too.
+_SAFETY = 0.6
 
 
 def betweenness(edges: DataFrame, max_hops: int) -> DataFrame:
     """`(id, betweenness)`, exact and not normalised, over pairs at most `max_hops` edges apart.
 
-    Paths through the largest hubs are counted in bulk. The cost is the total size of the
-    neighbourhoods in the graph without those; where that is too much, sample the sources.
+    Paths through hubs are counted in bulk, however many hubs there are. The cost is the total size
+    of the neighbourhoods in the graph without them; where that is too much, sample the sources.
     """
     at_least("max_hops", max_hops, 1)
     with GraphRun(undirected_pairs(edges)) as run:
         adjacency = simple_adjacency(run)
-        hubs = find_hubs(run, adjacency, _MAX_HUBS)
-        if hubs:
-            return run.result(_totals(adjacency, _credits_around_hubs(run, adjacency, hubs, max_hops)))
+        if has_hubs(adjacency):
+            return run.result(_totals(adjacency, _credits_around_hubs(run, adjacency, max_hops)))
         layers = breadth_first(run, adjacency, adjacency.vertices, max_hops, keep_steps=True)
         # Each pair is found from both its ends.
         return run.result(_totals(adjacency, _credits(run, layers, with_hops(layers).withColumn("worth", F.lit(0.5)))))
 
 
-def sampled_betweenness(edges: DataFrame, max_hops: int, rate: float = 0.25, enough: int = 300) -> DataFrame:
-    """An unbiased, reproducible estimate of `betweenness`, at a cost linear in the graph.
+def sampled_betweenness(edges: DataFrame, max_hops: int, error: float = 0.4) -> DataFrame:
+    """A reproducible estimate of `betweenness` whose absolute errors sum to about `error` times the total at most.
 
-    The share `rate` of the sources is searched: more if the graph is too small to yield `enough`
-    of them, and less where a neighbourhood is so large that it would hold more than `enough`.
+    A source is drawn with a chance in inverse proportion to the size of its neighbourhood. The sample
+    is split in halves at random, and grows until they agree well enough, if need be to all sources.
     Both ends of a path could report it, and each credits a vertex by how far along the path it
     lies, so the neighbours of a source are not overrated (Geisberger, Sanders and Schultes, 2008).
     """
     at_least("max_hops", max_hops, 1)
-    at_least("enough", enough, 1)
-    if not 0 < rate <= 1:
-        raise ConfigError(f"rate must lie above 0 and be at most 1, not {rate}")
+    if not 0 < error <= 1:
+        raise ConfigError(f"error must lie above 0 and be at most 1, not {error}")
     with GraphRun(undirected_pairs(edges)) as run:
         adjacency = simple_adjacency(run)
         # Nothing lies between a source and its only neighbour.
-        sizes = sketched_reach(adjacency, max_hops, _SKETCH_PRECISION).where("reach > 2")
-        least = min(1.0, enough / max(sizes.count(), 1))
-        sources = sizes.withColumn("chance", F.greatest(F.least(enough / F.col("reach"), F.lit(rate)), F.lit(least)))
-        sources = sources.where(F.pmod(F.xxhash64("id"), F.lit(2**40)) < F.col("chance") * 2**40)
-        layers = breadth_first(run, adjacency, sources, max_hops, keep_steps=True)
-        credits = _credits(run, layers, with_hops(layers).withColumn("worth", F.try_divide(F.lit(1), "hop")))
-        weighted = credits.join(sources.withColumnRenamed("id", "source"), "source")
-        return run.result(_totals(adjacency, weighted.selectExpr("id", "credit * hop / chance AS credit")))
+        sizes = run.materialize(sketched_reach(adjacency, max_hops, _SKETCH_PRECISION).where("reach > 2"))
+        drawn_at = F.pmod(F.xxhash64("id"), F.lit(2**40)) / 2**40 * F.col("reach")
+        credits, spent, effort = [], 0, _FIRST_EFFORT
+        while True:
+            sources = sizes.where((drawn_at >= spent) & (drawn_at < effort))
+            layers = breadth_first(run, adjacency, sources, max_hops, keep_steps=True)
+            found = _credits(run, layers, with_hops(layers).withColumn("worth", F.try_divide(F.lit(1), "hop")))
+            credits.append(found.join(sources.withColumnRenamed("id", "source"), "source"))
+            estimates, noise = _estimates(run, union_all(credits), effort)
+            if noise <= _SAFETY * error:
+                return run.result(_totals(adjacency, estimates))
+            # The error falls with the root of the effort, and faster once most sources are drawn.
+            spent, effort = effort, effort * max(2, (noise / (_SAFETY * error)) ** 2)
+
+
+def _estimates(run: GraphRun, credits: DataFrame, effort: float) -> tuple[DataFrame, float]:
+    """`(id, credit)` scaled up from the sample, and the summed difference of its halves as a share of the total."""
+    chance = F.least(effort / F.col("reach"), F.lit(1.0))
+    credit, half = F.col("credit") * F.col("hop") / chance, 1 - 2 * F.pmod(F.xxhash64(F.lit(1), "source"), F.lit(2))
+    # A source that is certain to be drawn adds no error.
+    sums = [F.sum(credit).alias("credit"), F.sum(half * credit * F.sqrt(1 - chance)).alias("difference")]
+    noise = F.try_divide(F.sum(F.abs("difference")), F.sum("credit"))
+    estimates, measures = measured(run.materialize, credits.groupBy("id").agg(*sums), noise=noise)
+    return estimates, measures["noise"] or 0.0
 
 
 def _totals(adjacency: Adjacency, credits: DataFrame) -> DataFrame:
@@ -102,63 +109,42 @@ def _credits(run: GraphRun, layers: list[Layer], targets: DataFrame) -> DataFram
     return union_all(credits)
 
 
-def _credits_around_hubs(run: GraphRun, adjacency: Adjacency, hubs: list, max_hops: int) -> DataFrame:
+def _credits_around_hubs(run: GraphRun, adjacency: Adjacency, max_hops: int) -> DataFrame:
     """`(id, credit)` from searches that do not pass through the hubs.
 
     A pair that an ordinary search finds is worth the share of its shortest paths that avoid all
     hubs. In a hub's own search, a vertex is worth the shares of all its pairs that go by that hub:
     those that the labels alone suggest, less what paths without hubs turn out to take.
     """
-    labels = hub_labels(run, adjacency, hubs, max_hops)
-    while len(kinds := labels.groupBy(*_kind()).count().limit(_MAX_KINDS + 1).collect()) > _MAX_KINDS:
-        hubs = hubs[:-1]
-        labels = labels.withColumns({name: F.slice(name, 1, len(hubs)) for name in ("lengths", "routes")})
-    layers = breadth_first(run, adjacency, adjacency.vertices, max_hops, keep_steps=True, hubs=hubs)
-    reached, from_hub = with_hops(layers), F.col("source").isin(hubs)
-    run.resize(sum(layer.rows for layer in layers))
-
-    pairs = run.materialize(_against_hub_routes(reached.where(~from_hub), labels, max_hops))
-    taken = F.array(*(F.sum(F.col("taken")[number]) for number in range(len(hubs)))).alias("taken")
-    per_kind = F.broadcast(_hub_shares(run, kinds, max_hops))
-    suggested = labels.select("id", *_kind()).join(per_kind, ["lengths", "ratios"])
-    shares = suggested.join(pairs.groupBy(F.col("source").alias("id")).agg(taken), "id", "left")
-    number = hub_number("source", hubs)
-    worth = F.greatest(F.col("shares")[number] - F.coalesce(F.col("taken")[number], F.lit(0)), F.lit(0.0))
-    columns = ["source", "id", "hop", "paths"]
-    by_hub = run.materialize(reached.where(from_hub).join(shares, "id").select(*columns, worth.alias("worth")))
+    from_hubs, from_others = search_around_hubs(run, adjacency, max_hops, keep_steps=True)
+    rows, labels = sum(layer.rows for layer in from_hubs + from_others), with_hops(from_hubs)
+    run.resize(rows)
+    kinds = kinds_of(run, labels, "id")
+    routes = routes_between_kinds(run, kinds, max_hops).withColumn("share", F.expr("routes / all_routes"))
+    members = run.joinable(kinds.groupBy(F.col("kind").alias("other")).count())
+    per_kind = routes.join(members, "other").groupBy("kind", "hub").agg(F.expr("sum(count * share) AS worth"))
+    suggested = kinds.join(run.materialize(per_kind), "kind").select("hub", "id", "worth")
+
+    run.resize(rows)
+    shortest = run.joinable(routes.select("kind", "other", "length", "all_routes").distinct())
+    pairs = run.materialize(_against_hub_routes(with_hops(from_others), kinds, shortest))
+    avoiding = pairs.groupBy("source", "kind", "other").agg(F.sum("direct").alias("direct"))
+    taken = avoiding.join(routes, ["kind", "other"]).selectExpr("hub", "source AS id", "-direct * share AS worth")
+    worth = suggested.union(taken).groupBy(F.col("hub").alias("source"), "id").agg(F.sum("worth").alias("worth"))
+    by_hub = labels.join(worth, ["source", "id"], "left")
+    by_hub = run.materialize(by_hub.withColumn("worth", F.greatest("worth", F.lit(0.0))))
 
     # A hub lies between the ends of all pairs that go by it, but for those in which it is an end.
     hubs_themselves = by_hub.selectExpr("source AS id", "if(hop = 0, 1 - worth, worth) / 2 AS credit")
-    targets = pairs.selectExpr(*columns, "direct / 2 AS worth").unionByName(by_hub)
-    return _credits(run, layers, targets).select("id", "credit").unionByName(hubs_themselves)
-
-
-def _kind() -> list[Column]:
-    """Shares depend only on the ratios between a label's routes, so one hub gives very few kinds."""
-    return [F.col("lengths"), F.expr("transform(routes, n -> n / greatest(array_max(routes), 1)) AS ratios")]
-
-
-def _against_hub_routes(pairs: DataFrame, labels: DataFrame, max_hops: int) -> DataFrame:
-    """Add `direct`, the share of a pair's shortest paths without hubs, and per hub what is `taken` from it."""
-    labelled = with_both_ends(pairs.withColumns({"src": F.col("source"), "dst": F.col("id")}), labels)
-    return labelled.selectExpr(
-        *pairs.columns,
-        "zip_with(src_lengths, dst_lengths, (a, b) -> a + b) AS lengths",
-        "array_min(lengths) AS best",
-        "transform(lengths, (n, i) -> if(n = best, src_routes[i] * dst_routes[i], 0)) AS routes",
-        "aggregate(routes, 0D, (sum, n) -> sum + n) AS by_hubs",
-        "CASE WHEN hop < best THEN 1 WHEN hop = best THEN paths / (paths + by_hubs) ELSE 0 END AS direct",
-        f"transform(routes, n -> if(best <= {max_hops}, direct * n / by_hubs, 0)) AS taken",
-    ).select(*pairs.columns, "direct", "taken")
-
-
-def _hub_shares(run: GraphRun, kinds: list[tuple], max_hops: int) -> DataFrame:
-    """Per kind of label, each hub's `shares` of its pairs with all vertices, if no path avoided the hubs."""
-    lengths, ratios, members = (np.array(column) for column in zip(*kinds))
-    rows = []
-    for own_lengths, own_ratios, _ in kinds:
-        length = lengths + own_lengths
-        routes = ratios * own_ratios * (length == np.minimum(length.min(axis=1, keepdims=True), max_hops))
-        total = routes.sum(axis=1, keepdims=True)
-        rows.append((own_lengths, own_ratios, (members @ (routes / np.where(total > 0, total, 1))).tolist()))
-    return small_table(run.session, rows, "lengths array<int>, ratios array<double>, shares array<double>")
+    searches = [(from_hubs, by_hub), (from_others, pairs.withColumn("worth", F.col("direct") / 2))]
+    return union_all([hubs_themselves, *(_credits(run, *search).select("id", "credit") for search in searches)])
+
+
+def _against_hub_routes(pairs: DataFrame, kinds: DataFrame, shortest: DataFrame) -> DataFrame:
+    """Add the `kind` and `other` kind of a pair's ends, and `direct`, the share of its shortest paths without hubs."""
+    near = kinds.selectExpr("id AS source", "kind", "scale")
+    far = kinds.selectExpr("id", "kind AS other", "scale AS other_scale")
+    labelled = pairs.join(near, "source", "left").join(far, "id", "left").join(shortest, ["kind", "other"], "left")
+    tied = "paths / (paths + all_routes * scale * other_scale)"
+    direct = f"CASE WHEN hop > length THEN 0 WHEN hop = length THEN {tied} ELSE 1 END AS direct"
+    return labelled.selectExpr(*pairs.columns, "kind", "other", direct)

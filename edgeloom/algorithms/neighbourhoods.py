@@ -2,38 +2,31 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.edges import undirected_pairs, with_both_ends
+from edgeloom.algorithms.edges import undirected_pairs
+from edgeloom.algorithms.hubs import has_hubs, kinds_of, routes_between_kinds, search_around_hubs
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, iterate
-from edgeloom.algorithms.search import Layer, breadth_first, find_hubs, hub_labels, simple_adjacency, with_hops
-from edgeloom.runtime.session import small_table
+from edgeloom.algorithms.search import Layer, breadth_first, simple_adjacency, with_hops
 from edgeloom.runtime.settings import at_least
 
 # A sketch weighs about as much as this many plain rows.
 _SKETCH_ROWS = 50
-# Hubs are limited so that no more combinations of distances to them exist; those are collected.
-_MAX_LABELS = 4096
 
 
 def neighbourhood_counts(edges: DataFrame, hops: int) -> DataFrame:
     """`(id, hops, vertices, edges)` for each vertex and each radius from 1 to `hops`, exactly.
 
     `vertices` counts the others within the radius, and `edges` those with an end strictly inside.
-    What lies beyond the largest hubs is counted without being listed.
+    What lies beyond hubs is counted without being listed.
     """
     at_least("hops", hops, 1)
     with GraphRun(undirected_pairs(edges)) as run:
         adjacency = simple_adjacency(run)
-        hubs = find_hubs(run, adjacency, most=int(math.log(_MAX_LABELS, hops + 2)))
-        labels = hub_labels(run, adjacency, hubs, hops).drop("routes") if hubs else None
-        layers = breadth_first(run, adjacency, adjacency.vertices.where(~F.col("id").isin(hubs)), hops, hubs=hubs)
-        if hubs:
-            return run.result(_counts_around_hubs(run, adjacency, layers, labels, hops))
+        if has_hubs(adjacency):
+            return run.result(_counts_around_hubs(run, adjacency, hops))
+        layers = breadth_first(run, adjacency, adjacency.vertices, hops)
         return run.result(_counts(with_hops(layers).join(run.joinable(adjacency.vertices), "id"), hops))
 
 
@@ -51,43 +44,37 @@ def _counts(reached: DataFrame, hops: int) -> DataFrame:
     return counts.select("id", F.inline("radii"))
 
 
-def _counts_around_hubs(
-    run: GraphRun, adjacency: Adjacency, layers: list[Layer], labels: DataFrame, hops: int
-) -> DataFrame:
-    """Count what is in reach by way of a hub per label, and add what only the searches reach.
-
-    Vertices and edges are both items `(src, dst)`. An edge lies one hop beyond its nearer end.
-    """
-    itself = adjacency.vertices.selectExpr("id AS src", "id AS dst")
-    items = with_both_ends(run.edges.where("src != dst").unionByName(itself), labels).selectExpr(
-        "src", "dst", "zip_with(src_lengths, dst_lengths, (a, b) -> least(a, b) + int(src != dst)) AS item_lengths"
-    )
-    items = run.materialize(items)
-    by_way_of_hubs = labels.join(F.broadcast(_counts_per_label(run, items, hops)), "lengths").drop("lengths")
-
-    edges_met = adjacency.send(with_hops(layers[:hops]), bulky=True).where("NOT own")
-    edges_met = edges_met.groupBy("source", F.least("id", "to").alias("src"), F.greatest("id", "to").alias("dst"))
-    vertices_met = with_hops(layers).selectExpr("source", "id AS src", "id AS dst", "hop")
-    met = vertices_met.unionByName(edges_met.agg((F.min("hop") + 1).alias("hop"))).withColumnRenamed("source", "id")
-    by_hub = "array_min(zip_with(lengths, item_lengths, (a, b) -> a + b))"
-    radii = f"filter(sequence(1, {hops}), radius -> radius >= hop AND radius < {by_hub})"
-    without_hubs = met.join(items, ["src", "dst"]).join(labels, "id")
-    without_hubs = without_hubs.selectExpr(
-        "id", f"explode({radii}) AS hops", "bigint(src = dst) AS vertices", "bigint(src != dst) AS edges"
-    )
-    totals = by_way_of_hubs.unionByName(without_hubs).groupBy("id", "hops")
-    return totals.agg((F.sum("vertices") - 1).alias("vertices"), F.sum("edges").alias("edges"))
-
-
-def _counts_per_label(run: GraphRun, items: DataFrame, hops: int) -> DataFrame:
-    """`(lengths, hops, vertices, edges)`: the items that a vertex with that label reaches through hubs."""
-    kinds = items.groupBy("item_lengths").agg(F.expr("array(count_if(src = dst), count_if(src != dst))")).collect()
-    lengths, counts = (np.array(column) for column in zip(*kinds))
-    rows = []
-    for own in lengths[counts[:, 0] > 0]:
-        distance = (lengths + own).min(axis=1)
-        rows += [(own.tolist(), r, *counts[distance <= r].sum(axis=0).tolist()) for r in range(1, hops + 1)]
-    return small_table(run.session, rows, "lengths array<int>, hops int, vertices bigint, edges bigint")
+def _counts_around_hubs(run: GraphRun, adjacency: Adjacency, hops: int) -> DataFrame:
+    """Count what is in reach by way of a hub per kind, and add what only the other searches reach."""
+    from_hubs, from_others = search_around_hubs(run, adjacency, hops)
+    rows = run.measures["edges"] + sum(layer.rows for layer in from_hubs + from_others)
+    run.resize(rows)
+    kinds = kinds_of(run, _items_met(adjacency, from_hubs, hops).withColumn("paths", F.lit(1)), "src", "dst")
+    distances = run.materialize(routes_between_kinds(run, kinds, hops).select("kind", "other", "length").distinct())
+
+    sums = [F.sum(name).alias(name) for name in ("vertices", "edges")]
+    counted = {"vertices": F.expr("bigint(src = dst)"), "edges": F.expr("bigint(src != dst)")}
+    items = kinds.selectExpr("src", "dst", "kind AS other")
+    sources = kinds.where("src = dst").selectExpr("src AS source", "kind")
+    in_reach = distances.join(run.joinable(items.withColumns(counted).groupBy("other").agg(*sums)), "other")
+    in_reach = in_reach.withColumn("hops", F.explode(F.sequence("length", F.lit(hops))))
+    by_way_of_hubs = sources.join(run.materialize(in_reach.groupBy("kind", "hops").agg(*sums)), "kind")
+
+    run.resize(rows)
+    met = _items_met(adjacency, from_others, hops).join(sources, "source", "left").join(items, ["src", "dst"], "left")
+    met = met.join(distances, ["kind", "other"], "left").withColumn("hops", F.explode(F.sequence("hop", F.lit(hops))))
+    without_hubs = met.where("length IS NULL OR hops < length").withColumns(counted)
+    everything = by_way_of_hubs.unionByName(without_hubs, allowMissingColumns=True).where("hops > 0")
+    totals = everything.groupBy(F.col("source").alias("id"), "hops").agg(*sums)
+    return totals.withColumn("vertices", F.col("vertices") - 1)
+
+
+def _items_met(adjacency: Adjacency, layers: list[Layer], hops: int) -> DataFrame:
+    """`(source, src, dst, hop)` for vertices, where `src` is `dst`, and for edges, one hop beyond their nearer end."""
+    edges = adjacency.send(with_hops(layers[:hops]), bulky=True).where("NOT own")
+    edges = edges.groupBy("source", F.least("id", "to").alias("src"), F.greatest("id", "to").alias("dst"))
+    vertices = with_hops(layers).selectExpr("source", "id AS src", "id AS dst", "hop")
+    return vertices.unionByName(edges.agg((F.min("hop") + 1).alias("hop")))
 
 
 def estimated_reach(edges: DataFrame, hops: int, precision: int = 11) -> DataFrame:

@@ -12,9 +12,6 @@ from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import measured
 
-# Searches go around a vertex whose neighbours form this many times more pairs than there are edges.
-HUB_PAIRS_PER_EDGE = 10
-
 
 class Layer(NamedTuple):
     """The vertices at one distance from each source.
@@ -36,22 +33,28 @@ def simple_adjacency(run: GraphRun) -> Adjacency:
 
 
 def breadth_first(
-    run: GraphRun, adjacency: Adjacency, sources: DataFrame, hops: int, keep_steps: bool = False, hubs: Sequence = ()
+    run: GraphRun,
+    adjacency: Adjacency,
+    sources: DataFrame,
+    hops: int,
+    keep_steps: bool = False,
+    may_enter: Column | bool = True,
 ) -> list[Layer]:
     """The non-empty layers around the `sources`, from distance 0 to `hops`.
 
     Rows are keyed by source and vertex, so every neighbourhood is spread over all tasks. A step
-    can only fall back into the last two layers, so older ones are not read again. No search
-    enters one of the `hubs`, except that a hub's own search may enter those listed after it.
+    can only fall back into the last two layers, so older ones are not read again. A search
+    takes only the arcs for which `may_enter` holds, a condition on the arc and the `source`.
     """
     start = sources.selectExpr("id AS source", "id", "1D AS paths", "0L AS entries")
     start, measures = measured(run.materialize, start, rows=F.count("*"))
     layers = [Layer(start, None, measures["rows"])]
-    # A step arrives at a vertex in proportion to its degree, so this is the typical fan-out.
-    ordinary = adjacency.arcs.where(~F.col("id").isin(list(hubs))).groupBy("id").count()
-    fan_out = ordinary.selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 1
+    # A step arrives at a vertex in proportion to its degree, so this is the typical fan-out. A search
+    # that is kept from some vertices is kept from the busiest, and meets about the average.
+    typical = "sum(pow(count, 2)) / sum(count)" if may_enter is True else "avg(count)"
+    fan_out = adjacency.arcs.groupBy("id").count().selectExpr(typical).first()[0] or 1
     arcs = 2 * run.measures["edges"]
-    onward = ~F.col("own") & (hub_number("to", hubs) >= hub_number("source", hubs))
+    onward = ~F.col("own") & may_enter
     while len(layers) <= hops and layers[-1].rows:
         expected_steps = arcs if len(layers) == 1 else min(layers[-1].rows * fan_out, layers[0].rows * arcs)
         run.resize(expected_steps + sum(layer.rows for layer in layers[-2:]))
@@ -71,35 +74,3 @@ def breadth_first(
 def with_hops(layers: Sequence[Layer]) -> DataFrame:
     """The reached vertices of all layers in one table, with their distance as `hop`."""
     return union_all(layer.reached.withColumn("hop", F.lit(hop)) for hop, layer in enumerate(layers))
-
-
-def find_hubs(run: GraphRun, adjacency: Adjacency, most: int) -> list:
-    """The vertices, busiest first, through which searches would pair up too many neighbours."""
-    crowded = adjacency.vertices.where(F.pow("weight", F.lit(2)) > HUB_PAIRS_PER_EDGE * run.measures["edges"])
-    return [row["id"] for row in crowded.orderBy(F.desc("weight"), "id").limit(most).collect()]
-
-
-def hub_number(column: str, hubs: Sequence) -> Column:
-    """The place of a vertex among the hubs, from 0. All other vertices come after the last."""
-    places = [F.when(F.col(column) == hub, number) for number, hub in enumerate(hubs)]
-    return F.coalesce(*places, F.lit(len(hubs)))
-
-
-def hub_labels(run: GraphRun, adjacency: Adjacency, hubs: Sequence, hops: int) -> DataFrame:
-    """`(id, lengths, routes)` for every vertex: per hub, its distance and its number of shortest paths.
-
-    A hub that is out of reach has length `hops + 1`. Any path through hubs is found by the search
-    of the first of them, and is two of that search's paths put together. So all that hubs do for
-    a pair of vertices follows from their two labels, and vertices with equal labels can be counted
-    in bulk instead of being paired up (after Akiba, Iwata and Yoshida, 2013).
-    """
-    sources = adjacency.vertices.where(F.col("id").isin(list(hubs)))
-    reached = with_hops(breadth_first(run, adjacency, sources, hops, hubs=hubs))
-
-    def per_hub(column: str, unreached: float) -> Column:
-        values = (F.max(F.when(F.col("source") == hub, F.col(column))) for hub in hubs)
-        return F.array(*(F.coalesce(value, F.lit(unreached)) for value in values))
-
-    run.resize(len(hubs) * run.measures["edges"])
-    everyone = reached.unionByName(adjacency.vertices, allowMissingColumns=True).groupBy("id")
-    return run.materialize(everyone.agg(per_hub("hop", hops + 1).alias("lengths"), per_hub("paths", 0).alias("routes")))

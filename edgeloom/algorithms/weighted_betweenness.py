@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,16 +27,20 @@ def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500
     Each source sees the edges with an end fewer than `max_hops` hops away, and a vertex gets half
     of its shares over all sources and the targets that they see.
 
-    Neighbourhoods are measured first. Those of at most `task_links` links are shuffled whole to
-    a task and solved there in arrays; larger ones are solved, just as exactly, by joins.
+    Twins, such as the leaves of a hub, are folded first, so that their pairs are counted and not
+    listed. Then neighbourhoods are measured. Those of at most `task_links` links are shuffled whole
+    to a task and solved there in arrays; larger ones are solved, just as exactly, by joins.
     """
     at_least("max_hops", max_hops, 1)
     lengths = edges.select("src", "dst", F.col("weight").cast("double"))
     with GraphRun(lengths, unfit=F.expr("count_if(weight <= 0 OR isnan(weight))")) as run:
         if run.measures["unfit"]:
             raise ConfigError("weighted betweenness needs positive weights")
-        adjacency = Adjacency(run, arcs_of(run.edges, F.col("weight"), F.col("weight"), F.min).where("own OR id != to"))
-        layers = breadth_first(run, adjacency, adjacency.vertices, max_hops - 1)
+        arcs = run.materialize(arcs_of(run.edges, F.col("weight"), F.col("weight"), F.min).where("own OR id != to"))
+        twins = _twins(run, arcs)
+        kept = twins.where("copies > 0").select("id", "copies", "twins")
+        adjacency = Adjacency(run, arcs.join(kept, "id").join(kept.selectExpr("id AS to", "copies AS to_copies"), "to"))
+        layers = breadth_first(run, adjacency, twins.where("id = first"), max_hops - 1)
         inner = with_hops(layers).select("source", "id")
         degrees = run.joinable(adjacency.arcs.groupBy("id").agg((F.count("*") - 1).alias("links")))
         sizes = inner.join(degrees, "id").groupBy("source").agg(F.sum("links").alias("links"))
@@ -48,15 +52,35 @@ def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500
         if links["large"]:
             large = sizes.where(is_large).select("source")
             run.resize(2 * links["large"])
-            shares.append(_by_joins(run, _links_seen(adjacency, inner.join(large, "source", "left_semi"))))
+            shares.append(_by_joins(run, _links_seen(adjacency, inner.join(large, "source", "left_semi")), twins))
             inner = inner.join(large, "source", "left_anti")
         run.resize(links["all"] or 0)
         shares.append(_in_tasks(run, _links_seen(adjacency, inner)))
-        return run.result(union_all(shares).groupBy("id").agg((F.sum("dependency") / 2).alias("betweenness")))
+        folded = union_all(shares).groupBy("id").agg(F.sum("dependency").alias("dependency")).join(twins, "id")
+        each = run.joinable(folded.groupBy("first").agg(F.expr("sum(dependency / twins) / 2 AS betweenness")))
+        return run.result(twins.join(each, "first").select("id", "betweenness"))
+
+
+def _twins(run: GraphRun, arcs: DataFrame) -> DataFrame:
+    """`(id, first, twins, copies)`: the smallest and the number of the vertices with just the same links.
+
+    The length of a leaf's link decides no path, so it is ignored. The first twin is the source for
+    all. As a vertex on the way it stands for one copy, the last for all others, and the rest for none.
+    """
+    link = ~F.col("own")
+
+    def links_hash(*columns: str) -> Column:
+        return F.array(*(F.bit_xor(F.when(link, F.xxhash64(F.lit(seed), *columns))) for seed in range(2)))
+
+    links = F.when(F.count_if(link) == 1, links_hash("to")).otherwise(links_hash("to", "weight"))
+    vertices = run.materialize(arcs.groupBy("id").agg(links.alias("links")))
+    classes = vertices.groupBy("links").agg(*map(F.expr, ["min(id) AS first", "max(id) AS last", "count(*) AS twins"]))
+    copies = "CASE id WHEN first THEN 1 WHEN last THEN twins - 1 ELSE 0 END AS copies"
+    return run.materialize(vertices.join(run.joinable(classes), "links").selectExpr("id", "first", "twins", copies))
 
 
 def _links_seen(adjacency: Adjacency, inner: DataFrame) -> DataFrame:
-    return adjacency.send(inner, bulky=True).where("NOT own").select("source", "id", "to", "weight")
+    return adjacency.send(inner, bulky=True).where("NOT own").drop("own")
 
 
 def _in_tasks(run: GraphRun, links: DataFrame) -> DataFrame:
@@ -65,10 +89,10 @@ def _in_tasks(run: GraphRun, links: DataFrame) -> DataFrame:
     return together.mapInArrow(partial(sum_dependencies, slice_rows=_SLICE_ROWS), schema)
 
 
-def _by_joins(run: GraphRun, links: DataFrame) -> DataFrame:
+def _by_joins(run: GraphRun, links: DataFrame, twins: DataFrame) -> DataFrame:
     """Treat each vertex as seen by each source as a node of one large graph, and search that."""
-    src, dst = (F.struct("source", F.col(end).alias("vertex")) for end in ("id", "to"))
-    node_edges = links.select(src.alias("src"), dst.alias("dst"), "weight")
+    ends = ["struct(source, id AS vertex, copies) AS src", "struct(source, to AS vertex, to_copies AS copies) AS dst"]
+    node_edges = links.selectExpr(*ends, "weight")
     both_ways = Adjacency(run, arcs_of(node_edges, F.col("weight"), F.col("weight"), F.min))
     origins = both_ways.vertices.where("id.source = id.vertex").select("id")
     distances = spread_minimum(both_ways, origins.withColumn("value", F.lit(0.0)), add_weight=True)
@@ -76,20 +100,24 @@ def _by_joins(run: GraphRun, links: DataFrame) -> DataFrame:
     arcs = both_ways.arcs.where("NOT own").selectExpr("id AS src", "to AS dst", "weight")
     tight = with_both_ends(arcs, distances).where("src_value + weight = dst_value AND src_value < dst_value")
     tight = run.materialize(tight.select("src", "dst"))
-    paths = _path_sums(Adjacency(run, arcs_of(tight, forward=F.lit(1))), origins.withColumn("total", F.lit(1.0)))
-    per_path = paths.selectExpr("id", "1 / total AS total")
+    outwards = Adjacency(run, arcs_of(tight, forward=F.col("src.copies")))
+    paths = _path_sums(outwards, origins.withColumn("total", F.lit(1.0)))
+    per_path = paths.selectExpr("id", "id.copies / total AS total")
     # Seeding each node's predecessors, rather than the node, leaves out the paths that end there.
     seeds = tight.join(per_path.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id"))
-    onward = _path_sums(Adjacency(run, arcs_of(tight, backward=F.lit(1))), seeds.agg(F.sum("total").alias("total")))
+    inwards = Adjacency(run, arcs_of(tight, backward=F.col("dst.copies")))
+    onward = _path_sums(inwards, seeds.agg(F.sum("total").alias("total")))
     between = paths.join(onward.withColumnRenamed("total", "onward"), "id").where("id.source != id.vertex")
-    return run.materialize(between.selectExpr("id.vertex AS id", "total * onward AS dependency"))
+    between = between.select("id.*", "total", "onward").join(twins.selectExpr("id AS source", "twins"), "source")
+    return run.materialize(between.selectExpr("vertex AS id", "twins * copies * total * onward AS dependency"))
 
 
 def _path_sums(acyclic: Adjacency, seeds: DataFrame) -> DataFrame:
-    """`(id, total)`: a node's own seed, plus every other seed once per path that leads from it."""
+    """`(id, total)`: a node's own seed, plus every other seed times the weights along each path from it."""
 
     def push(state: DataFrame) -> DataFrame:
         received = acyclic.send(state).where("own OR moving > 0").groupBy(F.col("to").alias("id"))
-        return received.agg(F.expr("sum(if(own, total, moving)) AS total"), F.expr("sum(if(own, 0, moving)) AS moving"))
+        sums = ["sum(if(own, total, moving * weight)) AS total", "sum(if(own, 0, moving * weight)) AS moving"]
+        return received.agg(*map(F.expr, sums))
 
     return iterate(seeds.withColumn("moving", F.col("total")), push, unsettled=F.col("moving") > 0).drop("moving")

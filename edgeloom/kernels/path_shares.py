@@ -9,11 +9,11 @@ import pyarrow.compute as pc
 from edgeloom.kernels.slices import slices
 
 
-def _accumulate(seed: np.ndarray, tail: np.ndarray, head: np.ndarray) -> np.ndarray:
-    """Per node of an acyclic graph, its own seed plus that of every node once per path from it."""
+def _accumulate(seed: np.ndarray, tail: np.ndarray, head: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Per node of an acyclic graph, its own seed plus that of every copy of a node once per path from it."""
     total, moving = seed.copy(), seed
     while moving.any():
-        moving = np.bincount(head, moving[tail], len(seed))
+        moving = np.bincount(head, (moving * copies)[tail], len(seed))
         total += moving
     return total
 
@@ -27,6 +27,8 @@ def _dependencies(links: pa.Table) -> list[pa.RecordBatch]:
     node_source, node_vertex = np.divmod(encoded.dictionary.to_numpy(), len(vertices))
     tail, head = encoded.indices.to_numpy().astype(np.int64).reshape(2, -1)
     length = links["weight"].to_numpy()
+    copies, twins = np.zeros(len(node_vertex)), np.zeros(len(vertices))
+    copies[tail], copies[head], twins[near] = (links[name].to_numpy() for name in ("copies", "to_copies", "twins"))
     # Inner nodes list all their links; those of the outermost nodes are known only from inside.
     outward = np.bincount(tail, minlength=len(node_vertex))[head] == 0
     tail, head = np.concatenate([tail, head[outward]]), np.concatenate([head, tail[outward]])
@@ -39,10 +41,10 @@ def _dependencies(links: pa.Table) -> list[pa.RecordBatch]:
     tight = (offer == distance[head]) & (distance[tail] < distance[head])
     tail, head = tail[tight], head[tight]
 
-    paths = _accumulate(is_source.astype(float), tail, head)
+    paths = _accumulate(is_source.astype(float), tail, head, copies)
     per_path = np.divide(1.0, paths, out=np.zeros_like(paths), where=paths > 0)
-    onward = np.bincount(tail, _accumulate(per_path, head, tail)[head], len(paths))
-    totals = np.bincount(node_vertex, np.where(is_source, 0.0, paths * onward), len(vertices))
+    onward = np.bincount(tail, (copies * _accumulate(per_path, head, tail, copies))[head], len(paths))
+    totals = np.bincount(node_vertex, ~is_source * twins[node_source] * copies * paths * onward, len(vertices))
     return pa.table({"id": vertices, "dependency": totals}).to_batches()
 
 

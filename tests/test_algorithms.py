@@ -5,10 +5,12 @@ import random
 from collections import Counter
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from edgeloom import algorithms
-from edgeloom.algorithms import iteration, search
+from edgeloom.algorithms import hubs, iteration
 from edgeloom.algorithms.paths import distances_text
 from edgeloom.errors import ConfigError
 from tests import brute_force
@@ -98,6 +100,18 @@ def test_strong_components_of_cycles_longer_than_a_pass_can_see(edges, monkeypat
     assert as_dict(algorithms.strong_components(edges(graph))) == brute_force.strong_components(graph)
 
 
+def test_long_rings_paths_and_ladders_take_few_passes(spark, monkeypatch):
+    module, radii = import_module("edgeloom.algorithms.strong_components"), []
+    contract = module._contract
+    monkeypatch.setattr(module, "_contract", lambda *arguments: radii.append(arguments[-1]) or contract(*arguments))
+    ring = spark.range(100_000).selectExpr("id AS src", "(id + 1) % 100000 AS dst")
+    path = spark.range(99_999, 200_000).selectExpr("id AS src", "id + 1 AS dst")
+    rungs = spark.range(180_000, 199_000).selectExpr("id AS src", "id + 2 AS dst")
+    found = algorithms.strong_components(ring.union(path).union(rungs))
+    assert rows(found.groupBy(F.expr("component = if(id < 100000, 0, id)")).count()) == [(True, 200_001)]
+    assert len(radii) <= 5 and sum(radii) <= 64
+
+
 @pytest.mark.parametrize(("limit", "groups"), [(1, []), (2, [[1, 2, 3]]), (5, [[1, 2, 3], [4, 5]])])
 def test_bounded_strong_components(edges, limit, groups):
     found = as_dict(algorithms.bounded_strong_components(edges(DIRECTED_SEVEN), limit))
@@ -178,6 +192,13 @@ def test_louvain_levels(awkward):
     assert as_dict(algorithms.louvain_levels(awkward, 4, 3, weighted=True), keys=2) == expected
 
 
+def test_a_first_level_without_moves_ends_the_hierarchy(edges):
+    # The loops hold every vertex in place. Without them, each pair would merge.
+    graph = [(vertex, vertex, 1.0) for vertex in range(40)] + [(vertex, vertex + 1, 1.0) for vertex in range(0, 40, 2)]
+    expected = {(vertex, level): vertex for vertex in range(40) for level in (1, 2, 3)}
+    assert as_dict(algorithms.louvain_levels(edges(graph), 3), keys=2) == expected
+
+
 def test_community_measures(edges, table):
     membership = table("id bigint, community bigint", *grouped([1, 2, 3, 4], [5, 6, 7, 8]).items())
     found = as_dict(algorithms.community_measures(edges(BRIDGED_CLIQUES), membership))
@@ -194,20 +215,45 @@ def test_betweenness(awkward):
     assert as_dict(algorithms.betweenness(awkward, 3)) == close_to(brute_force.betweenness(unweighted(AWKWARD), 3))
 
 
-@pytest.mark.parametrize("pairs_per_edge", [2, 0.1], ids=["one hub", "many hubs"])
-def test_paths_through_hubs_are_counted_exactly_without_being_listed(edges, monkeypatch, pairs_per_edge):
-    monkeypatch.setattr(search, "HUB_PAIRS_PER_EDGE", pairs_per_edge)
+@pytest.mark.parametrize("hub_degree", [15, 4], ids=["one hub", "many hubs"])
+def test_paths_through_hubs_are_counted_exactly_without_being_listed(edges, monkeypatch, hub_degree):
+    monkeypatch.setattr(hubs, "HUB_DEGREE", hub_degree)
     expected = brute_force.betweenness(unweighted(AWKWARD), 4)
     assert as_dict(algorithms.betweenness(edges(AWKWARD), 4)) == close_to(expected)
     found = as_dict(algorithms.neighbourhood_counts(edges(AWKWARD), 3), keys=2)
     assert found == brute_force.neighbourhood_counts(AWKWARD, 3)
 
 
-def test_hubs_are_given_up_while_their_labels_are_of_too_many_kinds(edges, monkeypatch):
-    monkeypatch.setattr(search, "HUB_PAIRS_PER_EDGE", 0.1)
-    monkeypatch.setattr(import_module("edgeloom.algorithms.betweenness"), "_MAX_KINDS", 12)
-    expected = brute_force.betweenness(unweighted(AWKWARD), 3)
-    assert as_dict(algorithms.betweenness(edges(AWKWARD), 3)) == close_to(expected)
+@pytest.fixture
+def table_sizes(monkeypatch):
+    """The number of rows of each intermediate table that a run writes."""
+    sizes, materialize = [], iteration.GraphRun.materialize
+
+    def counting(run, frame):
+        table = materialize(run, frame)
+        sizes.append(sum(pq.read_metadata(name).num_rows for name in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(iteration.GraphRun, "materialize", counting)
+    return sizes
+
+
+def test_fifty_stars_cost_rows_in_proportion_to_their_leaves(spark, table_sizes):
+    stars = spark.range(50_000).selectExpr("id AS src", "-1 - id % 50 AS dst", "1D + id AS weight")
+    expected = dict.fromkeys(range(-50, 0), close_to(1000 * 999 / 2))
+    assert as_dict(algorithms.betweenness(stars, 5).where("betweenness > 0")) == expected
+    assert as_dict(algorithms.betweenness_by_length(stars, 5).where("betweenness > 0")) == expected
+    counts = algorithms.neighbourhood_counts(stars, 2).drop("id").distinct()
+    assert set(rows(counts)) == {(1, 1, 1), (1, 1000, 1000), (2, 1000, 1000)}
+    assert max(table_sizes) < 4 * 50_000
+
+
+def test_forty_large_baskets_cost_rows_in_proportion_to_their_items(spark, table_sizes):
+    # Each basket shares half of its thousand items with the next.
+    contents = spark.range(40_000).selectExpr("id DIV 1000 AS basket", "(id - id DIV 1000 * 500) % 20000 AS id")
+    ranks = algorithms.basket_pagerank(contents, 2).selectExpr("neighbours", "round(pagerank, 9)")
+    assert Counter(rows(ranks)) == {(1499, 1.0): 20_000}
+    assert max(table_sizes) <= 40_000
 
 
 def test_a_star_too_large_for_its_pairs_to_be_listed(spark):
@@ -220,11 +266,32 @@ def test_a_star_too_large_for_its_pairs_to_be_listed(spark):
 
 def test_sampled_betweenness_is_close_and_keeps_zeros(edges):
     exact = brute_force.betweenness(unweighted(AWKWARD), 4)
-    found = as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4, rate=0.5, enough=40))
+    found = as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4))
     assert 0 < sum(abs(found[vertex] - score) for vertex, score in exact.items()) < 0.4 * sum(exact.values())
     assert all(found[vertex] == 0 for vertex, score in exact.items() if score == 0)
 
 
+def test_the_sample_grows_until_large_neighbourhoods_keep_the_allowed_error(spark):
+    # All vertices of a circulant graph are alike, so one search gives the exact score of each.
+    size, strides = 3000, random.Random(1).sample(range(1, 1500), 45)
+    first = {sign * stride % size for stride in strides for sign in (1, -1)}
+    second = {(one + other) % size for one in first for other in first} - first - {0}
+    assert len(second) > 2000
+    graph = spark.range(size).select(F.col("id").alias("src"), F.explode(F.lit(strides)).alias("stride"))
+    found = algorithms.sampled_betweenness(graph.withColumn("dst", F.expr(f"(src + stride) % {size}")), 2)
+    errors = [abs(score / (len(second) / 2) - 1) for score in as_dict(found).values()]
+    assert 0.1 < sum(errors) / size < 0.4
+
+
+@pytest.mark.parametrize("task_links", [500_000, 1], ids=["in tasks", "by joins"])
+def test_twins_on_shortest_paths_are_folded_exactly(edges, task_links):
+    middles = [(end, middle, 1.0 + end) for middle in range(10, 15) for end in (0, 1)]
+    leaves = [(parent, 20 + 10 * parent + leaf, 1.0 + leaf) for parent in (0, 2) for leaf in range(4)]
+    graph = [*middles, *leaves, (0, 15, 2.0), (1, 15, 1.0), (1, 2, 1.0), (0, 2, 4.0), (7, 7, 1.0), (8, 8, 1.0)]
+    found = as_dict(algorithms.betweenness_by_length(edges(graph), 3, task_links))
+    assert found == close_to(brute_force.betweenness(graph, 3))
+
+
 def test_betweenness_by_length(awkward):
     assert as_dict(algorithms.betweenness_by_length(awkward, 3)) == close_to(brute_force.betweenness(AWKWARD, 3))
 
@@ -249,7 +316,7 @@ def test_estimated_reach_is_close_whatever_the_partitioning(edges, request):
     assert as_dict(algorithms.estimated_reach(edges(graph[::-1]), 3)) == found
 
 
-@pytest.mark.parametrize("block_items", [256, 20, 3], ids=["listed", "giants", "giants and blocks"])
+@pytest.mark.parametrize("block_items", [256, 20, 3], ids=["listed", "two large", "many large"])
 def test_basket_pagerank(table, block_items):
     draw = random.Random(5)
     baskets = [draw.choices(range(90), k=size) for size in [60, 40, *[6] * 20, *[2] * 10]] + [[99, 99]]
