@@ -6,6 +6,8 @@ value is invalid exactly if it is not null but its conversion is. Nothing is tri
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from edgeloom.functions.text import as_text
 # The accepted spellings. A time ends in an optional count of microseconds, after a colon.
 INTEGER = r"-?[0-9]+"
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+EXPONENT = r"[eE][-+]?[0-9]+"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9](?::[0-9]{1,6})?"
 BOOL = r"(?i:true|false)"
@@ -31,9 +34,12 @@ def to_integer(text: Column, width: T.DataType | str = "bigint") -> Column:
     return F.when(matches(text, INTEGER), text.try_cast(width))
 
 
-def to_decimal(text: Column, precision: T.DataType | str = "double") -> Column:
-    """An optional minus, digits, and optionally a point and more digits."""
-    return F.when(matches(text, DECIMAL), text.try_cast(precision))
+def to_decimal(text: Column, precision: T.DataType | str = "double", exponents: bool = False) -> Column:
+    """An optional minus, digits, and optionally a point and more digits. With `exponents`, also a finite 5.0E-4."""
+    number = text.try_cast(precision)
+    if exponents:
+        return F.when(matches(text, f"{DECIMAL}(?:{EXPONENT})?") & (F.abs(number) < math.inf), number)
+    return F.when(matches(text, DECIMAL), number)
 
 
 def to_bool(text: Column) -> Column:
@@ -70,7 +76,7 @@ def respell_time(text: Column) -> Column:
 _PARSERS = {"bool": to_bool, "date": to_date, "time": to_time, "datetime": to_datetime}
 
 
-def parse(text: Column, property_type: str) -> Column:
+def parse(text: Column, property_type: str, exponents: bool = False) -> Column:
     """Convert text to a property type. Text too long for a fixed string is invalid, never cut."""
     if is_string(property_type):
         limit = byte_limit(property_type)
@@ -78,14 +84,14 @@ def parse(text: Column, property_type: str) -> Column:
     if property_type in _PARSERS:
         return _PARSERS[property_type](text)
     stored = storage_type(property_type)
-    return to_integer(text, stored) if isinstance(stored, T.IntegralType) else to_decimal(text, stored)
+    return to_integer(text, stored) if isinstance(stored, T.IntegralType) else to_decimal(text, stored, exponents)
 
 
-def convert(value: Column, source_type: T.DataType, property_type: str) -> Column:
+def convert(value: Column, source_type: T.DataType, property_type: str, exponents: bool = False) -> Column:
     """Convert a value of any Spark type: directly where that is safe, otherwise by way of its text."""
     stored = storage_type(property_type)
     if isinstance(source_type, T.StringType):
-        return parse(value, property_type)
+        return parse(value, property_type, exponents)
     if source_type == stored:
         return value
     if isinstance(source_type, T.NumericType) and isinstance(stored, T.NumericType):
@@ -96,7 +102,7 @@ def convert(value: Column, source_type: T.DataType, property_type: str) -> Colum
             return value.cast(stored)
         if property_type == "timestamp":
             return _epoch_seconds(value, source_type)
-    return parse(as_text(value, source_type), property_type)
+    return parse(as_text(value, source_type), property_type, exponents)
 
 
 def _epoch_seconds(moment: Column, source_type: T.DataType) -> Column:

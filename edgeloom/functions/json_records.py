@@ -14,14 +14,19 @@ from edgeloom.model import REASON
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_UNFIT = "_unfit"
+
+# The numbers that the parser would reprint in its own way, and what precedes the next of them outside a string.
+_REPRINTED = r"-?[0-9]++[.eE][-+.eE0-9]*+|-0"
+_UP_TO_REPRINTED = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_REPRINTED})-?[0-9]++)*+)({_REPRINTED})'
 
 
 def decode_json(rows: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
     """Add the named fields of the JSON object in `column`, each as text.
 
-    Reading text keeps all 64 bits of an id and leaves it to the conversions to tell a bad value
-    from a missing one. Names match exactly and other fields are ignored. A row that is not
-    exactly one complete object gets the reason `malformed_record`.
+    A number keeps its own spelling, and so all its digits, and it is left to the conversions to
+    tell a bad value from a missing one. Names match exactly and other fields are ignored. A row
+    that is not exactly one complete object gets the reason `malformed_record`.
 
     On its own, `from_json` accepts cut-off objects, arrays and trailing text. So the text is
     parsed as the first element of an array whose second element carries the text's own hash:
@@ -33,8 +38,28 @@ def decode_json(rows: DataFrame, column: str, fields: Sequence[str]) -> DataFram
     text = field(column)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, _SEAL]]))
-    parsed = with_costly_columns(rows, {"_parsed": F.from_json(sealed, schema, _STANDARD_JSON)})
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*fields, _SEAL]])
+    # Only a record with such a number is parsed a second time, with those numbers in quotes.
+    quoted = F.when(text.rlike(rf":\s*+(?:{_REPRINTED})"), F.regexp_replace(text, _UP_TO_REPRINTED, '$1"$2"'))
+    parses = {
+        "_parsed": F.from_json(sealed, T.ArrayType(schema), _STANDARD_JSON),
+        "_as_spelt": F.from_json(quoted, schema),
+    }
     record = F.when(F.get("_parsed", 1)[_SEAL] == seal, F.get("_parsed", 0))
-    decoded = {name: record[name] for name in fields}
-    return parsed.withColumns({**decoded, REASON: F.when(record.isNull(), "malformed_record")}).drop("_parsed")
+
+    def value(name: str) -> Column:
+        is_scalar = F.col("_as_spelt").isNotNull() & ~F.substring(record[name], 1, 1).isin("{", "[")
+        return F.when(is_scalar, F.col("_as_spelt")[name]).otherwise(record[name])
+
+    decoded = {name: value(name) for name in fields} | {REASON: F.when(record.isNull(), "malformed_record")}
+    return with_costly_columns(rows, parses).withColumns(decoded).drop(*parses)
+
+
+def decode_typed_json(rows: DataFrame, column: str, schema: T.StructType) -> DataFrame:
+    """Add the fields of `schema`. A row that is no object, or has a value that does not fit, is `malformed_record`."""
+    with_faults = T.StructType(list(schema)).add(_UNFIT, "string")
+    parse = F.from_json(field(column), with_faults, {"columnNameOfCorruptRecord": _UNFIT})
+    record = F.col("_parsed")
+    reason = F.when(record.isNull() | record[_UNFIT].isNotNull(), "malformed_record")
+    decoded = {name: record[name] for name in schema.names} | {REASON: reason}
+    return with_costly_columns(rows, {"_parsed": parse}).withColumns(decoded).drop("_parsed")

@@ -60,7 +60,8 @@ def degrees_of_transfer_files(spark: SparkSession, path: str) -> DataFrame:
         "src": "payer",
         "dst": "payee",
     }
-    return run_algorithm(spark, {"source": source, "algorithm": "degreestatic", "sink": _files(spark, "text")})
+    sink, errors = _files(spark, "text"), new_folder(spark, "errors")
+    return run_algorithm(spark, {"source": source, "algorithm": "degreestatic", "sink": sink, "errors": errors})
 
 
 def pagerank_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 `{"type": "csv", "path": ...}` calls the reader of that type with the other entries as its
 arguments. Any source may also have `where`, a SQL condition on its records, and `distinct_on`,
-the columns in which copies of a record are equal.
+the columns in which copies of a record are equal. Neither hides a line that could not be decoded.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgeloom.model import REASON
 from edgeloom.runtime.settings import configured, split_choice
 from edgeloom.sources import database, files, streams, tables
 from edgeloom.sources.cells import assemble_rows
@@ -46,6 +48,7 @@ MESSAGE_READERS = {
     "pulsar": streams.read_pulsar,
     "message_files": streams.read_message_files,
 }
+JSON_READERS = ("json", *MESSAGE_READERS)
 STREAM_READERS = {**MESSAGE_READERS, "file_stream": streams.read_file_stream}
 _READERS = {
     **FILE_READERS,
@@ -71,8 +74,12 @@ def read_source(spark: SparkSession, config: SourceConfig, positions: bool = Fal
     kind, settings = split_choice("source", config, _READERS)
     condition, identity = settings.pop("where", None), settings.pop("distinct_on", None)
     records = configured(f"the {kind} source", _READERS[kind], settings, spark)
+    has_faults = kind == "json"
     if condition:
-        records = records.where(condition)
+        records = records.where(F.expr(condition) | F.col(REASON).isNotNull() if has_faults else condition)
     if positions and kind in FILE_READERS:
         records = files.with_position(records)
+    if identity and has_faults:
+        faulty_line = F.when(F.col(REASON).isNotNull(), F.col("_line"))
+        return records.withColumn("_fault", faulty_line).dropDuplicates([*identity, "_fault"]).drop("_fault")
     return records.dropDuplicates(list(identity)) if identity else records

@@ -20,13 +20,15 @@ def parse_edge_lines(
     separator: str = ",",
     weight_position: int | None = None,
     keep: Column | None = None,
+    exponents: bool = False,
 ) -> DataFrame:
     """Add `status`, `src`, `dst`, `weight` and `_reason` to every non-empty line.
 
     Lines are split without quoting or trimming. The first two fields are the ends, and the one at
     `weight_position`, from 0, is the weight; without a position it is 1. The status is the first
     that applies of too_few_fields, bad_id and bad_weight, which are also the reason; filtered, if
-    `keep` does not hold for the parsed edge; and ok. Only lines that are ok have an edge.
+    `keep` does not hold for the parsed edge; and ok. Only lines that are ok have an edge. A weight
+    may be spelt like 5.0E-4 only with `exponents`.
     """
     needed = 2 if weight_position is None else at_least("weight_position", weight_position, 2) + 1
     parts = F.split(field(column), re.escape(separator), needed + 1)
@@ -34,8 +36,10 @@ def parse_edge_lines(
     edge = {
         "src": to_integer(F.get("_parts", 0)),
         "dst": to_integer(F.get("_parts", 1)),
-        "weight": F.lit(DEFAULT_WEIGHT) if weight_position is None else to_decimal(F.get("_parts", weight_position)),
+        "weight": F.lit(DEFAULT_WEIGHT),
     }
+    if weight_position is not None:
+        edge["weight"] = to_decimal(F.get("_parts", weight_position), exponents=exponents)
     reason = (
         F.when(F.size("_parts") < needed, "too_few_fields")
         .when(F.col("src").isNull() | F.col("dst").isNull(), "bad_id")

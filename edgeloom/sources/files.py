@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeloom.functions.columns import with_costly_columns
-from edgeloom.functions.json_records import decode_json
+from edgeloom.functions.columns import field, with_costly_columns
+from edgeloom.functions.json_records import decode_json, decode_typed_json
 from edgeloom.model import POSITION
+from edgeloom.runtime.settings import find_column
 
 # Spark reads any CSV field that equals its null marker as null, by default even a quoted empty
 # one. With a marker that text does not hold, only bare empty fields are null.
@@ -53,13 +54,18 @@ def read_csv(
 ) -> DataFrame:
     """The records of CSV files, every field as text.
 
-    `fields` names the leading fields; missing ones are null and further ones are ignored. Without
-    it, names come from the header or are _c0, _c1 and so on. An empty `quote` turns quoting off.
+    With a `header`, `fields` chooses fields by name; a name that it lacks is refused, and a file
+    whose header differs from the others' fails the job. Without one, `fields` names the leading
+    fields, which are otherwise _c0, _c1 and so on. An empty `quote` turns quoting off.
     `multi_line` allows line breaks inside quotes, at the price of reading each file in one task.
     """
     if fields and not quote and not header:
         return _split_lines(spark, path, delimiter, fields)
     reader = csv_reader(spark, delimiter, header, quote, multi_line)
+    if header:
+        records = reader.csv(path, enforceSchema=False)
+        chosen = [field(find_column(path, records.schema, name).name).alias(name) for name in fields or []]
+        return records.select(*chosen) if chosen else records
     if fields:
         reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
     return reader.csv(path)
@@ -78,12 +84,15 @@ def read_json(
 ) -> DataFrame:
     """The records of JSON-lines files.
 
-    With `fields`, lines are decoded strictly (see `decode_json`) and kept as `_line`, which suits
-    untrusted feeds. Otherwise Spark's reader is used with `schema`, or infers one in an extra pass.
+    With `fields`, lines are decoded strictly to text (see `decode_json`), which suits untrusted
+    feeds. Otherwise blank lines are skipped and values get the types of `schema`, which is inferred
+    in an extra pass if need be. Either way a faulty line has a `_reason`, and is kept as `_line`.
     """
+    lines = spark.read.text(path).withColumnRenamed("value", "_line")
     if fields:
-        return decode_json(spark.read.text(path).withColumnRenamed("value", "_line"), "_line", fields)
-    return spark.read.json(path, schema=schema)
+        return decode_json(lines, "_line", fields)
+    types = T.StructType.fromDDL(schema) if schema else spark.read.json(path, mode="DROPMALFORMED").schema
+    return decode_typed_json(lines.where(F.col("_line").rlike(r"\S")), "_line", types)
 
 
 def read_text(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from decimal import Decimal
 from typing import Any
 from urllib.parse import unquote
 
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.errors import ConfigError
 from edgeloom.functions.columns import field, quote_name
+from edgeloom.functions.conversions import DECIMAL, EXPONENT
 from edgeloom.runtime.files import Folder, join_path
 
 _FOLDER_FORMATS = ("parquet", "orc", "csv", "json")
@@ -26,13 +29,24 @@ def run_sql(spark: SparkSession, sql: str, named: Mapping[str, DataFrame]) -> Da
     return spark.sql(f"WITH {views} SELECT * FROM (\n{query}\n)", **frames)
 
 
-def newest_partition(spark: SparkSession, path: str, column: str) -> str:
-    """The value, greatest as text, of a table's first partition column. Only folder names are read."""
-    folders = (name.partition("=") for name in Folder(spark, path).names())
-    values = [unquote(value) for name, _, value in folders if name == column and value != _NULL_PARTITION]
-    if not values:
+def newest_partition(spark: SparkSession, path: str, column: str) -> str | None:
+    """The greatest value of a table's first partition column, or None if the table is empty.
+
+    Only folder names are read. Values compare as numbers if all are, and otherwise as text in which
+    runs of digits are numbers, which puts dates and times in order.
+    """
+    table = Folder(spark, path)
+    folders = [name.partition("=") for name in table.names()]
+    if not table.exists() or (folders and all(name != column for name, _, _ in folders)):
         raise ConfigError(f"{path} has no partitions by {column}")
-    return max(values)
+    values = [unquote(value) for name, _, value in folders if name == column and value != _NULL_PARTITION]
+    if all(re.fullmatch(f"{DECIMAL}(?:{EXPONENT})?", value) for value in values):
+        return max(values, key=Decimal, default=None)
+    return max(values, key=_with_numbers)
+
+
+def _with_numbers(text: str) -> list[str | int]:
+    return [int(part) if place % 2 else part for place, part in enumerate(re.split("([0-9]+)", text))]
 
 
 def read_table(
@@ -43,11 +57,12 @@ def read_table(
     options: Mapping[str, Any] | None = None,
     partition: Mapping[str, Any] | None = None,
     sql: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """A table of the catalog or, given a `format`, of any data source that is installed.
 
     `partition` maps partition columns to the values to read, and `sql` is a query that refers to
-    the table by its `name`.
+    the table by its `name`. A `schema` lets a table be read that has no files to show one.
     """
     reader, partition = spark.read.options(**(options or {})), partition or {}
     folders = [f"{column}={value}" for column, value in partition.items()]
@@ -55,9 +70,9 @@ def read_table(
         table = reader.table(name)
     elif path and folders and format.lower() in _FOLDER_FORMATS and Folder(spark, path).exists(*folders):
         # Naming the folder saves listing the files of all other partitions.
-        table = reader.option("basePath", path).load(join_path(path, *folders), format)
+        table = reader.option("basePath", path).load(join_path(path, *folders), format, schema)
     else:
-        table = reader.load(path, format)
+        table = reader.load(path, format, schema)
     for column, value in partition.items():
         table = table.where(field(column) == value)
     return run_sql(spark, sql, {name.rpartition(".")[2]: table}) if sql else table

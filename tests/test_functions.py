@@ -150,6 +150,21 @@ def test_only_one_complete_json_object_is_a_record(table):
     assert as_dict(decoded) == expected
 
 
+def test_json_numbers_keep_their_spelling(table):
+    spelt = ["1.50", "0.0005", "12345678901234567890.5", "-1e+999", "-0", "-0.0", "7", '{"a":1.5}']
+    payloads = {f'{{"x": "\\"a: 1.0", "y": [2.50], "note" : {number} }}': number for number in spelt}
+    broken = ['{"note": 01.5}', "{1.5: 2.5}"]
+    decoded = decode_json(table("payload string", *zip([*payloads, *broken])), "payload", ["note"])
+    assert as_dict(decoded.where("_reason IS NULL").drop("_reason")) == payloads
+
+
+def test_exponents_convert_only_on_request_and_within_range(apply):
+    texts = ["1.0E-4", "-2e+3", "7", "1e39", "1e", "e5", "1.e5", "Infinity"]
+    assert apply(lambda text, _: parse(text, "double", exponents=True), texts) == [1e-4, -2000, 7, 1e39, *[None] * 4]
+    assert apply(lambda text, _: parse(text, "float", exponents=True), texts)[1:] == [-2000, 7, *[None] * 5]
+    assert apply(lambda text, _: parse(text, "double"), texts) == [None, None, 7, *[None] * 5]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.none() | st.binary(max_size=40)), st.integers(0, 3))
 def test_the_array_hash_equals_the_plain_one(keys, skipped):
