@@ -30,6 +30,8 @@ POSITION = "_position"
 ORDER = "_order"
 # How a row changes its label: one of the write modes.
 MODE = "_mode"
+# The order of the last insert or delete that went into a net change.
+DECIDED = "_decided"
 # Whether a stored change removes its key.
 DELETED = "_deleted"
 
@@ -71,7 +73,7 @@ class LabelSchema:
         self.name = folder_name("the label", self.name)
         self.id_type = checked_id_type(self.id_type)
         self.properties = {name: checked_type(declared) for name, declared in self.properties.items()}
-        taken = {*self.key, PART, REASON, ORDER, MODE, DELETED}
+        taken = {*self.key, PART, REASON, ORDER, MODE, DECIDED, DELETED}
         for name in self.properties:
             if name.lower() in taken:
                 raise ConfigError(f"{self.name} cannot have a property {name}: the name is taken")

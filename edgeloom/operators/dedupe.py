@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import field
-from edgeloom.model import MODE, ORDER
+from edgeloom.model import DECIDED, MODE, ORDER
 
 
 def _last_row(columns: Sequence[str], skipped: Sequence[str], order_by: Sequence[str]) -> Column:
@@ -35,8 +35,10 @@ def net_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     All changes supply the same columns, so the values are those of the last. Whether the row
     exists in the end is decided by the last insert or delete; if there is none, it is an update.
     """
-    decisive = F.max_by(MODE, F.when(F.col(MODE) != "update", F.col(ORDER)))
+    deciding = F.when(F.col(MODE) != "update", F.col(ORDER))
     folded = changes.groupBy(*key).agg(
-        _last_row(changes.columns, [*key, MODE], [ORDER]), F.coalesce(decisive, F.lit("update")).alias(MODE)
+        _last_row(changes.columns, [*key, MODE], [ORDER]),
+        F.coalesce(F.max_by(MODE, deciding), F.lit("update")).alias(MODE),
+        F.max(deciding).alias(DECIDED),
     )
-    return folded.select(*key, "_last.*", MODE)
+    return folded.select(*key, "_last.*", MODE, DECIDED)

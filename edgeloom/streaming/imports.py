@@ -1,7 +1,7 @@
 """Streaming imports that are exact whatever the order, lateness or repetition of their records.
 
 A label has two queries on the same source. One keeps, as Spark state, the net change per key, and
-writes the keys that a micro-batch touched to the sink. The other drops redelivered records,
+writes the keys that a micro-batch changed to the sink. The other drops redelivered records,
 quarantines the rejected ones and keeps the counters. Neither reads or rewrites the whole label,
 except that updates look up the properties that they keep.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgeloom.model import REASON
+from edgeloom.model import DECIDED, ORDER, REASON
 from edgeloom.operators.mapping import RecordMapper
 from edgeloom.runtime.files import Journal, join_path
 from edgeloom.runtime.lineage import materialize
@@ -37,15 +37,14 @@ def start_import(
     errors: ErrorFolder,
     trigger: Trigger,
 ) -> Iterator[StreamingQuery]:
-    """Start the two queries of a label. `write` gets the net change of each key that a micro-batch touched.
+    """Start the two queries of a label. `write` gets the net change of each key that a micro-batch changed.
 
     Messages are identified by topic, shard and offset, and other records by their `order_by`.
     """
     name = mapper.schema.name
     is_message = set(MESSAGE_IDENTITY) <= set(records.columns)
 
-    net_changes = mapper.one_per_key(mapper.rows(records))
-    yield start_query(net_changes, lambda changed, _: write(changed), progress_path(store, name, "rows"), trigger)
+    yield start_query(_news(mapper, records), lambda rows, _: write(rows), progress_path(store, name, "rows"), trigger)
 
     identity = MESSAGE_IDENTITY if is_message else mapper.mapping.order_by
     first_deliveries = mapper.check.flag(records).dropDuplicates(list(identity))
@@ -53,6 +52,19 @@ def start_import(
     yield start_query(first_deliveries, ledger.add, progress_path(store, name, "ledger"), trigger)
 
 
+def _news(mapper: RecordMapper, records: DataFrame) -> DataFrame:
+    """The net change of each key, whenever a record of the current micro-batch has a part in it.
+
+    Among equal records the one that arrived first wins. So neither a redelivered record nor one that
+    is already outdated reaches the sink, and no state is needed beyond the one row per key.
+    """
+    earliness = -F.unix_micros(F.current_timestamp())
+    rows = mapper.rows(records).withColumn(ORDER, F.col(ORDER).withField("_earliness", earliness))
+    net = mapper.one_per_key(rows)
+    parts = [F.col(name)["_earliness"] for name in (ORDER, DECIDED) if name in net.columns]
+    return net.where(earliness.isin(*parts)).drop(DECIDED)
+
+
 def progress_path(store: GraphStore, label: str, query: str) -> str:
     """Where a query that feeds a label keeps its progress: with the graph that it describes."""
     return join_path(store.path, "streams", label, query)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgeloom.algorithms import connected_components, degrees, vertices_of
 from edgeloom.algorithms.edges import undirected_pairs
 from edgeloom.functions.property_types import inferred_type
 from edgeloom.model import TAG, LabelSchema
-from edgeloom.runtime.lineage import materialize
+from edgeloom.runtime.lineage import materialize, measured
 from edgeloom.store.graph import GraphStore
 from edgeloom.store.label import StoredLabel
 from edgeloom.streaming.imports import progress_path
@@ -46,13 +47,18 @@ def merge_components(label: StoredLabel, new_edges: DataFrame) -> None:
     """Update a stored table of `(vid, cc)` with new edges. Doing it twice changes nothing.
 
     An earlier component is represented by its name alone, so the graph that is searched is only
-    as large as the new edges. Earlier vertices are rewritten only if their component is renamed.
+    as large as the new edges. Earlier vertices are rewritten only if their component is renamed,
+    and are not even searched if none is.
     """
     if not label.version:
         label.upsert(connected_components(new_edges).selectExpr("id AS vid", "component AS cc"))
         return
     known = label.read().select("vid", "cc")
-    ties = known.join(vertices_of(new_edges).toDF("vid"), "vid", "left_semi").toDF("src", "dst")
+    ties = materialize(known.join(vertices_of(new_edges).toDF("vid"), "vid", "left_semi").toDF("src", "dst"))
     merged = connected_components(new_edges.unionByName(ties)).select("id", "component")
-    renamed = known.join(materialize(merged.where("id != component").toDF("cc", "component")), "cc")
-    label.upsert(merged.union(renamed.select("vid", "component")).distinct().toDF("vid", "cc"))
+    changed = merged.join(vertices_of(ties), "id", "left_anti")
+    renames = merged.where("id != component").join(ties.selectExpr("dst AS id"), "id", "left_semi")
+    renames, measures = measured(materialize, renames.toDF("cc", "component"), renames=F.count("*"))
+    if measures["renames"]:
+        changed = changed.union(known.join(renames, "cc").select("vid", "component"))
+    label.upsert(changed.toDF("vid", "cc"))

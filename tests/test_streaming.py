@@ -11,7 +11,7 @@ from edgeloom.plans import stream_jobs
 from edgeloom.runtime.files import Folder, Journal
 from edgeloom.sinks.error_folder import ErrorFolder
 from edgeloom.sources.streams import MESSAGE_SCHEMA, read_file_stream
-from edgeloom.store import write_edges
+from edgeloom.store import delete_vertices, write_edges
 from edgeloom.streaming.imports import progress_path, stream_counters
 from edgeloom.streaming.measures import start_degrees
 from edgeloom.streaming.queries import Trigger, stream_session
@@ -55,6 +55,23 @@ def test_the_last_message_published_wins_and_each_counts_once(spark, store, land
     assert rows(ErrorFolder(spark, store.errors_path, "person").read().select("payload")) == [("ping",)]
 
 
+def test_a_redelivered_or_outdated_message_reaches_no_sink(spark, store, land, table, tmp_path):
+    def execute(statement):
+        with open(tmp_path / "sent.txt", "a") as sent:
+            return sent.write(f"{statement}\n") > 0
+
+    first = message(0, 5, '{"id": 1, "name": "new"}')
+    config = people_job(store, land(MESSAGE_SCHEMA, first))
+    config["tags"].append({**config["tags"][0], "name": "remote", "sink": {"type": "client", "execute": execute}})
+    run_import(spark, config)
+    delete_vertices(store, table("vid bigint", (1,)))
+    land(MESSAGE_SCHEMA, first, message(1, 2, '{"id": 1, "name": "old"}'), message(2, 2, '{"id": 2, "name": 1.50}'))
+    run_import(spark, config)
+    assert as_dict(store.tag("person").read()) == {2: "1.50"}
+    entries = [line.partition("VALUES ")[2] for line in (tmp_path / "sent.txt").read_text().splitlines()]
+    assert entries == ['1: ("new")', '2: ("1.50")']
+
+
 def test_a_crash_after_writing_applies_nothing_twice(spark, store, land, monkeypatch):
     config = people_job(store, land(MESSAGE_SCHEMA, message(0, 1, '{"id": 1, "name": "a"}'), message(1, 1, None)))
     append = Journal.append
