@@ -8,8 +8,9 @@
     }
 
 The source is any of `edgeloom.sources` with the names of its `src`, `dst` and optional `weight`
-fields, or `{"type": "store", "path": ..., "edge_types": [...], "weights": [...]}`. The sink is
-`csv`, `text`, `parquet`, or `store` with a `path` and a `tag`. Names match in any letter case.
+fields, or `{"type": "store", "path": ..., "edge_types": [...], "weights": [...]}`. Weights may
+be spelt like 5.0E-4 unless the source has `"exponents": false`. The sink is `csv`, `text`,
+`parquet`, or `store` with a `path` and a `tag`. Names match in any letter case.
 """
 
 from __future__ import annotations
@@ -63,9 +64,10 @@ def run_algorithm(spark: SparkSession, config: Section) -> DataFrame:
 
     records, check = _edge_records(spark, job.source)
     with temporary_tables(spark):
-        result = ALGORITHMS[name](check.accept(records, fail_on_fault=job.errors is None), **parameters)
-        if job.errors is not None:
-            ErrorFolder(spark, job.errors, "edges").quarantine(check.flag(records))
+        edges, flagged = check.split(records) if job.errors else (check.accept(records, fail_on_fault=True), None)
+        result = ALGORITHMS[name](edges, **parameters)
+        if job.errors:
+            ErrorFolder(spark, job.errors, "edges").quarantine(flagged)
         return _SINKS[sink](result, **settings)
 
 
@@ -82,6 +84,7 @@ def _read_stored_edges(
 def _edge_records(spark: SparkSession, source: Section) -> tuple[DataFrame, RecordCheck]:
     """The records, and the check that makes them integer `src` and `dst`, with `weight` if one is named."""
     settings = dict(source)
+    exponents = settings.pop("exponents", True)
     if str(settings.get("type")).lower() == "store":
         del settings["type"]
         src, dst, weight = "src", "dst", "weight" if settings.get("weights") else None
@@ -92,7 +95,7 @@ def _edge_records(spark: SparkSession, source: Section) -> tuple[DataFrame, Reco
 
     rules = [FieldRule(src, "src", "int64", required=True), FieldRule(dst, "dst", "int64", required=True)]
     if weight:
-        rules.append(FieldRule(weight, "weight", "double", default=DEFAULT_WEIGHT))
+        rules.append(FieldRule(weight, "weight", "double", default=DEFAULT_WEIGHT, exponents=exponents))
     return records, RecordCheck("the edge source", records.schema, rules)
 
 

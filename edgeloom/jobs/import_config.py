@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from edgeloom.errors import ConfigError
 from edgeloom.jobs.paging import Paging
-from edgeloom.model import DEFAULT_BATCH, EDGE_TYPE, TAG
+from edgeloom.model import DEFAULT_BATCH, EDGE_TYPE, TAG, WRITE_MODES
 from edgeloom.operators.mapping import GeoFields, KeyField, LabelMapping
-from edgeloom.runtime.settings import at_least, configured
-from edgeloom.sources import MESSAGE_READERS, source_type
+from edgeloom.runtime.settings import at_least, configured, one_of
+from edgeloom.sources import JSON_READERS, MESSAGE_READERS, source_type
 from edgeloom.sources.streams import MESSAGE_ORDER
 from edgeloom.streaming.queries import DEFAULT_INTERVAL_SECONDS
 
@@ -35,6 +35,8 @@ class LabelConfig:
         fields, properties: Paired lists of source fields and the properties that they feed. Blank
             fields are skipped, and without `properties` the names stay the same.
         types: Property types, for those that the stored label does not have yet.
+        exponents: Whether the text of a float or double may have an exponent, as in 5.0E-4. By
+            default it may only in JSON.
         order_by: Fields that order the records of one key, optionally with types; the last counts.
             By default files are ordered by position, and messages by time of publication.
         mode, mode_field: The write mode of all records, or the field that holds each one's.
@@ -43,7 +45,7 @@ class LabelConfig:
             stream, the partitions of its state.
         pages: Load in resumable pages; see `Paging`.
         repair: What is done to rejected records before they are retried: SQL expressions by
-            field, or a function of the DataFrame. Recovered records are written after the others.
+            field, or a function of the DataFrame. A recovered record never replaces a later one.
         interval_seconds: The time between the micro-batches of a stream.
     """
 
@@ -59,6 +61,7 @@ class LabelConfig:
     fields: Sequence[str] = ()
     properties: Sequence[str] | None = None
     types: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    exponents: bool | None = None
     order_by: Sequence[str] | Mapping[str, str] = ()
     mode: str = "insert"
     mode_field: str | None = None
@@ -86,6 +89,7 @@ class LabelConfig:
             mode=self.mode,
             mode_field=self.mode_field,
             batch=self.batch,
+            exponents=self.source_type in JSON_READERS if self.exponents is None else self.exponents,
         )
 
     def _natural_order(self) -> Sequence[str]:
@@ -120,8 +124,9 @@ class ImportConfig:
         graph: The `path` of the graph and, for a new one, its `id_type` and `partitions`.
         tags, edges: The labels to load; see `LabelConfig`.
         errors: The folder for rejected records, if not the graph's own.
-        retry: Whether to try the rejected records of all labels once more at the end. Those of a
-            label with a `repair` always are.
+        retry: Whether to try the rejected records and the refused statements of all labels once
+            more at the end. The records of a label with a `repair` always are.
+        reload_modes: The kinds of statement that a reload applies; any other fails again.
         until_caught_up: Whether streams stop once they have consumed what is there, instead of
             running for ever. The next run goes on from that point.
     """
@@ -131,9 +136,12 @@ class ImportConfig:
     edges: Sequence[Section] = ()
     errors: str | None = None
     retry: bool = False
+    reload_modes: Sequence[str] = WRITE_MODES
     until_caught_up: bool = False
 
     def __post_init__(self) -> None:
+        self.reload_modes = [one_of("write mode", mode, WRITE_MODES) for mode in self.reload_modes]
+        at_least("the number of reload_modes", len(self.reload_modes), 1)
         sections = [(TAG, section) for section in self.tags] + [(EDGE_TYPE, section) for section in self.edges]
         if not sections:
             raise ConfigError("an import needs at least one entry in tags or edges")

@@ -8,12 +8,12 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.errors import ConfigError
 from edgeloom.jobs.import_config import ImportConfig
-from edgeloom.jobs.import_sinks import StoreSink
+from edgeloom.jobs.import_sinks import ClientSink, StoreSink
 from edgeloom.jobs.label_load import LabelLoad
 from edgeloom.jobs.reload_job import reload_statements
 from edgeloom.operators.unions import union_all
@@ -36,9 +36,10 @@ def run_import(
 
     Returns one row per label: `label_name`, `rows_read`, `rows_accepted`, `rows_rejected`, the rows
     now `stored` and the `seconds` taken. The counters describe the first attempt, not the retry;
-    those of a stream cover its earlier runs too. With `dry_run` nothing is written, and the result
-    says per field how many values would not convert. With `reload`, the statements in that error
-    folder are replayed in place of the sources; see `reload_statements`.
+    those of a stream cover its earlier runs too. A label with a client also has `batches`, the
+    client's answers per write mode. With `dry_run` nothing is written, and the result says per field
+    how many values would not convert. With `reload`, the statements in that error folder are
+    replayed in place of the sources; see `reload_statements`.
     """
     job, store = _open(spark, config)
     if reload is not None:
@@ -49,7 +50,8 @@ def run_import(
     _check_streams(streams)
     if dry_run:
         return union_all(load.dry_run() for load in loads)
-    return union_all([*_load_tables(tables, job.retry), *_run_streams(streams, job.until_caught_up)])
+    reports = [*_load_tables(tables, job.retry), *_run_streams(streams, job.until_caught_up)]
+    return union_all(reports, fill_missing=True)
 
 
 def replay_rejected(spark: SparkSession, config: Mapping[str, Any]) -> DataFrame:
@@ -59,7 +61,7 @@ def replay_rejected(spark: SparkSession, config: Mapping[str, Any]) -> DataFrame
     for load in _plan(job, store):
         started = time.monotonic()
         reports.append(_report(load, load.replay(), time.monotonic() - started))
-    return union_all(reports)
+    return union_all(reports, fill_missing=True)
 
 
 def _open(spark: SparkSession, config: Mapping[str, Any]) -> tuple[ImportConfig, GraphStore]:
@@ -92,6 +94,8 @@ def _load_tables(loads: list[LabelLoad], retry: bool) -> list[DataFrame]:
         outcomes.append((load, tally, time.monotonic() - started))
         _log.info("%s: read %d records and rejected %d", load.config.name, tally.read, tally.rejected)
     for load, tally, _ in outcomes:
+        if retry and isinstance(load.sink, ClientSink):
+            load.sink.retry()
         if tally.rejected and (retry or load.config.repair):
             retried = load.replay(tally.folders)
             _log.info("%s: recovered %d of %d records", load.config.name, retried.accepted, retried.read)
@@ -117,9 +121,17 @@ def _report(load: LabelLoad, tally: Tally, seconds: float) -> DataFrame:
     """A label's row of counters. The stored rows are counted only if somebody asks for them."""
     label = load.store.find(load.config.kind, load.config.name) if isinstance(load.sink, StoreSink) else None
     counters = {"rows_read": tally.read, "rows_accepted": tally.accepted, "rows_rejected": tally.rejected}
-    return (label.read() if label else load.store.spark.range(0)).agg(
+    report = (label.read() if label else load.store.spark.range(0)).agg(
         F.lit(load.config.name).alias("label_name"),
         *(F.lit(count).cast("bigint").alias(name) for name, count in counters.items()),
         F.count("*").alias("stored"),
         F.lit(seconds).alias("seconds"),
     )
+    if not isinstance(load.sink, ClientSink):
+        return report
+    return report.withColumn("batches", F.array(*map(_as_struct, load.sink.counters())))
+
+
+def _as_struct(counters: Mapping[str, str | int]) -> Column:
+    types = {int: "bigint", str: "string"}
+    return F.struct(*(F.lit(value).cast(types[type(value)]).alias(name) for name, value in counters.items()))

@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import pkgutil
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.errors import ConfigError
+from edgeloom.functions.keys import partition_of
+from edgeloom.kernels.delivery import without_connection
+from edgeloom.model import MODE, ORDER, PART, WRITE_MODES
 from edgeloom.operators.mapping import RecordMapper
-from edgeloom.operators.numbering import BATCH_NO, with_batches
+from edgeloom.operators.numbering import with_batches
 from edgeloom.operators.statements import StatementFormat
+from edgeloom.operators.unions import union_all
 from edgeloom.runtime.files import Folder
 from edgeloom.runtime.lineage import materialize
 from edgeloom.runtime.settings import configured, split_choice
-from edgeloom.sinks.batches import deliver_batches
 from edgeloom.sinks.bulk import export_sorted
-from edgeloom.sinks.error_folder import ErrorFolder, run_name
+from edgeloom.sinks.client import FIRST_SENDING, RELOADING, Answers, Connect, Execute, send_statements
+from edgeloom.sinks.error_folder import REFUSED, REFUSED_AGAIN, ErrorFolder, Tally, run_name
 from edgeloom.store.graph import GraphStore
 from edgeloom.store.key_policies import resolve_ids
 from edgeloom.store.writer import apply_changes, write_rows
@@ -74,18 +80,37 @@ class BulkSink(LabelSink):
         return 0
 
 
-@dataclass
+@dataclass(kw_only=True)
 class _StatementSink(LabelSink):
-    """Renders one statement per batch of rows. Key policies are left to the server."""
+    """Renders one statement per batch of rows in the same write mode. Key policies are left to the server.
 
-    def __post_init__(self) -> None:
-        if self.mapper.mapping.mode_field:
-            raise ConfigError("statements are rendered for one write mode at a time")
+    With `fold`, each key has only its net change, so the statements can be executed in any order.
+    Without it every record is rendered, and each store partition is batched in the records' order.
+    """
+
+    fold: bool = True
+
+    @property
+    def modes(self) -> Sequence[str]:
+        """The write modes that the label's rows can have."""
+        return WRITE_MODES if self.mapper.mapping.mode_field else [self.mapper.mapping.mode]
 
     def _statements(self, rows: DataFrame) -> DataFrame:
-        mapper = self.mapper
-        batched = with_batches(mapper.one_per_key(rows), mapper.schema.key, mapper.mapping.batch)
-        return StatementFormat(mapper.schema, mapper.mapping.mode, mapper.policies).render(batched)
+        mapper, modes, lane = self.mapper, self.modes, F.lit(0)
+        if self.fold:
+            rows = mapper.one_per_key(rows)
+        else:
+            first_id = mapper.schema.key[0]
+            id_type = "string" if first_id in mapper.policies else self.store.id_type
+            lane = partition_of(F.col(first_id), self.store.partitions, id_type) * len(modes)
+        if mapper.mapping.mode_field:
+            lane += F.array_position(F.lit(list(modes)), F.col(MODE)).cast("int") - 1
+        # Every pair of a partition and a mode is a lane, and all lanes are numbered in one pass.
+        order_by = mapper.schema.key if self.fold else [ORDER]
+        batched = with_batches(rows.withColumn(PART, lane), order_by, mapper.mapping.batch, per_partition=True)
+        formats = [StatementFormat(mapper.schema, mode, mapper.policies) for mode in modes]
+        lines = (own.render(batched.where(F.col(PART) % len(modes) == place)) for place, own in enumerate(formats))
+        return union_all(lines).select("stmt_text")
 
 
 @dataclass
@@ -95,27 +120,71 @@ class StatementFileSink(_StatementSink):
     path: str
 
     def write(self, rows: DataFrame) -> int:
-        Folder(self.store.spark, self.path).publish(run_name(), self._statements(rows).select("stmt_text").write.text)
+        Folder(self.store.spark, self.path).publish(run_name(), self._statements(rows).write.text)
         return 0
 
 
 @dataclass
 class ClientSink(_StatementSink):
-    """Has the executors pass each statement to `execute`, a function or its `module:name`.
+    """Has the executors pass each statement to a client; see `edgeloom.sinks.client`.
 
-    Statements for which it returns false are kept as text in the stage `statements` of the error
-    folder, from where a reload job can replay them.
+    Give `connect`, or just `execute` if there is nothing to open. Either is a function or its
+    `module:name`. Refused statements are kept as text in the stage `statements` of the error folder,
+    and those that a reload fails to deliver in `reload_statements`.
     """
 
-    execute: str | Callable[[str], bool]
+    execute: str | Execute | None = None
+    connect: str | Connect | None = None
+
+    def __post_init__(self) -> None:
+        if (self.execute is None) == (self.connect is None):
+            raise ConfigError("the client sink needs exactly one of execute and connect")
+        given = self.connect or self.execute
+        function = pkgutil.resolve_name(given) if isinstance(given, str) else given
+        self._connect = function if self.connect else partial(without_connection, function)
+        self._refused_runs: list[str] = []
+        self._answers = {FIRST_SENDING: Counter(), RELOADING: Counter()}
 
     def write(self, rows: DataFrame) -> int:
-        execute = pkgutil.resolve_name(self.execute) if isinstance(self.execute, str) else self.execute
-        statements = self._statements(rows).withColumnRenamed(BATCH_NO, "number")
-        delivery = deliver_batches(statements, ["number"], lambda one, _: execute(one["stmt_text"][0].as_py()), 1)
-        if not self.errors.quarantine(delivery.flagged, "statements", line="stmt_text").rejected:
-            return 0
-        return delivery.receipts.where("NOT delivered").agg(F.sum("row_count")).first()[0]
+        answers = self._send(self._statements(rows), FIRST_SENDING)
+        return sum(answers[mode, False, "rows"] for mode in self.modes)
+
+    def reload(self, statements: DataFrame) -> Tally:
+        """Send lines of statements once more, unchanged."""
+        answers = self._send(statements, RELOADING)
+        batches = [(taken, count) for (_, taken, unit), count in answers.items() if unit == "batches"]
+        return Tally(sum(count for _, count in batches), sum(count for taken, count in batches if not taken))
+
+    def retry(self) -> None:
+        """Reload the statements that were refused since this sink was opened or last retried."""
+        runs, self._refused_runs = self._refused_runs, []
+        if runs:
+            self.reload(self.store.spark.read.text(runs))
+
+    def counters(self) -> list[dict[str, str | int]]:
+        """For each write mode, what the client answered at first and to reloads."""
+        first, again = self._answers[FIRST_SENDING], self._answers[RELOADING]
+        return [
+            {
+                "write_mode": mode,
+                "rows_sent": first[mode, True, "rows"] + first[mode, False, "rows"],
+                "batches_succeeded": first[mode, True, "batches"],
+                "batches_failed": first[mode, False, "batches"],
+                "reload_succeeded": again[mode, True, "batches"],
+                "reload_failed": again[mode, False, "batches"],
+                "rows_delivered": first[mode, True, "rows"] + again[mode, True, "rows"],
+            }
+            for mode in self.modes
+        ]
+
+    def _send(self, statements: DataFrame, attempt: int) -> Answers:
+        flagged, answers = send_statements(statements, self._connect, attempt)
+        self._answers[attempt] += answers
+        if not all(taken for _, taken, _ in answers):
+            is_first = attempt == FIRST_SENDING
+            refused = self.errors.quarantine(flagged, REFUSED if is_first else REFUSED_AGAIN, line="refused")
+            self._refused_runs += refused.folders if is_first else ()
+        return answers
 
 
 _SINKS = {"store": StoreSink, "bulk": BulkSink, "statements": StatementFileSink, "client": ClientSink}

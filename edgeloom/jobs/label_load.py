@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,12 +16,12 @@ from edgeloom.errors import ConfigError
 from edgeloom.jobs.import_config import LabelConfig
 from edgeloom.jobs.import_sinks import BulkSink, open_sink
 from edgeloom.jobs.paging import OFFSET, PAGE, load_in_pages
-from edgeloom.model import REASON, LabelSchema
+from edgeloom.model import ORDER, REASON, LabelSchema
 from edgeloom.operators.mapping import RecordMapper
 from edgeloom.runtime.lineage import materialize, temporary_tables
-from edgeloom.runtime.session import small_table
-from edgeloom.sinks.error_folder import REJECTED, RELOAD, ErrorFolder, Tally
-from edgeloom.sources import FILE_READERS, STREAM_READERS, read_source
+from edgeloom.runtime.session import side_by_side, small_table
+from edgeloom.sinks.error_folder import ACCEPTED, REJECTED, RELOAD, ErrorFolder, Tally
+from edgeloom.sources import STREAM_READERS, read_source
 from edgeloom.store.graph import GraphStore
 from edgeloom.streaming.queries import stream_session
 
@@ -66,23 +70,32 @@ class LabelLoad:
         with temporary_tables(self.store.spark):
             if self.config.paging:
                 return load_in_pages(self.records, self.config.paging, self.config.name, self._load)
-            # Rejected and accepted records are two passes. Files can simply be read twice; a database
-            # might change in between and a query would be computed twice, so those are landed first.
-            rereadable = self.config.source_type in FILE_READERS and "distinct_on" not in self.config.source
-            return self._load(self.records if rereadable else materialize(self.records))
+            return self._load(self.records)
 
     def replay(self, folders: Sequence[str] | None = None) -> Tally:
-        """Repair the quarantined records of these folders, or of all runs, and load those that now pass.
+        """Repair the quarantined records of these folders, or all that are waiting, and load those that now pass.
 
-        The others go to the stage `reload` of the error folder.
+        A record is not written if the run that rejected it accepted a later one for its key. Those
+        that fail again go to the stage `reload` of the error folder, and wait there for a different
+        repair. So a second replay finds nothing to do.
         """
+        attempt = _fingerprint([self.config.repair, self.mapper.schema.properties, self.config.mapping.exponents])
+        if folders is None:
+            retried = self.errors.waiting(RELOAD)
+            folders = self.errors.waiting(REJECTED) + [run for run in retried if f"/{attempt}-" not in run]
+        if not folders:
+            return Tally()
         with temporary_tables(self.store.spark):
-            return self._load(self.repaired(folders), stage=RELOAD)
+            rows, flagged = self.mapper.split(self.repaired(folders))
+            tally = self.errors.quarantine(flagged, RELOAD, f"{attempt}-{_fingerprint(folders)}")
+            if tally.accepted:
+                tally += Tally(rejected=self.sink.write(self._not_outdated(rows)))
+        self.errors.mark_replayed(folders)
+        return tally
 
     def repaired(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The quarantined records, read back. The label's repair, if it has one, also clears their reasons."""
-        records = self.store.spark.read.parquet(*folders) if folders else self.errors.read()
-        repair = self.config.repair
+        records, repair = self.errors.read(runs=folders), self.config.repair
         if repair is None:
             return records
         if callable(repair):
@@ -91,10 +104,36 @@ class LabelLoad:
             records = records.withColumns({name: F.expr(sql) for name, sql in repair.items()})
         return records.withColumn(REASON, F.lit(None).cast("string"))
 
-    def _load(self, records: DataFrame, run: str | None = None, stage: str = REJECTED) -> Tally:
-        tally = self.errors.quarantine(self.mapper.check.flag(records), stage, run)
-        if stage == RELOAD and not tally.accepted:
-            return tally
+    def _load(self, records: DataFrame, run: str | None = None) -> Tally:
         if self.config.partitions:
             records = records.repartition(self.config.partitions)
-        return tally + Tally(rejected=self.sink.write(self.mapper.rows(records)))
+        rows, flagged = self.mapper.split(records)
+
+        def set_aside() -> Tally:
+            tally = self.errors.quarantine(flagged, run=run)
+            # The store keeps no order, so a later replay needs this list to know what it must not overwrite.
+            if tally.rejected or self.config.paging:
+                self.errors.keep(self._versions(rows), ACCEPTED, run)
+            return tally
+
+        tally, refused = side_by_side(self.store.spark, set_aside, lambda: self.sink.write(rows))
+        return tally + Tally(rejected=refused)
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.mapper.schema.key, ORDER)
+
+    def _not_outdated(self, rows: DataFrame) -> DataFrame:
+        """The recovered rows for whose key no later record has been accepted."""
+        key, runs = self.mapper.schema.key, self.errors.runs(ACCEPTED, like=self._versions(rows))
+        if runs:
+            rivals = self.errors.read(runs=runs).join(rows.select(*key), key, "left_semi")
+            latest = materialize(rivals.groupBy(*key).agg(F.max(ORDER).alias("_latest")))
+            rows = rows.join(latest, key, "left").where(f"_latest IS NULL OR _latest <= {ORDER}").drop("_latest")
+        self.errors.keep(self._versions(rows), ACCEPTED)
+        return rows
+
+
+def _fingerprint(settings: Any) -> str:
+    """A short name for some settings, which may include functions."""
+    spelt = json.dumps(settings, sort_keys=True, default=lambda function: cloudpickle.dumps(function).hex())
+    return hashlib.sha256(spelt.encode()).hexdigest()[:16]

@@ -1,67 +1,151 @@
-"""Replaying the insert statements that an earlier import left in its error files."""
+"""Replaying the statements that an earlier import left in its error files."""
 
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeloom.errors import ConfigError
 from edgeloom.jobs.import_config import ImportConfig, LabelConfig
-from edgeloom.jobs.import_sinks import LabelSink, open_sink
-from edgeloom.model import POSITION, REASON
+from edgeloom.jobs.import_sinks import ClientSink, LabelSink, StoreSink, open_sink
+from edgeloom.model import MODE, ORDER, POSITION, REASON
 from edgeloom.operators.mapping import RecordMapper
-from edgeloom.operators.statements import InsertParser, StatementFormat
+from edgeloom.operators.statements import STATEMENT, StatementFormat, StatementParser
 from edgeloom.operators.unions import union_all
-from edgeloom.runtime.lineage import temporary_tables
-from edgeloom.runtime.session import small_table
-from edgeloom.sinks.error_folder import RELOAD, ErrorFolder
+from edgeloom.runtime.lineage import materialize, temporary_tables
+from edgeloom.runtime.session import side_by_side, small_table
+from edgeloom.sinks.error_folder import OUTCOMES, RELOAD, ErrorFolder, Tally
 from edgeloom.sources import read_source
 from edgeloom.sources.files import with_position
 from edgeloom.store.graph import GraphStore
+from edgeloom.store.key_policies import resolve_ids
 
 
 def reload_statements(store: GraphStore, config: ImportConfig, folder: str, dry_run: bool = False) -> DataFrame:
-    """Apply the statements in the text files below `folder`; return one row, `(succeeded, failed)`.
+    """Apply the lines of the text files below `folder`; return one row that counts them, `(succeeded, failed)`.
 
-    A line applies only if it is an insert for a configured label, with just that label's
-    properties, and sound from end to end. For each key the last entry counts, by file name, line
-    and place in the line. All other lines go, unchanged, to `statements/reload` in the error folder.
+    A line applies only if it inserts, updates or deletes rows of a configured label, with just that
+    label's properties, and is sound from end to end. Lines take effect in the order of file name,
+    line and place in the line. An update fails if its key is absent at that moment. What fails goes,
+    unchanged, to `statements/reload` in the error folder. If updates are among the modes, the stage
+    `outcomes` of each stored label counts the entries that succeeded and failed for each key.
+
+    The lines of a label with a client are not parsed, but passed on as they are.
     """
-    errors_path = config.errors or store.errors_path
-    sinks = [_sink_for_entries(store, label, errors_path) for label in config.labels]
-    parsers = [InsertParser(StatementFormat(sink.mapper.schema, "insert", sink.mapper.policies)) for sink in sinks]
-    if len({parser.head for parser in parsers}) < len(parsers):
+    spark, errors_path = store.spark, config.errors or store.errors_path
+    labels = [_LabelReload(store, label, errors_path, config.reload_modes) for label in config.labels]
+    if len({StatementFormat(label.sink.mapper.schema).head for label in labels}) < len(labels):
         raise ConfigError("a reload needs each label only once with the same properties")
 
-    lines = with_position(store.spark.read.text(folder, recursiveFileLookup=True))
-    checked = [parser.check(lines, "value") for parser in parsers]
+    lines, tally = with_position(spark.read.text(folder, recursiveFileLookup=True)), Tally()
+    with temporary_tables(spark):
+        for label in [label for label in labels if isinstance(label.sink, ClientSink) and not dry_run]:
+            tally += label.sink.reload(lines.where(label.claims).select("value"))
+            lines = lines.where(~label.claims)
+            labels.remove(label)
+        flagged = _flagged_lines(lines, labels)
+        if dry_run:
+            tally += Tally(*flagged.agg(F.count("*"), F.count(REASON)).first())
+        else:
+            tally += ErrorFolder(spark, errors_path, "statements").quarantine(flagged, RELOAD, line="value")
+            for label in labels:
+                label.apply()
+    return small_table(spark, [(tally.accepted, tally.rejected)], "succeeded bigint, failed bigint")
+
+
+def _flagged_lines(lines: DataFrame, labels: Sequence[_LabelReload]) -> DataFrame:
+    """One row per line, in order. A line that no label can apply whole has a `_reason`, and its `value` to keep."""
     unknown = lines.withColumn(REASON, F.lit("unknown_statement"))
-    for parser in parsers:
-        unknown = unknown.where(~F.col("value").startswith(parser.head))
-    flagged = union_all(part.select("value", REASON) for part in [*checked, unknown])
-    if dry_run:
-        return flagged.agg(F.count_if(F.col(REASON).isNull()).alias("succeeded"), F.count(REASON).alias("failed"))
+    for label in labels:
+        unknown = unknown.where(~label.claims)
+    verdicts = union_all([unknown, *(label.judge(lines) for label in labels)])
+    # Several labels can claim a line: a delete of vertices names no tag. Null, for no fault, is the least reason.
+    mildest = materialize(verdicts.groupBy(POSITION).agg(F.min(F.struct(REASON, "value")).alias("verdict")))
+    is_faulty = F.col("verdict")[REASON].isNotNull()
+    faulty = mildest.where(is_faulty).repartitionByRange(POSITION).sortWithinPartitions(POSITION)
+    return faulty.union(mildest.where(~is_faulty)).select("verdict.*")
+
+
+class _LabelReload:
+    """One label's part in a reload: first `judge` the lines, then `apply` them."""
+
+    def __init__(self, store: GraphStore, label: LabelConfig, errors_path: str, modes: Sequence[str]):
+        self.sink = _sink_for_entries(store, label, errors_path, modes)
+        mapper = self.sink.mapper
+        self._parsers = [StatementParser(StatementFormat(mapper.schema, mode, mapper.policies)) for mode in modes]
+        self.claims = F.lit(True).isin(*(F.col("value").startswith(parser.opening) for parser in self._parsers))
+        self._changes: DataFrame | None = None
+        self._outcomes: DataFrame | None = None
+
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """`(_position, _reason, value)` for the lines that this label claims. Only a faulty one has a value."""
+        faulty_text = F.when(F.col(REASON).isNotNull(), F.col("value"))
+        checks = [parser.check(lines, "value").withColumn("value", faulty_text) for parser in self._parsers]
+        checked = side_by_side(lines.sparkSession, *(partial(materialize, check) for check in checks))
+        verdicts = union_all(part.select(POSITION, REASON, "value") for part in checked)
+        entries = (p.rows(part, POSITION).withColumn(MODE, F.lit(p.mode)) for p, part in zip(self._parsers, checked))
+        self._changes = union_all(entries, fill_missing=True)
+        if STATEMENT not in self._changes.columns or not isinstance(self.sink, StoreSink):
+            return verdicts
+
+        self._outcomes = materialize(_with_failures(self.sink, self._changes))
+        failed = self._outcomes.where("failed").groupBy(F.col(ORDER)[POSITION].alias(POSITION))
+        texts = F.sort_array(F.collect_list(F.struct(ORDER, STATEMENT)))[STATEMENT]
+        verdicts = verdicts.join(failed.agg(F.array_join(texts, ";").alias("updates")), POSITION, "left")
+        reason = F.coalesce(REASON, F.when(F.col("updates").isNotNull(), "unknown_key"))
+        return verdicts.select(POSITION, reason.alias(REASON), F.coalesce("value", "updates").alias("value"))
+
+    def apply(self) -> None:
+        """Write the entries of the sound lines."""
+        self.sink.write(self._changes.drop(STATEMENT))
+        if self._outcomes is not None:
+            counts = [F.expr("count_if(NOT failed) AS succeeded"), F.expr("count_if(failed) AS failed")]
+            self.sink.errors.keep(self._outcomes.groupBy(*self.sink.mapper.schema.key).agg(*counts), OUTCOMES)
+
+
+def _with_failures(sink: LabelSink, changes: DataFrame) -> DataFrame:
+    """Each change's key, order and statement, and whether it is an update that `failed` for want of its key.
+
+    A key's changes are ordered only within each split of a file, so a busy key is spread over many
+    tasks. Whether the key exists when a split begins follows from one summary row per split.
+    """
+    schema, key = sink.mapper.schema, sink.mapper.schema.key
+    split, leaves = F.col(ORDER)[POSITION].dropFields("place"), F.nullif(MODE, F.lit("update")) == "insert"
+    changes = resolve_ids(sink.store, changes, sink.mapper.policies)
+    changes = changes.select(*key, ORDER, STATEMENT, split.alias("split"), leaves.alias("exists"))
+
+    deciding = F.when(F.col("exists").isNotNull(), F.col(ORDER))
+    splits = changes.groupBy(*key, "split").agg(F.max_by("exists", deciding).alias("exists"))
+    if stored := sink.store.find(schema.kind, schema.name):
+        # What is stored comes first, as a split without a name.
+        named = stored.read().join(splits, key, "left_semi").select(*key, F.lit(True).alias("exists"))
+        splits = splits.unionByName(named, allowMissingColumns=True)
+
+    def before(order: str, *group: str) -> Column:
+        earlier = Window.partitionBy(*key, *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("exists", ignorenulls=True).over(earlier)
 
-    tally = ErrorFolder(store.spark, errors_path, "statements").quarantine(flagged, RELOAD, line="value")
-    with temporary_tables(store.spark):
-        for sink, parser, part in zip(sinks, parsers, checked):
-            sink.write(parser.rows(part, POSITION))
-    return small_table(store.spark, [(tally.accepted, tally.rejected)], "succeeded bigint, failed bigint")
+    openings = splits.select(*key, "split", before("split").alias("existed"))
+    is_there = F.coalesce(before(ORDER, "split"), "existed", F.lit(False))
+    failed = (F.col("exists").isNull() & ~is_there).alias("failed")
+    return changes.join(openings, [*key, "split"]).select(*key, ORDER, STATEMENT, failed)
 
 
-def _sink_for_entries(store: GraphStore, label: LabelConfig, errors_path: str) -> LabelSink:
+def _sink_for_entries(store: GraphStore, label: LabelConfig, errors_path: str, modes: Sequence[str]) -> LabelSink:
     """The label's sink. Its source is opened only if some property type is neither stored nor declared."""
-    stored = store.schema(label.kind, label.name)
-    mapping = dataclasses.replace(label.mapping, order_by=(), mode="insert", mode_field=None)
+    stored, mode_field = store.schema(label.kind, label.name), None if list(modes) == ["insert"] else MODE
+    mapping = dataclasses.replace(label.mapping, order_by=[ORDER], mode="insert", mode_field=mode_field)
     untyped = sorted(set(mapping.properties) - set(mapping.known_types(stored)))
     if not untyped:
         fields = T.StructType([T.StructField(name, T.StringType()) for name in mapping.source_fields])
     elif label.source:
-        fields = read_source(store.spark, label.source).schema
+        fields = T.StructType(list(read_source(store.spark, label.source).schema))
     else:
         raise ConfigError(f"declare the type of {', '.join(untyped)} to reload {label.name}")
-    mapper = RecordMapper(mapping, fields, store.id_type, stored)
+    mapper = RecordMapper(mapping, fields.add(ORDER, "string").add(MODE, "string"), store.id_type, stored)
     return open_sink(label.sink, store, mapper, ErrorFolder(store.spark, errors_path, label.name))

@@ -1,6 +1,7 @@
-"""Handing one batch to a sink, and isolating the rows that it will not take."""
+"""Handing batches of rows to a sink, and statements to a client."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -26,3 +27,20 @@ def deliver(batch: pa.Table, sink: Callable[[pa.RecordBatch, str], bool], column
             pending += [(middle, stop), (start, middle)]
     taken = np.full(len(batch), offers == 1 and delivered.all())
     return batch.append_column("delivered", pa.array(delivered)).append_column("batch_taken", pa.array(taken))
+
+
+def without_connection(execute: Callable[[str], bool], attempt: int) -> AbstractContextManager:
+    """A client that has nothing to open or close."""
+    return nullcontext(execute)
+
+
+def execute_statements(
+    batches: Iterator[pa.RecordBatch], connect: Callable[[int], AbstractContextManager], attempt: int
+) -> Iterator[pa.RecordBatch]:
+    """Add whether the client has `taken` each `stmt_text`. It is opened for the task's first statement, if any."""
+    with ExitStack() as opened:
+        execute = None
+        for batch in filter(len, batches):
+            execute = execute or opened.enter_context(connect(attempt))
+            taken = [bool(execute(text.as_py())) for text in batch["stmt_text"]]
+            yield batch.append_column("taken", pa.array(taken))

@@ -56,7 +56,8 @@ class LabelMapping:
     each property to its source field. Of the records for one key, the greatest in `order_by`
     counts; to compare text as something else, map each of those fields to a property type. All
     records are written in `mode`, unless `mode_field` names a field that holds each one's. `batch`
-    is the most rows in one statement; the store takes any number of rows at once.
+    is the most rows in one statement; the store takes any number of rows at once. With `exponents`,
+    floats and doubles may be spelt like 5.0E-4.
     """
 
     kind: str
@@ -70,6 +71,7 @@ class LabelMapping:
     mode: str = "insert"
     mode_field: str | None = None
     batch: int = DEFAULT_BATCH
+    exponents: bool = False
 
     def __post_init__(self) -> None:
         self.mode = one_of("write mode", self.mode, WRITE_MODES)
@@ -117,7 +119,8 @@ class RecordMapper:
         ]
         if mapping.rank:
             rules.append(FieldRule(mapping.rank, RANK, "int64", default=0))
-        rules += [FieldRule(mapping.properties[name], name, declared) for name, declared in types.items()]
+        for name, declared in types.items():
+            rules.append(FieldRule(mapping.properties[name], name, declared, exponents=mapping.exponents))
         self._carried, reasons = self._derived_columns()
         self.check = RecordCheck(self._what, source, rules, reasons)
 
@@ -135,7 +138,9 @@ class RecordMapper:
     def _field(self, name: str, property_type: str | None = None) -> Column:
         column = find_column(self._what, self._source, name)
         value = field(column.name)
-        return convert(value, column.dataType, checked_type(property_type)) if property_type else value
+        if not property_type:
+            return value
+        return convert(value, column.dataType, checked_type(property_type), self.mapping.exponents)
 
     def _derived_columns(self) -> tuple[list[Column], list[Column]]:
         """The columns that accompany the converted fields, and the reasons that they can give."""
@@ -161,7 +166,14 @@ class RecordMapper:
 
         Keys under a policy are still text. Nothing is shuffled, so the records may be a stream.
         """
-        rows = self.check.accept(records, *self._carried)
+        return self._from_cells(self.check.accept(records, *self._carried))
+
+    def split(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `rows`, and the records flagged for an error folder, from a single pass that is made now."""
+        sound, flagged = self.check.split(records, *self._carried)
+        return self._from_cells(sound), flagged
+
+    def _from_cells(self, rows: DataFrame) -> DataFrame:
         if self.mapping.geo:
             cells = F.inline(enclosing_cells(F.col("_leaf"), self.mapping.geo.levels))
             rows = rows.select("*", cells).withColumnRenamed("cell", "src").drop("_leaf")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,12 @@ from edgeloom.runtime.settings import one_of
 # What stands between the entries of one statement, by write mode.
 _SEPARATORS = {"insert": ", ", "update": ";", "delete": ","}
 # One literal of a list that is known to be well formed: everything up to a comma outside quotes.
-_VALUE = rf'(?:, )?((?:{STRING_LITERAL}|[^",]++)++)'
+_VALUE = rf'((?:{STRING_LITERAL}|[^",]++)++)'
+_NAME = "(?:`[^`]*+`)++"
+_LISTED_VALUE = f"(?:, )?{_VALUE}"
+_ASSIGNED_VALUE = f"{_NAME}={_VALUE}"
+
+STATEMENT = "_statement"
 
 
 class StatementFormat:
@@ -48,6 +54,11 @@ class StatementFormat:
             return "DELETE VERTEX " if self.schema.kind == TAG else f"DELETE EDGE {label} "
         return ""
 
+    @property
+    def opening(self) -> str:
+        """The text before the first key."""
+        return self.head or f"UPDATE {self._noun} ON {quote_name(self.schema.name)} "
+
     def entry(self, rows: DataFrame) -> Column:
         """Each row's part of a statement. For an update, that is a whole statement."""
 
@@ -61,8 +72,7 @@ class StatementFormat:
             return F.concat(key, enclosed(": (", F.concat_ws(", ", *map(text, self.schema.properties)), ")"))
         if self.mode == "update":
             settings = [F.concat(F.lit(f"{quote_name(name)}="), text(name)) for name in self.schema.properties]
-            target = enclosed(f"UPDATE {self._noun} ON {quote_name(self.schema.name)} ", key, " SET ")
-            return F.concat(target, F.concat_ws(",", *settings))
+            return F.concat(enclosed(self.opening, key, " SET "), F.concat_ws(",", *settings))
         return key
 
     def render(self, batched: DataFrame) -> DataFrame:
@@ -74,28 +84,46 @@ class StatementFormat:
         return entries.groupBy(*batch).agg(F.count("*").cast("int").alias("row_count"), statement.alias("stmt_text"))
 
 
-class InsertParser:
-    """Reads the rows back out of the insert statements of one format, without a shuffle."""
+def statement_mode(text: Column) -> Column:
+    """The write mode that a line of statements begins with, or null."""
+    return F.nullif(F.lower(F.regexp_extract(text, f"(?i)^({'|'.join(WRITE_MODES)}) ", 1)), F.lit(""))
+
+
+def entry_count(text: Column) -> Column:
+    """How many rows a rendered line of any mode holds."""
+    bare = F.regexp_replace(text, f"{STRING_LITERAL}|{_NAME}", "")
+    marker = F.when(statement_mode(text) == "delete", "^|,").otherwise(r": \(| SET ")
+    return F.regexp_count(bare, marker)
+
+
+class StatementParser:
+    """Reads the rows back out of the statements of one format, without a shuffle."""
 
     def __init__(self, statements: StatementFormat):
-        self.head = statements.head
+        self.head, self.mode, self.opening = statements.head, statements.mode, statements.opening
         self._schema, self._policies, self._types = statements.schema, statements.policies, statements.types
+        self._properties = {} if self.mode == "delete" else self._schema.properties
 
     def check(self, lines: DataFrame, column: str) -> DataFrame:
-        """The lines that start with `head`, with `_reason` unless the whole line is sound."""
+        """The lines that start with `opening`, with `_reason` unless the whole line is sound."""
         # With a separator in front, all entries look alike, and \G makes each follow the last.
-        body = F.concat(F.lit(", "), F.substr(field(column), F.lit(len(self.head) + 1)))
-        pattern, names = F.lit(rf"\G, {self._entry_pattern()}"), ["whole", *self._schema.key, "values"]
+        separator = _SEPARATORS[self.mode]
+        body = F.concat(F.lit(separator), F.substr(field(column), F.lit(len(self.head) + 1)))
+        pattern, names = F.lit(rf"\G{separator}{self._entry_pattern()}"), ["whole", *self._schema.key, "values"]
         texts = F.arrays_zip(*(F.regexp_extract_all(body, pattern, group).alias(n) for group, n in enumerate(names)))
-        texts = F.transform(texts, lambda e: e.withField("values", F.regexp_extract_all(e["values"], F.lit(_VALUE))))
-        matched = with_costly_columns(lines.where(field(column).startswith(self.head)), {"_texts": texts})
+        value = F.lit(_ASSIGNED_VALUE if self.mode == "update" else _LISTED_VALUE)
+        texts = F.transform(texts, lambda e: e.withField("values", F.regexp_extract_all(e["values"], value)))
+        matched = with_costly_columns(lines.where(field(column).startswith(self.opening)), {"_texts": texts})
         decoded = with_costly_columns(matched, {"_entries": F.transform("_texts", self._decode)})
         malformed = F.array_join("_texts.whole", "") != body
         reason = F.when(malformed, "malformed_statement").when(F.array_contains("_entries._sound", False), "bad_value")
         return decoded.withColumn(REASON, reason).drop("_texts")
 
     def rows(self, checked: DataFrame, order_by: str) -> DataFrame:
-        """One row per entry of the sound lines from `check`, ordered by line and then by place in it."""
+        """One row per entry of the sound lines from `check`, ordered by line and then by place in it.
+
+        An update also has its own text as `_statement`, since it can fail apart from the rest of its line.
+        """
         entries = checked.where(F.col(REASON).isNull()).select(order_by, F.posexplode("_entries").alias("_at", "_row"))
         return entries.select("_row.*", F.struct(order_by, "_at").alias(ORDER)).drop("_sound")
 
@@ -108,17 +136,24 @@ class InsertParser:
             return f"({literal_pattern(self._schema.id_type)})"
 
         key = vertex("vid") if self._schema.kind == TAG else f"{vertex('src')}->{vertex('dst')}(?:@({INTEGER}))?"
-        values = ", ".join(f"(?:null|{literal_pattern(declared)})" for declared in self._schema.properties.values())
-        return rf"{key}: \(({values})\)"
+        values = {name: f"(?:null|{literal_pattern(declared)})" for name, declared in self._properties.items()}
+        if self.mode == "insert":
+            return rf"{key}: \(({', '.join(values.values())})\)"
+        if self.mode == "update":
+            settings = ",".join(f"{re.escape(quote_name(name))}={value}" for name, value in values.items())
+            return f"{re.escape(self.opening)}{key} SET ({settings})"
+        return f"{key}()"
 
     def _decode(self, entry: Column) -> Column:
         texts = {name: entry[name] for name in self._schema.key}
         if RANK in texts:
             texts[RANK] = F.when(texts[RANK] == "", "0").otherwise(texts[RANK])
-        texts |= {name: entry["values"][index] for index, name in enumerate(self._schema.properties)}
+        texts |= {name: entry["values"][index] for index, name in enumerate(self._properties)}
         values = {name: literal_value(text, self._types[name]) for name, text in texts.items()}
         sound = F.lit(True)
         for name, value in values.items():
             if self._types[name] != "string":
                 sound &= (texts[name] == "null") | value.isNotNull()
+        if self.mode == "update":
+            values[STATEMENT] = F.substr(entry["whole"], F.lit(2))
         return F.struct(*(value.alias(name) for name, value in values.items()), sound.alias("_sound"))

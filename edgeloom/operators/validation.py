@@ -12,14 +12,18 @@ from pyspark.sql.types import StructType
 from edgeloom.functions.columns import field, with_costly_columns
 from edgeloom.functions.conversions import convert
 from edgeloom.model import REASON
+from edgeloom.runtime.lineage import materialize
 from edgeloom.runtime.settings import find_column
 
+_RECORD = "_record"
+
 
 @dataclass(frozen=True)
 class FieldRule:
     """A source field, the column that it becomes and its property type.
 
-    A null is a fault if the field is `required`, and otherwise becomes `default`.
+    A null is a fault if the field is `required`, and otherwise becomes `default`. With `exponents`,
+    the text of a float or double may have one.
     """
 
     source: str
@@ -27,6 +31,7 @@ class FieldRule:
     type: str
     required: bool = False
     default: int | float | None = None
+    exponents: bool = False
 
 
 class RecordCheck:
@@ -47,7 +52,7 @@ class RecordCheck:
             raw = value = field(column.name)
             if rule.required:
                 reasons.append(F.when(raw.isNull(), f"null_{rule.source}"))
-            conversion = convert(raw, column.dataType, rule.type)
+            conversion = convert(raw, column.dataType, rule.type, rule.exponents)
             if conversion is not raw:
                 self._conversions[f"_value{number}"] = conversion
                 value = F.col(f"_value{number}")
@@ -67,11 +72,17 @@ class RecordCheck:
         sound = self._reason.isNull()
         if fail_on_fault:
             sound = F.assert_true(sound, F.concat(F.lit("a record was rejected: "), self._reason)).isNull()
-        values = [
-            (value if rule.default is None else F.coalesce(value, F.lit(rule.default))).alias(rule.target)
-            for rule, _, value in self._fields
-        ]
-        return self._converted(records).where(sound).select(*values, *carried)
+        return self._converted(records).where(sound).select(*self._values(), *carried)
+
+    def split(self, records: DataFrame, *carried: Column) -> tuple[DataFrame, DataFrame]:
+        """What `accept` and `flag` give, from a single pass over the records, which is written now.
+
+        Only the records with a reason keep their fields in the second table.
+        """
+        record = F.when(self._reason.isNotNull(), F.struct(*map(field, records.drop(REASON).columns)))
+        columns = [*self._values(), *carried, record.alias(_RECORD), self._reason.alias(REASON)]
+        judged = materialize(self._converted(records).select(*columns))
+        return judged.where(F.col(REASON).isNull()).drop(_RECORD, REASON), judged.select(f"{_RECORD}.*", REASON)
 
     def report(self, records: DataFrame) -> DataFrame:
         """Per field and type, how many values are null, convert, and do not. One pass for all fields."""
@@ -87,5 +98,11 @@ class RecordCheck:
         }
         return self._converted(records).agg(F.array(*lines.values()).alias("lines")).select(F.inline("lines"))
 
+    def _values(self) -> list[Column]:
+        return [
+            (value if rule.default is None else F.coalesce(value, F.lit(rule.default))).alias(rule.target)
+            for rule, _, value in self._fields
+        ]
+
     def _converted(self, records: DataFrame) -> DataFrame:
         return with_costly_columns(records, self._conversions) if self._conversions else records

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -70,5 +71,5 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time, so that one's small stages do not idle the cluster."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in started]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import time
 import uuid
 import zlib
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,15 @@ from edgeloom.operators.unions import union_all
 from edgeloom.runtime.files import Folder, join_path
 from edgeloom.runtime.lineage import measured
 
+# The stages of an error folder: first failures, repeated ones, statements that a client refused at
+# first and again, the keys and order of accepted records, and how each key's reloaded statements fared.
 REJECTED = "rejected"
 RELOAD = "reload"
+REFUSED = "statements"
+REFUSED_AGAIN = "reload_statements"
+ACCEPTED = "accepted"
+OUTCOMES = "outcomes"
+_REPLAYED = "replayed"
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,8 @@ def run_name() -> str:
 class ErrorFolder:
     """`<root>/<label>/<stage>/<run>.<layout>`, where runs with the same columns have the same layout.
 
-    First failures lie in the stage `rejected`, and repeated ones in `reload`.
+    First failures lie in the stage `rejected`, and repeated ones in `reload`. Nothing is ever removed:
+    a run that has been replayed is marked as such.
     """
 
     def __init__(self, spark: SparkSession, root: str, label: str):
@@ -60,22 +70,50 @@ class ErrorFolder:
         They are kept as Parquet, or as text files of the column `line` if that is named. A `run`
         is written only once, so a step that is repeated after a crash adds no duplicates.
         """
-        folder = Folder(self._spark, join_path(self.path, stage))
-        run = f"{run or run_name()}.{zlib.crc32(flagged.schema.simpleString().encode()):08x}"
-        counts = {}
+        folder, run, counts = self._stage(stage), _with_layout(run, flagged), {}
         folder.publish(run, lambda path: counts.update(_write_faulty(flagged, path, line)))
         # Nothing was measured if the run had been written before, or if no record can have a reason.
         counts = counts or flagged.agg(F.count("*").alias("read"), F.count(REASON).alias("rejected")).first()
         return Tally(counts["read"], counts["rejected"], (join_path(folder.path, run),))
 
-    def read(self, stage: str = REJECTED) -> DataFrame:
-        """The Parquet records of all runs of a stage, with null for the columns that a run's source lacked."""
-        folder, by_layout = Folder(self._spark, join_path(self.path, stage)), defaultdict(list)
-        for run in folder.names():
-            by_layout[run.rpartition(".")[2]].append(join_path(folder.path, run))
+    def keep(self, rows: DataFrame, stage: str, run: str | None = None) -> None:
+        """Write all the rows as one run of a stage."""
+        self._stage(stage).publish(_with_layout(run, rows), rows.write.parquet)
+
+    def runs(self, stage: str, like: DataFrame | None = None) -> list[str]:
+        """The folders of a stage's runs, or of those with the same columns as a given table."""
+        folder, ending = self._stage(stage), "" if like is None else _layout(like)
+        return [join_path(folder.path, run) for run in folder.names() if run.endswith(ending)]
+
+    def waiting(self, stage: str) -> list[str]:
+        """The folders of a stage's runs that have not been replayed."""
+        replayed = set(self._stage(_REPLAYED).names())
+        return [run for run in self.runs(stage) if posixpath.basename(run) not in replayed]
+
+    def mark_replayed(self, runs: Iterable[str]) -> None:
+        """Note that every record of these runs has either been loaded or been quarantined anew."""
+        for run in runs:
+            self._stage(_REPLAYED).publish_json(posixpath.basename(run), {"folder": run})
+
+    def read(self, stage: str = REJECTED, runs: Iterable[str] | None = None) -> DataFrame:
+        """The Parquet records of these runs, or of all of a stage, with null for the columns that a run lacks."""
+        by_layout = defaultdict(list)
+        for run in self.runs(stage) if runs is None else runs:
+            by_layout[run.rpartition(".")[2]].append(run)
         if not by_layout:
-            raise ConfigError(f"nothing has been quarantined in {folder.path}")
-        return union_all((self._spark.read.parquet(*runs) for runs in by_layout.values()), fill_missing=True)
+            raise ConfigError(f"nothing has been quarantined in {join_path(self.path, stage)}")
+        return union_all((self._spark.read.parquet(*alike) for alike in by_layout.values()), fill_missing=True)
+
+    def _stage(self, name: str) -> Folder:
+        return Folder(self._spark, join_path(self.path, name))
+
+
+def _layout(rows: DataFrame) -> str:
+    return f".{zlib.crc32(rows.schema.simpleString().encode()):08x}"
+
+
+def _with_layout(run: str | None, rows: DataFrame) -> str:
+    return (run or run_name()) + _layout(rows)
 
 
 def _write_faulty(flagged: DataFrame, path: str, line: str | None) -> dict[str, int]:

@@ -11,7 +11,7 @@ from edgeloom.model import EDGE_TYPE, TAG, LabelSchema
 from edgeloom.operators.dedupe import latest_per_key
 from edgeloom.operators.numbering import number_rows, with_batches
 from edgeloom.operators.reconciliation import reconcile
-from edgeloom.operators.statements import InsertParser, StatementFormat
+from edgeloom.operators.statements import StatementFormat, StatementParser, entry_count, statement_mode
 from edgeloom.operators.validation import FieldRule, RecordCheck
 from edgeloom.runtime.session import sibling_session
 from tests.compare import as_dict, rows
@@ -80,14 +80,18 @@ def test_edge_statements_with_key_policies_or_string_ids(table):
         StatementFormat(FRIEND, "insert", {"src": "md5"})
 
 
-def test_rendered_inserts_parse_back_to_the_same_rows(table):
+@pytest.mark.parametrize("mode", ["insert", "update", "delete"])
+def test_rendered_statements_parse_back_to_the_same_rows(table, mode):
     draw = random.Random(4)
-    pieces = ['"', "\\", "), 5: (", ", ", "null", "\n", "é", "'"]
+    pieces = ['"', "\\", "), 5: (", ", ", "null", "\n", "é", "'", ",`age`=1;", " SET "]
     people = [(vid, "".join(draw.choices(pieces, k=vid % 6)), draw.choice([None, -128])) for vid in range(-40, 40)]
-    source, statements = table("vid bigint, name string, age tinyint", *people), StatementFormat(PERSON)
-    parser = InsertParser(statements)
+    source, statements = table("vid bigint, name string, age tinyint", *people), StatementFormat(PERSON, mode)
+    parser = StatementParser(statements)
     checked = parser.check(statements.render(with_batches(source, ["vid"], 7)), "stmt_text")
-    assert rows(parser.rows(checked, "batch_no").drop("_order")) == rows(source)
+    expected = source.select("vid") if mode == "delete" else source
+    assert rows(parser.rows(checked, "batch_no").drop("_order", "_statement")) == rows(expected)
+    told = checked.select(statement_mode(checked.stmt_text), entry_count(checked.stmt_text) - checked.row_count)
+    assert set(rows(told)) == {(mode, 0)}
 
 
 def test_a_statement_is_sound_only_from_end_to_end(table):
@@ -103,7 +107,7 @@ def test_a_statement_is_sound_only_from_end_to_end(table):
         '1: ("a", 2), 3: ("b", 128)': "bad_value",
         f'{2**63}: ("a", 2)': "bad_value",
     }
-    parser = InsertParser(StatementFormat(PERSON))
+    parser = StatementParser(StatementFormat(PERSON))
     lines = table("body string, line string", *[(body, parser.head + body) for body in bodies])
     assert as_dict(parser.check(lines, "line").select("body", "_reason")) == bodies
 
