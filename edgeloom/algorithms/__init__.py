@@ -18,6 +18,7 @@ from edgeloom.algorithms.neighbourhoods import estimated_reach, neighbourhood_co
 from edgeloom.algorithms.pagerank import converged_pagerank, pagerank
 from edgeloom.algorithms.paths import landmark_distances, landmark_maps
 from edgeloom.algorithms.profile import graph_profile
+from edgeloom.algorithms.recommendations import recommend_by_community
 from edgeloom.algorithms.scoring import logistic_scores
 from edgeloom.algorithms.strong_components import bounded_strong_components, strong_components
 from edgeloom.algorithms.triangles import estimated_triangles, total_triangles, vertex_triangles
@@ -47,6 +48,7 @@ __all__ = [
     "louvain_levels",
     "neighbourhood_counts",
     "pagerank",
+    "recommend_by_community",
     "sampled_betweenness",
     "strong_components",
     "total_triangles",

@@ -11,8 +11,11 @@ from pathlib import Path
 from edgeloom.errors import ConfigError
 from edgeloom.jobs.algorithm_job import run_algorithm
 from edgeloom.jobs.import_job import replay_rejected, run_import
+from edgeloom.jobs.migration_job import run_migration
 from edgeloom.runtime.session import build_session
 
+_JOBS_WITHOUT_REPORT = {"algorithm": run_algorithm, "migrate": run_migration}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgeloom", description="Graph analytics and imports on Spark.")
@@ -20,7 +23,8 @@ def _parser() -> argparse.ArgumentParser:
     algorithm = jobs.add_parser("algorithm", help="run a graph algorithm over an edge list")
     load = jobs.add_parser("import", help="load tags and edge types into a graph")
     replay = jobs.add_parser("replay", help="repair and retry the records that an import rejected")
-    for job in (algorithm, load, replay):
+    migrate = jobs.add_parser("migrate", help="copy a graph into one with other ids or partitions")
+    for job in (algorithm, load, replay, migrate):
         job.add_argument("config", type=Path, help='a JSON file; its section "spark" holds session settings')
     load.add_argument("--dry-run", action="store_true", help="check everything and write nothing")
     load.add_argument("--reload", metavar="FOLDER", help="replay the failed statements in this folder")
@@ -39,8 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"cannot read {options.config}: {error}")
     spark = build_session(f"edgeloom {options.job}", config.pop("spark", None))
     try:
-        if options.job == "algorithm":
-            run_algorithm(spark, config)
+        if options.job in _JOBS_WITHOUT_REPORT:
+            _JOBS_WITHOUT_REPORT[options.job](spark, config)
             return
         if options.job == "replay":
             report = replay_rejected(spark, config)

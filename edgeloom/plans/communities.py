@@ -76,6 +76,22 @@ WITH {sql.graph(sql.FRIENDSHIPS)}, {sql.propagated_labels(5)},
 SELECT * EXCLUDE (m), inner_edges / m - pow((2 * inner_edges + cut_edges) / (2 * m), 2) AS modularity FROM counted"""
 
 
+def community_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer each person the three payees that most of their community have paid and they have not."""
+    membership = algorithms.label_propagation(read_table(spark, tables_dir, "friend"), 20)
+    picks = algorithms.recommend_by_community(membership, payment_links(spark, tables_dir), picks=3)
+    return picks.toDF("vid", "pick_no", "payee", "payers", "community")
+
+
+COMMUNITY_RECOMMENDATIONS_SQL = f"""
+WITH {sql.graph(sql.FRIENDSHIPS)}, {sql.propagated_labels(20)},
+    paid AS MATERIALIZED (SELECT DISTINCT payer AS id, payee FROM transfers WHERE payer <> payee),
+    popular AS (SELECT label, payee, count(*) AS payers FROM paid JOIN votes USING (id) GROUP BY ALL)
+SELECT id AS vid, (row_number() OVER (PARTITION BY id ORDER BY payers DESC, payee))::INTEGER AS pick_no,
+    payee, payers, label AS community
+FROM votes JOIN popular USING (label) ANTI JOIN paid USING (id, payee) WHERE id <> payee QUALIFY pick_no <= 3"""
+
+
 def contract_graph_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collapse people into their cities: the number and sum of payments within and between them."""
     cities = read_table(spark, tables_dir, "person").where("city IS NOT NULL").selectExpr("vid AS id", "city")

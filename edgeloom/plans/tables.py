@@ -14,9 +14,10 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeloom.jobs.import_job import run_import
-from edgeloom.model import EDGE_TYPE, TAG
+from edgeloom.model import EDGE_TYPE, TAG, LabelSchema
 from edgeloom.runtime.files import join_path
 from edgeloom.runtime.lineage import new_folder
 from edgeloom.store import GraphStore, write_edges
@@ -87,6 +88,12 @@ def graph_section(store: GraphStore) -> dict[str, Any]:
     return {"path": store.path, "id_type": store.id_type, "partitions": store.partitions}
 
 
+def with_key_text(rows: DataFrame, schema: LabelSchema) -> DataFrame:
+    """Replace the key columns by `label_name` and a `key_text` like 41 or 41->-52@0, to list several labels as one."""
+    key_text = F.format_string("%s" if schema.kind == TAG else "%s->%s@%s", *schema.key).alias("key_text")
+    return rows.select(F.lit(schema.name).alias("label_name"), key_text, "*").drop(*schema.key)
+
+
 def import_tag(store: GraphStore, tag: dict[str, Any], **job: Any) -> DataFrame:
     """Run an import job with one tag, and return the tag as stored."""
     run_import(store.spark, {"graph": graph_section(store), "tags": [tag], **job})

@@ -44,13 +44,13 @@ class StoredLabel:
         self._tables = manifest["tables"] if manifest else {"changes": []}
         self.schema = dataclasses.replace(schema, properties=manifest["properties"]) if manifest else schema
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The key columns and properties, optionally of some store partitions only."""
+    def read(self, partitions: Sequence[int] | None = None, with_partition: bool = False) -> DataFrame:
+        """The key columns and properties, optionally of some store partitions only, and `part_id` if asked."""
         rows, changes = self._base(partitions), self._changes(partitions)
         if changes:
             unchanged = rows.join(union_all(changes).select(*self.schema.key), self.schema.key, "left_anti")
             rows = unchanged.unionByName(self._newest(changes).where(~F.col(DELETED)).drop(DELETED))
-        return rows.drop(PART)
+        return rows if with_partition else rows.drop(PART)
 
     def add_properties(self, properties: Mapping[str, str]) -> None:
         """Extend the schema with the next write. Stored rows have null for the new properties."""
@@ -79,10 +79,14 @@ class StoredLabel:
         self._commit(adopted=location, changes=[])
 
     def compact(self) -> None:
-        """Rewrite the label as one base table, with a folder per store partition and files sorted by key."""
+        """Rewrite the label as one base table."""
+        self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, one per key, the whole label: a folder per store partition, in files sorted by key."""
         name = uuid.uuid4().hex
         # Rebalancing gives a store partition as many tasks as its size needs, and each task one folder.
-        laid_out = self._conformed(self.read()).hint("rebalance", PART).sortWithinPartitions(PART, *self.schema.key)
+        laid_out = self._conformed(rows).hint("rebalance", PART).sortWithinPartitions(PART, *self.schema.key)
         laid_out.write.partitionBy(PART).parquet(self._location(name))
         self._commit(base=name, changes=[])
 

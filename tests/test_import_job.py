@@ -1,13 +1,16 @@
 """The import job from its configuration to the stored graph. The faulty records are made up for the tests."""
 
 import json
+import uuid
+from contextlib import contextmanager
 
 import pytest
 
-from edgeloom import ConfigError, OffsetError, replay_rejected, run_import
+from edgeloom import ConfigError, OffsetError, replay_rejected, run_import, run_migration
 from edgeloom.cli import main
 from edgeloom.jobs.paging import page_of, plan_pages, remaining_pages
 from edgeloom.sinks.error_folder import RELOAD, ErrorFolder
+from edgeloom.store import delete_vertices, write_vertices
 from tests import brute_force
 from tests.compare import as_dict, rows
 
@@ -26,7 +29,7 @@ def job(store):
 
 
 def counters(report):
-    return as_dict(report.drop("seconds"))
+    return as_dict(report.drop("seconds", "batches"))
 
 
 def test_the_last_record_in_the_files_wins_and_a_second_run_changes_nothing(spark, store, job, person, text_file):
@@ -51,6 +54,32 @@ def test_rejected_records_are_repaired_and_replayed_later(spark, store, job, per
     assert rows(failed_again.select("id", "_reason")) == [("4", "bad_age")]
 
 
+def test_a_repaired_record_loses_to_a_later_one_and_is_replayed_only_once(spark, store, job, person, text_file, table):
+    text_file("people/c.csv", " 5,Old,1", "5,New,2", "6,Old,1", " 6,New,2")
+    run_import(spark, job(tags=[person], retry=True))
+    repairing = job(tags=[{**person, "repair": {"id": "trim(id)"}}])
+    replay_rejected(spark, repairing)
+    assert as_dict(store.tag("person").read().where("vid >= 3")) == {3: ("Cy", 50), 5: ("New", 2), 6: ("New", 2)}
+
+    delete_vertices(store, table("vid bigint", (3,)))
+    errors, version = ErrorFolder(spark, store.errors_path, "person"), store.tag("person").version
+    failed_again = errors.runs(RELOAD)
+    assert counters(replay_rejected(spark, repairing)) == {"person": (0, 0, 0, 4)}
+    assert (store.tag("person").version, errors.runs(RELOAD)) == (version, failed_again)
+
+    replay_rejected(spark, job(tags=[{**person, "repair": {"age": "nullif(age, 'old')"}}]))
+    assert as_dict(store.tag("person").read().where("vid IN (3, 4)")) == {4: ("Di", None)}
+
+
+def test_small_and_large_doubles_load_from_json_and_on_request_from_csv(spark, store, job, text_file):
+    lines = text_file("json/a.json", '{"id": 1, "w": 0.0005}', '{"id": 2, "w": 12345678.5}', '{"id": 3, "w": 1e-9}')
+    in_json = {"type": "json", "path": lines, "fields": ["id", "w"]}
+    in_csv = {"type": "csv", "path": text_file("csv/a.csv", "4,1.0E-4"), "fields": ["id", "w"]}
+    tag = {"name": "score", "vid": "id", "fields": ["w"], "types": {"w": "double"}}
+    run_import(spark, job(tags=[{**tag, "source": in_json}, {**tag, "source": in_csv, "exponents": True}]))
+    assert as_dict(store.tag("score").read()) == {1: 0.0005, 2: 12345678.5, 3: 1e-9, 4: 1e-4}
+
+
 def test_a_dry_run_from_the_command_line_writes_nothing(job, person, tmp_path, capsys):
     config = tmp_path / "job.json"
     config.write_text(json.dumps(job(tags=[person])))
@@ -117,6 +146,50 @@ def test_statements_that_a_client_refuses_can_be_reloaded(spark, store, job, per
     assert rows(store.tag("person").read()) == [(2, "Bob", 40)]
 
 
+def test_a_client_is_opened_once_per_task_and_gets_its_refused_updates_again(spark, store, job, person, tmp_path):
+    @contextmanager
+    def connect(attempt):
+        seen = []
+        yield lambda statement: seen.append(statement) or attempt > 1 or "Bob" not in statement
+        (tmp_path / f"{attempt}-{uuid.uuid4()}.closed").write_text("\n".join(seen))
+
+    config = job(tags=[{**person, "sink": {"type": "client", "connect": connect}, "mode": "update", "batch": 1}])
+    assert rows(run_import(spark, config).selectExpr("inline(batches)")) == [("update", 2, 1, 1, 0, 0, 1)]
+    assert rows(run_import(spark, config, reload=f"{store.errors_path}/person/statements")) == [(1, 0)]
+    first, second = (file.read_text().splitlines() for file in sorted(tmp_path.glob("*.closed")))
+    assert len(first) == 2 and second == ['UPDATE VERTEX ON `person` 2 SET `name`="Bob",`age`=40']
+
+
+def test_a_reloaded_update_fails_if_its_key_is_absent_at_that_moment(spark, store, job, table, text_file):
+    def update(vid, name):
+        return f'UPDATE VERTEX ON `person` {vid} SET `name`="{name}"'
+
+    write_vertices(store, table("vid bigint, name string, age int", (1, "a", 10), (2, "b", 20)), "person")
+    text_file("failed/a.txt", f"{update(3, 'early')};{update(1, 'c')}", "DELETE VERTEX 2,9", "DELETE VERTEX x")
+    text_file("failed/b.txt", update(2, "gone"), 'INSERT VERTEX `person`(`name`) VALUES 3: ("d")')
+    folder = text_file("failed/c.txt", update(3, "e"))
+    config = job(tags=[{"name": "person", "vid": "id", "fields": ["name"]}])
+    assert rows(run_import(spark, config, dry_run=True, reload=folder)) == [(3, 3)]
+    assert rows(run_import(spark, config, reload=folder)) == [(3, 3)]
+    assert as_dict(store.tag("person").read()) == {1: ("c", 10), 3: ("e", None)}
+    failed_again = spark.read.text(f"{store.errors_path}/statements/reload", recursiveFileLookup=True)
+    assert rows(failed_again) == [("DELETE VERTEX x",), (update(2, "gone"),), (update(3, "early"),)]
+
+
+def test_a_migration_can_be_repeated_and_reversed_but_never_merges_ids(spark, store, table, tmp_path):
+    def migrate(source, name, **target):
+        return run_migration(spark, {"source": {"path": source.path}, "target": {"path": tmp_path / name, **target}})
+
+    write_vertices(store, table("vid bigint, name string", (-7, ""), (7, None)), "person")
+    for _ in range(2):
+        texts = migrate(store, "texts", id_type="string", partitions=16)
+    assert (as_dict(texts.tag("person").read()), texts.tag("person").version) == ({"-7": "", "7": None}, 1)
+    assert as_dict(migrate(texts, "numbers", id_type="int64").tag("person").read()) == {-7: "", 7: None}
+    write_vertices(texts, table("vid string", ("007",)), "person")
+    with pytest.raises(Exception, match="not an id of type int64: 007"):
+        migrate(texts, "merged", id_type="int64")
+
+
 def test_a_statement_dump_reloads_to_the_same_edges(spark, store, job, table, tmp_path, text_file):
     links = table("a string, b int, w double", ("x\ny", 2, 1e-9), ("", 3, None))
     ends = {"src": {"field": "a", "policy": "hash"}, "dst": "b"}

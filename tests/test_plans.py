@@ -8,6 +8,7 @@ from edgeloom.plans import (
     bulk_exports,
     centrality,
     communities,
+    moves,
     recovery,
     risk,
     statement_exports,
@@ -43,6 +44,10 @@ JOBS_WITH_SQL = [
     (communities.isolated_islands, communities.ISOLATED_ISLANDS_SQL),
     (communities.community_quality, communities.COMMUNITY_QUALITY_SQL),
     (communities.contract_graph_by_city, communities.PAYMENTS_BETWEEN_CITIES_SQL),
+    (communities.community_recommendations, communities.COMMUNITY_RECOMMENDATIONS_SQL),
+    (moves.client_write_job, moves.CLIENT_COUNTERS_SQL),
+    (moves.import_result_files, moves.RECEIVED_SHARES_SQL),
+    (moves.migrate_graph_job, moves.MIGRATED_GRAPH_SQL),
     (recovery.quarantine_vertex_rows, recovery.REJECTED_PEOPLE_SQL),
     (recovery.replay_quarantined_rows, recovery.REPLAYED_PEOPLE_SQL),
     (recovery.write_batches_to_sink, recovery.DELIVERY_RECEIPTS_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.errors import ConfigError
 from edgeloom.model import EDGE_TYPE, LabelSchema
+from edgeloom.plans.feed_imports import import_newest_transfers
 from edgeloom.runtime.files import join_path
 from edgeloom.sinks.batches import deliver_batches
 from edgeloom.sinks.bulk import export_sorted
@@ -49,6 +50,27 @@ def test_csv_tells_empty_from_null_and_can_ignore_quotes(spark, text_file):
     assert as_dict(unquoted) == {'"";': '""', '"a;b";c': '"a', "x;y": "x"}
 
 
+def test_csv_fields_are_found_by_their_header(spark, text_file):
+    source = {"type": "csv", "path": text_file("in/a.csv", "City,extra,name", "Oslo,x,Ann"), "header": True}
+    records = read_source(spark, {**source, "fields": ["name", "city"]}, positions=True)
+    assert rows(records.drop("_position")) == [("Ann", "Oslo")]
+    with pytest.raises(ConfigError, match="no column age"):
+        read_source(spark, {**source, "fields": ["age"]})
+    text_file("in/b.csv", "name,extra,City", "Bob,y,Rome")
+    with pytest.raises(Exception, match="header does not conform"):
+        rows(read_source(spark, source))
+
+
+@pytest.mark.parametrize("typing", [{"schema": "id bigint, age tinyint"}, {}], ids=["declared", "inferred"])
+def test_typed_json_hides_no_faulty_line(spark, text_file, typing):
+    faulty = ['{"id": 4, "ag', "7", *(['{"id": 1, "age": "abc"}', '{"id": 3, "age": 300}'] if typing else [])]
+    folder = text_file("in/a.json", '{"id": 1, "age": 30}', '{"age": 30, "id": 1}', " ", '{"id": 2}', *faulty)
+    source = {"type": "json", "path": folder, "where": "age > 0", "distinct_on": ["id"], **typing}
+    records = read_source(spark, source, positions=True)
+    assert rows(records.where("_reason IS NULL").select("id", "age")) == [(1, 30)]
+    assert {row["_line"] for row in records.where("_reason IS NOT NULL").collect()} == set(faulty)
+
+
 def test_text_lines_in_a_format_of_the_callers(spark, text_file):
     source = {
         "type": "text",
@@ -106,6 +128,20 @@ def test_only_the_named_partition_of_a_table_is_read(spark, table, tmp_path):
     assert all("day=2025-03-02" in name for name in records.inputFiles())
 
 
+@pytest.mark.parametrize("values", [["9", "10"], ["-10", "-9"], ["0.25", "0.5"], ["2025-9-30", "2025-10-1"]])
+def test_partition_values_compare_by_their_numbers(spark, tmp_path, values):
+    for value in values:
+        (tmp_path / f"day={value}").mkdir()
+    assert newest_partition(spark, str(tmp_path), "day") == values[-1]
+    with pytest.raises(ConfigError, match="no partitions by hour"):
+        newest_partition(spark, str(tmp_path), "hour")
+
+
+def test_the_newest_partition_of_an_empty_table_has_no_rows(store, table, tmp_path):
+    table("transfer_id bigint, load_date date").write.partitionBy("load_date").parquet(str(tmp_path / "ledger"))
+    assert rows(import_newest_transfers(store, str(tmp_path / "ledger"))) == []
+
+
 def test_a_divided_database_read_loses_and_doubles_nothing(spark, table, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url, numbers = f"jdbc:derby:memory:{tmp_path.name}", table("N bigint", *zip([None, -5, 0, 0, 7, 2**40]))
