@@ -17,8 +17,8 @@ def extract_text(pages: DataFrame, html_column: str = "html", smoothing: float =
     The standard library's parser streams through the whole page, and each block of text becomes a
     line with a ratio of characters to tags. Text in links, and in what the page itself calls a menu,
     advert, comment or the like, does not count. The ratios are smoothed with a Gaussian of
-    `smoothing` lines and split into two clusters. The element that holds most of the upper cluster
-    is the article, and its short lines are kept with it. No row is shuffled.
+    `smoothing` lines and split into two clusters. The container with most text of the upper cluster,
+    or much of it and the headline, is the article, and keeps its short lines. No row is shuffled.
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is null, empty or without an article gives the empty text, and broken markup is read as far as

@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 # Elements that start a new line, that have no end tag, and whose content is never shown as text.
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
@@ -23,14 +25,15 @@ _ENDS["tr"] = ("td", "th", "tr")
 
 # Tags, roles, and words in a class or id by which a page names its furniture and its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr masthead menu menubar modal nav
+    navbar navigation newsletter notice pager pagination popup recommended related replies reply respond search share
+    sharing side sidebar signup social subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -46,6 +49,7 @@ class Element:
     stop: int = 0
     furniture: bool = False
     article: bool = False
+    in_story: bool = False
     unseen: bool = False
 
 
@@ -113,14 +117,17 @@ class _LineReader(HTMLParser):
     def _describe(self, tag: str, given: dict[str, str | None]) -> Element:
         element = Element(tag, given.get("class") or "", self._block, len(self.lines))
         words = {tag}
-        if given and tag not in ("html", "body"):
+        # The names of a page describe its layout, and those of a heading repeat its text.
+        if given and tag not in ("html", "body", *HEADINGS):
             named = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop"))
             words.update(word.lower() for word in _WORD.findall(named))
-        page_header = "header" in words and not self._open_tags["article"] and words.isdisjoint(_ARTICLE_WORDS)
+        element.in_story = self._block.in_story or tag == "main" or not words.isdisjoint(_STORY_WORDS)
+        page_header = "header" in words and not element.in_story
         element.furniture = tag in _FURNITURE_TAGS or page_header or not words.isdisjoint(_FURNITURE_WORDS)
         element.article = not words.isdisjoint(_ARTICLE_WORDS)
         hidden = "hidden" in given or bool(given and _INVISIBLE.search(given.get("style") or ""))
-        element.unseen = self._open[-1].unseen or tag in _UNSEEN or hidden
+        inline_advert = tag not in _BLOCKS and not words.isdisjoint(_ADVERT_WORDS)
+        element.unseen = self._open[-1].unseen or tag in _UNSEEN or hidden or inline_advert
         return element
 
     def _shielded(self) -> bool:

@@ -1,13 +1,24 @@
 """Finding a page's article by text-to-tag ratios (Weninger, Hsu and Han, 2010)."""
 
+import re
+from collections import Counter
+from itertools import compress
+
 import numpy as np
 
-from edgeloom.llm.kernels.page_lines import Element, Line, read_lines
+from edgeloom.llm.kernels.page_lines import HEADINGS, Element, Line, read_lines
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that can hold a whole article, unlike a paragraph, list or quotation within one.
 _CONTAINERS = ("", "html", "body", "main", "article", "section", "div", "td", "form", "center")
 _LANDMARKS = ("article", "main")
+# Headings that give away a box of furniture.
+_FURNITURE_TITLE = re.compile(
+    r"\W*(\d+ |reader )?(comments?|replies|kommentare|commentaires|comentarios|leave a \w+|advertisement|sponsored"
+    r"|related (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+# Text in the box of the page's headline counts this many times in the choice of the article.
+_HEADLINE_BONUS = 4
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -42,9 +53,10 @@ def _chain(element: Element) -> list[Element]:
     return chain
 
 
-def _is_furniture(blocks: list[Element], prose: np.ndarray) -> np.ndarray:
+def _is_furniture(lines: list[Line], blocks: list[Element], prose: np.ndarray) -> np.ndarray:
     """Which lines the page marks as furniture. A wrapper around the article is none, whatever it is called."""
-    marked = [block for block in blocks if block.furniture]
+    titles = {number for number, line in enumerate(lines) if _FURNITURE_TITLE.fullmatch(line.text)}
+    marked = [block for block in blocks if block.furniture or (block.first > 0 and block.first in titles)]
     furniture = _covered(marked, len(prose))
     landmarks = [block for block in blocks if block.tag in _LANDMARKS and block.stop > block.first]
     if any(not furniture[block.first : block.stop].all() for block in landmarks):
@@ -58,25 +70,48 @@ def _is_furniture(blocks: list[Element], prose: np.ndarray) -> np.ndarray:
     return _covered([block for block in marked if block not in wrappers], len(prose))
 
 
-def _region(blocks: list[Element], content: np.ndarray) -> Element:
-    """The element that holds the article, given the characters of content in each line."""
-    before = np.append(0, np.cumsum(content)).tolist()
+def _region(lines: list[Line], blocks: list[Element], content: np.ndarray) -> Element:
+    """The element that holds the article, given the characters of content in each line.
 
-    def held(block: Element) -> int:
-        return before[block.stop] - before[block.first]
+    Each line counts for the smallest container that it shares with another. So an article's
+    paragraphs add up, while readers' comments, each in a box with its author, do not.
+    """
+    box_of, held = {blocks[0]: blocks[0]}, Counter()
+    for block in blocks[1:]:
+        is_box = block.tag in _LANDMARKS or (block.tag in _CONTAINERS and block.stop - block.first > 1)
+        box_of[block] = block if is_box else box_of[block.parent]
+    for line, characters in zip(lines, content.tolist()):
+        held[box_of[line.block]] += characters
+    headlined = {box_of[line.block] for line in lines if line.block.tag == "h1"}
+    core = max(held, key=lambda box: held[box] * (_HEADLINE_BONUS if box in headlined else 1))
 
-    core = [block for block in blocks if block.tag in _CONTAINERS and held(block) > before[-1] / 2][-1]
     around = _chain(core)
     named = [block for block in around if block.tag in _LANDMARKS] or [block for block in around if block.article]
     region = named[0] if named else core
     # Content in a neighbour that is built alike means that this is one section of several.
-    kinds = [(block.parent, block.tag, block.names) for block in blocks if block is not region and held(block)]
-    return region.parent if (region.parent, region.tag, region.names) in kinds else region
+    kinds = {(box.parent, box.tag, box.names) for box in +held if box is not region}
+    is_section = region.names or region.tag == "section" or lines[region.first].block.tag in HEADINGS[1:]
+    return region.parent if is_section and (region.parent, region.tag, region.names) in kinds else region
+
+
+def _extent(lines: list[Line], region: Element, content_lines: np.ndarray) -> tuple[int, int]:
+    """The range of an unnamed article: its content, and the headings, paragraphs and like blocks next to it."""
+    kinds = {(lines[number].block.tag, lines[number].block.names) for number in content_lines}
+
+    def belongs(line: Line) -> bool:
+        return line.block.tag not in _CONTAINERS or (line.block.tag, line.block.names) in kinds
+
+    first, stop = content_lines[0], content_lines[-1] + 1
+    while first > region.first and belongs(lines[first - 1]):
+        first -= 1
+    while stop < region.stop and belongs(lines[stop]):
+        stop += 1
+    return first, stop
 
 
 def _is_link_list(line: Line, region: Element) -> bool:
     """Whether a line is navigation. Within a named article, paragraphs and headings never are."""
-    if region.article and line.block.tag in ("p", *_HEADINGS):
+    if region.article and line.block.tag in ("p", *HEADINGS):
         return False
     return line.linked > 0.7 * len(line.text)
 
@@ -87,28 +122,24 @@ def main_text(html: str, sigma: float) -> str:
     if not lines:
         return ""
     prose = np.array([max(len(line.text) - line.linked, 0) for line in lines])
-    furniture = _is_furniture(blocks, prose)
+    furniture = _is_furniture(lines, blocks, prose)
     prose[furniture] = 0
     for tag in _LANDMARKS:
         inside = _covered([block for block in blocks if block.tag == tag], len(lines))
-        if prose[inside].sum() > prose.sum() / 10:
+        headlined = any(line.block.tag == "h1" for line in compress(lines, inside & (prose > 0)))
+        if headlined or prose[inside].sum() > prose.sum() / 4:
             prose[~inside] = 0
             break
     if not prose.any():
         return ""
 
     ratios = smooth(prose / np.array([max(line.tags, 1) for line in lines]), sigma) * (prose > 0)
-    is_content = ratios >= cluster_threshold(ratios)
-    region = _region(blocks, prose * is_content)
+    # A line of the lower cluster counts in part, by how near it comes to the threshold.
+    region = _region(lines, blocks, prose * np.minimum(ratios / cluster_threshold(ratios), 1))
     first, stop = region.first, region.stop
     if not region.article:
-        # Nothing names the article, so it ends where the run of headings and paragraphs around the content does.
-        found = first + np.flatnonzero(is_content[first:stop])
-        first, stop = found[0], found[-1] + 1
-        while first > region.first and lines[first - 1].block.tag not in _CONTAINERS:
-            first -= 1
-        while stop < region.stop and lines[stop].block.tag not in _CONTAINERS:
-            stop += 1
+        is_content = ratios[first:stop] >= cluster_threshold(ratios[first:stop])
+        first, stop = _extent(lines, region, first + np.flatnonzero(is_content))
     if first and lines[first - 1].block.tag == "h1" and lines[first].block.tag != "h1":
         first -= 1
     chosen = (line for line, dropped in zip(lines[first:stop], furniture[first:stop]) if not dropped)

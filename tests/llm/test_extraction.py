@@ -26,6 +26,13 @@ LAYOUTS = {
         <div class="post">{ARTICLE}</div><div class="sidebar"><p>{OTHER}</p></div>""",
     "nameless boxes": f"""<div><span><b>Site</b></span></div><div>{LINKS}</div><div class="x1">{ARTICLE}</div>
         <div class="x2">{LINKS}<div><span>About us</span></div></div><div class="x3"><i>© Site</i></div>""",
+    "nameless comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{COMMENTS.replace('article', 'div')}</div>",
+    "titled comments": f"<main>{ARTICLE}<div><h3>9 Comments</h3>{COMMENTS}</div></main><div><p>{OTHER}</div>",
+    "boxes for paragraphs": f"<div>{LINKS}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>© Site</div>",
+    "two headers": '<div class="main-header">{}</div><main>{}</main>'.format(
+        OTHER, ARTICLE.replace("<h1>Title</h1>", '<header><h1 id="related">Title</h1></header><ins class=ad>Buy</ins>')
+    ),
+    "sections": "<div><section>{}</section></div>".format(ARTICLE.replace("<h2>", "</section><section><h2>")),
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td><small>© Site</small></table>",
     "furniture inside": "<article>{}</article>".format(
         ARTICLE.replace("<h2>", f'<div class="ad">{OTHER}</div><form><p>Join us<input></form>{LINKS}<h2>')
