@@ -75,10 +75,13 @@ def load_in_pages(records: DataFrame, paging: Paging, label: str, load: Callable
 
     Offsets are saved after the step's rows, so a crash in between repeats a step and loses nothing.
     """
+    journal = Journal(records.sparkSession, join_path(paging.offsets, label))
+    _, saved = journal.latest()
+    if saved and not any(remaining_pages(plan_pages(records.count(), paging.count), saved)):
+        return Tally()
     numbered, total = number_rows(records, paging.order_by, OFFSET)
     pages = plan_pages(total, paging.count)
     numbered = numbered.withColumn(PAGE, page_of(total, paging.count))
-    journal = Journal(records.sparkSession, join_path(paging.offsets, label))
     step_size, tally = math.ceil(len(pages[0]) / paging.steps), Tally()
     for _ in range(paging.stop_after or paging.steps):
         version, saved = journal.latest()
