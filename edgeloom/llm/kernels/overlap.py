@@ -6,8 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from edgeloom.llm.kernels.arrays import binary_parts, groups, ranges, run_starts, text_chunks
-from edgeloom.llm.kernels.shingles import Bags, shingle_bags
+from edgeloom.llm.kernels.arrays import binary_parts, groups, run_starts, text_chunks
+from edgeloom.llm.kernels.shingles import Bags, elements_of, shingle_bags
 
 Sketch = Callable[[Bags, int, int], np.ndarray]
 
@@ -23,12 +23,8 @@ def signatures(texts: pa.Array, sketch: Sketch, width: int, slots: int, seed: in
 
 def similarities(bags: Bags, weighted: bool) -> np.ndarray:
     """The matrix of exact Jaccard similarities between different texts, as multisets if `weighted`."""
-    count = len(bags.sizes)
-    elements, owner = bags.hashes, np.repeat(np.arange(count), bags.sizes)
-    if weighted:
-        # Numbering a shingle's occurrences turns multisets into sets with the same overlap.
-        elements, owner = ranges(elements.view(np.int64), bags.counts), np.repeat(owner, bags.counts)
-    sizes = np.bincount(owner)
+    elements, owner = elements_of(bags, weighted)
+    count, sizes = len(bags.sizes), np.bincount(owner)
     order = np.argsort(elements)
     holders = np.diff(run_starts(elements[order]), append=len(order))
     row, holders = owner[order][np.repeat(holders > 1, holders)], holders[holders > 1]

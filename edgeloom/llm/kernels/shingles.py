@@ -52,3 +52,14 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     is_first[starts] = True
     firsts = np.flatnonzero(is_first)
     return Bags(hashes[firsts], np.diff(firsts, append=len(hashes)), np.add.reduceat(is_first, starts))
+
+
+def elements_of(bags: Bags, weighted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as sets: all their elements, and the text that each belongs to.
+
+    If `weighted`, a shingle's occurrences are numbered, which turns multisets into sets with the same overlap.
+    """
+    owner = np.repeat(np.arange(len(bags.sizes)), bags.sizes)
+    if weighted:
+        return ranges(bags.hashes.view(np.int64), bags.counts).view(np.uint64), np.repeat(owner, bags.counts)
+    return bags.hashes, owner

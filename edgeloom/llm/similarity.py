@@ -8,14 +8,17 @@ returns just enough links to connect the similar ones. There are two passes:
    small family is one tile. A large one is dealt twice over several, so that near copies become
    one class at a cost in proportion to their number.
 2. A bucket is settled if its texts met in one tile or are in one class by now. In the other
-   buckets, the texts outside the largest class meet all the rest, block by block.
+   buckets, the texts outside the largest class meet all the rest, block by block. Before that, a
+   crowd of several blocks is thinned in linear time: texts that merely share a passage have too
+   much of their own to be similar to any other, and leave.
 
-So every two candidates are compared or already connected, however crowded their bucket is.
+So every two candidates are compared, connected or proved dissimilar, however crowded their bucket is.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +32,7 @@ from edgeloom.errors import ConfigError
 from edgeloom.functions.columns import field
 from edgeloom.llm.frames import digest, extend_from, lookup_table, text_of
 from edgeloom.llm.kernels.overlap import Sketch, link_tiles, signatures
+from edgeloom.llm.kernels.own_shares import settle_claims, stake_claims
 from edgeloom.runtime.lineage import Scratch, materialize, temporary_tables
 from edgeloom.runtime.settings import at_least
 
@@ -37,7 +41,11 @@ SLOT_BYTES = 4
 # A block holds about this much text. Each text counts a little more, which bounds a block's rows as well.
 BLOCK_BYTES = 2 << 20
 _TEXT_OVERHEAD = 4096
+# The text per task when tiles are compared, and when its shingles are shuffled.
 _TASK_BYTES = 32 << 20
+_SHARD_BYTES = 8 << 20
+# Far more than the rounding of summed shares.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -85,11 +93,12 @@ def with_classes(docs: DataFrame, measure: Measure, threshold: float, id_column:
     lasting = Scratch(docs.sparkSession)
     with temporary_tables(docs.sparkSession):
         texts = _distinct_texts(rows, measure)
-        verify = partial(link_tiles, width=measure.shingle_words, weighted=measure.weighted, threshold=threshold)
         members = _bucket_members(texts)
         candidates = _with_families(texts, members)
-        candidates = _merge(candidates, _links(rows, _family_tiles(candidates), verify))
-        candidates = _merge(candidates, _links(rows, _remaining_tiles(candidates, members), verify))
+        verifier = _Verifier(_whole_texts(rows, candidates), measure, threshold)
+        candidates = _merge(candidates, verifier.links(_family_tiles(candidates)))
+        crowds = _thinned(_laid_out(_crowds(candidates, members)), verifier)
+        candidates = _merge(candidates, verifier.links(_crowd_tiles(crowds)))
         classes = lookup_table(_named_classes(texts, candidates), _id_bytes("class_id"), lasting.materialize)
     return extend_from(
         docs, digest(text), classes, lambda found: {"class_id": F.coalesce(found["class_id"], field(id_column))}
@@ -131,6 +140,12 @@ def _with_families(texts: DataFrame, members: DataFrame) -> DataFrame:
     return candidates.join(lookup_table(families), "family").withColumn("label", F.col("node"))
 
 
+def _whole_texts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """`(node, text)`: the one pass that brings the candidates' texts out of the corpus, each from its first copy."""
+    wanted = lookup_table(candidates.selectExpr("key", "node", "id AS first_id"), _id_bytes("first_id"))
+    return materialize(rows.join(wanted, "key").where("id <=> first_id").select("node", "text").distinct())
+
+
 def _family_tiles(candidates: DataFrame) -> DataFrame:
     """Deal a family's centre into all its blocks, and every other text into two, so that the blocks overlap."""
     two = F.array_distinct(F.array(*(F.pmod(F.xxhash64("key", F.lit(deal)), F.col("blocks")) for deal in range(2))))
@@ -138,41 +153,93 @@ def _family_tiles(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("tiles", F.transform(blocks, lambda block: F.xxhash64("family", block)))
 
 
-def _remaining_tiles(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Tiles in which the strays of each unsettled bucket meet all its other texts."""
+def _crowds(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The candidates of the unsettled buckets, by `crowd`. Those on one `side`, at first a class, need not meet."""
     met_in = F.when(F.col("blocks") == 1, F.col("family")).otherwise(-1 - F.col("node"))
-    placed = members.join(candidates.select("node", "label", met_in.alias("met_in")), "node")
+    placed = members.join(candidates.select("node", "label", "family", met_in.alias("met_in")), "node")
     unsettled = (F.min("label") != F.max("label")) & (F.min("met_in") != F.max("met_in"))
-    buckets = placed.groupBy("bucket").agg(unsettled.alias("unsettled")).where("unsettled")
-    # Buckets with the same pivot hold mostly the same texts, so they are compared as one crowd.
-    crowds = members.join(lookup_table(buckets), "bucket", "left_semi").select("pivot", "node").distinct()
-    crowds = materialize(crowds.join(candidates.select("node", "key", "id", "load", "label"), "node"))
-
-    classes = crowds.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
-    layouts = classes.groupBy("pivot").agg(
-        F.max_by("label", "load").alias("largest"),
+    # Buckets with the same first family hold mostly the same texts, so they are compared as one crowd.
+    buckets = placed.groupBy("bucket").agg(unsettled.alias("unsettled"), F.min("family").alias("crowd"))
+    crowds = members.join(lookup_table(buckets.where("unsettled")), "bucket").select("crowd", "node").distinct()
+    return crowds.join(candidates.selectExpr("node", "load", "label", "label AS side"), "node")
+
+
+def _laid_out(crowds: DataFrame) -> DataFrame:
+    """Add each crowd's `largest` side, and the blocks that this side and the other texts, the strays, fill."""
+    crowds = materialize(crowds.select("crowd", "node", "load", "label", "side"))
+    sides = crowds.groupBy("crowd", "side").agg(F.sum("load").alias("load"))
+    layouts = sides.groupBy("crowd").agg(
+        F.max_by("side", "load").alias("largest"),
         _blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
         _blocks(F.max("load")).alias("main_blocks"),
     )
-    is_stray, strays, mains = F.col("label") != F.col("largest"), F.col("stray_blocks"), F.col("main_blocks")
-    own = F.when(is_stray, F.pmod(F.xxhash64("key"), strays)).otherwise(strays + F.pmod(F.xxhash64("key"), mains))
+    return crowds.join(lookup_table(layouts.where("stray_blocks > 0")), "crowd")
+
+
+def _thinned(crowds: DataFrame, verifier: _Verifier) -> DataFrame:
+    """Spare the crowds of more than one tile the comparisons that the texts' own shares rule out.
+
+    With more than 1 - t of its own, a text is similar to none. With more than (1 - t) / (1 + t), it
+    is not similar to another such text, so all of those can stand on one side.
+    """
+    is_large = F.col("stray_blocks") + F.col("main_blocks") > 2
+    shares = verifier.own_shares(crowds.where(is_large))
+    if shares is None:
+        return crowds
+    own, gap = F.coalesce(F.when(is_large, F.col("own") - _ROUNDING), F.lit(0.0)), 1 - verifier.threshold
+    side = F.when(own > gap / (2 - gap), -1).otherwise(F.col("side"))
+    return _laid_out(crowds.join(shares, "node", "left").where(own <= gap).withColumn("side", side))
+
+
+def _crowd_tiles(crowds: DataFrame) -> DataFrame:
+    """Tiles in which each block of strays meets every other block of its crowd."""
+    is_stray, strays, mains = F.col("side") != F.col("largest"), F.col("stray_blocks"), F.col("main_blocks")
+    own = F.when(is_stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), mains))
     others = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1), own)
-    tiles = F.transform(others, lambda other: F.xxhash64("pivot", F.least(own, other), F.greatest(own, other)))
-    return crowds.join(lookup_table(layouts), "pivot").withColumn("tiles", tiles)
+    tiles = F.transform(others, lambda other: F.xxhash64("crowd", F.least(own, other), F.greatest(own, other)))
+    return crowds.withColumn("tiles", tiles)
 
 
-def _links(rows: DataFrame, seats: DataFrame, verify: partial) -> DataFrame | None:
-    """Send the text of each seat to its `tiles`, and link the labels that prove similar. None without seats."""
-    seats = seats.select("key", F.col("id").alias("first_id"), "load", "label", "tiles")
-    seats = lookup_table(seats, 8 * F.size("tiles") + _id_bytes("first_id") + 32)
-    load = seats.agg(F.sum(F.col("load") * F.size("tiles"))).first()[0]
-    if not load:
-        return None
-    fetched = rows.join(seats, "key").where(F.col("id").eqNullSafe(F.col("first_id")))
-    dealt = fetched.select("label", "tiles", "text").distinct().selectExpr("explode(tiles) AS tile", "label", "text")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(load / _TASK_BYTES), min(cores, math.ceil(load / BLOCK_BYTES)))
-    return dealt.repartition(tasks, "tile").sortWithinPartitions("tile").mapInArrow(verify, "src long, dst long")
+@dataclass(frozen=True)
+class _Verifier:
+    """The steps that need the candidates' whole texts. Each gives None if there are no candidates."""
+
+    texts: DataFrame
+    measure: Measure
+    threshold: float
+
+    def links(self, seats: DataFrame) -> DataFrame | None:
+        """Send each candidate to its `tiles`, and link the labels that prove similar."""
+        seats = seats.select("node", "label", "tiles", (F.col("load") * F.size("tiles")).alias("load"))
+        texts, load = self._fetch(seats, 8 * F.size("tiles"))
+        if not load:
+            return None
+        dealt = texts.selectExpr("explode(tiles) AS tile", "label", "text")
+        tiles = dealt.repartition(self._tasks(load, _TASK_BYTES), "tile").sortWithinPartitions("tile")
+        return tiles.mapInArrow(self._configured(link_tiles, threshold=self.threshold), "src long, dst long")
+
+    def own_shares(self, crowds: DataFrame) -> DataFrame | None:
+        """`(node, own)`: at least this share of the candidate occurs in none of these with another label."""
+        texts, load = self._fetch(crowds.select("node", "label", "load").distinct())
+        if not load:
+            return None
+        shards = self._tasks(load, _SHARD_BYTES)
+        claims = texts.mapInArrow(self._configured(stake_claims, shards=shards), "shard long, claims binary")
+        claims = claims.repartition(shards, "shard").sortWithinPartitions("shard")
+        shares = claims.mapInArrow(settle_claims, "node long, share double").groupBy("node")
+        return lookup_table(shares.agg(F.sum("share").alias("own")))
+
+    def _fetch(self, candidates: DataFrame, varying_bytes: Column | int = 0) -> tuple[DataFrame, int | None]:
+        """The candidates with their texts, and the sum of their loads."""
+        wanted = lookup_table(candidates, varying_bytes)
+        return self.texts.join(wanted, "node"), wanted.agg(F.sum("load")).first()[0]
+
+    def _tasks(self, load: int, task_bytes: int) -> int:
+        cores = self.texts.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(load / task_bytes), min(cores, math.ceil(load / BLOCK_BYTES)))
+
+    def _configured(self, kernel: Callable, **settings: float) -> Callable:
+        return partial(kernel, width=self.measure.shingle_words, weighted=self.measure.weighted, **settings)
 
 
 def _merge(candidates: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -183,7 +250,8 @@ def _merge(candidates: DataFrame, links: DataFrame | None) -> DataFrame:
         if not run.measures["edges"]:
             return candidates
         roots = lookup_table(component_roots(run, run.edges).withColumnRenamed("id", "label"), write=run.result)
-    return candidates.join(roots, "label", "left").withColumn("label", F.coalesce("root", "label")).drop("root")
+    merged = candidates.join(roots, "label", "left").withColumn("label", F.coalesce("root", "label"))
+    return materialize(merged.drop("root"))
 
 
 def _named_classes(texts: DataFrame, candidates: DataFrame) -> DataFrame:

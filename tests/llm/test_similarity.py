@@ -89,6 +89,24 @@ def test_no_link_is_lost_when_buckets_are_far_larger_than_a_tile(table, monkeypa
     assert as_dict(found.drop("text")) == plain.classes(texts, weighted=True) != plain.classes(texts, weighted=False)
 
 
+@pytest.mark.parametrize("own_words", [25, 12])
+def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(table, monkeypatch, own_words):
+    monkeypatch.setattr(similarity, "BLOCK_BYTES", 100_000)
+    seats, crowd_tiles = [], similarity._crowd_tiles
+
+    def counted(crowds):
+        seats.append(crowd_tiles(crowds).select(F.explode("tiles")).count())
+        return crowd_tiles(crowds)
+
+    monkeypatch.setattr(similarity, "_crowd_tiles", counted)
+    passage = prose(0, 75)
+    texts = {doc: f"{passage} {prose(doc, own_words)}" for doc in range(1, 2001)}
+    texts |= {-doc: edited(texts[doc], doc, 1) for doc in range(1, 21)}
+    found = near_duplicate_classes(table("doc_id bigint, text string", *texts.items()))
+    assert as_dict(found.drop("text")) == {doc: -doc if 1 <= doc <= 20 else doc for doc in texts}
+    assert seats[0] < 5 * len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(table):
     one, two, three = (prose(seed, 100) for seed in range(3))
     kept = [(4, one, "x"), (4, two, "x"), (None, three, "x"), (7, None, "x")]
