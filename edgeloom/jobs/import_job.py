@@ -108,7 +108,7 @@ def _run_streams(loads: list[LabelLoad], until_caught_up: bool) -> list[DataFram
         for load in loads:
             trigger = Trigger(load.config.interval_seconds, until_caught_up)
             write = load.sink.write_micro_batch
-            queries.extend(start_import(load.store, load.mapper, load.records, write, load.errors, trigger))
+            queries.append(start_import(load.store, load.mapper, load.records, write, load.errors, trigger))
     seconds, reports = time.monotonic() - started, []
     for load in loads:
         shards = stream_counters(load.store, load.config.name)

@@ -22,7 +22,6 @@ from edgeloom.operators.numbering import with_batches
 from edgeloom.operators.statements import StatementFormat
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.files import Folder
-from edgeloom.runtime.lineage import materialize
 from edgeloom.runtime.settings import configured, split_choice
 from edgeloom.sinks.bulk import export_sorted
 from edgeloom.sinks.client import FIRST_SENDING, RELOADING, Answers, Connect, Execute, send_statements
@@ -45,8 +44,8 @@ class LabelSink(ABC):
         """Write the output of `mapper.rows`, and return how many rows were turned down."""
 
     def write_micro_batch(self, changes: DataFrame) -> None:
-        """Write the changed keys of a stream, which has each once. They may be read only once, too."""
-        self.write(materialize(changes, self.store.spark))
+        """Write the changed keys of a stream, which has each once."""
+        self.write(changes)
 
 
 class StoreSink(LabelSink):

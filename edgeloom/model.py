@@ -24,6 +24,8 @@ KEYS = {TAG: ("vid",), EDGE_TYPE: ("src", "dst", RANK)}
 PART = "part_id"
 # Why a record was rejected; null for a sound one.
 REASON = "_reason"
+# A rejected record's own fields, as a struct.
+RECORD = "_record"
 # Where a record stood in its files; later records are greater.
 POSITION = "_position"
 # Of several rows for one key, the one with the greatest value here takes effect last.
@@ -73,7 +75,7 @@ class LabelSchema:
         self.name = folder_name("the label", self.name)
         self.id_type = checked_id_type(self.id_type)
         self.properties = {name: checked_type(declared) for name, declared in self.properties.items()}
-        taken = {*self.key, PART, REASON, ORDER, MODE, DECIDED, DELETED}
+        taken = {*self.key, PART, REASON, RECORD, ORDER, MODE, DECIDED, DELETED}
         for name in self.properties:
             if name.lower() in taken:
                 raise ConfigError(f"{self.name} cannot have a property {name}: the name is taken")

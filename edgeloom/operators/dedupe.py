@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import field
-from edgeloom.model import DECIDED, MODE, ORDER
+from edgeloom.model import DECIDED, MODE, ORDER, RECORD
 
 
-def _last_row(columns: Sequence[str], skipped: Sequence[str], order_by: Sequence[str]) -> Column:
-    others = [name for name in columns if name not in skipped and name not in order_by]
-    return F.max(F.struct(*map(field, [*order_by, *others]))).alias("_last")
+def _last_row(columns: Sequence[str], skipped: Sequence[str], order_by: Sequence[str]) -> list[Column]:
+    """The aggregate `_last`, and one for a `_record`, whose fields may have types without an order."""
+    others = [name for name in columns if name not in (*skipped, *order_by, RECORD)]
+    record = [F.first(RECORD).alias(RECORD)] if RECORD in columns else []
+    return [F.max(F.struct(*map(field, [*order_by, *others]))).alias("_last"), *record]
+
+
+def _unpacked(aggregated: DataFrame) -> DataFrame:
+    return aggregated.select(*("_last.*" if name == "_last" else field(name) for name in aggregated.columns))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Per key, the row that is greatest in `order_by`. The other columns break any tie."""
     if len(rows.columns) == len(key):
         return rows.distinct()
-    last = rows.groupBy(*map(field, key)).agg(_last_row(rows.columns, key, order_by))
-    return last.select(*map(field, key), "_last.*")
+    return _unpacked(rows.groupBy(*map(field, key)).agg(*_last_row(rows.columns, key, order_by)))
 
 
 def net_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,8 +42,8 @@ def net_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     deciding = F.when(F.col(MODE) != "update", F.col(ORDER))
     folded = changes.groupBy(*key).agg(
-        _last_row(changes.columns, [*key, MODE], [ORDER]),
+        *_last_row(changes.columns, [*key, MODE], [ORDER]),
         F.coalesce(F.max_by(MODE, deciding), F.lit("update")).alias(MODE),
         F.max(deciding).alias(DECIDED),
     )
-    return folded.select(*key, "_last.*", MODE, DECIDED)
+    return _unpacked(folded)

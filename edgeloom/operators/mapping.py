@@ -168,6 +168,10 @@ class RecordMapper:
         """
         return self._from_cells(self.check.accept(records, *self._carried))
 
+    def judge(self, records: DataFrame, *carried: Column) -> DataFrame:
+        """Like `rows`, but for all records; see `RecordCheck.judge`."""
+        return self._from_cells(self.check.judge(records, *self._carried, *carried))
+
     def split(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The `rows`, and the records flagged for an error folder, from a single pass that is made now."""
         sound, flagged = self.check.split(records, *self._carried)
@@ -179,8 +183,7 @@ class RecordMapper:
             rows = rows.select("*", cells).withColumnRenamed("cell", "src").drop("_leaf")
         return rows
 
-    def one_per_key(self, rows: DataFrame) -> DataFrame:
-        """Reduce `rows` to the one row per key that has the effect of them all."""
-        if self.mapping.mode_field:
-            return net_changes(rows, self.schema.key)
-        return latest_per_key(rows, self.schema.key, [ORDER])
+    def one_per_key(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Reduce `rows` to the one row per key, and value of `also_by`, that has the effect of them all."""
+        key = [*self.schema.key, *also_by]
+        return net_changes(rows, key) if self.mapping.mode_field else latest_per_key(rows, key, [ORDER])

@@ -11,12 +11,10 @@ from pyspark.sql.types import StructType
 
 from edgeloom.functions.columns import field, with_costly_columns
 from edgeloom.functions.conversions import convert
-from edgeloom.model import REASON
+from edgeloom.model import REASON, RECORD
 from edgeloom.runtime.lineage import materialize
 from edgeloom.runtime.settings import find_column
 
-_RECORD = "_record"
-
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -74,15 +72,19 @@ class RecordCheck:
             sound = F.assert_true(sound, F.concat(F.lit("a record was rejected: "), self._reason)).isNull()
         return self._converted(records).where(sound).select(*self._values(), *carried)
 
+    def judge(self, records: DataFrame, *carried: Column) -> DataFrame:
+        """Like `accept`, but for all records, with each one's `_reason` and a faulty one's `_record`."""
+        record = F.when(self._reason.isNotNull(), F.struct(*map(field, records.drop(REASON).columns)))
+        columns = [*self._values(), *carried, record.alias(RECORD), self._reason.alias(REASON)]
+        return self._converted(records).select(*columns)
+
     def split(self, records: DataFrame, *carried: Column) -> tuple[DataFrame, DataFrame]:
         """What `accept` and `flag` give, from a single pass over the records, which is written now.
 
         Only the records with a reason keep their fields in the second table.
         """
-        record = F.when(self._reason.isNotNull(), F.struct(*map(field, records.drop(REASON).columns)))
-        columns = [*self._values(), *carried, record.alias(_RECORD), self._reason.alias(REASON)]
-        judged = materialize(self._converted(records).select(*columns))
-        return judged.where(F.col(REASON).isNull()).drop(_RECORD, REASON), judged.select(f"{_RECORD}.*", REASON)
+        judged = materialize(self.judge(records, *carried))
+        return judged.where(F.col(REASON).isNull()).drop(RECORD, REASON), judged.select(f"{RECORD}.*", REASON)
 
     def report(self, records: DataFrame) -> DataFrame:
         """Per field and type, how many values are null, convert, and do not. One pass for all fields."""

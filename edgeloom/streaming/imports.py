@@ -1,25 +1,28 @@
 """Streaming imports that are exact whatever the order, lateness or repetition of their records.
 
-A label has two queries on the same source. One keeps, as Spark state, the net change per key, and
-writes the keys that a micro-batch changed to the sink. The other drops redelivered records,
-quarantines the rejected ones and keeps the counters. Neither reads or rewrites the whole label,
+A label has one query, which decodes each record once. Its state has an entry per key, with the net
+change, and an entry per record seen. A micro-batch writes the keys that it changed to the sink, and
+counts or quarantines the records that are new. It neither reads nor rewrites the whole label,
 except that updates look up the properties that they keep.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgeloom.model import DECIDED, ORDER, REASON
+from edgeloom.functions.columns import field
+from edgeloom.model import DECIDED, ORDER, REASON, RECORD
 from edgeloom.operators.mapping import RecordMapper
 from edgeloom.runtime.files import Journal, join_path
 from edgeloom.runtime.lineage import materialize
+from edgeloom.runtime.session import side_by_side
 from edgeloom.sinks.error_folder import ErrorFolder
 from edgeloom.sources.streams import MESSAGE_IDENTITY
 from edgeloom.store.graph import GraphStore
@@ -27,6 +30,7 @@ from edgeloom.streaming.queries import Trigger, start_query
 
 # How the counters of a micro-batch combine with the earlier ones.
 _COUNTERS = {"accepted": operator.add, "rejected": operator.add, "last_offset": max}
+_IDENTITY = "_identity"
 
 
 def start_import(
@@ -36,33 +40,36 @@ def start_import(
     write: Callable[[DataFrame], None],
     errors: ErrorFolder,
     trigger: Trigger,
-) -> Iterator[StreamingQuery]:
-    """Start the two queries of a label. `write` gets the net change of each key that a micro-batch changed.
+) -> StreamingQuery:
+    """Start the query of a label. `write` gets the net change of each key that a micro-batch changed.
 
     Messages are identified by topic, shard and offset, and other records by their `order_by`.
     """
-    name = mapper.schema.name
-    is_message = set(MESSAGE_IDENTITY) <= set(records.columns)
+    name, is_message = mapper.schema.name, set(MESSAGE_IDENTITY) <= set(records.columns)
+    ledger = _Ledger(store, name, errors, is_message)
 
-    yield start_query(_news(mapper, records), lambda rows, _: write(rows), progress_path(store, name, "rows"), trigger)
+    def handle(news: DataFrame, batch_id: int) -> None:
+        news, is_change = materialize(news, store.spark), F.col(_IDENTITY).isNull()
+        changes = news.where(is_change).drop(_IDENTITY, RECORD, REASON, DECIDED)
+        side_by_side(store.spark, partial(write, changes), partial(ledger.add, news.where(~is_change), batch_id))
 
-    identity = MESSAGE_IDENTITY if is_message else mapper.mapping.order_by
-    first_deliveries = mapper.check.flag(records).dropDuplicates(list(identity))
-    ledger = _Ledger(store, name, errors, is_message)
-    yield start_query(first_deliveries, ledger.add, progress_path(store, name, "ledger"), trigger)
+    news = _news(mapper, records, MESSAGE_IDENTITY if is_message else list(mapper.mapping.order_by))
+    return start_query(news, handle, progress_path(store, name, "import"), trigger)
 
 
-def _news(mapper: RecordMapper, records: DataFrame) -> DataFrame:
-    """The net change of each key, whenever a record of the current micro-batch has a part in it.
+def _news(mapper: RecordMapper, records: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The entries in which a record of the current micro-batch has a part. A key's has no `_identity`.
 
-    Among equal records the one that arrived first wins. So neither a redelivered record nor one that
-    is already outdated reaches the sink, and no state is needed beyond the one row per key.
+    Among equal records the one that arrived first wins. So a redelivered record is news to no entry,
+    and one that is already outdated only to its own.
     """
     earliness = -F.unix_micros(F.current_timestamp())
-    rows = mapper.rows(records).withColumn(ORDER, F.col(ORDER).withField("_earliness", earliness))
-    net = mapper.one_per_key(rows)
-    parts = [F.col(name)["_earliness"] for name in (ORDER, DECIDED) if name in net.columns]
-    return net.where(earliness.isin(*parts)).drop(DECIDED)
+    judged = mapper.judge(records, F.struct(*map(field, identity)).alias(_IDENTITY))
+    identities = F.when(F.col(REASON).isNull(), F.array(_IDENTITY, F.lit(None))).otherwise(F.array(_IDENTITY))
+    values = {name: F.when(F.col(_IDENTITY).isNull(), field(name)) for name in [*mapper.schema.columns, ORDER]}
+    entries = judged.withColumn(_IDENTITY, F.explode(identities)).withColumns(values)
+    net = mapper.one_per_key(entries.withColumn(ORDER, F.struct(ORDER, earliness.alias("earliness"))), _IDENTITY)
+    return net.where(earliness.isin(*(F.col(name)["earliness"] for name in (ORDER, DECIDED) if name in net.columns)))
 
 
 def progress_path(store: GraphStore, label: str, query: str) -> str:
@@ -87,19 +94,18 @@ class _Ledger:
         self._journal = Journal(store.spark, progress_path(store, label, "counters"))
         self._shard = ["topic", "shard"] if is_message else []
 
-    def add(self, flagged: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only if the micro-batch is read, even when it is a repeat.
-        flagged = materialize(flagged, self._spark)
+    def add(self, entries: DataFrame, batch_id: int) -> None:
         version, saved = self._journal.latest()
         if saved and saved["batch_id"] >= batch_id:
             return
         counts = [F.count_if(F.col(REASON).isNull()).alias("accepted"), F.count(REASON).alias("rejected")]
         offsets = [F.max("msg_offset").alias("last_offset")] if self._shard else []
         # One row per shard, like the offsets that Spark itself tracks.
-        added = [row.asDict() for row in flagged.groupBy(*self._shard).agg(*counts, *offsets).collect()]
+        per_shard = entries.select(f"{_IDENTITY}.*", REASON).groupBy(*self._shard).agg(*counts, *offsets)
+        added = [row.asDict() for row in per_shard.collect()]
         if any(shard["rejected"] for shard in added):
             query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._errors.quarantine(flagged, run=f"{query_id}-{batch_id:010d}")
+            self._errors.quarantine(entries.select(f"{RECORD}.*", REASON), run=f"{query_id}-{batch_id:010d}")
         shards = self._summed(saved["shards"] if saved else [], added)
         self._journal.append(version, {"batch_id": batch_id, "shards": shards})
 

@@ -85,7 +85,7 @@ def test_a_crash_after_writing_applies_nothing_twice(spark, store, land, monkeyp
         run_import(spark, config)
     assert rows(run_import(spark, config).drop("seconds")) == [("person", 2, 1, 1, 1)]
     rejected = ErrorFolder(spark, store.errors_path, "person").read()
-    query_id = Folder(spark, progress_path(store, "person", "ledger")).read_json("metadata")["id"]
+    query_id = Folder(spark, progress_path(store, "person", "import")).read_json("metadata")["id"]
     assert rejected.count() == 1
     assert all(query_id in name for name in rejected.inputFiles())
 
