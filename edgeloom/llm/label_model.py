@@ -10,7 +10,7 @@ import numpy as np
 
 # Beliefs count for this many candidates plus this share of all, which settles what votes cannot tell.
 _BELIEF_COUNT = 20
-_BELIEF_SHARE = 0.05
+_BELIEF_SHARE = 0.02
 _RIDGE_SHARE = 1e-4
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
@@ -29,14 +29,20 @@ def posteriors(votes: np.ndarray, reliability: np.ndarray, base_rate: float) ->
     return _sigmoid(_logit(base_rate) + votes @ _logit(reliability))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray, base_rate: float) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation from `beliefs`."""
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    """How often each labeler is right when it votes, by expectation-maximisation from `beliefs`.
+
+    Only candidates with several votes count: a lone vote can neither be confirmed nor contradicted.
+    Both classes are taken as equally likely, so that a labeler gains only by agreeing with others,
+    not by always voting one way. None is taken to be worse than chance.
+    """
+    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     cast = counts @ np.abs(votes)
     weight, reliability = _BELIEF_COUNT + _BELIEF_SHARE * cast, beliefs
     for _ in range(_MAX_STEPS):
-        truth = posteriors(votes, reliability, base_rate)
+        truth = posteriors(votes, reliability, 0.5)
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
-        previous, reliability = reliability, (right + weight * beliefs) / (cast + weight)
+        previous, reliability = reliability, np.maximum((right + weight * beliefs) / (cast + weight), 0.5)
         if np.abs(reliability - previous).max() < _TOLERANCE:
             break
     return reliability

@@ -46,7 +46,7 @@ def fit_span_classifier(docs: DataFrame, base_rate: float = 0.3, text_column: st
         own = sorted([*features, count] for of_kind, features, count in tallies if of_kind == number)
         table = np.array(own, float).reshape(-1, len(LABELERS) + len(SHAPES) + 1)
         features, counts = table[:, :-1], table[:, -1]
-        reliability = estimate_reliabilities(features[:, : len(LABELERS)], counts, beliefs, base_rate)
+        reliability = estimate_reliabilities(features[:, : len(LABELERS)], counts, beliefs)
         reliabilities[kind.name] = dict(zip(LABELERS, reliability.tolist()))
         weights[kind.name] = train_classifier(features, counts, reliability, base_rate).tolist()
     return SpanClassifier(reliabilities, weights)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgeloom.llm.frames import let
 
 # Each labeler, and how often it is believed to be right before any data are seen.
-LABELERS = {"format": 0.9, "gazetteer": 0.8, "context": 0.88, "boundary": 0.85}
+LABELERS = {"format": 0.9, "gazetteer": 0.8, "context": 0.92, "boundary": 0.85}
 SHAPES = ("long", "separated", "quoted")
 
 _CONTEXT_CHARS = 40
@@ -101,7 +101,8 @@ KINDS = (
         "[0-9]",
         r"[0-9](?:[ -]?[0-9]){12,}+",
         _is_card_number,
-        _judge(yes=f"^(?:{_ISSUERS})", no="."),
+        # A third of all numbers begin like some issuer's, so that counts only if they are grouped like a card too.
+        _judge(yes=f"^(?={_ISSUERS})[0-9]{{4}}[ -]", no=f"^(?!{_ISSUERS})"),
         "card|visa|mastercard|amex|kreditkarte|carte|tarjeta",
         certain=True,
     ),
