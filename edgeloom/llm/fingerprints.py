@@ -23,13 +23,21 @@ class Fingerprinter:
 
     def fingerprint(self, text: Column) -> Column:
         """A text's fingerprint, as a binary value. Equal texts have equal fingerprints."""
-        return self._measure.signature(text)
+        return self.fingerprints(text)[0]
+
+    def fingerprints(self, *texts: Column) -> Column:
+        """An array of fingerprints. This is cheaper than one call each if nearby rows have texts in common."""
+        return self._measure.signatures(*texts)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of slots in which two fingerprints agree: an estimate of the Jaccard similarity."""
         starts = F.sequence(F.lit(1), F.lit(self._slots * SLOT_BYTES), F.lit(SLOT_BYTES))
-        agreeing = F.filter(starts, lambda at: F.substring(left, at, SLOT_BYTES) == F.substring(right, at, SLOT_BYTES))
-        return F.size(agreeing) / self._slots
+
+        def agreeing(one: Column, other: Column) -> Column:
+            return F.filter(starts, lambda at: F.substring(one, at, SLOT_BYTES) == F.substring(other, at, SLOT_BYTES))
+
+        # Passing the fingerprints as elements evaluates each once, and not once per slot.
+        return F.size(F.zip_with(F.array(left), F.array(right), agreeing)[0]) / self._slots
 
     def with_classes(
         self, docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"

@@ -16,9 +16,11 @@ _LINKS_PER_BATCH = 65_536
 
 
 def signatures(texts: pa.Array, sketch: Sketch, width: int, slots: int, seed: int) -> pa.Array:
-    """The signature of each text as a binary value, four bytes to a slot."""
-    rows = [sketch(shingle_bags(chunk, width), slots, seed) for chunk in text_chunks(texts)]
-    return binary_parts(np.concatenate([np.empty((0, slots), "<u4"), *rows]), np.full(len(texts), slots))
+    """The signature of each text as a binary value, four bytes to a slot. Equal texts are signed once."""
+    distinct = texts.dictionary_encode(null_encoding="encode")
+    rows = [sketch(shingle_bags(chunk, width), slots, seed) for chunk in text_chunks(distinct.dictionary)]
+    signed = np.concatenate([np.empty((0, slots), "<u4"), *rows])
+    return binary_parts(signed[distinct.indices.to_numpy()], np.full(len(texts), slots))
 
 
 def similarities(bags: Bags, weighted: bool) -> np.ndarray:

@@ -67,15 +67,15 @@ class Measure:
             at_least(name, getattr(self, name), 1)
         at_least("seed", self.seed, 0)
 
-    def signature(self, text: Column) -> Column:
-        """A text's signature, as a binary value."""
+    def signatures(self, *texts: Column) -> Column:
+        """An array with the signature of each text, as a binary value."""
         settings = (self.sketch, self.shingle_words, self.bands * self.band_slots, self.seed)
 
-        @F.arrow_udf("binary")
-        def sign(texts: pa.Array) -> pa.Array:
-            return signatures(texts, *settings)
+        @F.arrow_udf("array<binary>")
+        def sign(rows: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(rows.offsets, signatures(rows.values, *settings))
 
-        return sign(text)
+        return sign(F.array(*texts))
 
     def buckets(self, signature: Column) -> Column:
         """The bucket of each band of a signature."""
@@ -116,7 +116,7 @@ def _blocks(load: Column) -> Column:
 def _distinct_texts(rows: DataFrame, measure: Measure) -> DataFrame:
     """`(key, id, copies, load, buckets, node)`: each text once, with its smallest id and a number of its own."""
     load = (F.octet_length("text").cast("long") + _TEXT_OVERHEAD).alias("load")
-    signed = rows.select("key", "id", load, measure.signature(F.col("text")).alias("signature"))
+    signed = rows.select("key", "id", load, measure.signatures(F.col("text"))[0].alias("signature"))
     banded = signed.select("key", "id", "load", measure.buckets(F.col("signature")).alias("buckets"))
     texts = banded.groupBy("key", "load", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     # Written once, so that a recomputed task cannot hand out different numbers.

@@ -70,8 +70,8 @@ def test_likeness_estimates_the_overlap_of_whole_texts(table):
     long = prose(1, 100_000)
     pairs = [(None, ""), ("a", "b"), (long, long), (long, f"{long} {prose(2, 100_000)}")]
     fingerprinter, texts = Fingerprinter(), table("left string, right string", *pairs)
-    prints = texts.select(*(fingerprinter.fingerprint(F.col(name)).alias(name) for name in texts.columns))
-    found = [row[0] for row in prints.select(fingerprinter.likeness(F.col("left"), F.col("right"))).collect()]
+    likeness = fingerprinter.likeness(fingerprinter.fingerprint(texts.left), fingerprinter.fingerprint(texts.right))
+    found = [row[0] for row in texts.select(likeness).collect()]
     assert found == [1, 0, 1, pytest.approx(0.5, abs=0.15)]
 
 
