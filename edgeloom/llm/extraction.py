@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.errors import ConfigError
-from edgeloom.llm.frames import text_of
+from edgeloom.llm.frames import text_of, use_small_batches
 from edgeloom.llm.kernels.tag_ratios import main_text
 
 
@@ -26,6 +26,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", smoothing: float =
     """
     if not 0.1 <= smoothing <= 100:
         raise ConfigError(f"smoothing must be between 0.1 and 100 lines, not {smoothing!r}")
+    use_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def article(html: pa.Array) -> pa.Array:

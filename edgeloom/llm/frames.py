@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import field
@@ -16,6 +16,17 @@ Outputs = Callable[[Column], Mapping[str, Column]]
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python 8 MB at a time, unless its owner has chosen a size.
+
+    A task holds several copies of a batch outside the heap, and larger batches are no faster.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
 
 def text_of(name: str) -> Column:
     """A text column, with null as the empty text."""

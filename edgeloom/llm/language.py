@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.errors import ConfigError
 from edgeloom.functions.columns import field
-from edgeloom.llm.frames import extend, text_of, uniform
+from edgeloom.llm.frames import extend, text_of, uniform, use_small_batches
 from edgeloom.llm.kernels.kneser_ney import Model, count_grams, cross_entropies, estimate
 from edgeloom.runtime.lineage import materialize, temporary_tables
 from edgeloom.runtime.settings import at_least
@@ -117,6 +117,7 @@ def _allowance(symbols: Column) -> Column:
 
 
 def _costs(spark: SparkSession, models: list[Model], text: Column) -> Column:
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(models)
 
     @F.arrow_udf("symbols long, bits array<double>")

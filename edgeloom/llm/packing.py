@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from edgeloom.errors import ConfigError
 from edgeloom.functions.columns import field
-from edgeloom.llm.frames import lookup_table, text_of
+from edgeloom.llm.frames import lookup_table, text_of, use_small_batches
 from edgeloom.llm.kernels.tiers import pack_pools
 from edgeloom.llm.kernels.token_ids import load_encoders
 from edgeloom.runtime.lineage import Scratch, materialize, measured, temporary_tables
@@ -58,6 +58,7 @@ def pack_documents(
     at_least("end_id", end_id, 0)
     at_least("devices", devices, 1)
     at_least("pool_bytes", pool_bytes, 1)
+    use_small_batches(docs.sparkSession)
     encoders = docs.sparkSession.sparkContext.broadcast(load_encoders(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

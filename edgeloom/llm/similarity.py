@@ -30,7 +30,7 @@ from edgeloom.algorithms.components import component_roots
 from edgeloom.algorithms.iteration import GraphRun
 from edgeloom.errors import ConfigError
 from edgeloom.functions.columns import field
-from edgeloom.llm.frames import digest, extend_from, lookup_table, text_of
+from edgeloom.llm.frames import digest, extend_from, lookup_table, text_of, use_small_batches
 from edgeloom.llm.kernels.overlap import Sketch, link_tiles, signatures
 from edgeloom.llm.kernels.own_shares import settle_claims, stake_claims
 from edgeloom.runtime.lineage import Scratch, materialize, temporary_tables
@@ -88,6 +88,7 @@ def with_classes(docs: DataFrame, measure: Measure, threshold: float, id_column:
     """Add `class_id`: the smallest id that a chain of texts at least `threshold` similar connects a row to."""
     if not 0 < threshold <= 1:
         raise ConfigError(f"threshold must be above 0 and at most 1, not {threshold!r}")
+    use_small_batches(docs.sparkSession)
     text = text_of(text_column)
     rows = docs.select(field(id_column).alias("id"), digest(text).alias("key"), text.alias("text"))
     lasting = Scratch(docs.sparkSession)
