@@ -28,13 +28,16 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
-    contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr masthead menu menubar modal nav
-    navbar navigation newsletter notice pager pagination popup recommended related replies reply respond search share
-    sharing side sidebar signup social subscribe toolbar topbar widget""".split()
+    contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr masthead menu menubar
+    modal nav navbar navigation newsletter notice notices overlay pager pagination popup rail recommended related
+    replies reply respond responses search share sharing side sidebar signup social subscribe toolbar topbar widget
+    widgets""".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The parser raises on a character number of thousands of digits. Eight are already out of range.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -155,6 +158,6 @@ class _LineReader(HTMLParser):
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines and block elements, both in page order. The first element stands for the whole page."""
     reader = _LineReader()
-    reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
     reader.close()
     return reader.lines, reader.blocks

@@ -61,9 +61,11 @@ def _is_furniture(lines: list[Line], blocks: list[Element], prose: np.ndarray) -
     landmarks = [block for block in blocks if block.tag in _LANDMARKS and block.stop > block.first]
     if any(not furniture[block.first : block.stop].all() for block in landmarks):
         return furniture
-    anchors = landmarks or [block for block in blocks if block.tag == "h1"]
-    # A headline alone is weak evidence, since it may be the site's name in a real header.
-    share = 0.5 if landmarks else 0.8
+    headlines = [block for block in blocks if block.tag == "h1" and block.stop > block.first]
+    story_headlines = sorted((block for block in headlines if block.in_story), key=lambda block: furniture[block.first])
+    anchors = story_headlines or landmarks or headlines
+    # A wrapper must hold this share of the page. A headline alone may be the site's name in a real header.
+    share = 0 if story_headlines else 0.5 if landmarks else 0.8
     around = _chain(anchors[0]) if anchors else []
     before = np.append(0, np.cumsum(prose))
     wrappers = {block for block in around if before[block.stop] - before[block.first] > share * before[-1]}

@@ -38,6 +38,7 @@ LAYOUTS = {
         ARTICLE.replace("<h2>", f'<div class="ad">{OTHER}</div><form><p>Join us<input></form>{LINKS}<h2>')
     ),
     "misleading wrapper": f'<form><div class="with-sidebar"><div>{ARTICLE}</div><nav>{LINKS}</nav></div></form>',
+    "misleading class": f'<article class="has-comments">{ARTICLE}</article><div id="comments">{COMMENTS}</div>',
     "nothing else": ARTICLE,
 }
 
@@ -53,6 +54,10 @@ def test_references_are_decoded_once_and_inline_markup_adds_no_space():
     assert main_text(f"{page}<!-- no --><br>next<p hidden>no", 1.0) == "a&amp;b éA inside link\nnext"
 
 
+def test_character_numbers_of_any_length_are_read():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};", 1.0) == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_smoothing_keeps_a_constant_and_clustering_separates_two_levels():
     assert smooth(np.full(3, 7.0), 2.0) == pytest.approx([7, 7, 7])
     assert 3 < cluster_threshold(np.array([0, 2, 3, 1, 90, 110.0])) < 90
