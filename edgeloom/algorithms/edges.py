@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import field
+from edgeloom.runtime.session import split_hot_keys
 from edgeloom.runtime.settings import require_columns
 
 DEFAULT_WEIGHT = 1.0
@@ -39,6 +40,7 @@ def with_both_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") ->
     Pass a table or a checkpoint rather than a fresh aggregation by `id`: adaptive execution
     splits a hub's partition only when both sides of the join are shuffled for it.
     """
+    split_hot_keys(edges.sparkSession)
     values = [name for name in vertices.columns if name != "id"]
     for end in ("src", "dst"):
         renamed = vertices.withColumnsRenamed({"id": end} | {name: f"{end}_{name}" for name in values})

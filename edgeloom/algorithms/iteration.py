@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.runtime.lineage import Scratch, checkpoint, materialize, measured
-from edgeloom.runtime.session import sibling_session
+from edgeloom.runtime.session import sibling_session, split_hot_keys
 
 # A task is worth starting for this many rows, and is given no more than that many.
 MIN_TASK_ROWS = 15_000
@@ -103,7 +103,8 @@ class GraphRun:
             self._cached.pop().unpersist()
 
     def result(self, frame: DataFrame) -> DataFrame:
-        """Compute a table that outlives the run and belongs to the caller's session."""
+        """Compute a table that outlives the run and belongs to the caller's session, ready for joins on hubs."""
+        split_hot_keys(self._caller)
         return materialize(frame, self._caller)
 
 

@@ -9,6 +9,7 @@ from edgeloom.functions.geo import is_coordinate, leaf_cell, parent_cell
 from edgeloom.operators.dedupe import latest_per_key
 from edgeloom.plans.tables import read_table
 from edgeloom.runtime.lineage import materialize
+from edgeloom.runtime.session import split_hot_keys
 
 
 def geo_cell_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,4 +27,6 @@ def geo_cell_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     in_region, in_district = Window.partitionBy("region"), Window.partitionBy("region", parent_cell(cell, 14))
     places = {10: F.sum("count").over(in_region), 14: F.sum("count").over(in_district), 18: F.col("count")}
     others = finest.select("cell", *((count - 1).alias(f"near_{level}") for level, count in places.items()))
-    return located.join(others, "cell").drop("cell")
+    # A crowded cell can be split only if both sides are shuffled for the join, so the counts are written first.
+    split_hot_keys(spark)
+    return located.join(materialize(others), "cell").drop("cell")

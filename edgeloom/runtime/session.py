@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 # Sessions that are not isolated share their Python workers and their compiled code.
 _ISOLATION = "spark.sql.artifact.isolation.enabled"
+_FORCED_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,7 +25,7 @@ RECOMMENDED_SETTINGS = {
     # Joins from edges to vertices meet hubs; adaptive execution splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _FORCED_SPLITS: "true",
     # Spark deletes the checkpoint of an iteration once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterations and micro-batches repeat the same stages, so compiled code is worth keeping.
@@ -45,6 +46,20 @@ def build_session(name: str = "edgeloom", settings: Mapping[str, Any] | None = N
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Change a setting of the session, unless its owner has chosen a value."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have the session split the hot keys of every shuffled join, unless its owner has decided otherwise.
+
+    By itself Spark leaves a hot key in one task whenever a later step could reuse the join's partitioning.
+    """
+    set_default(spark, _FORCED_SPLITS, "true")
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
     """Return a session on the same executors with the settings of `spark` plus `settings`.
 

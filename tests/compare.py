@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pytest
@@ -60,3 +62,11 @@ def assert_matches_sql(frame, sql, tables_dir):
     for found_row, expected_row in zip(found, expected):
         assert all(map(_same, found_row, expected_row)), f"{found_row!r:.600} is not {expected_row!r:.600}"
     assert len(found) == len(expected)
+
+
+def splits_a_hot_key(frame):
+    """Run a query, and tell whether one of its joins dealt an oversized partition to several tasks."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain()
+    return "skew=true" in plan.getvalue()

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from edgeloom.algorithms import iteration
-from edgeloom.runtime.session import build_session, small_table
+from edgeloom.runtime.session import build_session, sibling_session, small_table
 from edgeloom.store import GraphStore
 
 
@@ -65,6 +65,21 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(iteration, "HUB_PARTITIONS", 0.25)
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session without broadcasts and without forced splits, in which a few kilobytes make a key hot."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    session = sibling_session(spark, settings)
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    return session
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty graph with integer ids."""

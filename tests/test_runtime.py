@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 import pytest
 
 from edgeloom import algorithms
+from edgeloom.algorithms.edges import with_both_ends
 from edgeloom.errors import ConcurrentWriteError, ConfigError
 from edgeloom.runtime.files import Folder, Journal
 from edgeloom.runtime.lineage import materialize, shared_folder, temporary_tables
-from edgeloom.runtime.session import sibling_session
-from tests.compare import as_dict
+from edgeloom.runtime.session import set_default, sibling_session
+from tests.compare import as_dict, splits_a_hot_key
 from tests.graphs import THIRTEEN
 
 
@@ -63,3 +64,14 @@ def test_a_sibling_session_inherits_settings_and_keeps_its_own(spark):
     child = sibling_session(parent, {"spark.sql.shuffle.partitions": 3})
     assert child.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert parent.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_hub_is_split_in_a_plain_session_although_an_aggregation_follows(plain_session):
+    edges = plain_session.range(60_000).selectExpr("id AS src", "if(id % 3 = 0, 0, id) AS dst")
+    vertices = plain_session.range(60_000).selectExpr("id", "xxhash64(id) AS value")
+    assert splits_a_hot_key(with_both_ends(edges, vertices).groupBy("dst").max("src_value", "dst_value"))
+
+
+def test_a_setting_that_the_owner_chose_stays(plain_session):
+    set_default(plain_session, "spark.sql.autoBroadcastJoinThreshold", "1m")
+    assert plain_session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
