@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import field
 from edgeloom.runtime.lineage import materialize, measured
+from edgeloom.runtime.session import set_default, split_hot_keys
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
@@ -24,8 +25,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
     A task holds several copies of a batch outside the heap, and larger batches are no faster.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+    set_default(spark, _BATCH_SETTING, "8m")
 
 
 def text_of(name: str) -> Column:
@@ -72,7 +72,10 @@ def lookup_table(
     """Write the smaller side of a join, and mark it for broadcast if it turns out to be small.
 
     `varying_bytes` is the size of a row's strings and arrays. A larger table is shuffled, and
-    since it is read from files, adaptive execution is free to split the join's hot keys.
+    since it is read from files, adaptive execution splits the join's hot keys.
     """
     table, measures = measured(write, frame, size=F.sum(F.lit(varying_bytes) + _ROW_BYTES))
-    return F.broadcast(table) if (measures["size"] or 0) <= BROADCAST_BYTES else table
+    if (measures["size"] or 0) <= BROADCAST_BYTES:
+        return F.broadcast(table)
+    split_hot_keys(table.sparkSession)
+    return table
