@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -36,6 +37,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "sitefooter" and "commentbox" glue a place or a shape to the word that matters.
+_GLUED = re.compile("^(?:site|page|main|top|bottom|left|right|user)|(?:area|bar|block|box|list|slot|unit|wrapper)$")
 # The parser raises on a character number of thousands of digits. Eight are already out of range.
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -66,6 +69,12 @@ class Line:
     block: Element
 
 
+@lru_cache(maxsize=4096)
+def _words_of(names: str) -> frozenset[str]:
+    words = {word.lower() for word in _WORD.findall(names)}
+    return _FURNITURE_WORDS.intersection(_GLUED.sub("", word) for word in words) | words
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -123,10 +132,13 @@ class _LineReader(HTMLParser):
         # The names of a page describe its layout, and those of a heading repeat its text.
         if given and tag not in ("html", "body", *HEADINGS):
             named = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-            words.update(word.lower() for word in _WORD.findall(named))
+            # A label is free text, so it counts only as a whole.
+            words.update(_words_of(named), [(given.get("aria-label") or "").lower()])
         element.in_story = self._block.in_story or tag == "main" or not words.isdisjoint(_STORY_WORDS)
         page_header = "header" in words and not element.in_story
-        element.furniture = tag in _FURNITURE_TAGS or page_header or not words.isdisjoint(_FURNITURE_WORDS)
+        # An article within another is a comment on it, or a teaser.
+        set_aside = given.get("aria-hidden") == "true" or (tag == "article" and self._open_tags[tag] > 0)
+        element.furniture = tag in _FURNITURE_TAGS or page_header or set_aside or not words.isdisjoint(_FURNITURE_WORDS)
         element.article = not words.isdisjoint(_ARTICLE_WORDS)
         hidden = "hidden" in given or bool(given and _INVISIBLE.search(given.get("style") or ""))
         inline_advert = tag not in _BLOCKS and not words.isdisjoint(_ADVERT_WORDS)

@@ -2,23 +2,27 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 
 from edgeloom.llm.kernels.page_lines import HEADINGS, Element, Line, read_lines
 
+_PAGE = ("", "html", "body")
 # Elements that can hold a whole article, unlike a paragraph, list or quotation within one.
-_CONTAINERS = ("", "html", "body", "main", "article", "section", "div", "td", "form", "center")
+_CONTAINERS = (*_PAGE, "main", "article", "section", "div", "td", "form", "center")
 _LANDMARKS = ("article", "main")
-# Headings that give away a box of furniture.
+# Headings that give away readers' comments, and any box of furniture.
+_COMMENTS = r"(\d+ |reader )?(comments?|replies|kommentare|commentaires|comentarios)"
+_COMMENTS_TITLE = re.compile(rf"\W*{_COMMENTS}[\W\d]*", re.IGNORECASE)
 _FURNITURE_TITLE = re.compile(
-    r"\W*(\d+ |reader )?(comments?|replies|kommentare|commentaires|comentarios|leave a \w+|advertisement|sponsored"
-    r"|related (articles|posts|stories))[\W\d]*",
-    re.IGNORECASE,
+    rf"\W*({_COMMENTS}|leave a \w+|advertisement|sponsored|related (articles|posts|stories))[\W\d]*", re.IGNORECASE
 )
 # Text in the box of the page's headline counts this many times in the choice of the article.
 _HEADLINE_BONUS = 4
+# So much text is the body of an article, and not a slogan or a byline.
+_BODY_CHARS = 200
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -53,10 +57,38 @@ def _chain(element: Element) -> list[Element]:
     return chain
 
 
+def _holder(element: Element) -> Element | None:
+    """The smallest element around this one that holds other lines too."""
+    holder = element.parent
+    while holder and (holder.first, holder.stop) == (element.first, element.stop):
+        holder = holder.parent
+    return holder
+
+
+def _heads_paragraphs(block: Element, lines: list[Line]) -> bool:
+    """Whether a header is that of an article: it begins with the headline, and paragraphs follow beside it."""
+    if block.tag != "header" or block.parent.tag in _PAGE or not block.first < block.stop < len(lines):
+        return False
+    following = lines[block.stop].block
+    return lines[block.first].block.tag == "h1" and following.tag == "p" and following.parent is block.parent
+
+
+def _comment_tails(lines: list[Line], titles: set[int], before: np.ndarray) -> Iterator[Element]:
+    """Comments without a box of their own: from their heading, below a body of text, to the end of its parent."""
+    for number in titles:
+        heading = lines[number].block
+        is_title = heading.tag in HEADINGS[1:] and _COMMENTS_TITLE.fullmatch(lines[number].text)
+        if is_title and before[number] - before[heading.parent.first] >= _BODY_CHARS:
+            yield Element("section", "", heading.parent, number, heading.parent.stop)
+
+
 def _is_furniture(lines: list[Line], blocks: list[Element], prose: np.ndarray) -> np.ndarray:
     """Which lines the page marks as furniture. A wrapper around the article is none, whatever it is called."""
     titles = {number for number, line in enumerate(lines) if _FURNITURE_TITLE.fullmatch(line.text)}
     marked = [block for block in blocks if block.furniture or (block.first > 0 and block.first in titles)]
+    before = np.append(0, np.cumsum(prose))
+    marked = [block for block in marked if not _heads_paragraphs(block, lines)]
+    marked += _comment_tails(lines, titles, before)
     furniture = _covered(marked, len(prose))
     landmarks = [block for block in blocks if block.tag in _LANDMARKS and block.stop > block.first]
     if any(not furniture[block.first : block.stop].all() for block in landmarks):
@@ -67,33 +99,56 @@ def _is_furniture(lines: list[Line], blocks: list[Element], prose: np.ndarray) -
     # A wrapper must hold this share of the page. A headline alone may be the site's name in a real header.
     share = 0 if story_headlines else 0.5 if landmarks else 0.8
     around = _chain(anchors[0]) if anchors else []
-    before = np.append(0, np.cumsum(prose))
     wrappers = {block for block in around if before[block.stop] - before[block.first] > share * before[-1]}
     return _covered([block for block in marked if block not in wrappers], len(prose))
 
 
-def _region(lines: list[Line], blocks: list[Element], content: np.ndarray) -> Element:
-    """The element that holds the article, given the characters of content in each line.
-
-    Each line counts for the smallest container that it shares with another. So an article's
-    paragraphs add up, while readers' comments, each in a box with its author, do not.
-    """
-    box_of, held = {blocks[0]: blocks[0]}, Counter()
+def _boxes(lines: list[Line], blocks: list[Element]) -> list[Element]:
+    """For each line, the smallest container that it shares with another."""
+    box_of = {blocks[0]: blocks[0]}
     for block in blocks[1:]:
         is_box = block.tag in _LANDMARKS or (block.tag in _CONTAINERS and block.stop - block.first > 1)
         box_of[block] = block if is_box else box_of[block.parent]
-    for line, characters in zip(lines, content.tolist()):
-        held[box_of[line.block]] += characters
-    headlined = {box_of[line.block] for line in lines if line.block.tag == "h1"}
+    return [box_of[line.block] for line in lines]
+
+
+def _continues(region: Element, lines: list[Line], held: Counter) -> bool:
+    """Whether the region is one section of several: a neighbour that is built alike has content too."""
+    kind = (region.parent, region.tag, region.names)
+    alike = [box for box in +held if box is not region and (box.parent, box.tag, box.names) == kind]
+    if region.names or region.tag == "section":
+        return bool(alike)
+    # All nameless boxes are alike, so the neighbour must have a body, and the later of the two a subheading.
+    later_starts = (max(box.first, region.first) for box in alike if held[box] >= _BODY_CHARS)
+    return any(lines[start].block.tag in HEADINGS[1:] for start in later_starts)
+
+
+def _region(lines: list[Line], blocks: list[Element], prose: np.ndarray, content: np.ndarray) -> Element:
+    """The element that holds the article, given the characters of prose and of content in each line.
+
+    Each line counts for its box. So an article's paragraphs add up, while readers' comments, each in
+    a box with its author, do not. A box with both the headline and running text is a story. Beside a
+    story, only running text counts, and not a list of items that are wrapped one by one.
+    """
+    boxes = _boxes(lines, blocks)
+    is_running = [box in (line.block, line.block.parent) for line, box in zip(lines, boxes)]
+    running, held = Counter(), Counter()
+    for box, characters in compress(zip(boxes, prose.tolist()), is_running):
+        running[box] += characters
+    headlined = {box for line, box in zip(lines, boxes) if line.block.tag == "h1"}
+    stories = {box for box in headlined if running[box] >= _BODY_CHARS and box.tag not in _PAGE}
+    for box, characters, runs in zip(boxes, content.tolist(), is_running):
+        held[box] += characters * (runs or box.article or box in headlined or not stories)
     core = max(held, key=lambda box: held[box] * (_HEADLINE_BONUS if box in headlined else 1))
 
     around = _chain(core)
     named = [block for block in around if block.tag in _LANDMARKS] or [block for block in around if block.article]
     region = named[0] if named else core
-    # Content in a neighbour that is built alike means that this is one section of several.
-    kinds = {(box.parent, box.tag, box.names) for box in +held if box is not region}
-    is_section = region.names or region.tag == "section" or lines[region.first].block.tag in HEADINGS[1:]
-    return region.parent if is_section and (region.parent, region.tag, region.names) in kinds else region
+    # The main part of a page holds more than its article. A story stands alone unless a neighbour rivals it.
+    rivals = (box for box in held if box is not core and 2 * held[box] >= held[core])
+    if core in stories and region.tag != "article" and _holder(core) not in map(_holder, rivals):
+        region = core
+    return region.parent if _continues(region, lines, held) else region
 
 
 def _extent(lines: list[Line], region: Element, content_lines: np.ndarray) -> tuple[int, int]:
@@ -111,6 +166,14 @@ def _extent(lines: list[Line], region: Element, content_lines: np.ndarray) -> tu
     return first, stop
 
 
+def _with_headline(lines: list[Line], furniture: np.ndarray, first: int) -> int:
+    """Where the article starts if its headline stands above it, with at most furniture in between."""
+    above, opening = first - 1, lines[first].block.tag
+    while above > 0 and furniture[above] and opening not in HEADINGS:
+        above -= 1
+    return above if above >= 0 and lines[above].block.tag == "h1" and opening != "h1" else first
+
+
 def _is_link_list(line: Line, region: Element) -> bool:
     """Whether a line is navigation. Within a named article, paragraphs and headings never are."""
     if region.article and line.block.tag in ("p", *HEADINGS):
@@ -137,12 +200,11 @@ def main_text(html: str, sigma: float) -> str:
 
     ratios = smooth(prose / np.array([max(line.tags, 1) for line in lines]), sigma) * (prose > 0)
     # A line of the lower cluster counts in part, by how near it comes to the threshold.
-    region = _region(lines, blocks, prose * np.minimum(ratios / cluster_threshold(ratios), 1))
+    region = _region(lines, blocks, prose, prose * np.minimum(ratios / cluster_threshold(ratios), 1))
     first, stop = region.first, region.stop
     if not region.article:
         is_content = ratios[first:stop] >= cluster_threshold(ratios[first:stop])
         first, stop = _extent(lines, region, first + np.flatnonzero(is_content))
-    if first and lines[first - 1].block.tag == "h1" and lines[first].block.tag != "h1":
-        first -= 1
+    first = _with_headline(lines, furniture, first)
     chosen = (line for line, dropped in zip(lines[first:stop], furniture[first:stop]) if not dropped)
     return "\n".join(line.text for line in chosen if not _is_link_list(line, region))

@@ -18,6 +18,10 @@ ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><h2>Part</h2><p>{SECOND}</p
 TEXT = "\n".join(["Title", FIRST, "Short.", "Part", SECOND, "one", "two", "End."])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 4)}</a></li>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<article><b>Reader {n}</b><p>{prose(n, 120)}</p></article>" for n in range(9))
+BOXED_COMMENTS = COMMENTS.replace("article", "div")
+BARE_COMMENTS = "".join(f"<div><p>{prose(n, 90)}</p></div>" for n in range(20, 28))
+LISTED_COMMENTS = "<ol>" + "".join(f"<li><b>Reader {n}</b><p>{prose(n, 90)}</p></li>" for n in range(20, 28)) + "</ol>"
+BODY = ARTICLE.removeprefix("<h1>Title</h1>")
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1><p>{OTHER}</p></header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>
@@ -26,7 +30,7 @@ LAYOUTS = {
         <div class="post">{ARTICLE}</div><div class="sidebar"><p>{OTHER}</p></div>""",
     "nameless boxes": f"""<div><span><b>Site</b></span></div><div>{LINKS}</div><div class="x1">{ARTICLE}</div>
         <div class="x2">{LINKS}<div><span>About us</span></div></div><div class="x3"><i>© Site</i></div>""",
-    "nameless comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{COMMENTS.replace('article', 'div')}</div>",
+    "nameless comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{BOXED_COMMENTS}</div>",
     "titled comments": f"<main>{ARTICLE}<div><h3>9 Comments</h3>{COMMENTS}</div></main><div><p>{OTHER}</div>",
     "boxes for paragraphs": f"<div>{LINKS}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>© Site</div>",
     "two headers": '<div class="main-header">{}</div><main>{}</main>'.format(
@@ -40,6 +44,30 @@ LAYOUTS = {
     "misleading wrapper": f'<form><div class="with-sidebar"><div>{ARTICLE}</div><nav>{LINKS}</nav></div></form>',
     "misleading class": f'<article class="has-comments">{ARTICLE}</article><div id="comments">{COMMENTS}</div>',
     "nothing else": ARTICLE,
+    "comments without authors": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{BARE_COMMENTS}</div>",
+    "listed comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LISTED_COMMENTS}</div>",
+    "listed comments in the main part": f"<main><div>{ARTICLE}</div><div>{LISTED_COMMENTS}</div></main>",
+    "boxed comments in the main part": f"<main><div>{ARTICLE}</div><div>{BOXED_COMMENTS}</div></main>",
+    "comments as inner articles": f"<article>{ARTICLE}<section>{COMMENTS}</section></article>",
+    "comments without a box": f"<div>{ARTICLE}<h3>Comments</h3><p>{OTHER}</p><p>{prose(9, 160)}</p></div>",
+    "article wrapped twice": f"<nav>{LINKS}</nav><article><article>{ARTICLE}</article></article>",
+    "nameless sidebar": f"<div id=content><div class=a>{ARTICLE}</div><div class=b>{LINKS}<p>{OTHER}</div></div>",
+    "nameless notice": f"<div><p>{prose(9, 160)}</p><button>OK</button></div><div>{ARTICLE}</div><div>© Site</div>",
+    "site name as the headline": f"<div><h1>Site</h1>{LINKS}</div><div><h2>Title</h2>{BODY}</div><div>{OTHER}</div>",
+    "buttons below the headline": f"<div><h1>Title</h1><div class=share>Share</div><div class=text>{BODY}</div></div>",
+    "header of a nameless article": f"<div>{LINKS}</div><div><header><h1>Title</h1></header>{BODY}</div>",
+    "lead apart from the body": "<main><div class=a>{}</div></main>".format(
+        ARTICLE.replace("<p>Short.", "</div><div class=b><p>Short.")
+    ),
+    "lead apart from a wrapped body": "<main><div class=a>{}</div></div></main>".format(
+        ARTICLE.replace("<p>Short.", "</div><div class=b><div class=c><p>Short.")
+    ),
+    "nameless sections": "<div><div>{}</div></div>".format(
+        ARTICLE.replace("<h2>", f"</div><div class=ad>{OTHER}</div><div><h2>")
+    ),
+    "glued names": f"<div class=post>{ARTICLE}<div class=commentbox>{OTHER}</div><p id=sitefooter>{OTHER}</div>",
+    "labels for screen readers": f"""<main>{ARTICLE}<section aria-label="Comments"><p>{OTHER}</p></section>
+        <div aria-hidden="true">{OTHER}</div></main>""",
 }
 
 
@@ -65,6 +93,7 @@ def test_smoothing_keeps_a_constant_and_clustering_separates_two_levels():
 
 
 PIECES = [*"<p> </p> <div> </div> <b> </b> <li> <td> <nav> <article> <h1> <button> </button> <![x <a".split(), " w "]
+PIECES += ["<header>", "</header>", "</h1>", "<main>", "<h2>Comments</h2>", FIRST]
 
 
 @settings(database=None, deadline=None, max_examples=500)
