@@ -7,7 +7,7 @@ from edgeloom.llm.language import fit_languages, identify_language
 from edgeloom.llm.mixing import Level, mix_sources
 from edgeloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from edgeloom.llm.packing import assemble_sequences, pack_documents
-from edgeloom.llm.personal_data import find_personal_data, fit_span_classifier
+from edgeloom.llm.personal_data import find_personal_data, fit_span_classifier, redact
 from edgeloom.llm.search import top_k
 from edgeloom.llm.url_filter import judge_urls
 
@@ -25,6 +25,7 @@ __all__ = [
     "mix_sources",
     "near_duplicate_classes",
     "pack_documents",
+    "redact",
     "remove_boilerplate",
     "top_k",
 ]

@@ -48,6 +48,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of some counts combined with all before it, in a logarithmic number of passes over the array."""
+
+    def with_earlier(totals: Column, power: Column) -> Column:
+        stride = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda value, at: combine(value, F.coalesce(F.get(totals, at - stride), F.lit(0))))
+
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own)))), own, with_earlier))
+
+
 def _unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.errors import ConfigError
-from edgeloom.llm.frames import text_of
+from edgeloom.functions.columns import field
+from edgeloom.llm.frames import let, running, text_of
 from edgeloom.llm.label_model import estimate_reliabilities, train_classifier
 from edgeloom.llm.span_labelers import KINDS, LABELERS, SHAPES, map_candidates
 
@@ -85,3 +86,31 @@ def find_personal_data(
     candidates = map_candidates(text_of(text_column), judged)
     accepted = F.filter(candidates, lambda span: span["certain"] | (span["score"] >= min_score))
     return docs.withColumn("spans", F.transform(F.sort_array(accepted), named))
+
+
+def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Replace the `spans` of `find_personal_data` in each text by their kind, such as `<EMAIL>`.
+
+    Spans that overlap become one mark, named after the first. The spans keep their places in the
+    original text. A text that is null, or whose spans are null or none, stays as it is. Every row
+    is kept, and none is shuffled.
+    """
+    text, spans = field(text_column).cast("string"), F.col("spans")
+
+    def marked(characters: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            kept = F.transform(F.sequence(start, end - 1), lambda place: characters[place])
+            return F.when(start < end, F.array_join(kept, "")).otherwise("")
+
+        def up_to(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(covered, at - 1), F.lit(0))
+            mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+
+        rest = between(F.element_at(covered, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    # A place in a string is found by reading from its start, but a place in an array at once.
+    covered = running(spans["end"], F.greatest)
+    redacted = let(F.split(text, ""), lambda characters: let(covered, lambda ends: marked(characters, ends)))
+    return docs.withColumn(text_column, F.when(F.array_size(spans) > 0, redacted).otherwise(text))

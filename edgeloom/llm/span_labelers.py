@@ -6,13 +6,14 @@ linear time and no stack, however long a run of letters or digits is.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import let
+from edgeloom.llm.frames import let, running
 
 # Each labeler, and how often it is believed to be right before any data are seen.
 LABELERS = {"format": 0.9, "gazetteer": 0.8, "context": 0.92, "boundary": 0.85}
@@ -150,16 +151,6 @@ KINDS = (
 )
 
 
-def _running_sums(values: Column) -> Column:
-    """Inclusive prefix sums of a non-empty array, in a logarithmic number of passes over it."""
-
-    def add_earlier(sums: Column, power: Column) -> Column:
-        stride = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - stride), F.lit(0)))
-
-    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own)))), own, add_earlier))
-
-
 def _announced(before: Column, words: str) -> Column:
     """Whether one of the words comes last before a candidate, but for a filler such as "number is"."""
     return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?:\P{{L}}++(?:number|no|id|is|me|at|on))*+\P{{L}}{{0,5}}\z")
@@ -185,7 +176,7 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
             return F.struct((end - F.length(found)).alias("start"), end.alias("end"), features.alias("features"))
 
         strides = F.transform(matches, lambda found, at: F.length(gaps[at]) + F.length(found))
-        return F.transform(_running_sums(strides), describe)
+        return F.transform(running(strides, operator.add), describe)
 
     def if_any(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, let(F.split(text, kind.pattern), lambda gaps: locate(matches, gaps)))
