@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from edgeloom.algorithms import connected_components, degrees, vertices_of
 from edgeloom.algorithms.edges import undirected_pairs
 from edgeloom.functions.property_types import inferred_type
+from edgeloom.kernels.repeats import first_of_each
 from edgeloom.model import TAG, LabelSchema
 from edgeloom.runtime.lineage import materialize, measured
+from edgeloom.runtime.settings import find_column
 from edgeloom.store.graph import GraphStore
 from edgeloom.store.label import StoredLabel
 from edgeloom.streaming.imports import progress_path
@@ -24,9 +27,13 @@ def start_degrees(
 ) -> StreamingQuery:
     """Keep `degree`, `in_degree`, `out_degree` and the aggregates in `also` as properties of a tag.
 
-    Edges that are equal in `identity` count once, however far apart they arrive.
+    Edges that are equal in `identity`, columns that are not nested, count once, however far apart
+    they arrive. Copies are first dropped where they are read, so that the task that remembers an
+    edge is not flooded if it is sent very many times.
     """
-    counts = degrees(edges.dropDuplicates(list(identity)), *also).withColumnRenamed("id", "vid")
+    identity = [find_column("the edge stream", edges.schema, name).name for name in identity]
+    thinned = edges.mapInArrow(partial(first_of_each, identity=identity), edges.schema)
+    counts = degrees(thinned.dropDuplicates(identity), *also).withColumnRenamed("id", "vid")
     properties = {column.name: inferred_type(column.dataType) for column in counts.schema if column.name != "vid"}
     schema = LabelSchema(TAG, tag, properties, store.id_type)
     path = progress_path(store, tag, "degrees")

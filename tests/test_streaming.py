@@ -3,10 +3,12 @@
 import time
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeloom import run_import
+from edgeloom.kernels.repeats import first_of_each
 from edgeloom.plans import stream_jobs
 from edgeloom.runtime.files import Folder, Journal
 from edgeloom.sinks.error_folder import ErrorFolder
@@ -124,6 +126,12 @@ def test_a_running_stream_keeps_degrees_current(spark, store, land):
         query.stop()
 
 
+def test_copies_of_an_edge_are_dropped_before_the_shuffle():
+    edges = pa.record_batch({"row": [1, 1, None, None, 1] * 1000, "day": [*"aaaab"] * 1000, "src": range(5000)})
+    thinned = first_of_each(iter([edges, edges.slice(0, 0)]), ["row", "day"])
+    assert [sorted(batch["src"].to_pylist()) for batch in thinned] == [[0, 2, 4], []]
+
+
 def test_streams_of_string_keys_share_generated_ids_and_can_become_statements(spark, store, land, tmp_path):
     path = land(MESSAGE_SCHEMA, message(0, 1, '{"id": "ann", "name": "bob"}'), message(1, 1, '{"id": "bob"}'))
     config = people_job(store, path)
