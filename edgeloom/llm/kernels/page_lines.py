@@ -55,6 +55,7 @@ class Element:
     stop: int = 0
     furniture: bool = False
     article: bool = False
+    story: bool = False
     in_story: bool = False
     unseen: bool = False
 
@@ -134,7 +135,8 @@ class _LineReader(HTMLParser):
             named = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop"))
             # A label is free text, so it counts only as a whole.
             words.update(_words_of(named), [(given.get("aria-label") or "").lower()])
-        element.in_story = self._block.in_story or tag == "main" or not words.isdisjoint(_STORY_WORDS)
+        element.story = not words.isdisjoint(_STORY_WORDS)
+        element.in_story = self._block.in_story or tag == "main" or element.story
         page_header = "header" in words and not element.in_story
         # An article within another is a comment on it, or a teaser.
         set_aside = given.get("aria-hidden") == "true" or (tag == "article" and self._open_tags[tag] > 0)

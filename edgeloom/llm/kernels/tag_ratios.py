@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -40,7 +40,7 @@ def cluster_threshold(values: np.ndarray) -> float:
     return centre / 2
 
 
-def _covered(elements: list[Element], lines: int) -> np.ndarray:
+def _covered(elements: Iterable[Element], lines: int) -> np.ndarray:
     """Which lines lie inside any of the elements."""
     change = [0] * (lines + 1)
     for element in elements:
@@ -123,31 +123,37 @@ def _continues(region: Element, lines: list[Line], held: Counter) -> bool:
     return any(lines[start].block.tag in HEADINGS[1:] for start in later_starts)
 
 
+def _stands_alone(story: Element, core: Element, held: Counter, running: Counter) -> bool:
+    """Whether no text runs on beside a story, neither directly nor in a box that rivals its core."""
+    holder = _holder(story)
+    outside = (box for box in held if not story.first <= box.first < story.stop)
+    return not running[holder] and not any(2 * held[box] >= held[core] and _holder(box) is holder for box in outside)
+
+
 def _region(lines: list[Line], blocks: list[Element], prose: np.ndarray, content: np.ndarray) -> Element:
     """The element that holds the article, given the characters of prose and of content in each line.
 
     Each line counts for its box. So an article's paragraphs add up, while readers' comments, each in
-    a box with its author, do not. A box with both the headline and running text is a story. Beside a
+    a box with its author, do not. A box with both the headline and a body of text is a story. Beside a
     story, only running text counts, and not a list of items that are wrapped one by one.
     """
-    boxes = _boxes(lines, blocks)
-    is_running = [box in (line.block, line.block.parent) for line, box in zip(lines, boxes)]
-    running, held = Counter(), Counter()
-    for box, characters in compress(zip(boxes, prose.tolist()), is_running):
-        running[box] += characters
+    boxes, before = _boxes(lines, blocks), np.append(0, np.cumsum(prose))
     headlined = {box for line, box in zip(lines, boxes) if line.block.tag == "h1"}
-    stories = {box for box in headlined if running[box] >= _BODY_CHARS and box.tag not in _PAGE}
-    for box, characters, runs in zip(boxes, content.tolist(), is_running):
-        held[box] += characters * (runs or box.article or box in headlined or not stories)
+    stories = {box for box in headlined if box.tag not in _PAGE and before[box.stop] - before[box.first] >= _BODY_CHARS}
+    running, held, holders = Counter(), Counter(), set(map(_holder, stories))
+    for line, box, characters, in_story in zip(lines, boxes, content.tolist(), _covered(stories, len(lines)).tolist()):
+        runs = box in (line.block, line.block.parent)
+        running[box] += characters * runs
+        held[box] += characters * (runs or in_story or (box.article and box not in holders) or not stories)
     core = max(held, key=lambda box: held[box] * (_HEADLINE_BONUS if box in headlined else 1))
 
     around = _chain(core)
     named = [block for block in around if block.tag in _LANDMARKS] or [block for block in around if block.article]
     region = named[0] if named else core
-    # The main part of a page holds more than its article. A story stands alone unless a neighbour rivals it.
-    rivals = (box for box in held if box is not core and 2 * held[box] >= held[core])
-    if core in stories and region.tag != "article" and _holder(core) not in map(_holder, rivals):
-        region = core
+    # The main part of a page can hold more than its article.
+    story = next((block for block in around[: around.index(region)] if block in stories), None)
+    if story and not region.story and _stands_alone(story, core, held, running):
+        region = story
     return region.parent if _continues(region, lines, held) else region
 
 

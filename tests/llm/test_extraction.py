@@ -62,6 +62,9 @@ LAYOUTS = {
     "lead apart from a wrapped body": "<main><div class=a>{}</div></div></main>".format(
         ARTICLE.replace("<p>Short.", "</div><div class=b><div class=c><p>Short.")
     ),
+    "last line outside the box": f"<main><div>{ARTICLE.replace('<p>End.', '</div><p>End.')}</main>",
+    "last box of a post": f"<div class=post><div>{ARTICLE.replace('<ul>', '</div><div><ul>')}</div></div>",
+    "body in a box of its own": f"<main><div><h1>Title</h1><div>{BODY}</div></div>{LISTED_COMMENTS}</main>",
     "nameless sections": "<div><div>{}</div></div>".format(
         ARTICLE.replace("<h2>", f"</div><div class=ad>{OTHER}</div><div><h2>")
     ),
