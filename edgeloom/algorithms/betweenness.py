@@ -2,11 +2,14 @@
 
 The graph is undirected, without loops or repeats. Every unordered pair of vertices gives each
 vertex between them the share of their shortest paths that pass through it. This is Brandes'
-algorithm, run for all sources at once as joins, one layer at a time.
+algorithm. Nearby sources share one copy of their surroundings in a task, and those whose
+neighbourhood is too large for a task are searched as joins, one layer at a time.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ from edgeloom.algorithms.edges import undirected_pairs
 from edgeloom.algorithms.hubs import has_hubs, kinds_of, routes_between_kinds, search_around_hubs
 from edgeloom.algorithms.iteration import Adjacency, GraphRun
 from edgeloom.algorithms.neighbourhoods import sketched_reach
+from edgeloom.algorithms.regions import TASK_LINKS, Regions
 from edgeloom.algorithms.search import Layer, breadth_first, simple_adjacency, with_hops
 from edgeloom.errors import ConfigError
+from edgeloom.kernels.hop_shares import hop_dependencies
 from edgeloom.operators.unions import union_all
 from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
@@ -28,20 +33,26 @@ _FIRST_EFFORT = 64
 _SAFETY = 0.6
 
 
-def betweenness(edges: DataFrame, max_hops: int) -> DataFrame:
+def betweenness(edges: DataFrame, max_hops: int, task_links: int = TASK_LINKS) -> DataFrame:
     """`(id, betweenness)`, exact and not normalised, over pairs at most `max_hops` edges apart.
 
     Paths through hubs are counted in bulk, however many hubs there are. The cost is the total size
     of the neighbourhoods in the graph without them; where that is too much, sample the sources.
+    Neighbourhoods of more than `task_links` links are solved, just as exactly, by joins.
     """
     at_least("max_hops", max_hops, 1)
     with GraphRun(undirected_pairs(edges)) as run:
         adjacency = simple_adjacency(run)
-        if has_hubs(adjacency):
-            return run.result(_totals(adjacency, _credits_around_hubs(run, adjacency, max_hops)))
-        layers = breadth_first(run, adjacency, adjacency.vertices, max_hops, keep_steps=True)
+        regions = Regions(run, adjacency, max_hops, task_links)
         # Each pair is found from both its ends.
-        return run.result(_totals(adjacency, _credits(run, layers, with_hops(layers).withColumn("worth", F.lit(0.5)))))
+        sources, credits = adjacency.vertices.selectExpr("id", "0.5D AS credit"), []
+        if has_hubs(adjacency):
+            from_hubs, from_others = search_around_hubs(run, adjacency, max_hops, keep_steps=True, near_only=True)
+            sources = run.materialize(sources.join(with_hops(from_hubs), "id", "left_anti"))
+            around_hubs = _credits_around_hubs(run, from_hubs, from_others, max_hops)
+            credits.append(run.materialize(around_hubs.groupBy("id").agg(F.sum("credit").alias("credit"))))
+        credits.append(_credits_from(run, adjacency, regions, sources, max_hops))
+        return run.result(_totals(adjacency, union_all(credits)))
 
 
 def sampled_betweenness(edges: DataFrame, max_hops: int, error: float = 0.4) -> DataFrame:
@@ -89,6 +100,26 @@ def _totals(adjacency: Adjacency, credits: DataFrame) -> DataFrame:
     return everyone.groupBy("id").agg(F.sum("credit").alias("betweenness"))
 
 
+def _credits_from(
+    run: GraphRun, adjacency: Adjacency, regions: Regions, sources: DataFrame, max_hops: int, by_progress: bool = False
+) -> DataFrame:
+    """Partial sums `(id, *factors)` of the credits from `sources`, times each factor of the source.
+
+    With `by_progress` a credit is scaled by how far along the path the vertex lies.
+    """
+    in_tasks, large = regions.sums(sources, partial(hop_dependencies, by_progress=by_progress))
+    if large is None:
+        return in_tasks
+    factors = large.drop("id").columns
+    in_tasks = run.materialize(in_tasks.groupBy("id").agg(*(F.sum(name).alias(name) for name in factors)))
+    progress = F.col("hop") if by_progress else F.lit(1)
+    layers = breadth_first(run, adjacency, large, max_hops, keep_steps=True)
+    found = _credits(run, layers, with_hops(layers).withColumn("worth", F.try_divide(F.lit(1), progress)))
+    found = found.select("source", "id", (F.col("credit") * progress).alias("share"))
+    scaled = [(F.col("share") * F.col(name)).alias(name) for name in factors]
+    return in_tasks.unionByName(found.join(large.withColumnRenamed("id", "source"), "source").select("id", *scaled))
+
+
 def _credits(run: GraphRun, layers: list[Layer], targets: DataFrame) -> DataFrame:
     """`(source, id, hop, credit)`: the `worth` of each reached vertex, shared among those on the way to it.
 
@@ -109,14 +140,13 @@ def _credits(run: GraphRun, layers: list[Layer], targets: DataFrame) -> DataFram
     return union_all(credits)
 
 
-def _credits_around_hubs(run: GraphRun, adjacency: Adjacency, max_hops: int) -> DataFrame:
+def _credits_around_hubs(run: GraphRun, from_hubs: list[Layer], from_others: list[Layer], max_hops: int) -> DataFrame:
     """`(id, credit)` from searches that do not pass through the hubs.
 
     A pair that an ordinary search finds is worth the share of its shortest paths that avoid all
     hubs. In a hub's own search, a vertex is worth the shares of all its pairs that go by that hub:
     those that the labels alone suggest, less what paths without hubs turn out to take.
     """
-    from_hubs, from_others = search_around_hubs(run, adjacency, max_hops, keep_steps=True)
     rows, labels = sum(layer.rows for layer in from_hubs + from_others), with_hops(from_hubs)
     run.resize(rows)
     kinds = kinds_of(run, labels, "id")

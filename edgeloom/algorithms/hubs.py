@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.algorithms.iteration import Adjacency, GraphRun
 from edgeloom.algorithms.pairing import pairs_within
-from edgeloom.algorithms.search import Layer, breadth_first
+from edgeloom.algorithms.search import Layer, breadth_first, with_hops
 
 # A vertex with more neighbours than this is a hub, in a graph of any size.
 HUB_DEGREE = 256
@@ -26,14 +26,19 @@ def has_hubs(adjacency: Adjacency) -> bool:
 
 
 def search_around_hubs(
-    run: GraphRun, adjacency: Adjacency, hops: int, keep_steps: bool = False
+    run: GraphRun, adjacency: Adjacency, hops: int, keep_steps: bool = False, near_only: bool = False
 ) -> tuple[list[Layer], list[Layer]]:
-    """The searches from the hubs, and those from all other vertices, which enter no hub."""
+    """The searches from the hubs, and those from all other vertices, which enter no hub.
+
+    With `near_only`, no search starts from a vertex that has no hub within `hops`.
+    """
     is_hub = F.col("weight") > HUB_DEGREE
     hubs, others = run.materialize(adjacency.vertices.where(is_hub)), adjacency.vertices.where(~is_hub)
     marked = Adjacency(run, adjacency.arcs.join(hubs.selectExpr("id AS to", "true AS to_hub"), "to", "left"))
     ordinary = F.col("to_hub").isNull()
     from_hubs = breadth_first(run, marked, hubs, hops, keep_steps, ordinary | (F.col("to") > F.col("source")))
+    if near_only:
+        others = others.join(with_hops(from_hubs), "id", "left_semi")
     return from_hubs, breadth_first(run, marked, others, hops, keep_steps, ordinary)
 
 

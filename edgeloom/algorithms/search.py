@@ -39,14 +39,16 @@ def breadth_first(
     hops: int,
     keep_steps: bool = False,
     may_enter: Column | bool = True,
+    origin: str = "id",
 ) -> list[Layer]:
     """The non-empty layers around the `sources`, from distance 0 to `hops`.
 
     Rows are keyed by source and vertex, so every neighbourhood is spread over all tasks. A step
     can only fall back into the last two layers, so older ones are not read again. A search
-    takes only the arcs for which `may_enter` holds, a condition on the arc and the `source`.
+    takes only the arcs for which `may_enter` holds, a condition on the arc and the `source`. Sources
+    that agree in the column `origin` make one search, which starts from all of them.
     """
-    start = sources.selectExpr("id AS source", "id", "1D AS paths", "0L AS entries")
+    start = sources.selectExpr(f"{origin} AS source", "id", "1D AS paths", "0L AS entries")
     start, measures = measured(run.materialize, start, rows=F.count("*"))
     layers = [Layer(start, None, measures["rows"])]
     # A step arrives at a vertex in proportion to its degree, so this is the typical fan-out. A search

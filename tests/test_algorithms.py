@@ -238,6 +238,33 @@ def table_sizes(monkeypatch):
     return sizes
 
 
+# Each vertex of this ring is linked to the next four, so that forty lie within five hops.
+BAND = [(vertex, (vertex + step) % 500, 1.0 + vertex * step % 3) for vertex in range(500) for step in range(1, 5)]
+BAND_PAIRS = 500 * 40
+
+
+def test_betweenness_stores_no_row_per_source_and_vertex(edges, table_sizes):
+    assert as_dict(algorithms.betweenness(edges(BAND), 5)) == close_to(brute_force.betweenness(unweighted(BAND), 5))
+    assert sum(table_sizes) < BAND_PAIRS
+
+
+def test_a_hub_does_not_make_distant_sources_list_their_pairs(edges, table_sizes):
+    graph = unweighted(BAND) + [(-1, leaf, 1.0) for leaf in [0, *range(1000, 1000 + hubs.HUB_DEGREE)]]
+    assert as_dict(algorithms.betweenness(edges(graph), 5)) == close_to(brute_force.betweenness(graph, 5))
+    assert sum(table_sizes) < BAND_PAIRS
+
+
+@pytest.mark.parametrize("task_links", [60, 0], ids=["some by joins", "all by joins"])
+def test_large_neighbourhoods_get_the_same_betweenness_from_joins(edges, task_links):
+    found = as_dict(algorithms.betweenness(edges(AWKWARD), 3, task_links))
+    assert found == close_to(brute_force.betweenness(unweighted(AWKWARD), 3))
+
+
+def test_betweenness_of_vertices_with_string_ids(table):
+    path = table("src string, dst string", ("a", "b"), ("b", ""), ("", "d"), ("e", "e"))
+    assert as_dict(algorithms.betweenness(path, 3)) == {"a": 0, "b": 2, "": 2, "d": 0, "e": 0}
+
+
 def test_fifty_stars_cost_rows_in_proportion_to_their_leaves(spark, table_sizes):
     stars = spark.range(50_000).selectExpr("id AS src", "-1 - id % 50 AS dst", "1D + id AS weight")
     expected = dict.fromkeys(range(-50, 0), close_to(1000 * 999 / 2))
