@@ -55,7 +55,7 @@ def betweenness(edges: DataFrame, max_hops: int, task_links: int = TASK_LINKS) -
         return run.result(_totals(adjacency, union_all(credits)))
 
 
-def sampled_betweenness(edges: DataFrame, max_hops: int, error: float = 0.4) -> DataFrame:
+def sampled_betweenness(edges: DataFrame, max_hops: int, error: float = 0.4, task_links: int = TASK_LINKS) -> DataFrame:
     """A reproducible estimate of `betweenness` whose absolute errors sum to about `error` times the total at most.
 
     A source is drawn with a chance in inverse proportion to the size of its neighbourhood. The sample
@@ -71,25 +71,31 @@ def sampled_betweenness(edges: DataFrame, max_hops: int, error: float = 0.4) ->
         # Nothing lies between a source and its only neighbour.
         sizes = run.materialize(sketched_reach(adjacency, max_hops, _SKETCH_PRECISION).where("reach > 2"))
         drawn_at = F.pmod(F.xxhash64("id"), F.lit(2**40)) / 2**40 * F.col("reach")
-        credits, spent, effort = [], 0, _FIRST_EFFORT
+        regions = Regions(run, adjacency, max_hops, task_links)
+        settled, spent, effort = [], 0, _FIRST_EFFORT
         while True:
-            sources = sizes.where((drawn_at >= spent) & (drawn_at < effort))
-            layers = breadth_first(run, adjacency, sources, max_hops, keep_steps=True)
-            found = _credits(run, layers, with_hops(layers).withColumn("worth", F.try_divide(F.lit(1), "hop")))
-            credits.append(found.join(sources.withColumnRenamed("id", "source"), "source"))
-            estimates, noise = _estimates(run, union_all(credits), effort)
+            sources = _sample_factors(sizes.where((F.col("reach") > spent) & (drawn_at < effort)), effort)
+            credits = _credits_from(run, adjacency, regions, sources, max_hops, by_progress=True)
+            estimates, noise = _estimates(run, union_all([credits, *settled]))
             if noise <= _SAFETY * error:
                 return run.result(_totals(adjacency, estimates))
+            # A source that was certain to be drawn weighs the same in a larger sample, and is not searched again.
+            settled = [estimates.selectExpr("id", "certain AS credit", "0D AS difference", "certain")]
             # The error falls with the root of the effort, and faster once most sources are drawn.
             spent, effort = effort, effort * max(2, (noise / (_SAFETY * error)) ** 2)
 
 
-def _estimates(run: GraphRun, credits: DataFrame, effort: float) -> tuple[DataFrame, float]:
-    """`(id, credit)` scaled up from the sample, and the summed difference of its halves as a share of the total."""
-    chance = F.least(effort / F.col("reach"), F.lit(1.0))
-    credit, half = F.col("credit") * F.col("hop") / chance, 1 - 2 * F.pmod(F.xxhash64(F.lit(1), "source"), F.lit(2))
+def _sample_factors(drawn: DataFrame, effort: float) -> DataFrame:
+    """What each source's credits count in the estimate, in the difference of its halves, and in its certain part."""
+    chance, half = F.least(effort / F.col("reach"), F.lit(1.0)), 1 - 2 * F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(2))
     # A source that is certain to be drawn adds no error.
-    sums = [F.sum(credit).alias("credit"), F.sum(half * credit * F.sqrt(1 - chance)).alias("difference")]
+    difference, certain = half * F.sqrt(1 - chance) / chance, (F.col("reach") <= effort).cast("double")
+    return drawn.select("id", (1 / chance).alias("credit"), difference.alias("difference"), certain.alias("certain"))
+
+
+def _estimates(run: GraphRun, credits: DataFrame) -> tuple[DataFrame, float]:
+    """The sums of the sample per vertex, and the summed difference of its halves as a share of the total."""
+    sums = [F.sum(name).alias(name) for name in credits.drop("id").columns]
     noise = F.try_divide(F.sum(F.abs("difference")), F.sum("credit"))
     estimates, measures = measured(run.materialize, credits.groupBy("id").agg(*sums), noise=noise)
     return estimates, measures["noise"] or 0.0

@@ -298,6 +298,23 @@ def test_sampled_betweenness_is_close_and_keeps_zeros(edges):
     assert all(found[vertex] == 0 for vertex, score in exact.items() if score == 0)
 
 
+def test_sampled_betweenness_stores_no_row_per_source_and_vertex(edges, table_sizes):
+    exact = brute_force.betweenness(unweighted(BAND), 5)
+    found = as_dict(algorithms.sampled_betweenness(edges(BAND), 5))
+    assert sum(abs(found[vertex] - score) for vertex, score in exact.items()) < 0.1 * sum(exact.values())
+    assert sum(table_sizes) < BAND_PAIRS
+
+
+def test_a_sample_that_grows_to_all_sources_counts_each_once(edges):
+    found = as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4, error=1e-6))
+    assert found == close_to(brute_force.betweenness(unweighted(AWKWARD), 4))
+
+
+def test_large_neighbourhoods_get_the_same_estimates_from_joins(edges):
+    found = as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4, task_links=60))
+    assert found == close_to(as_dict(algorithms.sampled_betweenness(edges(AWKWARD), 4)))
+
+
 def test_the_sample_grows_until_large_neighbourhoods_keep_the_allowed_error(spark):
     # All vertices of a circulant graph are alike, so one search gives the exact score of each.
     size, strides = 3000, random.Random(1).sample(range(1, 1500), 45)
