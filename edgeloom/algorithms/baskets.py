@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.edges import with_both_ends
-from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of
-from edgeloom.algorithms.pagerank import RESET_PROBABILITY, power_iteration, scaled_rank
+from edgeloom.algorithms.iteration import GraphRun, iterate
+from edgeloom.algorithms.pagerank import RESET_PROBABILITY, scaled_rank
 from edgeloom.algorithms.pairing import pairs_within
+from edgeloom.algorithms.tiles import Tiles
 from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
 
@@ -28,7 +29,8 @@ def basket_pagerank(
     """
     at_least("iterations", iterations, 1)
     at_least("block_items", block_items, 2)
-    with GraphRun(contents.select("basket", "id").dropna().distinct(), 1) as run:
+    items = F.approx_count_distinct(F.xxhash64("id"))
+    with GraphRun(contents.select("basket", "id").dropna().distinct(), 1, items=items) as run:
         is_large = F.col("count") > block_items
         arcs = F.sum(F.when(~is_large, F.expr("count * (count - 1)")))
         sizes = run.edges.groupBy("basket").count()
@@ -38,16 +40,34 @@ def basket_pagerank(
             ranks = _ranks_by_kinds(run, sizes.where(is_large), rows, iterations, reset_probability)
         else:
             run.resize(rows)
-            adjacency = Adjacency(run, arcs_of(_listed_pairs(run.edges), F.lit(1), F.lit(1)))
-            ranks = power_iteration(adjacency, reset_probability, iterations)
+            ranks = _ranks_by_pairs(_both_ways(run, _listed_pairs(run, run.edges), rows), iterations, reset_probability)
         return run.result(ranks.select("id", F.col("outgoing").cast("bigint").alias("neighbours"), scaled_rank(ranks)))
 
 
-def _listed_pairs(small_baskets: DataFrame) -> DataFrame:
-    """The distinct neighbours `src < dst`."""
-    baskets = small_baskets.groupBy("basket").agg(F.collect_list("id").alias("items"))
+def _listed_pairs(run: GraphRun, small_baskets: DataFrame) -> DataFrame:
+    """The distinct neighbours `src < dst`, in order, so that they compress well and repeat their lookups."""
+    # Few rows of a task combine, so they are shuffled as they are, into partitions sized for the pairs.
+    baskets = small_baskets.repartition(run.partitions, "basket").groupBy("basket")
+    baskets = baskets.agg(F.collect_list("id").alias("items"))
     pairs = baskets.withColumn("src", F.explode("items")).select("src", F.explode("items").alias("dst"))
-    return pairs.where("src < dst").distinct()
+    pairs = pairs.where("src < dst").repartitionByRange(run.partitions, "src", "dst")
+    return pairs.distinct().sortWithinPartitions("src")
+
+
+def _both_ways(run: GraphRun, pairs: DataFrame, rows: int) -> Tiles:
+    arcs = pairs.selectExpr("inline(array(struct(src AS id, dst AS to), struct(dst AS id, src AS to)))")
+    return Tiles(run, arcs, rows, run.measures["items"])
+
+
+def _ranks_by_pairs(tiles: Tiles, iterations: int, reset: float) -> DataFrame:
+    """`(id, rank, outgoing)`. An item hears from just the neighbours that it sends to, so it counts its messages."""
+    outgoing = F.count("*").alias("outgoing")
+
+    def step(ranks: DataFrame) -> DataFrame:
+        received = tiles.send(ranks.selectExpr("id", "rank / outgoing AS value")).groupBy(F.col("to").alias("id"))
+        return received.agg((reset + (1 - reset) * F.sum("value")).alias("rank"), outgoing)
+
+    return iterate(tiles.arcs.groupBy("id").agg(F.lit(1.0).alias("rank"), outgoing), step, iterations)
 
 
 def _kinds(run: GraphRun, large_baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,11 +83,11 @@ def _ranks_by_kinds(run: GraphRun, large: DataFrame, rows: int, iterations: int,
     """`(id, rank, outgoing)` over the pairs that the large baskets imply, and the other pairs of the small ones."""
     kinds, overlaps = _kinds(run, run.edges.join(large, "basket", "left_semi"))
     run.resize(rows + overlaps.count())
-    pairs = with_both_ends(_listed_pairs(run.edges.join(large, "basket", "left_anti")), kinds, "left")
-    adjacency = Adjacency(run, arcs_of(pairs.join(overlaps, overlaps.columns, "left_anti"), F.lit(1), F.lit(1)))
+    pairs = with_both_ends(_listed_pairs(run, run.edges.join(large, "basket", "left_anti")), kinds, "left")
+    tiles = _both_ways(run, pairs.join(overlaps, overlaps.columns, "left_anti"), rows)
 
     def neighbour_sums(values: DataFrame) -> DataFrame:
-        listed = adjacency.send(values).where("NOT own").selectExpr("to AS id", "value")
+        listed = tiles.send(values).selectExpr("to AS id", "value")
         by_kind = values.join(kinds, "id")
         sent = run.joinable(by_kind.groupBy(F.col("kind").alias("src_kind")).agg(F.sum("value").alias("total")))
         arriving = overlaps.join(sent, "src_kind").groupBy(F.col("dst_kind").alias("kind"))
@@ -75,7 +95,7 @@ def _ranks_by_kinds(run: GraphRun, large: DataFrame, rows: int, iterations: int,
         implied = by_kind.join(totals, "kind").selectExpr("id", "total - value AS value")
         return listed.unionByName(implied).groupBy("id").agg(F.sum("value").alias("received"))
 
-    items = adjacency.vertices.select("id").unionByName(kinds.select("id")).distinct()
+    items = tiles.arcs.select("id").unionByName(kinds.select("id")).distinct()
     degrees = run.materialize(neighbour_sums(items.withColumn("value", F.lit(1.0))).toDF("id", "outgoing"))
     ranks = degrees.withColumn("rank", F.lit(1.0))
     for _ in range(iterations):

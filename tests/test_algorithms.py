@@ -371,6 +371,30 @@ def test_basket_pagerank(table, block_items):
     assert found == {item: (degrees[item], close_to(rank)) for item, rank in ranks.items()}
 
 
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(child)) for child in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_an_iteration_over_baskets_shuffles_far_fewer_rows_than_there_are_pairs(table, monkeypatch):
+    draw, shuffled, checkpoint = random.Random(3), [], iteration.checkpoint
+
+    def counting(frame):
+        done = checkpoint(frame)
+        shuffled.append(shuffled_rows(frame._jdf.queryExecution().executedPlan()))
+        return done
+
+    monkeypatch.setattr(iteration, "checkpoint", counting)
+    monkeypatch.setattr(iteration, "MAX_TASK_ROWS", 2000)
+    baskets = [draw.sample(range(400), 6) for _ in range(3000)]
+    pairs = {pair for basket in baskets for pair in itertools.permutations(basket, 2)}
+    contents = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    found = as_dict(algorithms.basket_pagerank(table("basket int, id bigint", *contents), 3).drop("neighbours"))
+    assert found == close_to(brute_force.pagerank([(*pair, 1) for pair in pairs], 3))
+    assert 0 < sum(shuffled) / 3 < len(pairs) / 6
+
+
 def test_scores_stay_strictly_between_0_and_1_even_for_separable_verdicts(table):
     vertices = table("n bigint, verdict boolean", *[(n, n > 5) for n in range(10)], (10**18, None))
     scores = as_dict(algorithms.logistic_scores(vertices, ["n"], vertices.verdict).drop("verdict"))
