@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgeloom.algorithms.edges import with_both_ends
 from edgeloom.algorithms.iteration import Adjacency, GraphRun, arcs_of, iterate, spread_minimum
+from edgeloom.algorithms.regions import TASK_LINKS, Regions
 from edgeloom.algorithms.search import breadth_first, with_hops
 from edgeloom.errors import ConfigError
-from edgeloom.kernels.path_shares import sum_dependencies
+from edgeloom.kernels.path_shares import length_dependencies
 from edgeloom.operators.unions import union_all
-from edgeloom.runtime.lineage import measured
 from edgeloom.runtime.settings import at_least
 
-_SLICE_ROWS = 50_000
-
 
-def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500_000) -> DataFrame:
+def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = TASK_LINKS) -> DataFrame:
     """`(id, betweenness)`, where shortest means of least total `weight`.
 
     Edges are undirected, weights must be positive, and the lightest of parallel edges counts.
@@ -28,8 +23,9 @@ def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500
     of its shares over all sources and the targets that they see.
 
     Twins, such as the leaves of a hub, are folded first, so that their pairs are counted and not
-    listed. Then neighbourhoods are measured. Those of at most `task_links` links are shuffled whole
-    to a task and solved there in arrays; larger ones are solved, just as exactly, by joins.
+    listed. Then neighbourhoods are measured. Those of at most `task_links` links are solved in
+    arrays, by a task in which nearby sources share one copy of the links; larger ones are solved,
+    just as exactly, by joins.
     """
     at_least("max_hops", max_hops, 1)
     lengths = edges.select("src", "dst", F.col("weight").cast("double"))
@@ -38,24 +34,19 @@ def betweenness_by_length(edges: DataFrame, max_hops: int, task_links: int = 500
             raise ConfigError("weighted betweenness needs positive weights")
         arcs = run.materialize(arcs_of(run.edges, F.col("weight"), F.col("weight"), F.min).where("own OR id != to"))
         twins = _twins(run, arcs)
-        kept = twins.where("copies > 0").select("id", "copies", "twins")
+        kept = twins.where("copies > 0").select("id", "copies")
         adjacency = Adjacency(run, arcs.join(kept, "id").join(kept.selectExpr("id AS to", "copies AS to_copies"), "to"))
-        layers = breadth_first(run, adjacency, twins.where("id = first"), max_hops - 1)
-        inner = with_hops(layers).select("source", "id")
-        degrees = run.joinable(adjacency.arcs.groupBy("id").agg((F.count("*") - 1).alias("links")))
-        sizes = inner.join(degrees, "id").groupBy("source").agg(F.sum("links").alias("links"))
-        is_large = F.col("links") > task_links
-        in_large = F.sum(F.when(is_large, F.col("links")))
-        sizes, links = measured(run.materialize, sizes, all=F.sum("links"), large=in_large)
-
-        shares = [adjacency.vertices.selectExpr("id", "0D AS dependency")]
-        if links["large"]:
-            large = sizes.where(is_large).select("source")
-            run.resize(2 * links["large"])
-            shares.append(_by_joins(run, _links_seen(adjacency, inner.join(large, "source", "left_semi")), twins))
-            inner = inner.join(large, "source", "left_anti")
-        run.resize(links["all"] or 0)
-        shares.append(_in_tasks(run, _links_seen(adjacency, inner)))
+        sources = twins.where("id = first").selectExpr("id", "double(twins) AS dependency")
+        regions = Regions(run, adjacency, max_hops, task_links)
+        in_tasks, large = regions.sums(sources, length_dependencies, "weight", "to_copies")
+        in_tasks = run.materialize(in_tasks.groupBy("id").agg(F.sum("dependency").alias("dependency")))
+
+        shares = [adjacency.vertices.selectExpr("id", "0D AS dependency"), in_tasks]
+        if large is not None:
+            inner = with_hops(breadth_first(run, adjacency, large, max_hops - 1)).select("source", "id")
+            links = _links_seen(adjacency, inner)
+            run.resize(2 * (links.count() + run.measures["edges"]))
+            shares.append(_by_joins(run, links, twins))
         folded = union_all(shares).groupBy("id").agg(F.sum("dependency").alias("dependency")).join(twins, "id")
         each = run.joinable(folded.groupBy("first").agg(F.expr("sum(dependency / twins) / 2 AS betweenness")))
         return run.result(twins.join(each, "first").select("id", "betweenness"))
@@ -83,12 +74,6 @@ def _links_seen(adjacency: Adjacency, inner: DataFrame) -> DataFrame:
     return adjacency.send(inner, bulky=True).where("NOT own").drop("own")
 
 
-def _in_tasks(run: GraphRun, links: DataFrame) -> DataFrame:
-    schema = T.StructType().add("id", links.schema["id"].dataType).add("dependency", "double")
-    together = links.repartition(run.partitions, "source").sortWithinPartitions("source")
-    return together.mapInArrow(partial(sum_dependencies, slice_rows=_SLICE_ROWS), schema)
-
-
 def _by_joins(run: GraphRun, links: DataFrame, twins: DataFrame) -> DataFrame:
     """Treat each vertex as seen by each source as a node of one large graph, and search that."""
     ends = ["struct(source, id AS vertex, copies) AS src", "struct(source, to AS vertex, to_copies AS copies) AS dst"]

@@ -1,12 +1,9 @@
 """Brandes' dependencies within many small weighted neighbourhoods at once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from edgeloom.kernels.slices import slices
+from edgeloom.kernels.searches import Searches
 
 
 def _accumulate(seed: np.ndarray, tail: np.ndarray, head: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -18,23 +15,17 @@ def _accumulate(seed: np.ndarray, tail: np.ndarray, head: np.ndarray, copies: np
     return total
 
 
-def _dependencies(links: pa.Table) -> list[pa.RecordBatch]:
-    named = pa.chunked_array(links["source"].chunks + links["id"].chunks + links["to"].chunks)
-    vertices = pc.unique(named)
-    source, near, far = pc.index_in(named, vertices).to_numpy().astype(np.int64).reshape(3, -1)
-    # A node is a vertex as one source sees it, so all neighbourhoods form one disjoint graph.
-    encoded = pa.array(np.tile(source, 2) * len(vertices) + np.concatenate([near, far])).dictionary_encode()
-    node_source, node_vertex = np.divmod(encoded.dictionary.to_numpy(), len(vertices))
-    tail, head = encoded.indices.to_numpy().astype(np.int64).reshape(2, -1)
-    length = links["weight"].to_numpy()
-    copies, twins = np.zeros(len(node_vertex)), np.zeros(len(vertices))
-    copies[tail], copies[head], twins[near] = (links[name].to_numpy() for name in ("copies", "to_copies", "twins"))
+def length_dependencies(searches: Searches, rows: pa.Table) -> np.ndarray:
+    """The share that all copies of each node have of the paths of least `weight` from its source."""
+    row, tail, head = map(np.concatenate, zip(*searches.steps))
+    length, is_source = rows["weight"].take(row).to_numpy(), searches.hop == 0
+    copies = np.ones(len(is_source))
+    copies[head] = rows["to_copies"].take(row).to_numpy()
     # Inner nodes list all their links; those of the outermost nodes are known only from inside.
-    outward = np.bincount(tail, minlength=len(node_vertex))[head] == 0
+    outward = np.bincount(tail, minlength=len(is_source))[head] == 0
     tail, head = np.concatenate([tail, head[outward]]), np.concatenate([head, tail[outward]])
     length = np.concatenate([length, length[outward]])
 
-    is_source = node_source == node_vertex
     distance = np.where(is_source, 0.0, np.inf)
     while (shorter := (offer := distance[tail] + length) < distance[head]).any():
         np.minimum.at(distance, head[shorter], offer[shorter])
@@ -44,14 +35,4 @@ def _dependencies(links: pa.Table) -> list[pa.RecordBatch]:
     paths = _accumulate(is_source.astype(float), tail, head, copies)
     per_path = np.divide(1.0, paths, out=np.zeros_like(paths), where=paths > 0)
     onward = np.bincount(tail, (copies * _accumulate(per_path, head, tail, copies))[head], len(paths))
-    totals = np.bincount(node_vertex, ~is_source * twins[node_source] * copies * paths * onward, len(vertices))
-    return pa.table({"id": vertices, "dependency": totals}).to_batches()
-
-
-def sum_dependencies(batches: Iterator[pa.RecordBatch], slice_rows: int) -> Iterator[pa.RecordBatch]:
-    """Partial sums of dependency per vertex, from links sorted by the source that sees them.
-
-    Whole neighbourhoods are taken about `slice_rows` links at a time.
-    """
-    for links in slices(batches, slice_rows, "source"):
-        yield from _dependencies(links)
+    return ~is_source * copies * paths * onward

@@ -340,6 +340,11 @@ def test_betweenness_by_length(awkward):
     assert as_dict(algorithms.betweenness_by_length(awkward, 3)) == close_to(brute_force.betweenness(AWKWARD, 3))
 
 
+def test_weighted_betweenness_stores_no_row_per_source_and_vertex(edges, table_sizes):
+    assert as_dict(algorithms.betweenness_by_length(edges(BAND), 5)) == close_to(brute_force.betweenness(BAND, 5))
+    assert sum(table_sizes) < BAND_PAIRS
+
+
 def test_large_neighbourhoods_get_the_same_weighted_betweenness_from_joins(edges):
     found = as_dict(algorithms.betweenness_by_length(edges(AWKWARD), 3, task_links=60))
     assert found == close_to(brute_force.betweenness(AWKWARD, 3))
