Shuffle ordinary keys once in duplicate_key_report

Symptom: duplicate_key_report wrote and read 85 MB of shuffle for a 31 MB ledger.
Evidence: It grouped by transfer (36 MB) and again by edge key (49 MB); most keys have one row, so 1.44 of 1.53 million rows crossed both shuffles.
Fix: Shuffle by edge key once and take the totals from one sort. A bounded count of hash buckets, at the price of one more scan of the key columns, finds the hot keys, which keep the two-step grouping so that no task gets all their rows.
Effect: at 1 GB of input CPU 231 -> 132 s, shuffle 0.87 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 828 -> 350 s, shuffle 5.29 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.89 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 705 -> 235 MB; with hot keys, at 1 GB of input CPU 162 -> 188 s, shuffle 0.84 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.48 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.keys import partition_of, reader_of
 from edgeloom.model import DEFAULT_PARTITIONS, PART
 from edgeloom.operators.dedupe import latest_per_key
 from edgeloom.operators.reconciliation import reconcile
+from edgeloom.operators.skew import may_be_hot
 from edgeloom.operators.validation import FieldRule, RecordCheck
 from edgeloom.plans import sql_parts as sql
 from edgeloom.plans.tables import HAS_BOTH_ENDS, payments, read_table
@@ -47,6 +48,32 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "transfer_id",
         "coalesce(amount_cents, 0) AS cents",
     )
+    hot = may_be_hot(keyed, key)
+    return _ordinary_duplicates(keyed.where(~hot), key).unionByName(_hot_duplicates(keyed.where(hot), key))
+
+
+def _ordinary_duplicates(keyed: DataFrame, key: list[str]) -> DataFrame:
+    """The report in one shuffle and one sort: the last row of a key is its kept transfer, and has its totals."""
+    in_order = Window.partitionBy(*key).orderBy("transfer_id", "cents")
+    numbered = keyed.select(
+        "*",
+        F.row_number().over(in_order).cast("long").alias("row_count"),
+        F.lead("transfer_id").over(in_order).alias("next_id"),
+        F.lead("cents").over(in_order).alias("next_cents"),
+    )
+    last_of_key = F.col("next_cents").isNull()
+    last_copy = F.expr("NOT (transfer_id <=> next_id AND cents <=> next_cents)")
+    alone = last_of_key & (F.col("row_count") == 1)
+    totals = {
+        "transfer_count": F.count("*").over(in_order),
+        "kept_transfer_id": F.col("transfer_id"),
+        "lost_cents": F.sum("cents").over(in_order) - F.max_by("cents", "transfer_id").over(in_order),
+    }
+    return numbered.where(last_copy & ~alone).withColumns(totals).where(last_of_key).select(*key, "row_count", *totals)
+
+
+def _hot_duplicates(keyed: DataFrame, key: list[str]) -> DataFrame:
+    """The report in two shuffles, the first by transfer, so that no task gets all rows of a key."""
     distinct = keyed.groupBy(*key, "transfer_id", "cents").agg(F.count("*").alias("copies"))
     report = distinct.groupBy(*key).agg(
         F.sum("copies").alias("row_count"),
