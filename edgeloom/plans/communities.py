@@ -95,9 +95,17 @@ FROM votes JOIN popular USING (label) ANTI JOIN paid USING (id, payee) WHERE id
 def contract_graph_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collapse people into their cities: the number and sum of payments within and between them."""
     cities = read_table(spark, tables_dir, "person").where("city IS NOT NULL").selectExpr("vid AS id", "city")
-    pair = [F.least("src_city", "dst_city").alias("city_a"), F.greatest("src_city", "dst_city").alias("city_b")]
+    # The shuffles carry a number for each city, not its name. Written once, the numbers are the same in every join,
+    # and Spark broadcasts them only if they are few.
+    names = materialize(cities.select("city").distinct().withColumn("city_no", F.monotonically_increasing_id()))
+    # Unless Spark sees that each city comes once, it estimates the size of this join as the product of its sides.
+    people = cities.join(names.dropDuplicates(["city"]), "city").drop("city")
+    edges = with_both_ends(payments(spark, tables_dir), people)
+    ends = [F.least("src_city_no", "dst_city_no").alias("src"), F.greatest("src_city_no", "dst_city_no").alias("dst")]
     totals = [F.count("*").alias("edges"), F.expr("coalesce(sum(amount_cents), 0) AS cents")]
-    return with_both_ends(payments(spark, tables_dir), cities).groupBy(*pair).agg(*totals)
+    contracted = with_both_ends(edges.groupBy(*ends).agg(*totals), names.withColumnRenamed("city_no", "id"))
+    pair = [F.least("src_city", "dst_city").alias("city_a"), F.greatest("src_city", "dst_city").alias("city_b")]
+    return contracted.select(*pair, "edges", "cents")
 
 
 PAYMENTS_BETWEEN_CITIES_SQL = f"""

@@ -1,17 +1,23 @@
 """Reports on the ledger: their results on odd rows and hot keys, and what they shuffle. All rows are made up."""
 
+import re
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from edgeloom.operators.skew import may_be_hot
-from edgeloom.plans import audits
-from tests.compare import as_dict, assert_matches_sql, rows
+from edgeloom.plans import audits, communities
+from edgeloom.runtime.session import sibling_session
+from tests.compare import as_dict, assert_matches_sql, rows, splits_a_hot_key
 from tests.test_scaling import hub_edges, plan_of
 
 LAYOUTS = {
     "transfers": "transfer_id bigint, payer bigint, payee bigint, ref_no bigint, amount_cents bigint",
+    "person": "vid bigint, city string",
 }
 SINGLE_TRANSFERS = [(number, number, number + 1, 0, 5) for number in range(1000, 5000)]
+PEOPLE = [(vid, f"city {vid % 7}") for vid in range(20_000)]
 
 
 @pytest.fixture
@@ -66,3 +72,48 @@ def test_the_duplicates_of_hot_keys_are_dealt_out_by_transfer(spark, tables):
     report = audits.duplicate_key_report(spark, folder)
     assert any("Exchange" in line and "transfer_id" in line for line in plan_of(report).splitlines())
     assert_matches_sql(report, audits.DUPLICATE_KEYS_SQL, folder)
+
+
+def test_people_and_payments_are_shuffled_without_the_names_of_their_cities(spark, tables, capsys):
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    folder = tables(transfers=SINGLE_TRANSFERS, person=PEOPLE)
+    contracted = communities.contract_graph_by_city(session, folder)
+    contracted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*\b(?:id|src|dst)#.*", capsys.readouterr().out)
+    assert shuffled and not any("city#" in columns for columns in shuffled)
+    city = dict(PEOPLE)
+    pairs = Counter(tuple(sorted([city[payer], city[payee]])) for _, payer, payee, _, _ in SINGLE_TRANSFERS)
+    assert as_dict(contracted, keys=2) == {pair: (count, 5 * count) for pair, count in pairs.items()}
+
+
+def test_payments_are_not_shuffled_to_meet_a_few_people(spark, tables):
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    contracted = communities.contract_graph_by_city(session, tables(transfers=SINGLE_TRANSFERS, person=PEOPLE[:100]))
+    assert "SortMergeJoin" not in plan_of(contracted)
+
+
+@pytest.mark.parametrize("session", ["spark", "plain_session"])
+def test_odd_people_and_payments_are_contracted_by_city(request, session, tables):
+    people = [(1, "é"), (2, "b"), (3, "B"), (4, "b "), (5, ""), (6, None), (None, "b"), (7, "z"), (7, "z"), (7, "b")]
+    both_ways = [(1, 1, 2, 0, 10), (1, 1, 2, 0, 10), (2, 2, 1, 0, -3)]
+    skipped = [(3, 1, 6, 0, 1), (4, 99, 1, 0, 1), (5, None, 1, 0, 1), (6, 1, None, 0, 1)]
+    transfers = [*both_ways, *skipped, (7, 4, 3, 0, None), (8, 5, 5, 0, 2), (9, 7, 5, 0, 4)]
+    folder = tables(transfers=transfers, person=people)
+    assert as_dict(communities.contract_graph_by_city(request.getfixturevalue(session), folder), keys=2) == {
+        ("b", "é"): (2, 7),
+        ("B", "b "): (1, 0),
+        ("", ""): (1, 2),
+        ("", "z"): (2, 8),
+        ("", "b"): (1, 4),
+    }
+
+
+@pytest.mark.parametrize("transfers, people", [([], PEOPLE), (SINGLE_TRANSFERS, [])], ids=["no payments", "no people"])
+def test_an_empty_table_links_no_cities(spark, tables, transfers, people):
+    assert rows(communities.contract_graph_by_city(spark, tables(transfers=transfers, person=people))) == []
+
+
+def test_a_hub_is_split_on_the_way_to_its_city(plain_session, tables):
+    transfers = [(number, number if number % 3 else 0, number, 0, number) for number in range(20_000)]
+    folder = tables(transfers=transfers, person=PEOPLE)
+    assert splits_a_hot_key(communities.contract_graph_by_city(plain_session, folder))
